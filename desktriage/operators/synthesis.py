@@ -1,0 +1,131 @@
+"""Invented ticket content for a table of keys, so that a store of any size can be shared without customer data."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from desktriage.functions.draws import one_of, uniform, uniform_below
+from desktriage.functions.text import raw_word_count
+from desktriage.layout import DEPARTMENTS, PRIORITIES, SEED
+
+# The values of the category columns.
+CHANNELS = ("email", "chat", "phone", "social_media", "web_form")
+PRODUCTS = ("electronics", "clothing", "home", "food", "software", "subscription")
+REGIONS = ("north_america", "europe", "asia", "middle_east", "africa", "south_america")
+TIERS = ("bronze", "silver", "gold", "platinum")
+
+# Shares of the priorities, of the products in technical tickets, and of 0 to 4 attachments.
+USUAL_PRIORITIES = (0.20, 0.40, 0.25, 0.15)
+GENERAL_PRIORITIES = (0.50, 0.35, 0.10, 0.05)
+TECHNICAL_PRODUCTS = (0.35, 0.02, 0.03, 0.01, 0.40, 0.19)
+ATTACHMENTS = (0.50, 0.25, 0.15, 0.07, 0.03)
+
+# Invented messages. The first blank is an item and the second an order number.
+ITEMS = ("kettle", "rain jacket", "desk lamp", "router", "coffee grinder", "backpack")
+MESSAGES = {
+    "account": (
+        "The sign-in code never reaches me, so I cannot see my %1$s purchase.",
+        "Somebody altered the phone number on my profile. Please lock it.",
+        "Could you merge my two logins? One of them holds order #%2$d.",
+    ),
+    "billing": (
+        "My statement lists the %1$s from order #%2$d two times.",
+        "The voucher was accepted, yet invoice #%2$d shows the full amount.",
+        "Please explain the extra fee that was debited along with the %1$s.",
+    ),
+    "general": (
+        "Will the %1$s come in other colours this year?",
+        "Is there a showroom where I could look at the %1$s first?",
+        "Just a note to say that your team was very kind yesterday.",
+    ),
+    "returns": (
+        "The %1$s does not suit me. How do I send it back?",
+        "I posted the %1$s from order #%2$d back and have heard nothing since.",
+        "May I swap the %1$s for another model? The box is unopened.",
+    ),
+    "shipping": (
+        "Parcel #%2$d has been sitting at the depot all week.",
+        "The courier left my %1$s at the wrong door.",
+        "Can the %1$s from order #%2$d go to my office instead?",
+    ),
+    "technical": (
+        "Since the firmware update the %1$s restarts every few minutes.",
+        "The app freezes whenever I try to pair the %1$s.",
+        "Syncing stops with fault code %2$d and loses my settings.",
+    ),
+}
+URGENT_ENDINGS = (" This cannot wait.", " I need an answer today!", " Everything is at a standstill.")
+
+
+def synthesize_records(keys: DataFrame, key: str = "ticket_id", seed: int = SEED) -> DataFrame:
+    """Add every other ticket field to a table of unique keys. Text and measures both carry signal about the labels."""
+
+    def chance(purpose: str) -> Column:
+        return uniform(seed, purpose, F.col(key))
+
+    def pick(purpose: str, options: Sequence, shares: Sequence[float] | None = None) -> Column:
+        if shares is None:
+            return one_of(options, seed, purpose, F.col(key))
+        passed = sum((chance(purpose) >= edge).cast("int") for edge in accumulate(shares[:-1]))
+        return F.get(F.lit(list(options)), passed)
+
+    def whole(purpose: str, lowest: int, highest: int) -> Column:
+        return uniform_below(highest - lowest + 1, seed, purpose, F.col(key)) + lowest
+
+    def exponential(purpose: str, mean: float) -> Column:
+        return -mean * F.log1p(-chance(purpose))
+
+    def flag(purpose: str, rate: Column | float) -> Column:
+        return (chance(purpose) < rate).cast("long")
+
+    def either(condition: Column, value: Column | float, otherwise: Column | float = 0) -> Column:
+        return F.when(condition, value).otherwise(otherwise)
+
+    desk, priority = F.col("department"), F.col("priority")
+    labelled = keys.withColumn("department", pick("department", DEPARTMENTS)).withColumn(
+        "priority",
+        F.when((desk == "account") & (chance("locked out") < 0.3), "urgent")
+        .when(desk == "general", pick("priority", PRIORITIES, GENERAL_PRIORITIES))
+        .otherwise(pick("priority", PRIORITIES, USUAL_PRIORITIES)),
+    )
+
+    template = F.coalesce(*[F.when(desk == name, pick("message", texts)) for name, texts in MESSAGES.items()])
+    message = F.printf(template, pick("item", ITEMS), whole("order", 10**5, 10**6))
+    is_urgent, is_technical = priority == "urgent", desk == "technical"
+    ending = F.when(is_urgent & (chance("pleads") < 0.6), pick("ending", URGENT_ENDINGS))
+    normal = F.sqrt(exponential("age radius", 2)) * F.cos(2 * math.pi * chance("age angle"))
+    orders, mood = F.floor(exponential("orders", 10)), 2 * chance("mood") - 1
+    spent = orders * (15 + 65 * chance("price")) * either(desk == "billing", 1.5 + 1.5 * chance("markup"), 1)
+    satisfaction = 1 + 4 * chance("satisfaction") - either(is_technical, 0.5 + chance("frustration"))
+    filled = labelled.withColumns(
+        {
+            "created_at": F.date_add(F.lit("2023-01-01").cast("date"), whole("day", 0, 1_095).cast("int")),
+            "customer_id": F.format_string("CUST-%d", whole("customer", 1_000, 9_999)),
+            "ticket_text": F.concat_ws("", message, ending),
+            "channel": pick("channel", CHANNELS),
+            "product_category": either(is_technical, pick("kind", PRODUCTS, TECHNICAL_PRODUCTS), pick("kind", PRODUCTS)),
+            "region": pick("region", REGIONS),
+            "account_age_days": F.floor(F.exp(6 + normal)),
+            "total_orders": orders,
+            "total_spent": F.round(spent, 2),
+            "returns_count": F.floor(exponential("returns", 2)) + either(desk == "returns", whole("habit", 2, 8)),
+            "avg_order_value": F.round(spent / (orders + 1), 2),
+            "days_since_last_order": either(desk == "shipping", whole("days", 0, 7), F.floor(exponential("days", 30))),
+            "loyalty_tier": pick("tier", TIERS),
+            "previous_tickets": F.floor(exponential("tickets", 3)) + either(is_urgent, whole("chasing", 2, 6)),
+            "avg_response_satisfaction": F.round(F.greatest(satisfaction, F.lit(1.0)), 1),
+            "response_time_hours": F.round(exponential("hours", 12), 1),
+            "num_attachments": pick("attachments", range(len(ATTACHMENTS)), ATTACHMENTS).cast("long"),
+            "num_replies": F.floor(exponential("replies", 3)),
+            "escalated": flag("escalated", either(priority.isin("high", "urgent"), 0.43, 0.05)),
+            "reopened": flag("reopened", 0.08),
+            "sentiment_score": F.round(either((priority == "low") | (desk == "general"), F.abs(mood), mood), 2),
+            "has_order_number": flag("numbered", either(desk.isin("billing", "shipping", "returns"), 0.8725, 0.15)),
+        }
+    )
+    return filled.withColumn("word_count_raw", raw_word_count(F.col("ticket_text")))

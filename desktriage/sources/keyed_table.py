@@ -1,0 +1,69 @@
+"""A stored table that takes inserts and upserts at the cost of the change, not of the table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from desktriage.operators.dedup import keep_first
+from desktriage.sources.releases import Release, publish, sealed_releases
+
+_VERSION = "_version"
+
+
+class KeyedTable:
+    """One row per key, kept as a snapshot followed by the releases that changed it.
+
+    Every change is one sealed release, so it is visible whole or not at all. After ``max_changes`` of them
+    they are folded into a new snapshot, which keeps reads short. A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, max_changes: int = 32):
+        self.spark, self.folder, self.key, self.max_changes = spark, folder, key, max_changes
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return bool(self._live_releases())
+
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether the change of a numbered batch, or of a later one, has been stored."""
+        live = self._live_releases()
+        return bool(live) and batch_id <= live[0].facts["batch_id"]
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current_rows(self._live_releases()).drop(_VERSION)
+
+    def insert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows whose keys the table does not hold yet."""
+        self._commit(rows, batch_id, replaces=False)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, replacing those with the same key."""
+        self._commit(rows, batch_id, replaces=True)
+
+    def _commit(self, rows: DataFrame, batch_id: int | None, replaces: bool) -> None:
+        live = self._live_releases()
+        last = live[0].facts if live else {"version": 0, "batch_id": -1}
+        facts = {"version": last["version"] + 1, "batch_id": last["batch_id"] if batch_id is None else batch_id}
+        with publish(self.spark, self.folder, snapshot=not live, replaces=replaces and bool(live), **facts) as change:
+            change.write("rows", rows.withColumn(_VERSION, F.lit(facts["version"]).cast("long")))
+        if len(live) >= self.max_changes:
+            with publish(self.spark, self.folder, snapshot=True, replaces=False, **facts) as snapshot:
+                snapshot.write("rows", self._current_rows([change, *live]))
+
+    def _live_releases(self) -> list[Release]:
+        live = []
+        for release in sealed_releases(self.spark, self.folder):
+            live.append(release)
+            if release.facts["snapshot"]:
+                break
+        return live
+
+    def _current_rows(self, live: list[Release]) -> DataFrame:
+        if not live:
+            raise FileNotFoundError(f"No table has been stored in {self.folder}.")
+        rows = self.spark.read.parquet(*[release.path("rows.parquet") for release in live])
+        if any(release.facts["replaces"] for release in live):
+            return keep_first(rows, self.key, -F.col(_VERSION))
+        return rows
