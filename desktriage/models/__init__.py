@@ -3,10 +3,11 @@
 from desktriage.models.base import Classifier, ClassifierModel, load_model
 from desktriage.models.knn import KnnClassifier
 from desktriage.models.linear import LogisticClassifier
+from desktriage.models.mllib import MLlibClassifier
 from desktriage.models.stacking import StackingClassifier
 from desktriage.models.subset import SubsetClassifier
 from desktriage.models.svm import KernelSvmClassifier
-from desktriage.models.trees import ForestClassifier, MLlibClassifier, TreeClassifier
+from desktriage.models.trees import ForestClassifier, TreeClassifier
 from desktriage.models.voting import VotingClassifier, VotingModel
 
 __all__ = [

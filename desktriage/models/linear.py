@@ -7,9 +7,7 @@ sum each class's curvature, and a quasi-Newton step (Nocedal, 1980) starts from
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
@@ -20,59 +18,18 @@ from pyspark.sql import functions as F
 
 from desktriage.functions.vectors import rows_to_lists, to_matrix
 from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.runtime import task_count
+from desktriage.models.passes import Passes, passes_over
 
 # Maps margins and a mask of the true classes to the summed loss, and its first and second derivative per margin.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
-_LEAST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 500_000
-_ROWS_PER_SLICE = 1_024
-_FAN_IN = 16
+_ROWS_PER_SLICE = 256
 _CURVATURE_EVERY = 3
 _DAMPING = 1e-5
-
-
-class Passes:
-    """Cached examples over which a function of ``(features, classes)`` can be summed again and again."""
-
-    def __init__(self, rows: DataFrame, tasks: int, examples: Examples):
-        self.rows = rows.select(F.unwrap_udt("features"), F.col("class").cast("int"))
-        self.tasks, self.width, self.classes = tasks, examples.width, len(examples.classes)
-
-    def total(self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of a flat array over all slices of the examples, added up in a tree of tasks."""
-        sums, tasks = self.rows.mapInArrow(partial(_sum_slices, statistic, self.width), "sum binary"), self.tasks
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = sums.repartition(tasks).mapInArrow(_merge_sums, "sum binary")
-        return _add_up(sums.toArrow().to_batches())
-
-
-@contextmanager
-def passes_over(examples: Examples) -> Iterator[Passes]:
-    """Cache the examples for as long as the block runs."""
-    tasks = task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    with examples.cached(tasks) as rows:
-        yield Passes(rows, tasks, examples)
-
-
-def _sum_slices(statistic: Callable, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _packed(sum(statistic(to_matrix(batch[0], width), batch[1].to_numpy()) for batch in batches))
-
-
-def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _packed(_add_up(batches))
-
-
-def _packed(total: np.ndarray | int) -> list[pa.RecordBatch]:
-    return [pa.record_batch({"sum": [total.tobytes()]})] if isinstance(total, np.ndarray) else []
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Sorting the parts makes the floating-point sum independent of the order in which they arrive."""
-    return sum(map(np.frombuffer, sorted(part for batch in batches for part in batch[0].to_pylist())))
+_NEGLIGIBLE_BEND = 1e-4
+# Products of smaller inputs leave the normal range of single precision, where arithmetic is very slow.
+_NEGLIGIBLE_INPUT = 1e-12
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -103,11 +60,10 @@ def fit_linear(
     size = expand(np.zeros((1, passes.width))).shape[1] + 1
     penalized = (np.arange(size) < size - 1)[:, None]
 
-    def evaluate(weights: np.ndarray, curved: bool) -> tuple[float, np.ndarray, np.ndarray | None]:
-        total = passes.total(partial(_loss_statistics, loss, expand, weights, curved))
-        value, gradient, curvature = np.split(total, [1, 1 + weights.size])
-        value, gradient = value[0] + (penalized * weights**2).sum() / 2, gradient.reshape(size, -1) + penalized * weights
-        return value, gradient, _inverse_curvature(curvature, size) if curved else None
+    def evaluate(weights: np.ndarray, curved: bool) -> tuple[float, np.ndarray, np.ndarray]:
+        statistics = partial(_loss_statistics, loss, expand, weights, curved)
+        value, gradient, *inverse = passes.totals(statistics, _invert_curvature if curved else None)
+        return value + (penalized * weights**2).sum() / 2, gradient + penalized * weights, np.array(inverse)
 
     weights, history = np.zeros((size, passes.classes)), []
     value, gradient, inverse = evaluate(weights, True)
@@ -126,34 +82,29 @@ def fit_linear(
         # A long step ends where the curvature differs, and says nothing about the steps to come.
         history = [] if new_value < 0.97 * value else [*history, (step, new_gradient - gradient)]
         weights, value, gradient = weights + step, new_value, new_gradient
-        inverse = inverse if new_inverse is None else new_inverse
+        inverse = new_inverse if new_inverse.size else inverse
     return weights
 
 
 def _loss_statistics(
     loss: Loss, expand: FeatureMap, weights: np.ndarray, curved: bool, features: np.ndarray, classes: np.ndarray
-) -> np.ndarray:
-    """The loss, its gradient and, if asked for, the upper triangle of each class's curvature, as one flat array."""
+) -> list[np.ndarray]:
+    """The loss, its gradient and, if asked for, each class's curvature, which only steers and so may be rough."""
     inputs = expand(features)
     value, slopes, bends = loss(margins_of(weights, inputs), classes[:, None] == np.arange(weights.shape[1]))
-    parts = [[value], (inputs.T @ slopes).ravel(), slopes.sum(axis=0)]
+    parts = [np.array(value), np.vstack([inputs.T @ slopes, slopes.sum(axis=0)])]
     if curved:
         single = np.ones((len(inputs), len(weights)), np.float32)
-        single[:, :-1], upper = inputs, ~np.tri(len(weights), k=-1, dtype=bool)
-        for bend in np.sqrt(bends.T, dtype=np.float32):
-            scaled = single[bend > 0.01] * bend[bend > 0.01, None]
-            parts.append((scaled.T @ scaled)[upper])
-    return np.concatenate(parts)
-
-
-def _inverse_curvature(triangles: np.ndarray, size: int) -> np.ndarray:
-    rows, columns = np.triu_indices(size)
-    triangles = triangles.reshape(-1, len(rows))
-    # The penalty adds 1 to the diagonal; the damping covers the rounding of single-precision sums.
-    triangles = triangles + (rows == columns) * (1 + _DAMPING * triangles)
-    curvature = np.empty((len(triangles), size, size))
-    curvature[:, rows, columns] = curvature[:, columns, rows] = triangles
-    return np.linalg.inv(curvature)
+        single[:, :-1] = np.where(np.abs(inputs) > _NEGLIGIBLE_INPUT, inputs, 0)
+        for bend in bends.T:
+            scaled = single[bend > _NEGLIGIBLE_BEND] * np.sqrt(bend[bend > _NEGLIGIBLE_BEND, None], dtype=np.float32)
+            parts.append(scaled.T @ scaled)
+    return parts
+
+
+def _invert_curvature(part: int, total: np.ndarray) -> np.ndarray:
+    """The penalty adds 1 to the diagonal, and the damping covers the rounding of single-precision sums."""
+    return total if part < 2 else np.linalg.inv(total + np.diag(1 + _DAMPING * total.diagonal().astype(float)))
 
 
 def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history: list[tuple]) -> np.ndarray:

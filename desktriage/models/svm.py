@@ -15,7 +15,8 @@ from desktriage.functions.draws import random_bits
 from desktriage.functions.vectors import to_matrix
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.models.linear import fit_linear, log_loss, margins_of, passes_over, probabilities_of
+from desktriage.models.linear import fit_linear, log_loss, margins_of, probabilities_of
+from desktriage.models.passes import passes_over
 
 # The fits end when a step promises to lower the mean loss per example by less than this.
 _TOLERANCE_PER_EXAMPLE = 0.003
@@ -63,8 +64,8 @@ def _squared_hinge(cost: float, margins: np.ndarray, truth: np.ndarray) -> tuple
     return cost * (slack**2).sum(), -2 * cost * signs * slack, 2.0 * cost * (slack > 0)
 
 
-def _moments(points: np.ndarray, _classes: np.ndarray) -> np.ndarray:
-    return np.array([points.sum(), _squares(points).sum()])
+def _moments(points: np.ndarray, _classes: np.ndarray) -> list[np.ndarray]:
+    return [np.array([points.sum(), _squares(points).sum()])]
 
 
 def _margins(kernel: GaussianFeatures, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -87,7 +88,7 @@ class KernelSvmClassifier(Classifier):
         landmarks = to_matrix(drawn.select(F.unwrap_udt("features")).toArrow()[0], examples.width)
         tolerance = _TOLERANCE_PER_EXAMPLE * examples.count
         with passes_over(examples) as passes:
-            mean, mean_square = passes.total(_moments) / (examples.count * examples.width)
+            mean, mean_square = passes.totals(_moments)[0] / (examples.count * examples.width)
             variance = mean_square - mean**2
             gamma = self.gamma or (1 / (examples.width * variance) if variance > 0 else 1.0)
             kernel = GaussianFeatures.fit(gamma, landmarks)

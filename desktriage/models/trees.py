@@ -1,126 +1,101 @@
-"""Decision trees and forests on MLlib, and an adapter for any other MLlib classifier that gives probabilities."""
+"""Decision trees and forests, grown by MLlib."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from typing import Any
-
-from pyspark.ml import classification
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    ProbabilisticClassificationModel,
-    ProbabilisticClassifier,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
+from desktriage.functions.vectors import to_matrix, to_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.runtime import concurrently, task_count
-
-# Every task sends a histogram for every open node of a tree, so a task with few rows costs more than it saves.
-_LEAST_ROWS_PER_TASK = 8_000
-_MOST_ROWS_PER_TASK = 200_000
+from desktriage.models.mllib import LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK, MLlibClassifier, fit_side_by_side
+from desktriage.models.voting import VotingModel
+from desktriage.runtime import task_count
 
-# Room for the histograms of one pass. The default would take several passes for each level of a deep forest.
+# Room for the histograms of a pass; with the default, a level of a deep forest takes several passes.
 _HISTOGRAM_MEGABYTES = 512
 
-_MAX_GROVES = 4
+# A feature is rare if the examples in which it is not 0 would fill fewer than this many of its bins.
+_RARE_BINS = 2
+_TINY = 1e-12
+
 # MLlib adds the partition number to the seed, so the seeds of groves have to lie far apart.
 _SEED_STRIDE = 1_000_003
 
 
-class MLlibClassifier(Classifier):
-    """Makes an MLlib classifier usable on text labels and as a member of an ensemble. It is never modified."""
+class TreeClassifier(Classifier):
+    """One Gini tree; a class's probability is its share of the examples in the leaf reached."""
 
-    def __init__(self, estimator: ProbabilisticClassifier):
+    def __init__(self, max_depth: int = 15, bins: int = 32, seed: int = SEED):
         super().__init__()
-        if not isinstance(estimator, ProbabilisticClassifier):
-            raise ValueError(f"{type(estimator).__name__} is not a classifier that gives probabilities.")
-        self.estimator = estimator
-
-    def _learn(self, examples: Examples) -> MLlibModel:
-        tasks = task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-        with examples.cached(tasks) as rows:
-            return MLlibModel(examples.classes, [_fit(self.estimator, rows)], [1.0])
-
-
-class TreeClassifier(MLlibClassifier):
-    """One Gini tree; a class's probability is its share of the examples in the leaf reached."""
+        self.max_depth, self.bins, self.seed = max_depth, bins, seed
 
-    def __init__(self, max_depth: int = 15, seed: int = SEED):
-        super().__init__(DecisionTreeClassifier(maxDepth=max_depth, seed=seed, maxMemoryInMB=_HISTOGRAM_MEGABYTES))
+    def _learn(self, examples: Examples) -> ClassifierModel:
+        tree = DecisionTreeClassifier(
+            maxDepth=self.max_depth, maxBins=self.bins, maxMemoryInMB=_HISTOGRAM_MEGABYTES, seed=self.seed
+        )
+        return MLlibClassifier(tree).learn(_with_rare_features_flattened(examples, self.bins))
 
 
 class ForestClassifier(Classifier):
     """Gini trees on bootstrap samples, each split chosen among the square root of the features.
 
     ``min_leaf_share`` bounds the leaves of a tree, and so the size of the model, however many examples there are.
-    When the examples fill fewer tasks than there are cores, the trees are grown as several groves side by side.
+    The trees grow side by side in a few ``groves``, whose nodes fit a processor's cache where the forest's do not.
     """
 
     def __init__(
-        self, trees: int = 100, max_depth: int = 16, min_leaf_share: float = 1e-4, bins: int = 16, seed: int = SEED
+        self,
+        trees: int = 100,
+        max_depth: int = 16,
+        min_leaf_share: float = 1e-4,
+        bins: int = 16,
+        groves: int = 4,
+        seed: int = SEED,
     ):
         super().__init__()
-        self.trees, self.seed = trees, seed
-        self.estimator = RandomForestClassifier(
-            featureSubsetStrategy="sqrt",
-            maxDepth=max_depth,
-            maxBins=bins,
-            minWeightFractionPerNode=min_leaf_share,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-        )
-
-    def _learn(self, examples: Examples) -> MLlibModel:
-        spark, forest = examples.spark, self.estimator
-        tasks = task_count(spark, examples.count, 2 * _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-        groves = max(1, min(spark.sparkContext.defaultParallelism // tasks, _MAX_GROVES, self.trees))
-        sizes = [len(range(grove, self.trees, groves)) for grove in range(groves)]
-        estimators = [
-            forest.copy({forest.numTrees: size, forest.seed: self.seed + grove * _SEED_STRIDE})
-            for grove, size in enumerate(sizes)
+        self.grove_sizes = [len(range(grove, trees, groves)) for grove in range(min(groves, trees))]
+        self.max_depth, self.min_leaf_share, self.bins, self.seed = max_depth, min_leaf_share, bins, seed
+
+    def _learn(self, examples: Examples) -> VotingModel:
+        groves = [
+            RandomForestClassifier(
+                numTrees=size,
+                featureSubsetStrategy="sqrt",
+                maxDepth=self.max_depth,
+                minWeightFractionPerNode=self.min_leaf_share,
+                maxBins=self.bins,
+                maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+                cacheNodeIds=True,
+                seed=self.seed + index * _SEED_STRIDE,
+            )
+            for index, size in enumerate(self.grove_sizes)
         ]
-        with examples.cached(tasks) as rows:
-            parts = concurrently(spark, [partial(_fit, estimator, rows) for estimator in estimators])
-        return MLlibModel(examples.classes, parts, [size / self.trees for size in sizes])
+        tasks = task_count(examples.spark, examples.count, len(groves) * LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        grown = fit_side_by_side(groves, _with_rare_features_flattened(examples, self.bins), tasks)
+        return VotingModel({f"grove_{index}": grove for index, grove in enumerate(grown)}, "soft", self.grove_sizes)
 
 
-def _fit(estimator: ProbabilisticClassifier, rows: DataFrame) -> ProbabilisticClassificationModel:
-    return estimator.fit(rows, {estimator.labelCol: "class", estimator.featuresCol: "features"})
+def _with_rare_features_flattened(examples: Examples, bins: int) -> Examples:
+    """Let trees ask of a rare feature, such as most words, only whether it is there.
 
+    MLlib would crowd all thresholds of such a feature just above zero, and still keep a histogram bin for each.
+    Showing it one tiny value instead leaves a single threshold, which applies to the real values unchanged.
+    """
+    (present,) = examples.rows.select(Summarizer.numNonZeros(F.col("features"))).first()
+    limits = np.where(present.toArray() < _RARE_BINS * examples.count / bins, _TINY, np.inf)
+    return replace(examples, rows=examples.rows.mapInArrow(partial(_clip_features, limits), examples.rows.schema))
 
-class MLlibModel(ClassifierModel):
-    """The weighted mean of the probabilities of one or more fitted MLlib models. Scoring stays in the JVM."""
 
-    def __init__(
-        self, classes: Sequence[str], parts: Sequence[ProbabilisticClassificationModel], shares: Sequence[float]
-    ):
-        super().__init__(classes)
-        self.parts, self.shares = list(parts), list(shares)
-        for index, part in enumerate(self.parts):
-            part.setProbabilityCol(f"_part{index}").setRawPredictionCol("").setPredictionCol("")
-
-    def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        columns = [part.getProbabilityCol() for part in self.parts]
-        for part in self.parts:
-            rows = part.transform(rows)
-        means = [
-            sum(share * F.get(name, index) for name, share in zip(columns, self.shares, strict=True))
-            for index in range(len(self.classes))
-        ]
-        arrays = rows.withColumns({name: vector_to_array(name) for name in columns})
-        return arrays.withColumn(output, F.array(*[F.least(mean, F.lit(1.0)) for mean in means])).drop(*columns)
-
-    def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        concurrently(spark, [partial(part.save, f"{folder}/parts/{i}") for i, part in enumerate(self.parts)])
-        return {"kind": type(self.parts[0]).__name__, "shares": self.shares}
-
-    @classmethod
-    def _load_parts(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> MLlibModel:
-        kind = getattr(classification, state["kind"])
-        parts = concurrently(spark, [partial(kind.load, f"{folder}/parts/{i}") for i in range(len(state["shares"]))])
-        return cls(state["classes"], parts, state["shares"])
+def _clip_features(limits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        clipped = to_matrix(batch["features"], len(limits)).clip(-limits, limits)
+        features = to_vectors(clipped, np.arange(len(limits)), len(limits))
+        yield batch.set_column(batch.schema.get_field_index("features"), "features", features)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from desktriage.functions.ballots import first_max_index, likeliest
 from desktriage.functions.numbers import comparable
 from desktriage.models.base import Classifier, ClassifierModel, Examples, load_members, save_members
-from desktriage.models.trees import MLlibClassifier
+from desktriage.models.mllib import MLlibClassifier
 from desktriage.runtime import concurrently
 
 VOTING_MODES = ("hard", "soft")

@@ -1,4 +1,4 @@
-"""Validating and typing the raw records of the intake feed. All of it works on streams too."""
+"""Validating and typing what the feeds deliver. All of it works on streams too."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from desktriage.functions.numbers import parse_date, parse_number, whole_number
+from desktriage.functions.text import has_content
 from desktriage.layout import MEASURES
 from desktriage.sources.schemas import METADATA_FIELDS, METRIC_FIELDS, SCHEMAS, TICKET_FIELDS
 from desktriage.sources.tables import Store
@@ -31,6 +32,12 @@ def _rejection_reason() -> Column:
     return F.coalesce(*missing, F.when(parse_date(_field("created_at")).isNull(), "invalid created_at"))
 
 
+def distinct_requests(messages: DataFrame) -> DataFrame:
+    """Each request for a bare message once, unless its text is null or blank."""
+    requests = messages.select("request_id", "ticket_text").where(has_content(F.col("ticket_text")))
+    return requests.dropDuplicates(["request_id"])
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     """The records that have all required fields and a real date."""
     return records.where(_rejection_reason().isNull())

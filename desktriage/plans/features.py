@@ -5,32 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desktriage.functions.text import has_content
 from desktriage.functions.vectors import sparse_entries
 from desktriage.layout import CATEGORIES, LABELS, MEASURES, NUMERIC_FEATURES, TEXT_STATISTICS
 from desktriage.operators.cleaning import derive_ratios, fill_and_clip, fit_medians, unify_categories
 from desktriage.operators.encoders import Levels, Scaling, named_values
-from desktriage.operators.intake import flatten_records
+from desktriage.operators.intake import distinct_requests
 from desktriage.operators.ticket_encoder import TicketEncoder, catalog_of, feature_blocks
-from desktriage.plans.stages import build_corpus, encode_corpus, fit_encoder, load_encoder
-from desktriage.plans.store import read_intake
+from desktriage.plans.stages import build_corpus, encode_corpus, encode_intake, fit_encoder, load_encoder
 from desktriage.runtime import concurrently
 from desktriage.sources.releases import publish
 from desktriage.sources.tables import read_table
 
 
-def distinct_requests(feed: DataFrame) -> DataFrame:
-    """Each request of a table or stream of messages once, unless its text is null or blank."""
-    requests = feed.select("request_id", "ticket_text").where(has_content(F.col("ticket_text")))
-    return requests.dropDuplicates(["request_id"])
-
-
-def encode_intake(spark: SparkSession, data_dir: str, encoder: TicketEncoder) -> DataFrame:
-    """``record_id, ticket_id, features`` for every intake record that holds a ticket."""
-    records = flatten_records(read_intake(spark, data_dir).where(F.isnotnull("ticket")))
-    return encoder.encode_records(records).select("record_id", "ticket_id", "features")
-
-
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit the vocabulary of up to 500 terms with their inverse document frequencies. Publishes ``vocabulary``."""
     vocabulary = build_corpus(spark, data_dir, ["lemma_text"]).fit_vocabulary()
