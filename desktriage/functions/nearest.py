@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 
+from desktriage.functions.vectors import squared_lengths
+
 # Squared distances are compared at this many decimals, so that rounding noise never decides a tie.
 DISTANCE_DECIMALS = 9
 
@@ -15,7 +17,8 @@ _CUT_SAMPLE = 512
 _MIN_CUT_SHARE = 1 / 40
 _MAX_BOX_AXES = 32
 _TILE_ENTRIES = 200_000
-_MAX_PENDING_PAIRS = 1_000_000
+_PENDING_PER_NEIGHBOR = 3
+_MINOR_VARIANCE = 0.05
 
 
 class Regions:
@@ -69,8 +72,7 @@ class Regions:
                 pending += [(self.children[node], rows), (self.children[node] + 1, rows)]
 
     def _gaps(self, coordinates: np.ndarray, node: np.ndarray | int) -> np.ndarray:
-        outside = coordinates - np.minimum(np.maximum(coordinates, self.low[node]), self.high[node])
-        return np.einsum("ij,ij->i", outside, outside)
+        return squared_lengths(coordinates - np.minimum(np.maximum(coordinates, self.low[node]), self.high[node]))
 
 
 def _best_cut(sample: np.ndarray) -> tuple[int, float]:
@@ -88,8 +90,9 @@ def _best_cut(sample: np.ndarray) -> tuple[int, float]:
 class PointBlock:
     """Finds nearest points exactly; of equally distant ones, those in earlier rows win.
 
-    Single-precision matrix products only screen the points, with a margin that covers their worst rounding error.
-    The few that pass are measured in double precision.
+    Matrix products only screen the points: in single precision, with a margin for their worst rounding error, and
+    with the many columns that vary little replaced by their joint length, which can only shorten a distance.
+    The few points that pass are measured in full.
     """
 
     def __init__(self, points: np.ndarray, k: int):
@@ -97,10 +100,11 @@ class PointBlock:
         self.rows = np.flatnonzero(_copies(points)[1] < k)
         self.points = points if len(self.rows) == len(points) else points[self.rows]
         self.regions = Regions(self.points, _LEAF_POINTS)
+        self.major = _major_columns(self.points)
         self.leaves, boxes = {}, {}
         for region, members in _group(self.regions.locate(self.points)):
             inside = self.points[members]
-            self.leaves[region] = members, _single(-2 * inside, np.einsum("ij,ij->i", inside, inside), 1)
+            self.leaves[region] = members, _single(-2 * self._condensed(inside), squared_lengths(inside), 1)
             corners = inside[:, self.regions.box_axes]
             boxes[region] = corners.min(axis=0), corners.max(axis=0)
         self.regions.set_boxes(boxes)
@@ -125,37 +129,47 @@ class PointBlock:
         return rows[original], distances[original]
 
     def _search(self, queries: np.ndarray, radii: np.ndarray | None, reach: float) -> tuple[np.ndarray, ...]:
-        norms = np.einsum("ij,ij->i", queries, queries)
-        screen = _single(queries, 1, norms)
-        radii = self._home_radii(queries, screen) if radii is None else radii
+        norms = squared_lengths(queries)
+        radii = self._home_radii(queries) if radii is None else radii
         error = (queries.shape[1] + 4) * 2.0**-23 * (2 * np.sqrt(norms) + np.sqrt(radii)) ** 2 + _TIE_MARGIN
         radii = np.where(error < 1e30, radii + error, np.inf)
         # With the radius folded into the last column, a product of at most 0 marks a point that may be near enough.
-        screen[:, -1] = norms - radii - error
+        screen = _single(self._condensed(queries), 1, norms - radii - error)
         screen[np.isinf(radii)] = 0
 
         best, pending, waiting = (np.empty(0, int), np.empty(0, int), np.empty(0)), [], 0
         for region, rows in self.regions.within(queries, radii, reach):
             members, leaf = self.leaves[region]
-            for tile in _tiles(rows, len(members), queries.shape[1]):
+            for tile in _tiles(rows, len(members), leaf.shape[1]):
                 query, point = np.divmod(_rare_positions(screen[tile] @ leaf.T <= 0), len(members))
                 pending.append((tile[query], members[point]))
                 waiting += len(query)
-                if waiting > _MAX_PENDING_PAIRS:
+                if waiting > _PENDING_PER_NEIGHBOR * self.k * len(queries):
                     best, pending, waiting = self._keep_best(queries, best, pending), [], 0
+                    # A query that has k points already need look no farther than the last of them.
+                    is_last = (_rank_in_runs(np.diff(best[0], prepend=-1) != 0) == self.k - 1) & (radii[best[0]] < np.inf)
+                    full, farthest = best[0][is_last], best[2][is_last]
+                    screen[full, -1] = np.maximum(screen[full, -1], norms[full] - farthest - error[full])
         return self._keep_best(queries, best, pending) if pending else best
 
-    def _home_radii(self, queries: np.ndarray, screen: np.ndarray) -> np.ndarray:
+    def _condensed(self, points: np.ndarray) -> np.ndarray:
+        if self.major.all():
+            return points
+        rest = np.einsum("ij,ij,j->i", points, points, 1.0 - self.major)
+        return np.column_stack([points[:, self.major], np.sqrt(rest)])
+
+    def _home_radii(self, queries: np.ndarray) -> np.ndarray:
         """An upper bound on each query's k-th distance: the k-th smallest minimum of the stripes of its own region."""
-        radii = np.full(len(queries), np.inf)
+        radii, screen = np.full(len(queries), np.inf), _single(-2 * queries, 1, squared_lengths(queries))
         for region, rows in _group(self.regions.locate(queries)):
-            leaf = self.leaves[region][1]
-            stripes = min(8 * self.k, len(leaf))
+            members = self.leaves[region][0]
+            stripes = min(8 * self.k, len(members))
             if stripes >= self.k:
-                leaf = leaf[: len(leaf) // stripes * stripes]
+                inside = self.points[members[: len(members) // stripes * stripes]]
+                leaf = _single(inside, squared_lengths(inside), 1)
                 minima = [
                     (leaf @ screen[tile].T).reshape(-1, stripes, len(tile)).min(axis=0).T
-                    for tile in _tiles(rows, len(leaf), queries.shape[1])
+                    for tile in _tiles(rows, len(leaf), leaf.shape[1])
                 ]
                 radii[rows] = np.maximum(np.sort(np.concatenate(minima), axis=1)[:, self.k - 1], 0)
         return radii
@@ -165,13 +179,22 @@ class PointBlock:
         distance = np.empty(len(query))
         for tile in _tiles(np.arange(len(query)), 4 * queries.shape[1]):
             difference = queries.take(query[tile], axis=0) - self.points.take(point[tile], axis=0)
-            distance[tile] = np.einsum("ij,ij->i", difference, difference).round(DISTANCE_DECIMALS)
+            distance[tile] = squared_lengths(difference).round(DISTANCE_DECIMALS)
         query, point, distance = map(np.concatenate, zip(best, (query, point, distance), strict=True))
         order = np.lexsort((point, distance, query))
         order = order[_rank_in_runs(np.diff(query[order], prepend=-1) != 0) < self.k]
         return query[order], point[order], distance[order]
 
 
+def _major_columns(points: np.ndarray) -> np.ndarray:
+    """Marks the columns that hold nearly all of the variance, or all columns if those are not far fewer."""
+    variances = points[:: max(1, len(points) // _CUT_SAMPLE)].var(axis=0) if len(points) else np.ones(points.shape[1])
+    order = np.argsort(variances)
+    major = np.empty(len(order), bool)
+    major[order] = np.cumsum(variances[order]) >= _MINOR_VARIANCE * variances.sum()
+    return major | (major.mean() > 1 / 4)
+
+
 def _single(points: np.ndarray, second_last: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
     """The points in single precision, with two more columns that turn a dot product into a squared distance."""
     extended = np.empty((len(points), points.shape[1] + 2), np.float32)

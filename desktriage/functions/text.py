@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from desktriage.layout import MISSING_TEXT, UNKNOWN_CATEGORY
 
-# Bodies of character classes. Java's own \s and \w cover ASCII only.
-WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+# Unicode white space and U+001C to U+001F. Java's own \s covers ASCII only.
+WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+# The body of a character class for Unicode letters, numbers and the underscore.
 WORD_CHARACTER = r"\p{L}\p{N}_"
 
-# What cleaning deletes from a lower-cased message whose white space is plain spaces, in order, each with what it
-# leaves behind. Every pattern runs in linear time, because messages can hold pasted logs of any length.
+# What cleaning deletes, in order, from a lower-cased message whose white space is plain spaces: a mark without which
+# there is no match, the pattern, and what it leaves behind. All run in linear time, as messages can hold long logs.
 _DELETIONS = (
-    (r"http[^ ]+", ""),  # links
-    (r"(?<![^ ])[^ ][^ @]*+@[^ ]+", ""),  # mail addresses
-    (rf"&[{WORD_CHARACTER}]++;", ""),  # HTML entities
-    (r"<[^>]++>|(<[^>]*+\z)", "$1"),  # HTML tags; an unclosed one is kept, and skipped in one step
-    (r"[^a-z ]+", ""),  # order numbers, IP addresses, punctuation and whatever else is not a letter
+    ("http", r"http[^ ]+", ""),  # links
+    ("@", r"(?<![^ ])[^ ][^ @]*+@[^ ]+", ""),  # mail addresses
+    ("&", rf"&[{WORD_CHARACTER}]++;", ""),  # HTML entities
+    ("<", r"<[^>]++>|(<[^>]*+\z)", "$1"),  # HTML tags; an unclosed one is kept, and skipped in one step
 )
 
 # Spellings that mean "no value" in a category column.
@@ -36,11 +39,19 @@ def has_content(text: Column) -> Column:
 
 
 def letters_and_spaces(text: Column) -> Column:
-    """The lower-cased text without links, addresses, markup and non-letters. Runs of spaces remain."""
-    remaining = F.regexp_replace(F.lower(text), f"[[^ -~]&&[{WHITE_SPACE}]]", " ")
-    for pattern, left_behind in _DELETIONS:
-        remaining = F.regexp_replace(remaining, pattern, left_behind)
-    return remaining
+    """The lower-cased text without links, addresses, markup and non-letters. Runs of spaces remain.
+
+    Order numbers and IP addresses need no pattern of their own, since they consist of non-letters.
+    """
+
+    def delete(mark: str, pattern: str, left_behind: str) -> Callable[[Column], Column]:
+        return lambda part: F.when(part.contains(mark), F.regexp_replace(part, pattern, left_behind)).otherwise(part)
+
+    # Inside an array of one, a step can refer to the text three times without computing it three times.
+    remaining = F.array(F.regexp_replace(F.lower(text), f"[[^ -~]&&[{WHITE_SPACE}]]", " "))
+    for deletion in _DELETIONS:
+        remaining = F.transform(remaining, delete(*deletion))
+    return F.regexp_replace(F.get(remaining, 0), f"[^{ascii_lowercase} ]+", "")
 
 
 def clean_text(text: Column) -> Column:
@@ -50,7 +61,7 @@ def clean_text(text: Column) -> Column:
 
 def raw_word_count(text: Column) -> Column:
     """The number of runs of anything but white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(f"[!-~[^{WHITE_SPACE}]]+")), F.lit(0)).cast("long")
 
 
 def text_statistics(raw_text: Column, lemma_text: Column) -> dict[str, Column]:
@@ -61,7 +72,7 @@ def text_statistics(raw_text: Column, lemma_text: Column) -> dict[str, Column]:
         "word_count": words,
         "char_count": characters,
         "avg_word_len": F.coalesce(F.try_divide(characters, words), F.lit(0.0)),
-        "sentence_count": F.coalesce(F.regexp_count(raw_text, F.lit("[.!?]")), F.lit(0)) + 1,
+        "sentence_count": F.zeroifnull(sum(_occurrences(raw_text, mark) for mark in ".!?")) + 1,
     }
 
 
@@ -72,8 +83,7 @@ def matches_pattern(text: Column, pattern: str) -> Column:
 
 def normalize_category(value: Column) -> Column:
     """The stripped, lower-cased value, with every spelling of "no value" unified."""
-    padding = rf"\A[{WHITE_SPACE}]++|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z"
-    plain = F.lower(F.regexp_replace(F.coalesce(value, F.lit("")), padding, ""))
+    plain = F.lower(F.btrim(F.coalesce(value, F.lit("")), F.lit(WHITE_SPACE)))
     return F.when(plain.isin(*_MISSING_SPELLINGS), UNKNOWN_CATEGORY).otherwise(plain)
 
 

@@ -64,6 +64,11 @@ def to_vectors(matrix: np.ndarray, columns: np.ndarray, width: int) -> pa.Struct
     return pa.StructArray.from_arrays(parts, fields=fields)
 
 
+def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The sum of the squares of each row."""
+    return np.einsum("ij,ij->i", matrix, matrix)
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """An Arrow column of lists, cut from flat ``values`` by the length of each."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.functions.draws import random_bits
-from desktriage.functions.vectors import to_matrix
+from desktriage.functions.vectors import squared_lengths, to_matrix
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.models.linear import fit_linear, log_loss, margins_of, probabilities_of
@@ -43,18 +43,14 @@ class GaussianFeatures:
         return cls(gamma, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        damping = np.exp(-self.gamma * _squares(points))[:, None]
+        damping = np.exp(-self.gamma * squared_lengths(points))[:, None]
         higher = _higher_terms(self.gamma, points, self.landmarks) @ self.whitening
         return np.hstack([damping, points * (damping * np.sqrt(2 * self.gamma)), higher])
 
 
-def _squares(points: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", points, points)
-
-
 def _higher_terms(gamma: float, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     products = points @ (2 * gamma * landmarks.T)
-    log_damping = -gamma * (_squares(points)[:, None] + _squares(landmarks))
+    log_damping = -gamma * (squared_lengths(points)[:, None] + squared_lengths(landmarks))
     return np.exp(log_damping + products) - np.exp(log_damping) * (1 + products)
 
 
@@ -65,7 +61,7 @@ def _squared_hinge(cost: float, margins: np.ndarray, truth: np.ndarray) -> tuple
 
 
 def _moments(points: np.ndarray, _classes: np.ndarray) -> list[np.ndarray]:
-    return [np.array([points.sum(), _squares(points).sum()])]
+    return [np.array([points.sum(), squared_lengths(points).sum()])]
 
 
 def _margins(kernel: GaussianFeatures, weights: np.ndarray, points: np.ndarray) -> np.ndarray:

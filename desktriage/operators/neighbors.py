@@ -107,7 +107,7 @@ class PartitionedIndex(NeighborIndex):
         regions = Regions(sample, max(_MIN_SAMPLE_PER_REGION, len(sample) * block_rows // count))
 
         # Only the first k of equal vectors can be anyone's neighbours. Spark applies this limit before the shuffle too.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         distinct = points.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
         located = materialize(distinct.withColumn("at", self._locate(regions)), "neighbor-index")
 

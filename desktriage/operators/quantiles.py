@@ -1,99 +1,96 @@
 """Exact and approximate quantiles of columns of any size.
 
 Spark's exact ``percentile`` gathers every distinct value of a column in one task. :func:`exact_quantiles` instead
-lets mergeable sketches close in on the wanted rank, and looks at single values only once few enough remain.
+counts values into a bounded number of bins, and then looks only into the bin that holds the wanted position.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desktriage.functions.numbers import finite
 
-MAX_EXACT_VALUES = 50_000
+# The first pass bins by magnitude and each later one divides a bin evenly, so five passes tell all doubles apart.
+_BINS_PER_DOUBLING = 64
+_BINS_PER_RANGE = 4_096
 
-# A sketch is off by at most 1 / _ACCURACY of its rows, which is a quarter of one of the steps that it is read at.
-_ACCURACY = 2_000
-_STEPS = 500
-_MAX_STEPS_KEPT = 5
 
-
-def interpolate(value_at: Callable[[int], float], count: int, share: Fraction) -> float:
-    """The value at position ``share * (count - 1)`` of sorted values, in exact arithmetic."""
-    position = share * (count - 1)
-    below, above = Fraction(value_at(math.floor(position))), Fraction(value_at(math.ceil(position)))
-    return float(below + (above - below) * (position % 1))
+def _between(below: float, above: float, position: Fraction) -> float:
+    """The value at a position between those of two neighbouring values, in exact arithmetic."""
+    return float(Fraction(below) + (Fraction(above) - Fraction(below)) * (position % 1))
 
 
 def histogram_quantile(histogram: Mapping[int, int], share: Fraction) -> float:
     """The exact, linearly interpolated quantile of values that are given with their counts."""
     values = sorted(histogram)
     ends = list(accumulate(histogram[value] for value in values))
-    return interpolate(lambda rank: values[bisect_right(ends, rank)], ends[-1], share)
-
+    position = share * (ends[-1] - 1)
+    below, above = [values[bisect_right(ends, rank)] for rank in (math.floor(position), math.ceil(position))]
+    return _between(below, above, position)
 
-@dataclass(frozen=True)
-class _Bracket:
-    """Bounds on the two values around a quantile. At most ``unresolved`` values lie strictly between them."""
 
-    low: float = -math.inf
-    high: float = math.inf
-    unresolved: float = math.inf
+class _Bin(NamedTuple):
+    low: float
+    high: float
+    size: int
 
 
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], share: Fraction, max_values: int = MAX_EXACT_VALUES
-) -> dict[str, float | None]:
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], share: Fraction) -> dict[str, float | None]:
     """The exact, linearly interpolated quantile of each column's finite values; None if it has none.
 
-    All columns share each pass, and each pass leaves a hundredth of the values in question. Repeats of a value
-    end up on a bound, where they are counted rather than fetched.
+    All columns share each pass. Small whole numbers take one pass and amounts of money usually two.
     """
-    steps = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
-    brackets = dict.fromkeys(columns, _Bracket())
-    while wide := {name: bracket for name, bracket in brackets.items() if bracket.unresolved > max_values}:
-        for name, found in _scan(rows, wide, lambda inner: F.percentile_approx(inner, steps, _ACCURACY)).items():
-            brackets[name] = _narrow(wide[name], share, *found)
-    return {
-        name: _resolve(brackets[name], share, *found) for name, found in _scan(rows, brackets, F.collect_list).items()
-    }
-
-
-def _scan(rows: DataFrame, brackets: Mapping[str, _Bracket], summarize: Callable[[Column], Column]) -> dict:
-    """Per column: how many values there are, lie up to its bracket and lie inside it, and a summary of the last."""
-    aggregates = []
-    for name, bracket in brackets.items():
-        value = F.col(name)
-        inner = F.when((value > bracket.low) & (value < bracket.high), value)
-        parts = F.count(value), F.count_if(value <= bracket.low), F.count(inner), summarize(inner)
-        aggregates.append(F.struct(*parts).alias(name))
-    return rows.select([finite(F.col(name)).alias(name) for name in brackets]).agg(*aggregates).first().asDict()
-
-
-def _narrow(bracket: _Bracket, share: Fraction, count: int, before: int, inside: int, marks: list[float]) -> _Bracket:
-    if inside == 0:
-        return _Bracket(bracket.low, bracket.high, 0)
-    position = share * (count - 1) - before
-    first = min(math.floor(position) * _STEPS // inside - 1, _STEPS)
-    last = max(math.ceil(position) * _STEPS // inside + 2, 0)
-    return _Bracket(
-        marks[first] if first >= 0 else bracket.low,
-        marks[last] if last <= _STEPS else bracket.high,
-        inside * _MAX_STEPS_KEPT // _STEPS,
+    quantiles: dict[str, float | None] = dict.fromkeys(columns)
+    histograms = _count_bins(rows, {name: _magnitude(finite(F.col(name))) for name in columns})
+    while histograms:
+        unresolved = {}
+        for name, bins in histograms.items():
+            ends = list(accumulate(each.size for each in bins))
+            position = share * (ends[-1] - 1)
+            first, last = [bisect_right(ends, rank) for rank in (math.floor(position), math.ceil(position))]
+            if first < last or bins[first].low == bins[first].high:
+                quantiles[name] = _between(bins[first].high, bins[last].low, position)
+            else:
+                unresolved[name] = bins.pop(first)
+        finer = _count_bins(rows, {name: _place_in(F.col(name), wide) for name, wide in unresolved.items()})
+        histograms = {name: sorted(histograms[name] + bins) for name, bins in finer.items()}
+    return quantiles
+
+
+def _magnitude(value: Column) -> Column:
+    """A bin number that never falls as the value rises. No double is as small as 2 ** -1100."""
+    return F.signum(value) * F.zeroifnull(F.rint((F.log2(F.abs(value)) + 1_100) * _BINS_PER_DOUBLING))
+
+
+def _place_in(value: Column, wide: _Bin) -> Column:
+    place = F.rint((value - wide.low) / (wide.high - wide.low) * _BINS_PER_RANGE)
+    return F.when(value.cast("double").between(wide.low, wide.high), place)
+
+
+def _count_bins(rows: DataFrame, binning: Mapping[str, Column]) -> dict[str, list[_Bin]]:
+    """The bins that each column's values fall into, in order. Values whose bin number is null are left out."""
+    if not binning:
+        return {}
+    cells = [F.struct(number.alias("bin"), F.col(name).cast("double").alias("x")) for name, number in binning.items()]
+    counted = (
+        rows.select(F.posexplode(F.array(*cells)))
+        .where(F.isnotnull("col.bin"))
+        .groupBy("pos", "col.bin")
+        .agg(F.min("col.x"), F.max("col.x"), F.count("*"))
     )
-
-
-def _resolve(bracket: _Bracket, share: Fraction, count: int, before: int, inside: int, inner: list) -> float | None:
-    known = [bracket.low, *sorted(inner), bracket.high]
-    return interpolate(lambda rank: known[min(max(rank - before + 1, 0), inside + 1)], count, share) if count else None
+    names, histograms = list(binning), defaultdict(list)
+    for index, _, *extent in sorted(counted.collect()):
+        histograms[names[index]].append(_Bin(*extent))
+    return histograms
 
 
 def approximate_percentiles(

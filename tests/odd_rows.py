@@ -9,13 +9,13 @@ BIG = 2**53 + 1
 TEXTS = [
     None,
     "",
-    " \t \u001c",
+    " \t\u00a0\u001c",
     "123...",
     "Can't open #991 see http://x.example/a NOW!!!",
     "mail a1@b.example &amp; <b>wait</b> 10.0.0.1 @home home@ @@@",
     "love it <3 thanks\n<br> bye, and an unclosed <tag",
-    "Café T-Shirt İstanbul K \U0001d400\U0001f600 &é; knives boxes children policies",
-    "REFUND money back credit card",
+    "Café T-Shirt İstanbul \u212a \U0001d400\U0001f600 &é; knives boxes children policies",
+    "REFUND\u2028money back credit\u00a0card",
     "invoice " * 400,
 ]
 
@@ -28,7 +28,7 @@ ODD_ROWS = {
     "tickets": [
         *[ticket(BIG + place, f"ODD-{place}", text, priority="high") for place, text in enumerate(TEXTS)],
         ticket(BIG + 20, "ODD-twice", "the later row of a repeated key", channel="chat"),
-        ticket(-5, "ODD-twice", None, channel=None, region="　Île de France\n"),
+        ticket(-5, "ODD-twice", None, channel=None, region="\u3000Île de France\n"),
         ticket(BIG + 21, "odd-twice", "keys differ in case only", channel=" NaN ", product_category=""),
         ticket(BIG + 22, "", "an empty key and odd labels", department="Billing ", priority="all"),
         *[ticket(BIG + 30 + copy, f"ODD-copy-{copy}", "parcel never arrived today") for copy in range(12)],
@@ -56,7 +56,7 @@ ODD_ROWS = {
         record(BIG + 10, "ODD-twice"),
         *[
             record(BIG + 20 + place, f"NEW-n{place}", {"total_orders": number, "total_spent": number})
-            for place, number in enumerate(["+07", ".5", "3.", " 1E2 ", "1e999", "1e19", "12d", "\t4", ".", "", "٣"])
+            for place, number in enumerate(["+07", ".5", "3.", " 1E2 ", "1e999", "1e19", "12d", "\t4", ".", "", "\u0663"])
         ],
     ],
     "live_texts": [
@@ -97,7 +97,7 @@ ODD_ROWS = {
             "predicted_label": "billing",
             "confidence": 0.5,
             "lime_words": [None, *weighted((None, 1), ("a", nan), ("Refund", -0.5), ("Refund", 0.5), ("charge", 0))],
-            "shap_words": weighted(("refund", 0.5), ("charge", -0.5), ("", 1), ("b", inf), ("\U0001f600", 1), ("ﬁ", 1)),
+            "shap_words": weighted(("refund", 0.5), ("charge", -0.5), ("", 1), ("b", inf), ("\U0001f600", 1), ("\ufb01", 1)),
         },
     ]
     * 2,

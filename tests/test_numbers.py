@@ -2,7 +2,7 @@
 
 import datetime
 from fractions import Fraction
-from math import inf, nan
+from math import ceil, floor, inf, nan
 
 import numpy as np
 import pytest
@@ -16,9 +16,16 @@ from desktriage.runtime import literal_table
 from tests.support import evaluate
 
 
+def quantile_by_sorting(values: np.ndarray, share: Fraction) -> float:
+    ordered = np.sort(values[np.isfinite(values)])
+    position = share * (len(ordered) - 1)
+    below, above = Fraction(ordered[floor(position)]), Fraction(ordered[ceil(position)])
+    return float(below * (1 - position % 1) + above * (position % 1))
+
+
 def test_only_plain_decimal_numbers_are_read(spark):
     readable = {"+07": 7.0, ".5": 0.5, "3.": 3.0, " 1E2 ": 100.0, "-2e-1": -0.2}
-    unreadable = ["12d", "1,204.50", "0x1F", "NaN", "inf", "1e999", "", ".", "1e", "\t4", "4\n", "٣", None]
+    unreadable = ["12d", "1,204.50", "0x1F", "NaN", "inf", "1e999", "", ".", "1e", "\t4", "4\n", "\u0663", None]
     parsed = evaluate(spark, numbers.parse_number, [*readable, *unreadable])
     assert parsed == [*readable.values()] + [None] * len(unreadable)
 
@@ -40,12 +47,13 @@ def test_exact_quantiles_through_several_narrowing_passes(spark, share):
         "spread": draw.lognormal(size=20_000),
         "crowded": 1e9 + draw.random(20_000) * 1e-3,
         "hot": np.where(draw.random(20_000) < 1 / 3, 0.5, draw.random(20_000)),
+        "signed": draw.normal(size=20_000) * 10.0 ** draw.integers(-320, 300, 20_000) * (draw.random(20_000) < 0.999),
         "halves": np.repeat([-1.0, 4.0], 10_000),
         "gappy": np.where(draw.random(20_000) < 0.9995, draw.choice([nan, inf, -inf], 20_000), draw.random(20_000)),
     }
     rows = literal_table(spark, zip(*columns.values(), strict=True), ", ".join(f"{name} double" for name in columns))
-    expected = {name: np.quantile(values[np.isfinite(values)], float(share)) for name, values in columns.items()}
-    assert exact_quantiles(rows, list(columns), share, max_values=10) == pytest.approx(expected, rel=1e-15)
+    expected = {name: quantile_by_sorting(values, share) for name, values in columns.items()}
+    assert exact_quantiles(rows, list(columns), share) == expected
 
 
 def test_length_bounds_interpolate_exactly(spark):

@@ -12,7 +12,7 @@ from desktriage.operators.lemmas import Lemmatizer
 from desktriage.runtime import literal_table
 from tests.support import evaluate, physical_plan
 
-FRAGMENTS = [*"ab@@<>&;#. \n \x1c\x85_Z9éK٣\U0001d400\U0001f600", "http", "&amp;", "1.2.3.4", "<b>"]
+FRAGMENTS = [*"ab@@<>&;#. \n\u00a0\x1c\x85_Z9é\u212a\u0663\U0001d400\U0001f600", "http", "&amp;", "1.2.3.4", "<b>"]
 
 
 def clean_by_definition(message: str) -> str:
@@ -60,11 +60,11 @@ def test_long_texts_are_cleaned_whole_and_in_linear_time(spark):
 
 
 def test_blank_means_any_white_space(spark):
-    assert evaluate(spark, text.has_content, [None, "", " \x1f\n", "​", "."]) == [False] * 3 + [True] * 2
+    assert evaluate(spark, text.has_content, [None, "", "\u2003\x1f\n", "\u200b", "."]) == [False] * 3 + [True] * 2
 
 
 def test_categories_get_one_spelling(spark):
-    spellings = [" EMAIL\t", "Web Form", None, "None", " NaN ", "\x1c", "Île"]
+    spellings = [" EMAIL\t", "Web Form", None, "None", " NaN\u00a0", "\x1c", "Île"]
     expected = ["email", "web form", "unknown", "unknown", "unknown", "unknown", "île"]
     assert evaluate(spark, text.normalize_category, spellings) == expected
     assert evaluate(spark, text.normalize_category, expected) == expected
