@@ -32,10 +32,7 @@ def likeliest(classes: Sequence[str], scores: Column) -> Column:
 
 def vote_shares(classes: Sequence[str], labels: Column) -> Column:
     """The share of each class in an array of labels."""
-    return F.transform(
-        literal_array(classes, "string"),
-        lambda name: (F.size(labels) - F.size(F.array_remove(labels, name))) / F.size(labels),
-    )
+    return F.array(*[(F.size(labels) - F.size(F.array_remove(labels, name))) / F.size(labels) for name in classes])
 
 
 def tally(labels: Column) -> Column:

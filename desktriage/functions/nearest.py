@@ -124,7 +124,7 @@ class PointBlock:
         distinct = np.flatnonzero(repeat == 0)
         with np.errstate(over="ignore", invalid="ignore"):
             query, point, distance = self._search(queries[distinct], None if radii is None else radii[distinct], reach)
-        place = distinct[query], _rank_in_runs(np.diff(query, prepend=-1) != 0)
+        place = distinct[query], _rank_per_query(query)
         rows[place], distances[place] = self.rows[point], distance
         return rows[original], distances[original]
 
@@ -147,7 +147,7 @@ class PointBlock:
                 if waiting > _PENDING_PER_NEIGHBOR * self.k * len(queries):
                     best, pending, waiting = self._keep_best(queries, best, pending), [], 0
                     # A query that has k points already need look no farther than the last of them.
-                    is_last = (_rank_in_runs(np.diff(best[0], prepend=-1) != 0) == self.k - 1) & (radii[best[0]] < np.inf)
+                    is_last = (_rank_per_query(best[0]) == self.k - 1) & np.isfinite(radii[best[0]])
                     full, farthest = best[0][is_last], best[2][is_last]
                     screen[full, -1] = np.maximum(screen[full, -1], norms[full] - farthest - error[full])
         return self._keep_best(queries, best, pending) if pending else best
@@ -182,7 +182,7 @@ class PointBlock:
             distance[tile] = squared_lengths(difference).round(DISTANCE_DECIMALS)
         query, point, distance = map(np.concatenate, zip(best, (query, point, distance), strict=True))
         order = np.lexsort((point, distance, query))
-        order = order[_rank_in_runs(np.diff(query[order], prepend=-1) != 0) < self.k]
+        order = order[_rank_per_query(query[order]) < self.k]
         return query[order], point[order], distance[order]
 
 
@@ -228,6 +228,10 @@ def _rank_in_runs(starts: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(np.where(starts, positions, 0))
 
 
+def _rank_per_query(query: np.ndarray) -> np.ndarray:
+    return _rank_in_runs(np.diff(query, prepend=-1) != 0)
+
+
 def _group(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     values, starts = np.unique(keys[order], return_index=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 _ARROW_VECTOR = to_arrow_type(VectorUDT.sqlType())
 _SPARSE = 0
+_ROWS_PER_SLICE = 128
 
 
 def literal_array(values: Iterable, element_type: str) -> Column:
@@ -74,6 +75,14 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
 
 
-def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """An Arrow column with one list per row of the matrix."""
-    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+def map_vectors(function: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
+    """An array of doubles per vector, from a function between matrices that sees a cache-sized slice at a time."""
+
+    @F.arrow_udf("array<double>")
+    def mapped(vectors: pa.Array) -> pa.Array:
+        slices = [vectors.slice(start, _ROWS_PER_SLICE) for start in range(0, len(vectors), _ROWS_PER_SLICE)]
+        with np.errstate(over="ignore", invalid="ignore"):
+            results = np.concatenate([function(to_matrix(part, width)) for part in slices])
+        return to_lists(results.ravel(), np.full(len(results), results.shape[1]))
+
+    return mapped(F.unwrap_udt(vector))

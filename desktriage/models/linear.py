@@ -12,11 +12,9 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from desktriage.functions.vectors import rows_to_lists, to_matrix
+from desktriage.functions.vectors import map_vectors
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.models.passes import Passes, passes_over
 
@@ -24,7 +22,6 @@ from desktriage.models.passes import Passes, passes_over
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
-_ROWS_PER_SLICE = 256
 _CURVATURE_EVERY = 3
 _DAMPING = 1e-5
 _NEGLIGIBLE_BEND = 1e-4
@@ -120,16 +117,9 @@ def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history:
     return direction
 
 
-def probabilities_of(score: FeatureMap, width: int) -> Column:
-    """The softmax of ``score(features)`` for the column ``features``, computed in Arrow batches."""
-
-    @F.arrow_udf("array<double>")
-    def probabilities(vectors: pa.Array) -> pa.Array:
-        slices = [vectors.slice(start, _ROWS_PER_SLICE) for start in range(0, len(vectors), _ROWS_PER_SLICE)]
-        with np.errstate(over="ignore", invalid="ignore"):
-            return rows_to_lists(softmax(np.concatenate([score(to_matrix(part, width)) for part in slices])))
-
-    return probabilities(F.unwrap_udt("features"))
+def probabilities_of(margins: FeatureMap, width: int) -> Column:
+    """The softmax of a model's margins for the column ``features``."""
+    return map_vectors(lambda features: softmax(margins(features)), "features", width)
 
 
 class LogisticClassifier(Classifier):

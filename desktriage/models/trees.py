@@ -1,23 +1,25 @@
-"""Decision trees and forests, grown by MLlib."""
+"""Decision trees and forests, grown by MLlib and kept as one table of nodes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desktriage.functions.vectors import to_matrix, to_vectors
+from desktriage.functions.vectors import map_vectors, to_matrix, to_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.models.mllib import LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK, MLlibClassifier, fit_side_by_side
-from desktriage.models.voting import VotingModel
-from desktriage.runtime import task_count
+from desktriage.models.mllib import LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK
+from desktriage.runtime import concurrently, scratch_folder, task_count
+from desktriage.sources import files
 
 # Room for the histograms of a pass; with the default, a level of a deep forest takes several passes.
 _HISTOGRAM_MEGABYTES = 512
@@ -37,11 +39,11 @@ class TreeClassifier(Classifier):
         super().__init__()
         self.max_depth, self.bins, self.seed = max_depth, bins, seed
 
-    def _learn(self, examples: Examples) -> ClassifierModel:
+    def _learn(self, examples: Examples) -> TreesModel:
         tree = DecisionTreeClassifier(
             maxDepth=self.max_depth, maxBins=self.bins, maxMemoryInMB=_HISTOGRAM_MEGABYTES, seed=self.seed
         )
-        return MLlibClassifier(tree).learn(_with_rare_features_flattened(examples, self.bins))
+        return _grow([tree], _with_rare_features_flattened(examples, self.bins))
 
 
 class ForestClassifier(Classifier):
@@ -64,7 +66,7 @@ class ForestClassifier(Classifier):
         self.grove_sizes = [len(range(grove, trees, groves)) for grove in range(min(groves, trees))]
         self.max_depth, self.min_leaf_share, self.bins, self.seed = max_depth, min_leaf_share, bins, seed
 
-    def _learn(self, examples: Examples) -> VotingModel:
+    def _learn(self, examples: Examples) -> TreesModel:
         groves = [
             RandomForestClassifier(
                 numTrees=size,
@@ -78,9 +80,34 @@ class ForestClassifier(Classifier):
             )
             for index, size in enumerate(self.grove_sizes)
         ]
-        tasks = task_count(examples.spark, examples.count, len(groves) * LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-        grown = fit_side_by_side(groves, _with_rare_features_flattened(examples, self.bins), tasks)
-        return VotingModel({f"grove_{index}": grove for index, grove in enumerate(grown)}, "soft", self.grove_sizes)
+        return _grow(groves, _with_rare_features_flattened(examples, self.bins))
+
+
+def _grow(estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier], examples: Examples) -> TreesModel:
+    """Fit MLlib estimators side by side on one cached copy of the examples, and gather the nodes of all trees."""
+    spark = examples.spark
+
+    def fit(grove: int, estimator: DecisionTreeClassifier | RandomForestClassifier, rows: DataFrame) -> DataFrame:
+        # A saved model is the only public form in which MLlib hands out its nodes.
+        folder = scratch_folder(spark, "trees")
+        estimator.setLabelCol("class").fit(rows).save(folder)
+        saved = spark.read.parquet(f"{folder}/data")
+        is_forest = isinstance(estimator, RandomForestClassifier)
+        nodes = saved.select("treeID", "nodeData.*") if is_forest else saved.withColumn("treeID", F.lit(0))
+        return nodes.select(
+            (F.col("treeID") * len(estimators) + grove).alias("tree"),
+            F.col("id").alias("node"),
+            F.col("split.featureIndex").alias("feature"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.col("leftChild").alias("left"),
+            F.col("rightChild").alias("right"),
+            F.col("impurityStats").alias("class_counts"),
+        )
+
+    tasks = task_count(spark, examples.count, len(estimators) * LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    with examples.cached(tasks) as rows:
+        groves = concurrently(spark, [partial(fit, *numbered, rows) for numbered in enumerate(estimators)])
+    return TreesModel(examples.classes, examples.width, reduce(DataFrame.unionByName, groves).toArrow())
 
 
 def _with_rare_features_flattened(examples: Examples, bins: int) -> Examples:
@@ -99,3 +126,55 @@ def _clip_features(limits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         clipped = to_matrix(batch["features"], len(limits)).clip(-limits, limits)
         features = to_vectors(clipped, np.arange(len(limits)), len(limits))
         yield batch.set_column(batch.schema.get_field_index("features"), "features", features)
+
+
+class TreesModel(ClassifierModel):
+    """The mean, over one or more trees, of the class shares in the leaf that a row reaches.
+
+    Rows descend in batches, beside the other members of an ensemble. That is several times faster than MLlib's
+    own scoring, which searches a sparse vector anew at every node.
+    """
+
+    def __init__(self, classes: Sequence[str], width: int, nodes: pa.Table):
+        super().__init__(classes)
+        self.width, self.nodes = width, nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+
+    def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        return rows.withColumn(output, map_vectors(_Branches.of(self.nodes).descend, "features", self.width))
+
+    def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        files.write_table(spark, f"{folder}/nodes.parquet", self.nodes)
+        return {"width": self.width}
+
+    @classmethod
+    def _load_parts(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> TreesModel:
+        return cls(state["classes"], state["width"], files.read_table(spark, f"{folder}/nodes.parquet"))
+
+
+class _Branches(NamedTuple):
+    """All nodes as arrays. Both children of a leaf are the leaf itself."""
+
+    roots: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> _Branches:
+        node, feature, left, right = [nodes[name].to_numpy() for name in ("node", "feature", "left", "right")]
+        row = np.arange(len(nodes))
+        children = np.where(left < 0, row, row - node + [left, right]).T.ravel()
+        counts = nodes["class_counts"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        return cls(row[node == 0], np.maximum(feature, 0, dtype=int), nodes["threshold"].to_numpy(), children, shares)
+
+    def descend(self, points: np.ndarray) -> np.ndarray:
+        at, starts = np.repeat(self.roots[:, None], len(points), axis=1), np.arange(len(points)) * points.shape[1]
+        while True:
+            goes_right = points.take(self.features.take(at) + starts) > self.thresholds.take(at)
+            at, before = self.children.take(2 * at + goes_right), at
+            if np.array_equal(at, before):
+                # A tree whose bootstrap sample came out empty has no shares, and so no say.
+                totals = self.shares.take(at, axis=0).sum(axis=0)
+                return totals / totals.sum(axis=1, keepdims=True)

@@ -11,7 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desktriage.functions.ballots import first_max_index, likeliest
+from desktriage.functions.ballots import likeliest
 from desktriage.functions.numbers import comparable
 from desktriage.models.base import Classifier, ClassifierModel, Examples, load_members, save_members
 from desktriage.models.mllib import MLlibClassifier
@@ -44,7 +44,7 @@ def add_opinions(rows: DataFrame, members: Mapping[str, ClassifierModel], output
 def _shares(voting: str, weights: Sequence[float] | None, members: int) -> list[float]:
     if voting not in VOTING_MODES:
         raise ValueError(f"voting must be 'hard' or 'soft', not {voting!r}.")
-    weights = [1.0] * members if weights is None else list(weights)
+    weights = [1.0] * members if weights is None else list(map(float, weights))
     if len(weights) != members:
         raise ValueError(f"Expected {members} weights, one per member, but got {len(weights)}.")
     if min(weights) < 0 or not 0 < sum(weights) < math.inf:
@@ -89,21 +89,21 @@ class VotingModel(ClassifierModel):
         members = {name: member.for_bare_texts(text_width) for name, member in self.members.items()}
         return VotingModel(members, self.voting, self.weights)
 
-    def probability(self, opinions: Column) -> Column:
-        """The weighted mean of the members' probabilities."""
+    def probability(self, opinions: str = "opinions") -> Column:
+        """The weighted mean of the members' probabilities, from the column that :func:`add_opinions` adds."""
         if not self.gives_probabilities:
             raise AttributeError("A hard vote gives no probabilities; use voting='soft'.")
-        return F.array(*[F.least(total, F.lit(1.0)) for total in self._totals(opinions, F.get)])
+        return self._weighted_means(opinions, "{opinion}[{index}]")
 
-    def prediction(self, opinions: Column) -> Column:
+    def prediction(self, opinions: str = "opinions") -> Column:
         """The class that wins the vote; ties go to the first class."""
         if self.gives_probabilities:
             return likeliest(self.classes, self.probability(opinions))
-        totals = self._totals(opinions, lambda opinion, index: (first_max_index(opinion) == index).cast("int"))
-        return likeliest(self.classes, F.array(*map(comparable, totals)))
+        shares = self._weighted_means(opinions, "int(array_position({opinion}, array_max({opinion})) - 1 = {index})")
+        return likeliest(self.classes, F.transform(shares, comparable))
 
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        probability = self.probability(F.col(output))
+        probability = self.probability(output)
         return add_opinions(rows, self.members, output).withColumn(output, probability)
 
     def member_predictions(self, dataset: DataFrame) -> DataFrame:
@@ -122,16 +122,21 @@ class VotingModel(ClassifierModel):
         found = dict(self.member_predictions(dataset).groupBy("model").agg(F.avg(is_right)).collect())
         return {name: found.get(name) or 0.0 for name in self.members}
 
-    def _totals(self, opinions: Column, support) -> list[Column]:
-        return [
-            sum(share * support(F.get(opinions, member), index) for member, share in enumerate(self.shares))
+    def _weighted_means(self, opinions: str, support: str) -> Column:
+        """Each class's mean ``support``. It is SQL text because its hundreds of terms reach the JVM in one call."""
+        totals = [
+            " + ".join(
+                f"{share!r}D * " + support.format(opinion=f"`{opinions}`[{member}]", index=index)
+                for member, share in enumerate(self.shares)
+            )
             for index in range(len(self.classes))
         ]
+        return F.expr(f"array({', '.join(f'least({total}, 1D)' for total in totals)})").cast("array<double>")
 
     def _decide(self, rows: DataFrame, prediction: str, probability: str) -> DataFrame:
         if self.gives_probabilities:
             return super()._decide(rows, prediction, probability)
-        return add_opinions(rows, self.members, prediction).withColumn(prediction, self.prediction(F.col(prediction)))
+        return add_opinions(rows, self.members, prediction).withColumn(prediction, self.prediction(prediction))
 
     def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return {"members": save_members(spark, folder, self.members), "voting": self.voting, "weights": self.weights}

@@ -89,9 +89,9 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and population deviation of numeric columns."""
+    """The mean and population deviation of numeric columns. A column without values has no mean, and scores 0."""
 
-    means: dict[str, float]
+    means: dict[str, float | None]
     deviations: dict[str, float]
 
     @classmethod
@@ -99,11 +99,11 @@ class Scaling:
         """Measure all columns in one pass, leaving nulls out."""
         values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("index", "value"))
         found = values.groupBy("index").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
-        means, deviations = dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 0.0)
+        means, deviations = dict.fromkeys(columns), dict.fromkeys(columns, 0.0)
         for index, lowest, highest, mean, deviation in found.collect():
             # Merging partial results leaves a constant column a deviation of almost, but not exactly, zero.
             name = columns[index]
-            means[name], deviations[name] = (lowest or 0.0, 0.0) if lowest == highest else (mean, deviation)
+            means[name], deviations[name] = (lowest, 0.0) if lowest == highest else (mean, deviation)
         return cls(means, deviations)
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -82,14 +82,15 @@ class BroadcastIndex(NeighborIndex):
         self.points = points.sparkSession.sparkContext.broadcast(points.toArrow().sort_by("id"))
 
     def attach(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
-        points, k, width = self.points, self.k, self.width
+        points, k, width, built = self.points, self.k, self.width, []
 
+        # A plain scalar function, unlike one over an iterator, shares its trip to Python with the other members of
+        # an ensemble. Each task gets its own copy of the closure, and so indexes the points once.
         @F.arrow_udf(self.neighbors_type)
-        def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            block = None
-            for vectors in batches:
-                block = block or PointBlock(to_matrix(points.value["vector"], width), k)
-                yield _neighbor_lists(points.value, *block.nearest(to_matrix(vectors, width), reach=reach))
+        def nearest(vectors: pa.Array) -> pa.Array:
+            if not built:
+                built.append(PointBlock(to_matrix(points.value["vector"], width), k))
+            return _neighbor_lists(points.value, *built[0].nearest(to_matrix(vectors, width), reach=reach))
 
         return queries.withColumn("neighbors", nearest(F.unwrap_udt("features")))
 
@@ -104,18 +105,17 @@ class PartitionedIndex(NeighborIndex):
         draw = uniform(SEED, "regions", F.col("id"))
         sample = points.where(draw < (2 * block_rows + 50) / count).orderBy(draw).limit(block_rows).select("vector")
         sample = to_matrix(sample.toArrow()["vector"], width)
-        regions = Regions(sample, max(_MIN_SAMPLE_PER_REGION, len(sample) * block_rows // count))
+        self.regions = regions = Regions(sample, max(_MIN_SAMPLE_PER_REGION, len(sample) * block_rows // count))
 
         # Only the first k of equal vectors can be anyone's neighbours. Spark applies this limit before the shuffle too.
         copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         distinct = points.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
-        located = materialize(distinct.withColumn("at", self._locate(regions)), "neighbor-index")
+        located = materialize(distinct.withColumn("at", self._locate(F.col("vector"))), "neighbor-index")
 
         axes = [F.get("at.corner", index) for index in range(len(regions.box_axes))]
         extents = located.groupBy("at.region").agg(F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
         extents = extents.collect()
         regions.set_boxes({region: (low, high) for region, _, low, high in extents})
-        self.regions = regions
 
         # A region with more examples than its sample promised is dealt over several blocks.
         self.parts = np.zeros(len(regions.axes), int)
@@ -126,11 +126,10 @@ class PartitionedIndex(NeighborIndex):
         self.points = located.select(*points.columns, (_entry(self.first_blocks, "at.region") + part).alias("block"))
 
     def attach(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
-        rows = queries.withColumns({"_row": F.monotonically_increasing_id(), "vector": F.unwrap_udt("features")})
-        rows = materialize(rows.withColumn("_home", self._locate(self.regions)["region"]).drop("vector"), "queries")
-        at_home = rows.select(
-            "_row", F.unwrap_udt("features").alias("vector"), _entry(self.first_blocks, "_home").alias("block")
-        )
+        vector = F.unwrap_udt("features")
+        placed = {"_row": F.monotonically_increasing_id(), "_home": self._locate(vector)["region"]}
+        rows = materialize(queries.withColumns(placed), "queries")
+        at_home = rows.select("_row", vector.alias("vector"), _entry(self.first_blocks, "_home").alias("block"))
 
         found = StructType([at_home.schema["_row"]]).add("neighbors", self.neighbors_type)
         routed = StructType([*found, at_home.schema["vector"]]).add("radius", DoubleType())
@@ -153,7 +152,7 @@ class PartitionedIndex(NeighborIndex):
         )
         return rows.join(merged, "_row").select(*queries.columns, "neighbors")
 
-    def _visit(self, visitors: DataFrame, search, schema: StructType) -> DataFrame:
+    def _visit(self, visitors: DataFrame, search: Callable, schema: StructType) -> DataFrame:
         """Run ``search`` on each block with its visitors. A block with many visitors is copied to several tasks."""
         shards = np.zeros(self.parts.sum(), int)
         for block, size in visitors.groupBy("block").count().collect():
@@ -164,9 +163,9 @@ class PartitionedIndex(NeighborIndex):
         left, right = [side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (left, right)]
         return left.cogroup(right).applyInArrow(lambda queries, points: search(queries, points.sort_by("id")), schema)
 
-    def _locate(self, regions: Regions) -> Column:
-        """The ``region`` of each row's ``vector``, and its ``corner``: the coordinates that boxes are made of."""
-        width = self.width
+    def _locate(self, vector: Column) -> Column:
+        """The ``region`` of a vector, and its ``corner``: the coordinates that boxes are made of."""
+        regions, width = self.regions, self.width
 
         @F.arrow_udf("struct<region:int,corner:array<double>>")
         def locate(vectors: pa.Array) -> pa.Array:
@@ -176,7 +175,7 @@ class PartitionedIndex(NeighborIndex):
             corner = to_lists(corners.ravel(), np.full(len(matrix), corners.shape[1]))
             return pa.StructArray.from_arrays([region, corner], ["region", "corner"])
 
-        return locate("vector")
+        return locate(vector)
 
 
 def _entry(values: np.ndarray, index: str) -> Column:

@@ -65,8 +65,7 @@ def slice_from(rows: DataFrame, order: str, start: Fraction, size: int) -> DataF
         first = floor_divide(total * start.numerator, start.denominator)
         return first, first + size - 1
 
-    chosen = number_rows(rows.select(order), [order], span=span).drop("total")
-    return rows.join(broadcast_if_small(chosen), order)
+    return number_rows(rows, [order], span=span).drop("total")
 
 
 def _hold_out(

@@ -102,13 +102,14 @@ def synthesize_records(keys: DataFrame, key: str = "ticket_id", seed: int = SEED
     orders, mood = F.floor(exponential("orders", 10)), 2 * chance("mood") - 1
     spent = orders * (15 + 65 * chance("price")) * either(desk == "billing", 1.5 + 1.5 * chance("markup"), 1)
     satisfaction = 1 + 4 * chance("satisfaction") - either(is_technical, 0.5 + chance("frustration"))
+    product = either(is_technical, pick("kind", PRODUCTS, TECHNICAL_PRODUCTS), pick("kind", PRODUCTS))
     filled = labelled.withColumns(
         {
             "created_at": F.date_add(F.lit("2023-01-01").cast("date"), whole("day", 0, 1_095).cast("int")),
             "customer_id": F.format_string("CUST-%d", whole("customer", 1_000, 9_999)),
             "ticket_text": F.concat_ws("", message, ending),
             "channel": pick("channel", CHANNELS),
-            "product_category": either(is_technical, pick("kind", PRODUCTS, TECHNICAL_PRODUCTS), pick("kind", PRODUCTS)),
+            "product_category": product,
             "region": pick("region", REGIONS),
             "account_age_days": F.floor(F.exp(6 + normal)),
             "total_orders": orders,

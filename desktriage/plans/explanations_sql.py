@@ -29,7 +29,8 @@ ATTRIBUTION_OVERLAP = f"""
 
 GLOBAL_WORD_IMPORTANCE = f"""
     WITH {_LOG}
-    SELECT method, (row_number() OVER (PARTITION BY method ORDER BY round(sum(abs(weight)), 6) DESC, word))::INT AS rank,
+    SELECT method,
+        (row_number() OVER (PARTITION BY method ORDER BY round(sum(abs(weight)), 6) DESC, word))::INT AS rank,
         word, sum(abs(weight)) AS importance
     FROM entries GROUP BY method, word QUALIFY rank <= 10"""
 

@@ -4,6 +4,7 @@ from desktriage.plans.exploration import CORRELATED_MEASURES
 from desktriage.plans.stages_sql import CORPUS, JOINED, PREPARED, each
 from desktriage.sources.schemas import WIDE_COLUMNS
 
+_CORRELATED = str(list(CORRELATED_MEASURES))
 _LISTED_COLUMNS = ("department", "priority", "channel", "product_category", "region", "loyalty_tier")
 
 SEARCH_TICKETS = f"""
@@ -67,9 +68,11 @@ WORD_COUNT_SUMMARY = f"""
 CORRELATION_MATRIX = f"""
     WITH {PREPARED},
     cells AS (
-        SELECT ticket_id, unnest([{each("'{0}'", CORRELATED_MEASURES)}]) AS name,
-            unnest([{each("{0}", CORRELATED_MEASURES)}]) AS x
-        FROM prepared)
-    SELECT a.name AS column_a, b.name AS column_b,
-        CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
-    FROM cells a JOIN cells b USING (ticket_id) GROUP BY a.name, b.name"""
+        SELECT ticket_id, unnest({_CORRELATED}) AS name, unnest([{each("{0}", CORRELATED_MEASURES)}]) AS x
+        FROM prepared),
+    found AS (
+        SELECT a.name AS column_a, b.name AS column_b, corr(a.x, b.x) AS correlation
+        FROM cells a JOIN cells b USING (ticket_id) GROUP BY a.name, b.name
+        HAVING min(a.x) < max(a.x) AND min(b.x) < max(b.x))
+    SELECT * FROM (SELECT column_a, unnest({_CORRELATED}) AS column_b FROM (SELECT unnest({_CORRELATED}) AS column_a))
+    LEFT JOIN found USING (column_a, column_b)"""

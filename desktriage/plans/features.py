@@ -10,10 +10,10 @@ from desktriage.layout import CATEGORIES, LABELS, MEASURES, NUMERIC_FEATURES, TE
 from desktriage.operators.cleaning import derive_ratios, fill_and_clip, fit_medians, unify_categories
 from desktriage.operators.encoders import Levels, Scaling, named_values
 from desktriage.operators.intake import distinct_requests
-from desktriage.operators.ticket_encoder import TicketEncoder, catalog_of, feature_blocks
+from desktriage.operators.ticket_encoder import catalog_of, feature_blocks
 from desktriage.plans.stages import build_corpus, encode_corpus, encode_intake, fit_encoder, load_encoder
 from desktriage.runtime import concurrently
-from desktriage.sources.releases import publish
+from desktriage.sources.releases import current_release, publish
 from desktriage.sources.tables import read_table
 
 
@@ -104,5 +104,5 @@ def featurize_new_tickets(spark: SparkSession, data_dir: str, models: str | None
         with publish(spark, None) as release:
             fit_encoder(build_corpus(spark, data_dir)).save(spark, release.path("encoder"))
         models = release.folder
-    encoder = load_encoder(spark, models)
+    encoder = load_encoder(current_release(spark, models))
     return encoder.entries(encode_intake(spark, data_dir, encoder), "record_id")

@@ -11,8 +11,9 @@ from desktriage.plans.stages_sql import (
     with_text_features,
 )
 
-LIVE_TERMS = f"""
-    requests AS (SELECT DISTINCT request_id, ticket_text FROM live_texts WHERE regexp_matches(ticket_text, '[^{SPACE}]')),
+_LIVE_TERMS = f"""
+    requests AS (
+        SELECT DISTINCT request_id, ticket_text FROM live_texts WHERE regexp_matches(ticket_text, '[^{SPACE}]')),
     request_lemmas AS ({with_text_features("requests", "request_id")}),
     request_terms AS ({term_weights("request_lemmas", "request_id")})"""
 
@@ -45,7 +46,7 @@ BUILD_TRAINING_SET = f"""
     FROM features JOIN split USING (ticket_id) JOIN codes USING (ticket_id) WHERE block = 'numeric' OR value <> 0"""
 
 TEXT_ONLY_FEATURES = f"""
-    WITH {FEATURES}, {LIVE_TERMS}
+    WITH {FEATURES}, {_LIVE_TERMS}
     SELECT request_id, term_index AS feature_index, term, weight AS value FROM request_terms"""
 
 FEATURIZE_NEW_TICKETS = f"""

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.layout import SEED
 from desktriage.operators import splits
-from desktriage.plans.stages import MESSAGE_COLUMNS, Corpus, build_corpus
-
-BACKGROUND_SIZE = 20
-TAIL_START = Fraction(4, 5)
-TAIL_SIZE = 10
+from desktriage.plans.stages import BACKGROUND_SIZE, TAIL_SIZE, build_corpus
 
 
 def split_stratified(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -37,20 +31,9 @@ def sample_background_texts(
     spark: SparkSession, data_dir: str, size: int = BACKGROUND_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Draw the sample of stored messages against which Shapley values are measured."""
-    return background_of(build_corpus(spark, data_dir, MESSAGE_COLUMNS), size, seed)
-
-
-def background_of(corpus: Corpus, size: int = BACKGROUND_SIZE, seed: int = SEED) -> DataFrame:
-    """The background sample of a corpus that holds the messages."""
-    written = corpus.kept.where(~F.col("text_missing")).select("ticket_id", "ticket_text")
-    return splits.sample_exactly(written, size, seed=seed)
+    return build_corpus(spark, data_dir, ()).background(size, seed)
 
 
 def tail_slice(spark: SparkSession, data_dir: str, size: int = TAIL_SIZE) -> DataFrame:
     """Pick the tickets at the start of the last fifth of the prepared table, in order of insertion."""
-    return tail_of(build_corpus(spark, data_dir, MESSAGE_COLUMNS), size)
-
-
-def tail_of(corpus: Corpus, size: int = TAIL_SIZE) -> DataFrame:
-    """The tail slice of a corpus that holds the messages."""
-    return splits.slice_from(corpus.kept, "id", TAIL_START, size).select("position", "ticket_id", "ticket_text")
+    return build_corpus(spark, data_dir, ()).tail(size)

@@ -12,8 +12,8 @@ SCORE_FEATURE_MASKS = f"""
         FROM chosen JOIN features USING (feature_index) JOIN holdout USING (ticket_id) GROUP BY ALL),
     neighbors AS (
         SELECT mask_id, test.ticket_id, test.department AS actual,
-            unnest(min_by(train.department, (round(list_distance(test.vector, train.vector) ** 2, 9), train.ticket_id), 3))
-                AS vote
+            unnest(min_by(train.department,
+                (round(list_distance(test.vector, train.vector) ** 2, 9), train.ticket_id), 3)) AS vote
         FROM vectors test JOIN vectors train USING (mask_id) WHERE test.side = 'test' AND train.side = 'train'
         GROUP BY mask_id, test.ticket_id, test.department),
     winners AS (

@@ -4,26 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desktriage.layout import CATEGORIES, LABELS, MEASURES, NUMERIC_FEATURES, TEXT_STATISTICS
+from desktriage.functions.text import fill_text
+from desktriage.layout import CATEGORIES, LABELS, MEASURES, NUMERIC_FEATURES, SEED, TEXT_STATISTICS
 from desktriage.operators.cleaning import LengthBounds, clean_fields, fit_medians, process_text, unify_categories
 from desktriage.operators.dedup import keep_first
 from desktriage.operators.encoders import Levels, Scaling, Vocabulary
 from desktriage.operators.intake import flatten_records
 from desktriage.operators.lemmas import Lemmatizer
-from desktriage.operators.splits import stratified_split
+from desktriage.operators.splits import sample_exactly, slice_from, stratified_split
 from desktriage.operators.ticket_encoder import TicketEncoder
 from desktriage.operators.wide import with_first_side_rows
 from desktriage.runtime import concurrently, materialize
-from desktriage.sources.releases import Release, current_folder
+from desktriage.sources.releases import Release
 from desktriage.sources.schemas import METADATA_FIELDS, METRIC_FIELDS
-from desktriage.sources.tables import read_table
+from desktriage.sources.tables import read_table, read_tables
 
-ENCODER_INPUTS = (*LABELS, "lemma_text", *TEXT_STATISTICS, *MEASURES, *CATEGORIES)
-MESSAGE_COLUMNS = ("id", "ticket_text", "text_missing")
+DENSE_INPUTS = (*LABELS, *TEXT_STATISTICS, *MEASURES, *CATEGORIES)
+ENCODER_INPUTS = (*DENSE_INPUTS, "lemma_text")
+
+BACKGROUND_SIZE = 20
+TAIL_START = Fraction(4, 5)
+TAIL_SIZE = 10
+
+_NO_TERMS = Vocabulary(0, [], [], [])
 
 
 def read_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +47,14 @@ def encode_intake(spark: SparkSession, data_dir: str, encoder: TicketEncoder) ->
 
 def read_lemmatizer(spark: SparkSession, data_dir: str) -> Lemmatizer:
     """The lemmatizer for the word lists of a data folder."""
-    return Lemmatizer.from_word_lists(
-        read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "noun_lexicon")
-    )
+    return Lemmatizer.from_word_lists(*read_tables(spark, data_dir, ("stop_words", "noun_lexicon")))
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """The stored first row of each ticket with its text processed, and the bounds of a usual message length."""
+    """The first row of each ticket of ``source``, stored with its text processed, and the bounds of a usual length."""
 
+    source: DataFrame
     lemmatizer: Lemmatizer
     tickets: DataFrame
     bounds: LengthBounds
@@ -61,25 +68,42 @@ class Corpus:
         """The TF-IDF terms of the kept tickets."""
         return Vocabulary.fit(self.kept, self.bounds.remaining)
 
+    def background(self, size: int = BACKGROUND_SIZE, seed: int = SEED) -> DataFrame:
+        """A random sample of the kept tickets that have a message: ``position, ticket_id, ticket_text``."""
+        written = self.kept.where(~F.col("text_missing")).select("ticket_id", "id")
+        return self._messages_of(sample_exactly(written, size, seed=seed), size)
+
+    def tail(self, size: int = TAIL_SIZE) -> DataFrame:
+        """The kept tickets that begin the last fifth, in order of insertion: ``position, ticket_id, ticket_text``."""
+        return self._messages_of(slice_from(self.kept.select("id"), "id", TAIL_START, size), size)
+
+    def _messages_of(self, chosen: DataFrame, size: int) -> DataFrame:
+        """Fetch the messages of a few rows from the source, whose scan skips the files that hold other ids."""
+        positions = chosen.select("id", "position").limit(size).toArrow()
+        found = self.source.where(F.col("id").isin(positions["id"].to_pylist()))
+        placed = found.join(self.source.sparkSession.createDataFrame(positions), "id")
+        return placed.select("position", "ticket_id", fill_text(F.col("ticket_text")).alias("ticket_text"))
+
 
 def build_corpus(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ENCODER_INPUTS, release: Release | None = None
 ) -> Corpus:
     """Deduplicate the store and process every message once, into a release or else into the shared folder.
 
-    Only ``ticket_id``, ``word_count`` and the given columns are stored, and a side table is read only if needed.
+    Besides what identifies and trims a ticket, only the given columns are stored; a side table is read only if needed.
     """
     side_fields = {"customer_metrics": METRIC_FIELDS, "ticket_metadata": METADATA_FIELDS}
-    sides = [read_table(spark, data_dir, name) for name, fields in side_fields.items() if set(fields) & set(columns)]
-    lemmatizer = read_lemmatizer(spark, data_dir)
-    tickets = process_text(with_first_side_rows(keep_first(read_table(spark, data_dir, "tickets")), *sides), lemmatizer)
-    wanted = tickets.select(*dict.fromkeys(["ticket_id", "word_count", *columns]))
+    tables = ["tickets", *(name for name, fields in side_fields.items() if set(fields) & set(columns))]
+    steps = [lambda: read_tables(spark, data_dir, tables), lambda: read_lemmatizer(spark, data_dir)]
+    (source, *sides), lemmatizer = concurrently(spark, steps)
+    tickets = process_text(with_first_side_rows(keep_first(source), *sides), lemmatizer)
+    wanted = tickets.select(*dict.fromkeys(["ticket_id", "id", "text_missing", "word_count", *columns]))
     stored = release.write("corpus", wanted) if release else materialize(wanted, "corpus")
-    return Corpus(lemmatizer, stored, LengthBounds.fit(stored))
+    return Corpus(source, lemmatizer, stored, LengthBounds.fit(stored))
 
 
 def fit_encoder(corpus: Corpus, tickets: DataFrame | None = None) -> TicketEncoder:
-    """Fit all encoders on the kept tickets of a corpus, or on the given part of them."""
+    """Fit all encoders on the kept tickets of a corpus, or on a part of them. Without lemmas there are no terms."""
     documents = corpus.bounds.remaining if tickets is None else tickets.count()
     tickets = corpus.kept if tickets is None else tickets
 
@@ -91,22 +115,23 @@ def fit_encoder(corpus: Corpus, tickets: DataFrame | None = None) -> TicketEncod
         tickets.sparkSession,
         [
             fit_numbers,
-            lambda: Vocabulary.fit(tickets, documents),
+            lambda: Vocabulary.fit(tickets, documents) if "lemma_text" in tickets.columns else _NO_TERMS,
             lambda: Levels.fit(unify_categories(tickets), CATEGORIES + LABELS),
         ],
     )
     return TicketEncoder(corpus.lemmatizer, vocabulary, medians, scaling, levels.only(CATEGORIES), levels.only(LABELS))
 
 
-def load_encoder(spark: SparkSession, folder: str) -> TicketEncoder:
-    """The encoder that a training job published to ``folder``."""
-    return TicketEncoder.load(spark, f"{current_folder(spark, folder)}/encoder")
+def load_encoder(release: Release) -> TicketEncoder:
+    """The encoder that a training job published."""
+    return TicketEncoder.load(release.spark, release.path("encoder"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """One stored vector per prepared ticket, with its labels and its side of the split, and the encoder behind it."""
 
+    corpus: Corpus
     encoder: TicketEncoder
     vectors: DataFrame
 
@@ -142,4 +167,4 @@ def encode_corpus(corpus: Corpus, release: Release, fit_on: str = "all") -> Trai
     encoded = encoder.encode_cleaned(clean_fields(tickets, encoder.medians))
     vectors = release.write("vectors", encoded.select("ticket_id", *LABELS, *codes, "features", "split"), "split")
     encoder.save(release.spark, release.path("encoder"))
-    return TrainingSet(encoder, vectors)
+    return TrainingSet(corpus, encoder, vectors)

@@ -213,4 +213,5 @@ INTAKE = f"""
         FROM delivered),
     accepted AS (
         SELECT * FROM records
-        WHERE {each("{0} IS NOT NULL", ("ticket_id", "customer_id", "department", "priority", "created_at"), " AND ")})"""
+        WHERE ticket_id IS NOT NULL AND customer_id IS NOT NULL AND created_at IS NOT NULL
+            AND department IS NOT NULL AND priority IS NOT NULL)"""

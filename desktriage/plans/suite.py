@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desktriage.functions.ballots import class_at, likeliest
@@ -27,7 +27,7 @@ from desktriage.models.voting import add_opinions
 from desktriage.operators import metrics
 from desktriage.plans.stages import TrainingSet
 from desktriage.runtime import concurrently, literal_table, use_all_cores
-from desktriage.sources.releases import Release, current_folder
+from desktriage.sources.releases import Release
 
 STACKED_MEMBERS = ("knn", "decision_tree", "random_forest", "svm")
 
@@ -44,25 +44,26 @@ def standard_members(names: Sequence[str] | None = None) -> dict[str, Classifier
     return {name: members[name] for name in names or members}
 
 
-def save_router(release: Release, model: ClassifierModel, label: str = "department") -> None:
-    """Store the model that predicts ``label`` where scoring jobs look for it."""
+def save_router(release: Release, training: TrainingSet, model: ClassifierModel, label: str = "department") -> None:
+    """Store the model that predicts ``label``; the department model also gets the ``background`` to explain it by."""
     model.save(release.path(f"models/{label}"))
+    if label == "department":
+        release.write("background", training.corpus.background())
 
 
-def load_router(spark: SparkSession, folder: str, label: str = "department") -> ClassifierModel:
-    """The model for ``label`` that a training job published to ``folder``."""
-    return load_model(spark, f"{current_folder(spark, folder)}/models/{label}")
+def load_router(release: Release, label: str = "department") -> ClassifierModel:
+    """The model for ``label`` that a training job published."""
+    return load_model(release.spark, release.path(f"models/{label}"))
 
 
 def strategy_predictions(weighted_vote: VotingModel) -> dict[str, Column]:
     """What the baseline and each of the three votes predict, from the column ``opinions``."""
-    opinions = F.col("opinions")
-    baseline = F.get(opinions, list(weighted_vote.members).index(BASELINE_MEMBER))
+    baseline = F.get("opinions", list(weighted_vote.members).index(BASELINE_MEMBER))
     return {
         "baseline": likeliest(weighted_vote.classes, baseline),
-        "hard_voting": weighted_vote.with_vote("hard").prediction(opinions),
-        "soft_voting": weighted_vote.with_vote("soft").prediction(opinions),
-        "weighted_voting": weighted_vote.prediction(opinions),
+        "hard_voting": weighted_vote.with_vote("hard").prediction(),
+        "soft_voting": weighted_vote.with_vote("soft").prediction(),
+        "weighted_voting": weighted_vote.prediction(),
     }
 
 
@@ -99,7 +100,7 @@ class Suite:
 
     def weighted_candidates(self) -> DataFrame:
         """The weighted vote's probability of every class for every validation ticket."""
-        scored = self.validation.withColumn("probability", self.vote.probability(F.col("opinions")))
+        scored = self.validation.withColumn("probability", self.vote.probability())
         decided = scored.withColumn("prediction", likeliest(self.vote.classes, F.col("probability")))
         return candidate_rows(decided, self.vote.classes)
 
@@ -130,7 +131,7 @@ def train_suite(
         [
             lambda: write_evaluation(release, validation, strategy_predictions(vote), vote.classes, label),
             lambda: release.write(f"{label}_members", members),
-            lambda: save_router(release, vote, label),
+            lambda: save_router(release, training, vote, label),
         ],
     )
     return Suite(vote, validation, report)

@@ -20,7 +20,6 @@ from desktriage.plans.suite import (
     candidate_rows,
     save_router,
     standard_members,
-    strategy_predictions,
     train_suite,
     write_evaluation,
 )
@@ -57,7 +56,7 @@ def _fit_and_score(release: Release, data_dir: str, classifier: Classifier) -> t
     training = encode_corpus(build_corpus(release.spark, data_dir), release)
     model = classifier.fit(training.train())
     scored = model.transform(use_all_cores(training.validation())).drop("features")
-    steps = [lambda: release.write("predictions", scored), lambda: save_router(release, model)]
+    steps = [lambda: release.write("predictions", scored), lambda: save_router(release, training, model)]
     return concurrently(release.spark, steps)[0], model.classes
 
 
@@ -104,13 +103,13 @@ def train_voting_suite(spark: SparkSession, data_dir: str, target: str | None =
     """Train five members and their hard, soft and accuracy-weighted votes, and score the validation tickets."""
     with publish(spark, target) as release:
         suite = train_suite(encode_corpus(build_corpus(spark, data_dir), release), release)
-    vote, opinions = suite.vote, F.col("opinions")
-    probabilities = {name: F.get(opinions, index) for index, name in enumerate(vote.members)} | {
+    vote = suite.vote
+    probabilities = {name: F.get("opinions", index) for index, name in enumerate(vote.members)} | {
         "hard_voting": F.array_repeat(F.lit(None).cast("double"), len(vote.classes)),
-        "soft_voting": vote.with_vote("soft").probability(opinions),
-        "weighted_voting": vote.probability(opinions),
+        "soft_voting": vote.with_vote("soft").probability(),
+        "weighted_voting": vote.probability(),
     }
-    per_model = suite.validation.withColumn("plurality", vote.with_vote("hard").prediction(opinions)).select(
+    per_model = suite.validation.withColumn("plurality", vote.with_vote("hard").prediction()).select(
         "id",
         "label",
         "plurality",

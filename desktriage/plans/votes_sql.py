@@ -74,7 +74,8 @@ VOTES = f"""
             ORDER BY count(*) DESC, min(list_position({_STRATEGIES}, strategy))))::INT AS rank
         FROM choices GROUP BY case_id, predicted),
     outcomes AS MATERIALIZED (SELECT * FROM choices JOIN confirmed USING (case_id)),
-    classes AS (SELECT strategy, unnest({_DEPARTMENTS}) AS department FROM (SELECT unnest({_STRATEGIES}) AS strategy))"""
+    classes AS (
+        SELECT strategy, unnest({_DEPARTMENTS}) AS department FROM (SELECT unnest({_STRATEGIES}) AS strategy))"""
 
 MEMBER_PREDICTIONS = f"WITH {VOTES} SELECT case_id, model, predicted, confidence FROM scores"
 
@@ -83,7 +84,8 @@ MEMBER_ACCURACY_WEIGHTS = f"WITH {VOTES} SELECT *, accuracy / nullif(sum(accurac
 VOTE_HARD = f"WITH {VOTES} SELECT * EXCLUDE (vote_share) FROM ({_hard_vote('1')})"
 
 _MEMBER_WEIGHT = """(CASE model
-    WHEN 'decision_tree' THEN 0.8 WHEN 'random_forest' THEN 1.5 WHEN 'logistic_regression' THEN 1.2 ELSE 1 END)::DOUBLE"""
+    WHEN 'decision_tree' THEN 0.8 WHEN 'random_forest' THEN 1.5 WHEN 'logistic_regression' THEN 1.2
+    ELSE 1 END)::DOUBLE"""
 
 VOTE_HARD_WEIGHTED = f"WITH {VOTES} SELECT * EXCLUDE (votes) FROM ({_hard_vote(_MEMBER_WEIGHT)})"
 

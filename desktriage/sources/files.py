@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -58,3 +60,14 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The document that :func:`write_json` stored."""
     return json.loads(read_bytes(spark, path))
+
+
+def write_table(spark: SparkSession, path: str, table: pa.Table) -> None:
+    """Create one Parquet file for a model-sized table that is at hand."""
+    pq.write_table(table, content := pa.BufferOutputStream())
+    write_bytes(spark, path, content.getvalue().to_pybytes())
+
+
+def read_table(spark: SparkSession, path: str) -> pa.Table:
+    """The table that :func:`write_table` stored."""
+    return pq.read_table(pa.BufferReader(read_bytes(spark, path)))

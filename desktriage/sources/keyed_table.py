@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ class KeyedTable:
     def _current_rows(self, live: list[Release]) -> DataFrame:
         if not live:
             raise FileNotFoundError(f"No table has been stored in {self.folder}.")
-        rows = self.spark.read.parquet(*[release.path("rows.parquet") for release in live])
+        rows = reduce(DataFrame.unionByName, [release.read("rows") for release in live])
         if any(release.facts["replaces"] for release in live):
             return keep_first(rows, self.key, -F.col(_VERSION))
         return rows

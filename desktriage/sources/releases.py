@@ -18,6 +18,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from desktriage.runtime import concurrently, scratch_folder
 from desktriage.sources import files
@@ -29,7 +30,7 @@ _FACTS = "facts.json"
 
 @dataclass
 class Release:
-    """One run's outputs. ``facts`` are small notes about the run, such as row counts, stored when it is sealed."""
+    """One run's outputs. ``facts`` are small notes about the run, stored when it is sealed."""
 
     spark: SparkSession
     folder: str
@@ -42,8 +43,9 @@ class Release:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return a scan of what was stored."""
         path = self.path(f"{name}.parquet")
-        rows.write.parquet(path, partitionBy=partition_by)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(path, partitionBy=partition_by)
+        self.facts.setdefault("schemas", {})[name] = rows.schema.jsonValue()
+        return self.read(name)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables side by side."""
@@ -52,7 +54,10 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
-        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+        if name not in self.facts.get("schemas", {}):
+            raise FileNotFoundError(f"Table '{name}' is missing from {self.folder}.")
+        schema = StructType.fromJson(self.facts["schemas"][name])
+        return self.spark.read.schema(schema).parquet(self.path(f"{name}.parquet"))
 
 
 def _numbers(spark: SparkSession, target: str) -> list[int]:
@@ -64,6 +69,11 @@ def _folder(target: str, number: int) -> str:
     return f"{target}/{_PREFIX}{number:06d}"
 
 
+def _if_sealed(spark: SparkSession, folder: str) -> Release | None:
+    is_sealed = files.exists(spark, f"{folder}/{_SEAL}")
+    return Release(spark, folder, files.read_json(spark, f"{folder}/{_FACTS}")) if is_sealed else None
+
+
 @contextmanager
 def publish(spark: SparkSession, target: str | None, **facts: Any) -> Iterator[Release]:
     """Open the next release of ``target``, and seal it if the block succeeds.
@@ -79,10 +89,7 @@ def publish(spark: SparkSession, target: str | None, **facts: Any) -> Iterator[R
 
 def sealed_releases(spark: SparkSession, target: str) -> Iterator[Release]:
     """The complete releases of ``target``, newest first."""
-    for number in reversed(_numbers(spark, target)):
-        folder = _folder(target, number)
-        if files.exists(spark, f"{folder}/{_SEAL}"):
-            yield Release(spark, folder, files.read_json(spark, f"{folder}/{_FACTS}"))
+    return filter(None, (_if_sealed(spark, _folder(target, number)) for number in reversed(_numbers(spark, target))))
 
 
 def latest_release(spark: SparkSession, target: str) -> Release | None:
@@ -90,7 +97,9 @@ def latest_release(spark: SparkSession, target: str) -> Release | None:
     return next(sealed_releases(spark, target), None)
 
 
-def current_folder(spark: SparkSession, folder: str) -> str:
-    """Where to read ``folder``: in its newest release if a job published to it, otherwise in place."""
-    release = latest_release(spark, str(folder))
-    return release.folder if release else str(folder)
+def current_release(spark: SparkSession, folder: str) -> Release:
+    """The newest complete release of a target, or the release that ``folder`` itself is."""
+    release = latest_release(spark, folder) or _if_sealed(spark, folder)
+    if release is None:
+        raise FileNotFoundError(f"No job has published to {folder}.")
+    return release

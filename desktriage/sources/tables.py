@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from desktriage.runtime import concurrently
 from desktriage.sources import files
-from desktriage.sources.releases import current_folder
+from desktriage.sources.releases import latest_release
 from desktriage.sources.schemas import SCHEMAS
 
 # Keeps a micro-batch, and so the copies of any one key within it, bounded when a stream catches up on a backlog.
@@ -30,9 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[DataFrame]:
+    """Several tables of a data folder, which are listed and checked side by side."""
+    return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
+
+
 def read_store(spark: SparkSession, data_dir: str) -> Store:
     """The three store tables of a data folder."""
-    return Store(*[read_table(spark, data_dir, name) for name in Store._fields])
+    return Store(*read_tables(spark, data_dir, Store._fields))
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,13 +62,11 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str
 
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = f"{current_folder(spark, data_dir)}/{name}.parquet"
-    if files.exists(spark, path):
-        return path
-    # Word lists and feeds may lie beside the releases of a store that a job has published.
-    path = f"{data_dir}/{name}.parquet"
-    if files.exists(spark, path):
-        return path
+    """A table is looked for in the folder's newest release, if jobs publish to it, and then in the folder itself."""
+    release = latest_release(spark, data_dir)
+    for folder in (release.folder, data_dir) if release else (data_dir,):
+        if files.exists(spark, path := f"{folder}/{name}.parquet"):
+            return path
     raise FileNotFoundError(f"Table '{name}' is missing from {data_dir}.")
 
 

@@ -18,6 +18,7 @@ TEXTS = [
     "REFUND\u2028money back credit\u00a0card",
     "invoice " * 400,
 ]
+NUMBERS = ["+07", ".5", "3.", " 1E2 ", "1e999", "1e19", "12d", "\t4", ".", "", "\u0663"]
 
 
 def weighted(*entries: tuple) -> list[dict]:
@@ -56,7 +57,7 @@ ODD_ROWS = {
         record(BIG + 10, "ODD-twice"),
         *[
             record(BIG + 20 + place, f"NEW-n{place}", {"total_orders": number, "total_spent": number})
-            for place, number in enumerate(["+07", ".5", "3.", " 1E2 ", "1e999", "1e19", "12d", "\t4", ".", "", "\u0663"])
+            for place, number in enumerate(NUMBERS)
         ],
     ],
     "live_texts": [
@@ -97,11 +98,17 @@ ODD_ROWS = {
             "predicted_label": "billing",
             "confidence": 0.5,
             "lime_words": [None, *weighted((None, 1), ("a", nan), ("Refund", -0.5), ("Refund", 0.5), ("charge", 0))],
-            "shap_words": weighted(("refund", 0.5), ("charge", -0.5), ("", 1), ("b", inf), ("\U0001f600", 1), ("\ufb01", 1)),
+            "shap_words": weighted(
+                ("refund", 0.5), ("charge", -0.5), ("", 1), ("b", inf), ("\U0001f600", 1), ("\ufb01", 1)
+            ),
         },
     ]
     * 2,
     "stop_words": [{"word": ""}, {"word": "The"}, {"word": "it's"}],
-    "noun_lexicon": [{"noun": "", "irregular_form": "mail"}, {"noun": "Wait"}, {"noun": "by\n", "irregular_form": "bye"}],
+    "noun_lexicon": [
+        {"noun": "", "irregular_form": "mail"},
+        {"noun": "Wait"},
+        {"noun": "by\n", "irregular_form": "bye"},
+    ],
     "feature_masks": [{"mask_id": BIG, "features": [None, "escalated", "ESCALATED", "escalated"]}],
 }

@@ -35,7 +35,7 @@ def test_scaling_uses_the_population_deviation(spark):
     rows = literal_table(spark, [(x, 0.1, None) for x in (1, 2, 3, 10, None)], "a long, same double, none double")
     scaling = Scaling.fit(rows, rows.columns)
     assert scaling.deviations == {"a": pytest.approx(3.535534), "same": 0, "none": 0}
-    new = literal_table(spark, [(10, 0.1, None), (None, 2.1, None)], "a long, same double, none double")
+    new = literal_table(spark, [(10, 0.1, None), (None, 2.1, 5.0)], "a long, same double, none double")
     assert [row[0] for row in new.select(scaling.scores()).collect()] == [[pytest.approx(1.697056), 0, 0], [0, 2, 0]]
 
 
@@ -58,7 +58,8 @@ def test_a_constant_column_correlates_with_nothing(spark):
 
 
 def test_the_reloaded_encoder_repeats_the_stored_vectors_and_labels(spark, data_dir, routers):
-    encoder, stored = load_encoder(spark, routers), latest_release(spark, routers).read("vectors")
+    release = latest_release(spark, routers)
+    encoder, stored = load_encoder(release), release.read("vectors")
     tickets = dedup_tickets(spark, data_dir)
     again = dict(encoder.encode_records(tickets).select("ticket_id", "features").collect())
     bare = dict(encoder.encode_texts(tickets.dropna(subset="ticket_text")).select("ticket_id", "features").collect())
@@ -71,7 +72,8 @@ def test_the_reloaded_encoder_repeats_the_stored_vectors_and_labels(spark, data_
 
 def test_encoders_can_be_fitted_without_the_validation_tickets(spark, data_dir, tmp_path):
     values = build_training_set(spark, data_dir, str(tmp_path), fit_on="train")
-    first_measure = values.where(F.col("feature_index") == load_encoder(spark, str(tmp_path)).text_width)
+    encoder = load_encoder(latest_release(spark, str(tmp_path)))
+    first_measure = values.where(F.col("feature_index") == encoder.text_width)
     means = dict(first_measure.groupBy("split").avg("value").collect())
     assert means["train"] == pytest.approx(0, abs=1e-12)
     assert abs(means["validation"]) > 1e-6

@@ -80,15 +80,17 @@ def test_out_of_fold_probabilities_cover_each_train_ticket_and_member(spark, dat
 def test_composite_models_beat_the_baseline_and_reload_unchanged(spark, data_dir, job, tmp_path):
     candidates = job(spark, data_dir, str(tmp_path)).toPandas()
     assert checked_accuracy(candidates) > baseline_accuracy(data_dir)
-    vectors = latest_release(spark, str(tmp_path)).read("vectors").where("split = 'validation'")
-    again = load_router(spark, str(tmp_path)).transform(vectors).select("ticket_id", "probability").collect()
+    release = latest_release(spark, str(tmp_path))
+    vectors = release.read("vectors").where("split = 'validation'")
+    again = load_router(release).transform(vectors).select("ticket_id", "probability").collect()
     expected = candidates.pivot(index="ticket_id", columns="candidate", values="probability").to_numpy()
     assert np.array([row.probability for row in sorted(again)]) == pytest.approx(expected, abs=1e-12)
 
 
 def test_live_messages_are_routed_by_the_saved_suite(spark, data_dir, routers):
-    routed = routing.classify_live_texts(spark, data_dir, models=routers).toPandas().set_index("request_id").sort_index()
-    with_content = {row["request_id"] for row in read_rows(data_dir, "live_texts") if (row["ticket_text"] or "").strip()}
+    routed = routing.classify_live_texts(spark, data_dir, models=routers).toPandas()
+    routed, requests = routed.set_index("request_id").sort_index(), read_rows(data_dir, "live_texts")
+    with_content = {row["request_id"] for row in requests if (row["ticket_text"] or "").strip()}
     assert routed.index.tolist() == sorted(with_content)
     assert routed.loc[BIG + 10].equals(routed.loc[BIG + 11])
     for row in routed.itertuples(index=False):

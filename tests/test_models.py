@@ -53,7 +53,8 @@ def scored(model, rows):
 
 def always(*probabilities: float) -> LogisticModel:
     """A model that gives the same probabilities for every row."""
-    return LogisticModel(["a", "b", "c"][: len(probabilities)], np.vstack([np.zeros((20, 1)), [1]]) * np.log(probabilities))
+    weights = np.vstack([np.zeros((20, len(probabilities))), np.log(probabilities)])
+    return LogisticModel(["a", "b", "c"][: len(probabilities)], weights)
 
 
 @pytest.mark.parametrize(

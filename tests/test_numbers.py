@@ -73,7 +73,8 @@ def test_gaps_take_the_median_and_an_empty_measure_stays_empty(spark):
 
 def test_ratios_follow_clipping_and_survive_zero_divisors(spark):
     names = "total_spent total_orders returns_count account_age_days previous_tickets days_since_last_order".split()
-    rows = literal_table(spark, [(999_999, 9, 2, 60, 6, 0), (5, -1, 2, 0, 1, -1)], ", ".join(f"{n} long" for n in names))
+    values = [(999_999, 9, 2, 60, 6, 0), (5, -1, 2, 0, 1, -1)]
+    rows = literal_table(spark, values, ", ".join(f"{name} long" for name in names))
     ratios = derive_ratios(fill_and_clip(rows, dict.fromkeys(names, 0.0))).drop(*names)
     assert ratios.collect() == [(5_000, 0.2, 2, 1), (None, None, 1, None)]
 
