@@ -11,7 +11,7 @@ from desktriage.functions.vectors import squared_lengths
 # Squared distances are compared at this many decimals, so that rounding noise never decides a tie.
 DISTANCE_DECIMALS = 9
 
-_TIE_MARGIN = 2e-9
+_TIE_MARGIN = 1.01e-9
 _LEAF_POINTS = 2_048
 _CUT_SAMPLE = 512
 _MIN_CUT_SHARE = 1 / 40
@@ -19,6 +19,8 @@ _MAX_BOX_AXES = 32
 _TILE_ENTRIES = 200_000
 _PENDING_PER_NEIGHBOR = 3
 _MINOR_VARIANCE = 0.05
+# A query so far out that its products might overflow is not screened at all.
+_LARGEST_ERROR = 1e30
 
 
 class Regions:
@@ -90,21 +92,20 @@ def _best_cut(sample: np.ndarray) -> tuple[int, float]:
 class PointBlock:
     """Finds nearest points exactly; of equally distant ones, those in earlier rows win.
 
-    Matrix products only screen the points: in single precision, with a margin for their worst rounding error, and
-    with the many columns that vary little replaced by their joint length, which can only shorten a distance.
+    Matrix products only screen the points: mostly in single precision, with a margin for their worst rounding error,
+    and with the many columns that vary little replaced by their joint length, which can only shorten a distance.
     The few points that pass are measured in full.
     """
 
     def __init__(self, points: np.ndarray, k: int):
-        self.k = k
-        self.rows = np.flatnonzero(_copies(points)[1] < k)
-        self.points = points if len(self.rows) == len(points) else points[self.rows]
-        self.regions = Regions(self.points, _LEAF_POINTS)
-        self.major = _major_columns(self.points)
+        self.points, self.k = points, k
+        usable = np.flatnonzero(_copies(points)[1] < k)
+        distinct = points if len(usable) == len(points) else points[usable]
+        self.regions, self.major = Regions(distinct, _LEAF_POINTS), _major_columns(distinct)
         self.leaves, boxes = {}, {}
-        for region, members in _group(self.regions.locate(self.points)):
-            inside = self.points[members]
-            self.leaves[region] = members, _single(-2 * self._condensed(inside), squared_lengths(inside), 1)
+        for region, members in _group(self.regions.locate(distinct)):
+            inside = distinct[members]
+            self.leaves[region] = usable[members], _extend(-2 * self._condense(inside), squared_lengths(inside), 1)
             corners = inside[:, self.regions.box_axes]
             boxes[region] = corners.min(axis=0), corners.max(axis=0)
         self.regions.set_boxes(boxes)
@@ -120,70 +121,87 @@ class PointBlock:
         rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
         if not self.leaves or not len(queries):
             return rows, distances
-        original, repeat = _copies(queries)
-        distinct = np.flatnonzero(repeat == 0)
         with np.errstate(over="ignore", invalid="ignore"):
-            query, point, distance = self._search(queries[distinct], None if radii is None else radii[distinct], reach)
-        place = distinct[query], _rank_per_query(query)
-        rows[place], distances[place] = self.rows[point], distance
+            original, repeat = _copies(queries)
+            distinct = np.flatnonzero(repeat == 0)
+            queries = queries[distinct]
+            radii = self._home_radii(queries, np.float32) if radii is None else radii[distinct]
+            # Where points lie closer together than single precision can tell, it would let nearly all of them pass.
+            crowded = 8 * _worst_error(queries, radii, np.float32) > radii
+            radii[crowded] = np.minimum(radii[crowded], self._home_radii(queries[crowded], np.float64))
+            for chosen, precision in ((~crowded, np.float32), (crowded, np.float64)):
+                found = self._search(queries[chosen], radii[chosen], reach, precision)
+                rows[distinct[chosen]], distances[distinct[chosen]] = found
         return rows[original], distances[original]
 
-    def _search(self, queries: np.ndarray, radii: np.ndarray | None, reach: float) -> tuple[np.ndarray, ...]:
-        norms = squared_lengths(queries)
-        radii = self._home_radii(queries) if radii is None else radii
-        error = (queries.shape[1] + 4) * 2.0**-23 * (2 * np.sqrt(norms) + np.sqrt(radii)) ** 2 + _TIE_MARGIN
-        radii = np.where(error < 1e30, radii + error, np.inf)
-        # With the radius folded into the last column, a product of at most 0 marks a point that may be near enough.
-        screen = _single(self._condensed(queries), 1, norms - radii - error)
-        screen[np.isinf(radii)] = 0
-
-        best, pending, waiting = (np.empty(0, int), np.empty(0, int), np.empty(0)), [], 0
-        for region, rows in self.regions.within(queries, radii, reach):
-            members, leaf = self.leaves[region]
-            for tile in _tiles(rows, len(members), leaf.shape[1]):
-                query, point = np.divmod(_rare_positions(screen[tile] @ leaf.T <= 0), len(members))
-                pending.append((tile[query], members[point]))
-                waiting += len(query)
-                if waiting > _PENDING_PER_NEIGHBOR * self.k * len(queries):
-                    best, pending, waiting = self._keep_best(queries, best, pending), [], 0
-                    # A query that has k points already need look no farther than the last of them.
-                    is_last = (_rank_per_query(best[0]) == self.k - 1) & np.isfinite(radii[best[0]])
-                    full, farthest = best[0][is_last], best[2][is_last]
-                    screen[full, -1] = np.maximum(screen[full, -1], norms[full] - farthest - error[full])
-        return self._keep_best(queries, best, pending) if pending else best
-
-    def _condensed(self, points: np.ndarray) -> np.ndarray:
-        if self.major.all():
-            return points
-        rest = np.einsum("ij,ij,j->i", points, points, 1.0 - self.major)
-        return np.column_stack([points[:, self.major], np.sqrt(rest)])
-
-    def _home_radii(self, queries: np.ndarray) -> np.ndarray:
+    def _home_radii(self, queries: np.ndarray, precision: type) -> np.ndarray:
         """An upper bound on each query's k-th distance: the k-th smallest minimum of the stripes of its own region."""
-        radii, screen = np.full(len(queries), np.inf), _single(-2 * queries, 1, squared_lengths(queries))
+        radii, screen = np.full(len(queries), np.inf), _extend(-2 * queries, 1, squared_lengths(queries), precision)
         for region, rows in _group(self.regions.locate(queries)):
             members = self.leaves[region][0]
             stripes = min(8 * self.k, len(members))
             if stripes >= self.k:
                 inside = self.points[members[: len(members) // stripes * stripes]]
-                leaf = _single(inside, squared_lengths(inside), 1)
+                leaf = _extend(inside, squared_lengths(inside), 1, precision)
                 minima = [
                     (leaf @ screen[tile].T).reshape(-1, stripes, len(tile)).min(axis=0).T
                     for tile in _tiles(rows, len(leaf), leaf.shape[1])
                 ]
                 radii[rows] = np.maximum(np.sort(np.concatenate(minima), axis=1)[:, self.k - 1], 0)
-        return radii
+        return radii + _worst_error(queries, radii, precision)
+
+    def _search(self, queries: np.ndarray, radii: np.ndarray, reach: float, precision: type) -> tuple[np.ndarray, ...]:
+        rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
+        error = _worst_error(queries, radii, precision)
+        bounded, offsets = error < _LARGEST_ERROR, squared_lengths(queries) - error - _TIE_MARGIN
+        # With the radius folded into the last column, a product of at most 0 marks a point that may be near enough.
+        screen = _extend(self._condense(queries), 1, offsets - radii, precision)
+        screen[~bounded] = 0
 
-    def _keep_best(self, queries: np.ndarray, best: tuple, pending: list[tuple]) -> tuple[np.ndarray, ...]:
+        pending, waiting = [], 0
+        for region, near in self.regions.within(queries, np.where(bounded, radii, np.inf), reach):
+            members, leaf = self.leaves[region][0], self.leaves[region][1].astype(precision, copy=False)
+            for tile in _tiles(near, len(members), leaf.shape[1]):
+                query, point = np.divmod(_rare_positions(screen[tile] @ leaf.T <= 0), len(members))
+                pending.append((tile[query], members[point]))
+                waiting += len(query)
+                if waiting > _PENDING_PER_NEIGHBOR * rows.size:
+                    self._keep_best(queries, rows, distances, pending)
+                    pending, waiting = [], 0
+                    screen[bounded, -1] = (offsets - np.minimum(radii, distances[:, -1]))[bounded]
+        if pending:
+            self._keep_best(queries, rows, distances, pending)
+        return rows, distances
+
+    def _keep_best(self, queries: np.ndarray, rows: np.ndarray, distances: np.ndarray, pending: list[tuple]) -> None:
+        """Measure pairs of a query and a point, and merge those that beat the query's last point into its results."""
         query, point = map(np.concatenate, zip(*pending, strict=True))
         distance = np.empty(len(query))
         for tile in _tiles(np.arange(len(query)), 4 * queries.shape[1]):
             difference = queries.take(query[tile], axis=0) - self.points.take(point[tile], axis=0)
             distance[tile] = squared_lengths(difference).round(DISTANCE_DECIMALS)
-        query, point, distance = map(np.concatenate, zip(best, (query, point, distance), strict=True))
+        last_row, last_distance = rows[query, -1], distances[query, -1]
+        better = (last_row < 0) | (distance < last_distance) | (distance == last_distance) & (point < last_row)
+
+        held = np.nonzero(rows >= 0)
+        query, point = np.append(held[0], query[better]), np.append(rows[held], point[better])
+        distance = np.append(distances[held], distance[better])
         order = np.lexsort((point, distance, query))
-        order = order[_rank_per_query(query[order]) < self.k]
-        return query[order], point[order], distance[order]
+        rank = _rank_in_runs(np.diff(query[order], prepend=-1) != 0)
+        order, rank = order[rank < self.k], rank[rank < self.k]
+        rows[query[order], rank], distances[query[order], rank] = point[order], distance[order]
+
+    def _condense(self, points: np.ndarray) -> np.ndarray:
+        if self.major.all():
+            return points
+        rest = np.einsum("ij,ij,j->i", points, points, 1.0 - self.major)
+        return np.column_stack([points[:, self.major], np.sqrt(rest)])
+
+
+def _worst_error(queries: np.ndarray, radii: np.ndarray, precision: type) -> np.ndarray:
+    """How far a screened squared distance can be off for any point within a query's radius."""
+    largest_sum = (2 * np.sqrt(squared_lengths(queries)) + np.sqrt(radii + _TIE_MARGIN)) ** 2
+    return (queries.shape[1] + 4) * float(np.finfo(precision).eps) * largest_sum
 
 
 def _major_columns(points: np.ndarray) -> np.ndarray:
@@ -195,9 +213,11 @@ def _major_columns(points: np.ndarray) -> np.ndarray:
     return major | (major.mean() > 1 / 4)
 
 
-def _single(points: np.ndarray, second_last: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
-    """The points in single precision, with two more columns that turn a dot product into a squared distance."""
-    extended = np.empty((len(points), points.shape[1] + 2), np.float32)
+def _extend(
+    points: np.ndarray, second_last: np.ndarray | int, last: np.ndarray | int, precision: type = np.float64
+) -> np.ndarray:
+    """The points with two more columns, which turn a dot product into a squared distance."""
+    extended = np.empty((len(points), points.shape[1] + 2), precision)
     extended[:, :-2], extended[:, -2], extended[:, -1] = points, second_last, last
     return extended
 
@@ -228,10 +248,6 @@ def _rank_in_runs(starts: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(np.where(starts, positions, 0))
 
 
-def _rank_per_query(query: np.ndarray) -> np.ndarray:
-    return _rank_in_runs(np.diff(query, prepend=-1) != 0)
-
-
 def _group(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     values, starts = np.unique(keys[order], return_index=True)

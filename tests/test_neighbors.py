@@ -37,6 +37,20 @@ def test_a_block_finds_what_brute_force_finds(seed, count, width, k):
     assert (rows[:, count:] == -1).all()
 
 
+def test_points_crowded_by_an_outlier_are_told_apart_without_measuring_all(monkeypatch):
+    draw = np.random.default_rng(0)
+    points, queries = 3 + 0.01 * draw.random((20_000, 2)), 3 + 0.01 * draw.random((200, 2))
+    keep_best, measured = PointBlock._keep_best, []
+
+    def counting(*arguments):
+        measured.extend(len(query) for query, _ in arguments[-1])
+        keep_best(*arguments)
+
+    monkeypatch.setattr(PointBlock, "_keep_best", counting)
+    assert PointBlock(points, 3).nearest(queries)[0].tolist() == nearest_by_brute_force(points, queries, 3)[0].tolist()
+    assert sum(measured) < 20 * len(queries)
+
+
 def test_queries_beyond_single_precision_still_get_neighbours():
     points = np.random.default_rng(0).normal(size=(5_000, 3))
     rows, _ = PointBlock(points, 2).nearest(np.array([[1e30, 0, 0], [0, -1e300, 0], [np.inf, 0, 0]]))
