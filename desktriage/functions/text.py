@@ -48,7 +48,7 @@ def letters_and_spaces(text: Column) -> Column:
         return lambda part: F.when(part.contains(mark), F.regexp_replace(part, pattern, left_behind)).otherwise(part)
 
     # Inside an array of one, a step can refer to the text three times without computing it three times.
-    remaining = F.array(F.regexp_replace(F.lower(text), f"[[^ -~]&&[{WHITE_SPACE}]]", " "))
+    remaining = F.array(_with_plain_spaces(F.lower(text)))
     for deletion in _DELETIONS:
         remaining = F.transform(remaining, delete(*deletion))
     return F.regexp_replace(F.get(remaining, 0), f"[^{ascii_lowercase} ]+", "")
@@ -61,7 +61,7 @@ def clean_text(text: Column) -> Column:
 
 def raw_word_count(text: Column) -> Column:
     """The number of runs of anything but white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[!-~[^{WHITE_SPACE}]]+")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(_with_plain_spaces(F.coalesce(text, F.lit(""))), " "), "")).cast("long")
 
 
 def text_statistics(raw_text: Column, lemma_text: Column) -> dict[str, Column]:
@@ -92,5 +92,10 @@ def capitalize(text: Column) -> Column:
     return F.concat(F.upper(F.left(text, F.lit(1))), F.lower(F.substr(text, F.lit(2))))
 
 
+def _with_plain_spaces(text: Column) -> Column:
+    """Ruling out printable ASCII first spares most characters the long list of white space."""
+    return F.regexp_replace(text, f"[[^ -~]&&[{WHITE_SPACE}]]", " ")
+
+
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

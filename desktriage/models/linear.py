@@ -93,7 +93,8 @@ def _loss_statistics(
     if curved:
         single = np.ones((len(inputs), len(weights)), np.float32)
         single[:, :-1] = np.where(np.abs(inputs) > _NEGLIGIBLE_INPUT, inputs, 0)
-        for bend in bends.T:
+        # Before the first step all classes bend alike, and one matrix serves them all.
+        for bend in bends.T if weights.any() else bends.T[:1]:
             scaled = single[bend > _NEGLIGIBLE_BEND] * np.sqrt(bend[bend > _NEGLIGIBLE_BEND, None], dtype=np.float32)
             parts.append(scaled.T @ scaled)
     return parts
@@ -111,7 +112,7 @@ def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history:
     for step, change, overlap in reversed(history):
         shares.append((step * gradient).sum() / overlap)
         gradient = gradient - shares[-1] * change
-    direction = np.einsum("kij,jk->ik", inverse, gradient)
+    direction = np.einsum("...ij,...j->...i", inverse, gradient.T).T
     for step, change, overlap in history:
         direction += step * (shares.pop() - (change * direction).sum() / overlap)
     return direction

@@ -113,12 +113,10 @@ class Scaling:
 
     def scores(self) -> Column:
         """An array with each column's standard score. A deviation of 0 counts as 1, and null scores 0."""
-        return F.array(
-            *[
-                F.coalesce((F.col(name) - mean) / (self.deviations[name] or 1.0), F.lit(0.0))
-                for name, mean in self.means.items()
-            ]
-        )
+        # One expression per column would make the generated method of a cleaning stage too long to be compiled.
+        centered = F.zip_with(F.array(*self.means), literal_array(self.means.values(), "double"), lambda x, m: x - m)
+        divisors = literal_array([self.deviations[name] or 1.0 for name in self.means], "double")
+        return F.zip_with(centered, divisors, lambda x, divisor: F.coalesce(x / divisor, F.lit(0.0)))
 
 
 @dataclass(frozen=True)

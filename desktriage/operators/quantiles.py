@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desktriage.functions.numbers import finite
+from desktriage.functions.vectors import literal_array
 
 # The first pass bins by magnitude and each later one divides a bin evenly, so five passes tell all doubles apart.
 _BINS_PER_DOUBLING = 64
@@ -50,7 +51,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], share: Fraction) ->
     All columns share each pass. Small whole numbers take one pass and amounts of money usually two.
     """
     quantiles: dict[str, float | None] = dict.fromkeys(columns)
-    histograms = _count_bins(rows, {name: _magnitude(finite(F.col(name))) for name in columns})
+    histograms = _count_bins(rows, columns, _magnitude())
     while histograms:
         unresolved = {}
         for name, bins in histograms.items():
@@ -61,35 +62,33 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], share: Fraction) ->
                 quantiles[name] = _between(bins[first].high, bins[last].low, position)
             else:
                 unresolved[name] = bins.pop(first)
-        finer = _count_bins(rows, {name: _place_in(F.col(name), wide) for name, wide in unresolved.items()})
+        finer = _count_bins(rows, list(unresolved), _place_in(unresolved.values())) if unresolved else {}
         histograms = {name: sorted(histograms[name] + bins) for name, bins in finer.items()}
     return quantiles
 
 
-def _magnitude(value: Column) -> Column:
+def _magnitude() -> Column:
     """A bin number that never falls as the value rises. No double is as small as 2 ** -1100."""
+    value = finite(F.col("value"))
     return F.signum(value) * F.zeroifnull(F.rint((F.log2(F.abs(value)) + 1_100) * _BINS_PER_DOUBLING))
 
 
-def _place_in(value: Column, wide: _Bin) -> Column:
-    place = F.rint((value - wide.low) / (wide.high - wide.low) * _BINS_PER_RANGE)
-    return F.when(value.cast("double").between(wide.low, wide.high), place)
+def _place_in(wide_bins: Iterable[_Bin]) -> Column:
+    """The part of its column's wide bin that a value falls into; null outside of that bin."""
+    low, high, _ = [F.get(literal_array(field, "double"), "index") for field in zip(*wide_bins, strict=True)]
+    return F.when(F.col("value").between(low, high), F.rint((F.col("value") - low) / (high - low) * _BINS_PER_RANGE))
 
 
-def _count_bins(rows: DataFrame, binning: Mapping[str, Column]) -> dict[str, list[_Bin]]:
-    """The bins that each column's values fall into, in order. Values whose bin number is null are left out."""
-    if not binning:
-        return {}
-    cells = [F.struct(number.alias("bin"), F.col(name).cast("double").alias("x")) for name, number in binning.items()]
+def _count_bins(rows: DataFrame, columns: Sequence[str], number: Column) -> dict[str, list[_Bin]]:
+    """Each column's bins in order, by a ``number`` that is computed from a column's ``index`` and a ``value``."""
     counted = (
-        rows.select(F.posexplode(F.array(*cells)))
-        .where(F.isnotnull("col.bin"))
-        .groupBy("pos", "col.bin")
-        .agg(F.min("col.x"), F.max("col.x"), F.count("*"))
+        rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("index", "value"))
+        .groupBy("index", number.alias("number"))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
     )
-    names, histograms = list(binning), defaultdict(list)
-    for index, _, *extent in sorted(counted.collect()):
-        histograms[names[index]].append(_Bin(*extent))
+    histograms = defaultdict(list)
+    for index, _, *extent in sorted(row for row in counted.collect() if row.number is not None):
+        histograms[columns[index]].append(_Bin(*extent))
     return histograms
 
 

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, which is slower than doing without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each expression costs more than planning the wide projections here.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every key they have seen, which belongs on disk rather than on the heap.
