@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+MAX_DENSE_ENTRIES = 8_000_000
+
+ArrowRows = TypeVar("ArrowRows", pa.Array, pa.RecordBatch)
+
 _ARROW_VECTOR = to_arrow_type(VectorUDT.sqlType())
 _SPARSE = 0
-_ROWS_PER_SLICE = 128
+_CACHED_ENTRIES = 65_536
+_MAX_CACHED_ROWS = 256
 
 
 def literal_array(values: Iterable, element_type: str) -> Column:
@@ -33,6 +39,12 @@ def sparse_entries(vector: Column) -> Column:
     return F.arrays_zip(parts["indices"], parts["values"]).cast("array<struct<index:int,value:double>>")
 
 
+def slices(rows: ArrowRows, width: int, max_entries: int = MAX_DENSE_ENTRIES) -> Iterator[ArrowRows]:
+    """Consecutive parts of a batch, each so short that its vectors fit in memory as a dense matrix."""
+    step = max(1, max_entries // width)
+    return (rows.slice(start, step) for start in range(0, len(rows), step))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A dense matrix with one row for each entry of an Arrow column of ``unwrap_udt`` vectors."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -80,9 +92,9 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], vector: str, width
 
     @F.arrow_udf("array<double>")
     def mapped(vectors: pa.Array) -> pa.Array:
-        slices = [vectors.slice(start, _ROWS_PER_SLICE) for start in range(0, len(vectors), _ROWS_PER_SLICE)]
+        parts = slices(vectors, width, min(_CACHED_ENTRIES, _MAX_CACHED_ROWS * width))
         with np.errstate(over="ignore", invalid="ignore"):
-            results = np.concatenate([function(to_matrix(part, width)) for part in slices])
+            results = np.concatenate([function(to_matrix(part, width)) for part in parts])
         return to_lists(results.ravel(), np.full(len(results), results.shape[1]))
 
     return mapped(F.unwrap_udt(vector))

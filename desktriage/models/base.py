@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -57,7 +58,7 @@ class Examples:
         index = class_index(self.classes, F.col("label")).cast("double").alias("class", metadata=nominal)
         features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
         # Equal plans share one cache entry. The tag keeps one learner from releasing what another still reads.
-        tag = F.lit(id(nominal)).alias("_owner")
+        tag = F.lit(uuid.uuid4().hex).alias("_owner")
         rows = self.rows.repartition(tasks, "id").sortWithinPartitions("id").select(index, features, tag).persist()
         try:
             yield rows.drop("_owner")

@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from desktriage.functions.vectors import map_vectors
+from desktriage.functions.vectors import map_vectors, squared_lengths
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.models.passes import Passes, passes_over
 
@@ -23,6 +23,7 @@ Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 _CURVATURE_EVERY = 3
+_MAX_FULL_CURVATURE = 1_500
 _DAMPING = 1e-5
 _NEGLIGIBLE_BEND = 1e-4
 # Products of smaller inputs leave the normal range of single precision, where arithmetic is very slow.
@@ -86,7 +87,10 @@ def fit_linear(
 def _loss_statistics(
     loss: Loss, expand: FeatureMap, weights: np.ndarray, curved: bool, features: np.ndarray, classes: np.ndarray
 ) -> list[np.ndarray]:
-    """The loss, its gradient and, if asked for, each class's curvature, which only steers and so may be rough."""
+    """The loss, its gradient and, if asked for, each class's curvature; of very wide inputs, only its diagonal.
+
+    The curvature steers the steps but has no bearing on where they end, so it may be rough.
+    """
     inputs = expand(features)
     value, slopes, bends = loss(margins_of(weights, inputs), classes[:, None] == np.arange(weights.shape[1]))
     parts = [np.array(value), np.vstack([inputs.T @ slopes, slopes.sum(axis=0)])]
@@ -96,13 +100,20 @@ def _loss_statistics(
         # Before the first step all classes bend alike, and one matrix serves them all.
         for bend in bends.T if weights.any() else bends.T[:1]:
             scaled = single[bend > _NEGLIGIBLE_BEND] * np.sqrt(bend[bend > _NEGLIGIBLE_BEND, None], dtype=np.float32)
-            parts.append(scaled.T @ scaled)
+            parts.append(scaled.T @ scaled if len(weights) <= _MAX_FULL_CURVATURE else squared_lengths(scaled.T))
     return parts
 
 
 def _invert_curvature(part: int, total: np.ndarray) -> np.ndarray:
-    """The penalty adds 1 to the diagonal, and the damping covers the rounding of single-precision sums."""
-    return total if part < 2 else np.linalg.inv(total + np.diag(1 + _DAMPING * total.diagonal().astype(float)))
+    """Leave the loss and the gradient as they are, and invert the curvatures behind them.
+
+    The penalty adds 1 to the diagonal, and the damping covers the rounding of single-precision sums.
+    """
+    if part < 2:
+        return total
+    if total.ndim == 1:
+        return 1 / (total + 1.0)
+    return np.linalg.inv(total + np.diag(1 + _DAMPING * total.diagonal().astype(float)))
 
 
 def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history: list[tuple]) -> np.ndarray:
@@ -112,7 +123,7 @@ def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history:
     for step, change, overlap in reversed(history):
         shares.append((step * gradient).sum() / overlap)
         gradient = gradient - shares[-1] * change
-    direction = np.einsum("...ij,...j->...i", inverse, gradient.T).T
+    direction = (inverse * gradient.T if inverse.ndim == 2 else np.einsum("...ij,...j", inverse, gradient.T)).T
     for step, change, overlap in history:
         direction += step * (shares.pop() - (change * direction).sum() / overlap)
     return direction

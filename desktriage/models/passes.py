@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desktriage.functions.vectors import to_matrix
+from desktriage.functions.vectors import slices, to_matrix
 from desktriage.models.base import Examples
 from desktriage.runtime import task_count
 
@@ -58,7 +58,7 @@ def passes_over(examples: Examples, tasks: int | None = None) -> Iterator[Passes
 
 def _sum_batches(statistics: Statistics, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
-    for batch in batches:
+    for batch in (piece for whole in batches for piece in slices(whole, width)):
         for part, values in enumerate(statistics(to_matrix(batch[0], width), batch[1].to_numpy())):
             sums[part] = sums.get(part, 0) + values
     return map(_pack, sums, sums.values())

@@ -14,7 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desktriage.functions.vectors import map_vectors, to_matrix, to_vectors
+from desktriage.functions.vectors import map_vectors, slices, to_matrix, to_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.models.mllib import LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK
@@ -122,7 +122,7 @@ def _with_rare_features_flattened(examples: Examples, bins: int) -> Examples:
 
 
 def _clip_features(limits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (piece for whole in batches for piece in slices(whole, len(limits))):
         clipped = to_matrix(batch["features"], len(limits)).clip(-limits, limits)
         features = to_vectors(clipped, np.arange(len(limits)), len(limits))
         yield batch.set_column(batch.schema.get_field_index("features"), "features", features)

@@ -148,8 +148,11 @@ class Levels:
 
     def indicators(self) -> Column:
         """An array of 0 and 1 that follows :attr:`indicator_names`. A first or unseen level sets nothing."""
-        tests = [F.col(name).eqNullSafe(level) for name, levels in self.values.items() for level in levels[1:]]
-        return F.array(*tests).cast("array<double>")
+        blocks = [
+            F.zip_with(literal_array(levels[1:], "string"), F.array_repeat(name, len(levels[1:])), F.equal_null)
+            for name, levels in self.values.items()
+        ]
+        return F.concat(*blocks).cast("array<double>")
 
 
 def named_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from desktriage.functions.draws import uniform
 from desktriage.functions.nearest import PointBlock, Regions
-from desktriage.functions.vectors import literal_array, to_lists, to_matrix
+from desktriage.functions.vectors import literal_array, slices, to_lists, to_matrix
 from desktriage.layout import SEED
 from desktriage.runtime import materialize
 
@@ -90,7 +90,8 @@ class BroadcastIndex(NeighborIndex):
         def nearest(vectors: pa.Array) -> pa.Array:
             if not built:
                 built.append(PointBlock(to_matrix(points.value["vector"], width), k))
-            return _neighbor_lists(points.value, *built[0].nearest(to_matrix(vectors, width), reach=reach))
+            found = [built[0].nearest(to_matrix(part, width), reach=reach) for part in slices(vectors, width)]
+            return pa.concat_arrays([_neighbor_lists(points.value, *each) for each in found])
 
         return queries.withColumn("neighbors", nearest(F.unwrap_udt("features")))
 
@@ -169,11 +170,7 @@ class PartitionedIndex(NeighborIndex):
 
         @F.arrow_udf("struct<region:int,corner:array<double>>")
         def locate(vectors: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors, width)
-            corners = matrix[:, regions.box_axes]
-            region = pa.array(regions.locate(matrix), pa.int32())
-            corner = to_lists(corners.ravel(), np.full(len(matrix), corners.shape[1]))
-            return pa.StructArray.from_arrays([region, corner], ["region", "corner"])
+            return pa.concat_arrays([_locations(regions, to_matrix(part, width)) for part in slices(vectors, width)])
 
         return locate(vector)
 
@@ -182,6 +179,11 @@ def _entry(values: np.ndarray, index: str) -> Column:
     return F.get(literal_array(values.tolist(), "int"), F.col(index))
 
 
+def _locations(regions: Regions, points: np.ndarray) -> pa.StructArray:
+    corner = to_lists(points[:, regions.box_axes].ravel(), np.full(len(points), len(regions.box_axes)))
+    return pa.StructArray.from_arrays([pa.array(regions.locate(points), pa.int32()), corner], ["region", "corner"])
+
+
 def _search_home(
     k: int,
     width: int,

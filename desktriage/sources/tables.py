@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,8 +74,14 @@ def _path(spark: SparkSession, data_dir: str, name: str) -> str:
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Reading Parquet with a declared schema would silently turn a missing column into nulls, so look first."""
     path = _path(spark, data_dir, name)
-    missing = list(_missing_fields(SCHEMAS[name], spark.read.parquet(path).schema))
-    if missing:
+    try:
+        stored = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        # A folder without files, such as a feed before its first delivery, is an empty table.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return path
+        raise
+    if missing := list(_missing_fields(SCHEMAS[name], stored)):
         raise ValueError(f"Table '{name}' in {data_dir} lacks the columns {', '.join(missing)}.")
     return path
 

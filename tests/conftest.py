@@ -1,14 +1,19 @@
 """The session and the data that tests share. TEST_DATA_DIR names the folder with the sample tables."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from desktriage.plans.routing import train_routers
 from desktriage.session import build_session
+from desktriage.sources.releases import Release, latest_release
 from desktriage.sources.schemas import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import read_rows, write_tables
+from tests.support import physical_plan, read_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +53,31 @@ def routers(spark, data_dir, tmp_path_factory):
     target = str(tmp_path_factory.mktemp("routers"))
     train_routers(spark, data_dir, target)
     return target
+
+
+class Outcome(NamedTuple):
+    """What a job returned, the plan that computed it, and what it published."""
+
+    rows: pa.Table
+    plan: str
+    release: Release | None
+
+
+@pytest.fixture(scope="module")
+def finished_jobs(request, spark, data_dir, tmp_path_factory):
+    """The jobs whose outcome a module's tests ask for. One small job leaves most cores idle, so they overlap."""
+
+    def run(job, target: str) -> Outcome:
+        result = job(spark, data_dir, **({"target": target} if "target" in inspect.signature(job).parameters else {}))
+        return Outcome(result.toArrow(), physical_plan(result), latest_release(spark, target))
+
+    tests = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in reversed(tests))
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job, str(tmp_path_factory.mktemp(job.__name__))) for job in jobs}
+
+
+@pytest.fixture
+def outcome(finished_jobs, job) -> Outcome:
+    """The outcome of the test's parameter ``job`` on the tables of ``data_dir``."""
+    return finished_jobs[job].result()

@@ -22,7 +22,7 @@ from desktriage.plans import (
     votes,
     votes_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, run_sql
 
 JOBS_WITH_SQL = {
     store.load_ticket_store: store_sql.LOAD_TICKET_STORE,
@@ -90,9 +90,21 @@ JOBS_WITH_SQL = {
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
+def test_job_matches_its_sql(data_dir, job, outcome):
     expected = run_sql(JOBS_WITH_SQL[job], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    assert not any(node in physical_plan(result) for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert_same_rows(outcome.rows, expected)
+    assert not any(node in outcome.plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        pytest.param(cleaning.prepare_tickets, "audit", cleaning_sql.CLEANING_AUDIT, id="audit"),
+        pytest.param(cleaning.clean_numeric_features, "imputation", cleaning_sql.MEASURE_MEDIANS, id="imputation"),
+        pytest.param(features.tfidf_vocabulary, "vocabulary", features_sql.TFIDF_VOCABULARY, id="vocabulary"),
+        pytest.param(training.knn_classify, "background", sampling_sql.SAMPLE_BACKGROUND_TEXTS, id="background"),
+    ],
+)
+def test_side_table_matches_its_sql(data_dir, outcome, table, sql):
+    assert_same_rows(outcome.release.read(table), run_sql(sql, data_dir))

@@ -8,6 +8,7 @@ import pytest
 from desktriage.layout import STRATEGIES
 from desktriage.plans import dashboard, routing, selection, study, training
 from desktriage.plans.features_sql import TEXT_ONLY_FEATURES
+from desktriage.plans.sampling_sql import ASSIGN_FOLDS
 from desktriage.plans.suite import STACKED_MEMBERS, load_router
 from desktriage.plans.training_sql import KNN_CLASSIFY
 from desktriage.sources.releases import latest_release
@@ -37,8 +38,8 @@ def baseline_accuracy(data_dir: str) -> float:
 @pytest.mark.parametrize(
     "job", [training.decision_tree_classify, training.random_forest_classify, training.svm_classify]
 )
-def test_single_classifiers_beat_chance_on_the_validation_tickets(spark, data_dir, job):
-    assert checked_accuracy(job(spark, data_dir).toPandas()) > 0.4
+def test_single_classifiers_beat_chance_on_the_validation_tickets(outcome):
+    assert checked_accuracy(outcome.rows.to_pandas()) > 0.4
 
 
 def test_votes_follow_from_the_members_and_beat_the_baseline(spark, larger_sample_dir, tmp_path):
@@ -66,10 +67,11 @@ def test_priority_is_predicted_better_than_by_its_commonest_value(spark, larger_
     assert checked_accuracy(candidates) > candidates.actual.value_counts(normalize=True).max()
 
 
-def test_out_of_fold_probabilities_cover_each_train_ticket_and_member(spark, data_dir, routers):
-    rows = training.out_of_fold_probabilities(spark, data_dir).toPandas()
-    train = latest_release(spark, routers).read("vectors").where("split = 'train'").select("ticket_id").collect()
-    assert set(rows.ticket_id) == {row.ticket_id for row in train}
+@pytest.mark.parametrize("job", [training.out_of_fold_probabilities])
+def test_out_of_fold_probabilities_cover_each_train_ticket_and_member(data_dir, outcome):
+    rows = outcome.rows.to_pandas()
+    dealt = outcome.rows.group_by(["ticket_id", "actual", "fold"]).aggregate([])
+    assert_same_rows(dealt.rename_columns(["ticket_id", "department", "fold"]), run_sql(ASSIGN_FOLDS, data_dir))
     assert set(rows.model) == set(STACKED_MEMBERS)
     assert all(0.25 < checked_accuracy(candidates) < 0.95 for _, candidates in rows.groupby("model"))
     # This department has one ticket, so no model that scores the ticket has seen it.
@@ -77,10 +79,9 @@ def test_out_of_fold_probabilities_cover_each_train_ticket_and_member(spark, dat
 
 
 @pytest.mark.parametrize("job", [training.train_stacking_model, selection.vote_on_selected_features])
-def test_composite_models_beat_the_baseline_and_reload_unchanged(spark, data_dir, job, tmp_path):
-    candidates = job(spark, data_dir, str(tmp_path)).toPandas()
+def test_composite_models_beat_the_baseline_and_reload_unchanged(data_dir, outcome):
+    candidates, release = outcome.rows.to_pandas(), outcome.release
     assert checked_accuracy(candidates) > baseline_accuracy(data_dir)
-    release = latest_release(spark, str(tmp_path))
     vectors = release.read("vectors").where("split = 'validation'")
     again = load_router(release).transform(vectors).select("ticket_id", "probability").collect()
     expected = candidates.pivot(index="ticket_id", columns="candidate", values="probability").to_numpy()
@@ -127,11 +128,13 @@ def test_triage_ignores_the_labels_that_records_bring(spark, data_dir, routers,
     assert sorted(again.collect()) == [pytest.approx(row) for row in routed]
 
 
-def test_the_study_compares_seven_methods_and_publishes_every_stage(spark, data_dir, tmp_path):
-    methods = {row.method: row for row in study.compare_all_methods(spark, data_dir, str(tmp_path)).collect()}
+@pytest.mark.parametrize("job", [study.compare_all_methods])
+def test_the_study_compares_seven_methods_and_publishes_every_stage(data_dir, outcome):
+    release = outcome.release
+    assert_same_rows(release.read("comparison"), outcome.rows)
+    methods = {row.method: row for row in release.read("comparison").collect()}
     baseline = methods.pop("baseline")
     assert (baseline.accuracy, baseline.gain_points) == (pytest.approx(baseline_accuracy(data_dir)), 0)
-    release = latest_release(spark, str(tmp_path))
     for selector in map(methods.pop, ("greedy", "genetic")):
         assert (selector.protocol, selector.gain_points) == ("holdout", None)
         assert release.read(f"{selector.method}_features").count() == selector.n_features

@@ -20,7 +20,7 @@ from desktriage.models import (
     load_model,
 )
 from desktriage.models.base import Examples
-from desktriage.models.linear import LogisticModel
+from desktriage.models.linear import LogisticModel, softmax
 from desktriage.models.passes import passes_over
 from desktriage.models.stacking import out_of_fold_opinions
 from desktriage.models.svm import GaussianFeatures
@@ -89,6 +89,13 @@ def test_logistic_regression_reaches_the_minimum_that_mllib_reaches(train, held_
     assert np.stack(scored(LogisticClassifier().fit(train), held_out).probability) == pytest.approx(expected, abs=0.005)
 
 
+def test_very_wide_input_leads_to_the_same_minimum(spark, train):
+    padded = as_examples(spark, np.pad(POINTS[:400], [(0, 0), (0, 1_600)]), CLASSES[:400])
+    narrow, wide = [LogisticClassifier().fit(rows).weights for rows in (train, padded)]
+    expected, found = [softmax(POINTS[400:] @ weights[:20] + weights[-1]) for weights in (narrow, wide)]
+    assert found == pytest.approx(expected, abs=0.01)
+
+
 def test_sums_are_merged_in_a_tree_when_there_are_many_tasks(train):
     with passes_over(Examples.of(train), tasks=20) as passes:
         sums = passes.totals(lambda points, classes: [points.sum(axis=0), classes.sum()], lambda part, total: -total)

@@ -86,6 +86,14 @@ def test_lemmas_are_the_same_inline_and_by_join(spark):
     assert dict(small_lemmatizer(spark, max_inline_words=3).transform(messages).collect()) == cases
 
 
+def test_a_dictionary_sized_lexicon_stays_inline(spark):
+    nouns = spark.range(60_000).selectExpr("translate(string(id), '0123456789', 'abcdefxzsy') AS noun")
+    lemmatizer = Lemmatizer.from_word_lists(nouns.limit(0).toDF("word"), nouns.withColumn("irregular_form", F.lit("")))
+    lemmas = lemmatizer.transform(literal_table(spark, [("bcdes bcdies bcdves plain",)], "ticket_text string"))
+    assert isinstance(lemmatizer.replacements, dict)
+    assert lemmas.first().lemma_text == "bcde bcdy bcdf plain"
+
+
 def test_empty_word_lists_change_nothing(spark):
     messages = literal_table(spark, [("The  boxes",)], "ticket_text string")
     assert Lemmatizer({}).transform(messages).first().lemma_text == "the boxes"
