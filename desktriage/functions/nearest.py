@@ -10,14 +10,19 @@ from desktriage.functions.vectors import squared_lengths
 
 # Squared distances are compared at this many decimals, so that rounding noise never decides a tie.
 DISTANCE_DECIMALS = 9
-
+# Distances this far apart may still be equal at that many decimals.
 _TIE_MARGIN = 1.01e-9
+
+# Regions are cut until they hold this many points. Each cut is judged on a sample and must leave a share on both sides.
 _LEAF_POINTS = 2_048
 _CUT_SAMPLE = 512
 _MIN_CUT_SHARE = 1 / 40
 _MAX_BOX_AXES = 32
+
+# How many products are screened at a time, and how many points per wanted neighbour wait before they are measured.
 _TILE_ENTRIES = 200_000
 _PENDING_PER_NEIGHBOR = 3
+# The share of the variance that the columns which screening condenses may hold together.
 _MINOR_VARIANCE = 0.05
 # A query so far out that its products might overflow is not screened at all.
 _LARGEST_ERROR = 1e30

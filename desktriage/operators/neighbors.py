@@ -52,6 +52,9 @@ class NeighborIndex(ABC):
         Below that it skips regions that begin beyond that share of the k-th distance known so far.
         """
 
+    def release(self) -> None:
+        """Free what the index holds on executors. Results that have not been computed yet become unusable."""
+
 
 def build_index(
     examples: DataFrame,
@@ -95,6 +98,9 @@ class BroadcastIndex(NeighborIndex):
 
         return queries.withColumn("neighbors", nearest(F.unwrap_udt("features")))
 
+    def release(self) -> None:
+        self.points.destroy()
+
 
 class PartitionedIndex(NeighborIndex):
     """Examples are stored in blocks by region, and each task meets one block with a bounded share of its queries."""

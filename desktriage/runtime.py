@@ -6,8 +6,10 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -17,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from desktriage.sources import files
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
@@ -38,7 +44,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder, which can be cleared once it has ended."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes, and nothing else, when it ends.
+
+    Steps that repeat without bound, such as the batches of a stream, would otherwise fill the shared folder.
+    """
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in (files.locate(spark, folder) for folder in made):
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -92,5 +115,5 @@ def concurrently(
     """Run independent Spark actions side by side, so that none leaves the cluster idle; results keep their order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -7,23 +7,25 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the entries of ``folder`` that match a glob pattern."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
@@ -32,7 +34,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; it is an error if one is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -42,7 +44,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"There is no file at {path}.")
     stream = file_system.open(location)

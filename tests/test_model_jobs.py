@@ -14,7 +14,7 @@ from desktriage.plans.training_sql import KNN_CLASSIFY
 from desktriage.sources.releases import latest_release
 from desktriage.sources.schemas import SCHEMAS
 from tests.odd_rows import BIG
-from tests.support import nearest_by_brute_force, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, nearest_by_brute_force, read_rows, run_sql, write_tables
 
 MEMBERS = ["knn", "decision_tree", "random_forest", "logistic_regression", "svm"]
 

@@ -10,6 +10,7 @@ import pytest
 from desktriage import runtime
 from desktriage.plans import exploration, store
 from desktriage.plans.store_sql import MERGE_NEW_TICKETS
+from desktriage.sources import files
 from desktriage.sources.keyed_table import KeyedTable
 from desktriage.sources.releases import Release, latest_release
 from desktriage.sources.schemas import SCHEMAS
@@ -55,13 +56,13 @@ def test_sqlite_rows_survive_unchanged_whatever_their_file_and_id(spark, tmp_pat
     ids = [-(2**63), -3, 0, 1, 2, 3, 70, 2**32, BIG, 2**63 - 1]
     tickets = [ticket(row_id, "TKT-1", text, channel="") for row_id, text in zip(ids, TEXTS, strict=True)]
     parts = {"a b#1.db": tickets[::3], "b.db": tickets[1::3] + tickets[2::3], "empty.db": []}
-    files = [write_database(tmp_path / name, rows) for name, rows in parts.items()]
+    paths = [write_database(tmp_path / name, rows) for name, rows in parts.items()]
     before = [(tmp_path / name).read_bytes() for name in parts]
     as_parquet = write_tables(tmp_path / "parquet", tickets=tickets)
 
-    assert_same_rows(read_sqlite_store(spark, files, rows_per_task=2).tickets, read_table(spark, as_parquet, "tickets"))
-    assert_same_rows(store.load_wide_from_sqlite(spark, files), store.load_wide_tickets(spark, as_parquet))
-    store.import_sqlite_store(spark, files, str(tmp_path / "imported"))
+    assert_same_rows(read_sqlite_store(spark, paths, rows_per_task=2).tickets, read_table(spark, as_parquet, "tickets"))
+    assert_same_rows(store.load_wide_from_sqlite(spark, paths), store.load_wide_tickets(spark, as_parquet))
+    store.import_sqlite_store(spark, paths, str(tmp_path / "imported"))
     assert_same_rows(store.dedup_tickets(spark, str(tmp_path / "imported")), store.dedup_tickets(spark, as_parquet))
     assert [(tmp_path / name).read_bytes() for name in parts] == before
 
@@ -131,3 +132,11 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    before = runtime.materialize(spark.range(3), "before")
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.concurrently(spark, [lambda: runtime.materialize(spark.range(3), "inside")])
+    after = runtime.materialize(spark.range(3), "after")
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)] == [True, False, True]
