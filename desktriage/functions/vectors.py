@@ -88,13 +88,21 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
-    """An array of doubles per vector, from a function between matrices that sees a cache-sized slice at a time."""
+    """An array of doubles per vector, from a function between matrices that sees a cache-sized slice at a time.
+
+    Short slices are padded. Matrix products round differently for different shapes, and equal vectors must give
+    equal results wherever they stand in a table.
+    """
+    height = max(1, min(_CACHED_ENTRIES // width, _MAX_CACHED_ROWS))
+
+    def apply(part: pa.Array) -> np.ndarray:
+        matrix = to_matrix(part, width)
+        return function(matrix if len(part) == height else np.resize(matrix, (height, width)))[: len(part)]
 
     @F.arrow_udf("array<double>")
     def mapped(vectors: pa.Array) -> pa.Array:
-        parts = slices(vectors, width, min(_CACHED_ENTRIES, _MAX_CACHED_ROWS * width))
         with np.errstate(over="ignore", invalid="ignore"):
-            results = np.concatenate([function(to_matrix(part, width)) for part in parts])
+            results = np.concatenate([apply(part) for part in slices(vectors, width, height * width)])
         return to_lists(results.ravel(), np.full(len(results), results.shape[1]))
 
     return mapped(F.unwrap_udt(vector))

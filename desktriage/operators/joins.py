@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from desktriage.functions.vectors import literal_array
 from desktriage.layout import SEED
 
 HOT_KEY_ROWS = 2_000
@@ -16,8 +20,15 @@ _ESTIMATION_RATE = 0.01
 _SALT = "_salt"
 
 
-def find_hot_keys(tables: Sequence[DataFrame], key: str, min_rows: int = HOT_KEY_ROWS) -> dict:
-    """The most frequent keys, each with the index of the table that holds most of its rows.
+class HotKey(NamedTuple):
+    """The index of the table that holds most rows of a key, and the number of tasks to deal those rows over."""
+
+    table: int
+    salts: int
+
+
+def find_hot_keys(tables: Sequence[DataFrame], key: str, min_rows: int = HOT_KEY_ROWS) -> dict[Hashable, HotKey]:
+    """The keys with at least ``min_rows`` rows in one table, most frequent first.
 
     Frequencies are estimated from a sample. They only decide how the work is spread, never what a join returns.
     """
@@ -34,7 +45,10 @@ def find_hot_keys(tables: Sequence[DataFrame], key: str, min_rows: int = HOT_KEY
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return {row[key]: row["table"] for row in reversed(frequent.collect())}
+    hot_keys, most_salts = {}, max(2, tables[0].sparkSession.sparkContext.defaultParallelism)
+    for value, table, count in frequent.collect():
+        hot_keys.setdefault(value, HotKey(table, min(most_salts, math.ceil(count / _ESTIMATION_RATE / min_rows))))
+    return hot_keys
 
 
 def salted_left_join(
@@ -46,15 +60,17 @@ def salted_left_join(
     the other tables are copied to all those tasks. Every table has a ``row_id``, and only that of ``left`` is kept.
     """
     hot_keys = find_hot_keys([left, *sides], key, hot_key_rows)
-    salts = max(2, left.sparkSession.sparkContext.defaultParallelism)
+    keys = F.lit(list(hot_keys)).cast(ArrayType(left.schema[key].dataType))
+    place = (F.array_position(keys, F.col(key)) - 1).cast("int")
+    salts = F.get(literal_array([hot.salts for hot in hot_keys.values()], "int"), place)
 
-    def is_dealt_in(index: int):
-        return F.col(key).isin([value for value, table in hot_keys.items() if table == index])
+    def is_dealt_in(index: int) -> Column:
+        return F.col(key).isin([value for value, hot in hot_keys.items() if hot.table == index])
 
     def salted(table: DataFrame, index: int) -> DataFrame:
         choices = (
-            F.when(is_dealt_in(index), F.array(F.pmod(F.hash(row_id), F.lit(salts))))
-            .when(F.col(key).isin(list(hot_keys)), F.sequence(F.lit(0), F.lit(salts - 1)))
+            F.when(is_dealt_in(index), F.array(F.pmod(F.hash(row_id), salts)))
+            .when(F.col(key).isin(list(hot_keys)), F.sequence(F.lit(0), salts - 1))
             .otherwise(F.array(F.lit(0)))
         )
         return table.withColumn(_SALT, F.explode(choices))

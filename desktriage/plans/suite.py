@@ -56,14 +56,31 @@ def load_router(release: Release, label: str = "department") -> ClassifierModel:
     return load_model(release.spark, release.path(f"models/{label}"))
 
 
+def pick_model(saved: ClassifierModel, name: str | None) -> ClassifierModel:
+    """The saved model itself or, by name, one of the strategies or members of a saved suite."""
+    if name is None:
+        return saved
+    choices = _strategies(saved) | saved.members if isinstance(saved, VotingModel) else {}
+    if name not in choices:
+        raise ValueError(f"The saved model has no strategy or member {name!r}; it has {list(choices)}.")
+    return choices[name]
+
+
+def _strategies(weighted_vote: VotingModel) -> dict[str, ClassifierModel]:
+    return {
+        "baseline": weighted_vote.members[BASELINE_MEMBER],
+        "hard_voting": weighted_vote.with_vote("hard"),
+        "soft_voting": weighted_vote.with_vote("soft"),
+        "weighted_voting": weighted_vote,
+    }
+
+
 def strategy_predictions(weighted_vote: VotingModel) -> dict[str, Column]:
     """What the baseline and each of the three votes predict, from the column ``opinions``."""
     baseline = F.get("opinions", list(weighted_vote.members).index(BASELINE_MEMBER))
     return {
-        "baseline": likeliest(weighted_vote.classes, baseline),
-        "hard_voting": weighted_vote.with_vote("hard").prediction(),
-        "soft_voting": weighted_vote.with_vote("soft").prediction(),
-        "weighted_voting": weighted_vote.prediction(),
+        name: likeliest(model.classes, baseline) if name == "baseline" else model.prediction()
+        for name, model in _strategies(weighted_vote).items()
     }
 
 

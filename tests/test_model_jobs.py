@@ -158,7 +158,7 @@ def test_the_dashboard_refits_only_when_its_input_changes(spark, data_dir, tmp_p
     assert overview.total_tickets == sum(row.n for row in release.read("department_priority_grid").collect())
     assert overview.n_features == sum(row.n_features for row in release.read("feature_blocks").collect())
 
-    def refuse(*_):
+    def refuse(*_, **__):
         raise InterruptedError
 
     monkeypatch.setattr(dashboard, "build_corpus", refuse)

@@ -45,7 +45,8 @@ def test_the_whole_first_row_wins(spark):
 
 def test_salted_join_equals_the_plain_join_and_spreads_every_hot_key(spark, shuffle_joins_only):
     left, first, second = skewed(spark, "x", "a"), skewed(spark, "yy", "b"), skewed(spark, "zzzz", "c")
-    assert find_hot_keys([left, first, second], "key") == {"a": 0, "b": 1, "c": 2}
+    hot_keys = find_hot_keys([left, first, second], "key")
+    assert {key: hot.table for key, hot in hot_keys.items()} == {"a": 0, "b": 1, "c": 2}
     joined = salted_left_join(left, [first, second], "key")
     assert_same_rows(joined, left.join(first.drop("id"), "key", "left").join(second.drop("id"), "key", "left"))
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
