@@ -2,7 +2,7 @@
 
 from desktriage.models.base import Classifier, ClassifierModel, load_model
 from desktriage.models.knn import KnnClassifier
-from desktriage.models.linear import LogisticClassifier
+from desktriage.models.logistic import LogisticClassifier
 from desktriage.models.mllib import MLlibClassifier
 from desktriage.models.stacking import StackingClassifier
 from desktriage.models.subset import SubsetClassifier

@@ -1,34 +1,42 @@
-"""Penalized linear classifiers, fitted in about a dozen passes over the examples.
+"""Fitting penalized linear classifiers in about a dozen passes over the examples.
 
-MLlib's logistic regression rescales its input, which leaves the problem badly conditioned when rare and
-co-occurring words meet a fixed penalty: it takes hundreds of passes to reach the minimum. Here some passes also
-sum each class's curvature, and a quasi-Newton step (Nocedal, 1980) starts from that.
+MLlib's linear classifiers rescale their input, which leaves the problem badly conditioned when rare and
+co-occurring words meet a fixed penalty: they take hundreds of passes to reach the minimum. Here every third pass
+also sums each class's curvature, and the quasi-Newton steps (Nocedal, 1980) start from that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable
 from functools import partial
-from typing import Any
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 
 from desktriage.functions.vectors import map_vectors, squared_lengths
-from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.models.passes import Passes, passes_over
+from desktriage.models.passes import Passes
 
 # Maps margins and a mask of the true classes to the summed loss, and its first and second derivative per margin.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 _CURVATURE_EVERY = 3
+# With more inputs than this, only the diagonal of the curvature is kept, and a fit takes more passes.
 _MAX_FULL_CURVATURE = 1_500
+# The curvature is summed in single precision. The damping covers its rounding, and smaller terms are left out
+# because their products would be subnormal numbers, on which arithmetic is very slow.
 _DAMPING = 1e-5
 _NEGLIGIBLE_BEND = 1e-4
-# Products of smaller inputs leave the normal range of single precision, where arithmetic is very slow.
 _NEGLIGIBLE_INPUT = 1e-12
 
+# A step must gain this share of what it promised, or it is halved.
+_SUFFICIENT_GAIN = 1e-4
+# A step that gains this share of the objective ends where the curvature differs, and says nothing about later steps.
+_LONG_STEP_GAIN = 0.03
+_REMEMBERED_STEPS = 20
+
 
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from rows of margins. Overflowing margins are tamed, so that every row sums to 1."""
@@ -42,12 +50,26 @@ def margins_of(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return features @ weights[:-1] + weights[-1]
 
 
+def probabilities_of(margins: FeatureMap, width: int) -> Column:
+    """The softmax of a model's margins for the column ``features``."""
+    return map_vectors(lambda features: softmax(margins(features)), "features", width)
+
+
 def log_loss(margins: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log probability of the true classes."""
     probabilities = softmax(margins)
     return -np.log(probabilities[truth] + 1e-300).sum(), probabilities - truth, probabilities * (1 - probabilities)
 
 
+class _Point(NamedTuple):
+    """Weights with the objective and its gradient there, and the inverse curvature that was measured last."""
+
+    weights: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    inverse: np.ndarray
+
+
 def fit_linear(
     passes: Passes, loss: Loss, tolerance: float, max_iterations: int, expand: FeatureMap = np.asarray
 ) -> np.ndarray:
@@ -58,36 +80,40 @@ def fit_linear(
     size = expand(np.zeros((1, passes.width))).shape[1] + 1
     penalized = (np.arange(size) < size - 1)[:, None]
 
-    def evaluate(weights: np.ndarray, curved: bool) -> tuple[float, np.ndarray, np.ndarray]:
+    def evaluate(weights: np.ndarray, known_inverse: np.ndarray | None) -> _Point:
+        curved = known_inverse is None
         statistics = partial(_loss_statistics, loss, expand, weights, curved)
-        value, gradient, *inverse = passes.totals(statistics, _invert_curvature if curved else None)
-        return value + (penalized * weights**2).sum() / 2, gradient + penalized * weights, np.array(inverse)
+        total, gradient, *inverses = passes.totals(statistics, _invert_curvature if curved else None)
+        objective, inverse = total + (penalized * weights**2).sum() / 2, np.array(inverses) if curved else known_inverse
+        return _Point(weights, objective, gradient + penalized * weights, inverse)
 
-    weights, history = np.zeros((size, passes.classes)), []
-    value, gradient, inverse = evaluate(weights, True)
+    here, history = evaluate(np.zeros((size, passes.classes)), None), deque(maxlen=_REMEMBERED_STEPS)
     for iteration in range(1, max_iterations + 1):
-        step = -_quasi_newton_direction(gradient, inverse, history)
+        step = _quasi_newton_step(here, history)
         if loss is log_loss:
             # Shifting all classes alike leaves the probabilities as they are and only adds to the penalty.
             step -= step.mean(axis=1, keepdims=True)
-        while (promised := -(gradient * step).sum()) >= tolerance:
-            new_value, new_gradient, new_inverse = evaluate(weights + step, iteration % _CURVATURE_EVERY == 0)
-            if new_value <= value - 1e-4 * promised:
+        while True:
+            promised = -(here.gradient * step).sum()
+            if not np.isfinite(promised):
+                raise ValueError("The features must be finite numbers of moderate size.")
+            if promised < tolerance:
+                return here.weights + step
+            there = evaluate(here.weights + step, here.inverse if iteration % _CURVATURE_EVERY else None)
+            if here.objective - there.objective >= _SUFFICIENT_GAIN * promised:
                 break
             step /= 2
-        else:
-            return weights + step
-        # A long step ends where the curvature differs, and says nothing about the steps to come.
-        history = [] if new_value < 0.97 * value else [*history, (step, new_gradient - gradient)]
-        weights, value, gradient = weights + step, new_value, new_gradient
-        inverse = new_inverse if new_inverse.size else inverse
-    return weights
+        history.append((step, there.gradient - here.gradient))
+        if here.objective - there.objective > _LONG_STEP_GAIN * here.objective:
+            history.clear()
+        here = there
+    return here.weights
 
 
 def _loss_statistics(
     loss: Loss, expand: FeatureMap, weights: np.ndarray, curved: bool, features: np.ndarray, classes: np.ndarray
 ) -> list[np.ndarray]:
-    """The loss, its gradient and, if asked for, each class's curvature; of very wide inputs, only its diagonal.
+    """The loss of a batch, its gradient and, if asked for, each class's curvature.
 
     The curvature steers the steps but has no bearing on where they end, so it may be rough.
     """
@@ -105,10 +131,7 @@ def _loss_statistics(
 
 
 def _invert_curvature(part: int, total: np.ndarray) -> np.ndarray:
-    """Leave the loss and the gradient as they are, and invert the curvatures behind them.
-
-    The penalty adds 1 to the diagonal, and the damping covers the rounding of single-precision sums.
-    """
+    """Pass the loss and the gradient on, and invert the curvatures behind them, to which the penalty adds 1."""
     if part < 2:
         return total
     if total.ndim == 1:
@@ -116,49 +139,15 @@ def _invert_curvature(part: int, total: np.ndarray) -> np.ndarray:
     return np.linalg.inv(total + np.diag(1 + _DAMPING * total.diagonal().astype(float)))
 
 
-def _quasi_newton_direction(gradient: np.ndarray, inverse: np.ndarray, history: list[tuple]) -> np.ndarray:
-    """The gradient times the inverse curvature, corrected by the changes that earlier steps caused."""
-    history = [(step, change, overlap) for step, change in history[-20:] if (overlap := (step * change).sum()) > 0]
-    shares = []
-    for step, change, overlap in reversed(history):
-        shares.append((step * gradient).sum() / overlap)
-        gradient = gradient - shares[-1] * change
-    direction = (inverse * gradient.T if inverse.ndim == 2 else np.einsum("...ij,...j", inverse, gradient.T)).T
-    for step, change, overlap in history:
+def _quasi_newton_step(here: _Point, history: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The Newton step for the known curvature, corrected by how earlier steps changed the gradient."""
+    usable = [(step, change, overlap) for step, change in history if (overlap := (step * change).sum()) > 0]
+    slope, shares = here.gradient, []
+    for step, change, overlap in reversed(usable):
+        shares.append((step * slope).sum() / overlap)
+        slope = slope - shares[-1] * change
+    is_diagonal = here.inverse.ndim == 2
+    direction = (here.inverse * slope.T if is_diagonal else np.einsum("...ij,...j", here.inverse, slope.T)).T
+    for step, change, overlap in usable:
         direction += step * (shares.pop() - (change * direction).sum() / overlap)
-    return direction
-
-
-def probabilities_of(margins: FeatureMap, width: int) -> Column:
-    """The softmax of a model's margins for the column ``features``."""
-    return map_vectors(lambda features: softmax(margins(features)), "features", width)
-
-
-class LogisticClassifier(Classifier):
-    """Multinomial logistic regression on the features as they are, with an L2 penalty of strength 1."""
-
-    def __init__(self, max_iterations: int = 1_000, tolerance: float = 1e-3):
-        super().__init__()
-        self.max_iterations, self.tolerance = max_iterations, tolerance
-
-    def _learn(self, examples: Examples) -> LogisticModel:
-        with passes_over(examples) as passes:
-            return LogisticModel(examples.classes, fit_linear(passes, log_loss, self.tolerance, self.max_iterations))
-
-
-class LogisticModel(ClassifierModel):
-    """``weights`` has one column per class, and one row per feature followed by the intercepts."""
-
-    def __init__(self, classes: Sequence[str], weights: np.ndarray):
-        super().__init__(classes)
-        self.weights = weights
-
-    def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return rows.withColumn(output, probabilities_of(partial(margins_of, self.weights), len(self.weights) - 1))
-
-    def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        return {"weights": self.weights.tolist()}
-
-    @classmethod
-    def _load_parts(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> LogisticModel:
-        return cls(state["classes"], np.array(state["weights"]))
+    return -direction

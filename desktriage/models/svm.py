@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -15,11 +15,12 @@ from desktriage.functions.draws import random_bits
 from desktriage.functions.vectors import squared_lengths, to_matrix
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.models.linear import fit_linear, log_loss, margins_of, probabilities_of
+from desktriage.models.linear import fit_linear, log_loss, probabilities_of
 from desktriage.models.passes import passes_over
 
 # The fits end when a step promises to lower the mean loss per example by less than this.
 _TOLERANCE_PER_EXAMPLE = 0.003
+_MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,21 @@ class GaussianFeatures:
         higher = _higher_terms(self.gamma, points, self.landmarks) @ self.whitening
         return np.hstack([damping, points * (damping * np.sqrt(2 * self.gamma)), higher])
 
+    def margins(self, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """The margins of a linear model on these features, as a function that never builds them."""
+        constant, linear, higher, intercepts = np.split(weights, [1, 1 + self.landmarks.shape[1], -1])
+        linear, higher = np.sqrt(2 * self.gamma) * linear, self.whitening @ higher
+
+        def margins(points: np.ndarray) -> np.ndarray:
+            damping = np.exp(-self.gamma * squared_lengths(points))[:, None]
+            curved = _higher_terms(self.gamma, points, self.landmarks) @ higher
+            return damping * (constant + points @ linear) + curved + intercepts
+
+        return margins
+
 
 def _higher_terms(gamma: float, points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    products = points @ (2 * gamma * landmarks.T)
+    products = 2 * gamma * (points @ landmarks.T)
     log_damping = -gamma * (squared_lengths(points)[:, None] + squared_lengths(landmarks))
     return np.exp(log_damping + products) - np.exp(log_damping) * (1 + products)
 
@@ -64,10 +77,6 @@ def _moments(points: np.ndarray, _classes: np.ndarray) -> list[np.ndarray]:
     return [np.array([points.sum(), squared_lengths(points).sum()])]
 
 
-def _margins(kernel: GaussianFeatures, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return margins_of(weights, kernel(points))
-
-
 class KernelSvmClassifier(Classifier):
     """One machine per class against the rest, with squared slacks, all fitted in the same passes.
 
@@ -88,8 +97,9 @@ class KernelSvmClassifier(Classifier):
             variance = mean_square - mean**2
             gamma = self.gamma or (1 / (examples.width * variance) if variance > 0 else 1.0)
             kernel = GaussianFeatures.fit(gamma, landmarks)
-            weights = fit_linear(passes, partial(_squared_hinge, self.cost), self.cost * tolerance, 100, kernel)
-            calibration = fit_linear(passes, log_loss, tolerance, 100, partial(_margins, kernel, weights))
+            hinge = partial(_squared_hinge, self.cost)
+            weights = fit_linear(passes, hinge, self.cost * tolerance, _MAX_ITERATIONS, kernel)
+            calibration = fit_linear(passes, log_loss, tolerance, _MAX_ITERATIONS, kernel.margins(weights))
         return KernelSvmModel(examples.classes, kernel, weights, calibration)
 
 
@@ -103,8 +113,7 @@ class KernelSvmModel(ClassifierModel):
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         combined = self.weights @ self.calibration[:-1]
         combined[-1] += self.calibration[-1]
-        score = partial(_margins, self.kernel, combined)
-        return rows.withColumn(output, probabilities_of(score, self.kernel.landmarks.shape[1]))
+        return rows.withColumn(output, probabilities_of(self.kernel.margins(combined), self.kernel.landmarks.shape[1]))
 
     def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +140,8 @@ class TreesModel(ClassifierModel):
         self.width, self.nodes = width, nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
 
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return rows.withColumn(output, map_vectors(_Branches.of(self.nodes).descend, "features", self.width))
+        branches = _Branches(self.nodes, self.width)
+        return rows.withColumn(output, map_vectors(branches.probabilities, "features", self.width))
 
     def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         files.write_table(spark, f"{folder}/nodes.parquet", self.nodes)
@@ -151,30 +152,33 @@ class TreesModel(ClassifierModel):
         return cls(state["classes"], state["width"], files.read_table(spark, f"{folder}/nodes.parquet"))
 
 
-class _Branches(NamedTuple):
+class _Branches:
     """All nodes as arrays. Both children of a leaf are the leaf itself."""
 
-    roots: np.ndarray
-    features: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    shares: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: pa.Table) -> _Branches:
+    def __init__(self, nodes: pa.Table, width: int):
         node, feature, left, right = [nodes[name].to_numpy() for name in ("node", "feature", "left", "right")]
         row = np.arange(len(nodes))
-        children = np.where(left < 0, row, row - node + [left, right]).T.ravel()
+        self.roots, self.children = row[node == 0], np.where(left < 0, row, row - node + [left, right]).T.ravel()
+        self.features, self.thresholds = np.maximum(feature, 0, dtype=int), nodes["threshold"].to_numpy()
         counts = nodes["class_counts"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        return cls(row[node == 0], np.maximum(feature, 0, dtype=int), nodes["threshold"].to_numpy(), children, shares)
-
-    def descend(self, points: np.ndarray) -> np.ndarray:
-        at, starts = np.repeat(self.roots[:, None], len(points), axis=1), np.arange(len(points)) * points.shape[1]
-        while True:
+        self.shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+        # The leaf that the zero vector reaches in each tree, and the features that it is asked for on its way.
+        at, self.asked = self.roots, np.zeros((len(self.roots), width), np.float32)
+        while (inner := left[at] >= 0).any():
+            self.asked[inner, feature[at[inner]]] = 1
+            at = self.children[2 * at + (self.thresholds[at] < 0)]
+        self.default_leaves = at
+
+    def probabilities(self, points: np.ndarray) -> np.ndarray:
+        """A row descends only the trees that ask for one of its features, which for a bare text are few."""
+        trees, rows = np.nonzero(self.asked @ (points != 0).astype(np.float32).T)
+        at, before, starts = self.roots[trees], None, rows * points.shape[1]
+        while not np.array_equal(at, before):
             goes_right = points.take(self.features.take(at) + starts) > self.thresholds.take(at)
             at, before = self.children.take(2 * at + goes_right), at
-            if np.array_equal(at, before):
-                # A tree whose bootstrap sample came out empty has no shares, and so no say.
-                totals = self.shares.take(at, axis=0).sum(axis=0)
-                return totals / totals.sum(axis=1, keepdims=True)
+        leaves = np.repeat(self.default_leaves[:, None], len(points), axis=1)
+        leaves[trees, rows] = at
+        # A tree whose bootstrap sample came out empty has no shares, and so no say.
+        totals = self.shares.take(leaves, axis=0).sum(axis=0)
+        return totals / totals.sum(axis=1, keepdims=True)

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +19,21 @@ def keep_first(rows: DataFrame, key: str = "ticket_id", order: Column | str = "i
     """
     others = [F.min_by(name, order).alias(name) for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*others).select(*rows.columns)
+
+
+def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each row of a table or stream once, where rows with equal keys are copies.
+
+    Spark thins out the copies in a table before its shuffle, but not those in a stream, where a message that is
+    redelivered in a loop would flood one task. So streams are thinned out here.
+    """
+    if rows.isStreaming:
+        rows = rows.mapInArrow(partial(_first_in_each_batch, keys), rows.schema)
+    return rows.dropDuplicates(list(keys))
+
+
+def _first_in_each_batch(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = pa.table({key: batch[key] for key in keys} | {"_place": np.arange(len(batch))})
+        firsts = places.group_by(list(keys), use_threads=False).aggregate([("_place", "min")])
+        yield batch.take(firsts["_place_min"].combine_chunks())

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType
 from desktriage.functions.numbers import parse_date, parse_number, whole_number
 from desktriage.functions.text import has_content
 from desktriage.layout import MEASURES
+from desktriage.operators.dedup import drop_copies
 from desktriage.sources.schemas import METADATA_FIELDS, METRIC_FIELDS, SCHEMAS, TICKET_FIELDS
 from desktriage.sources.tables import Store
 
@@ -35,7 +36,7 @@ def _rejection_reason() -> Column:
 def distinct_requests(messages: DataFrame) -> DataFrame:
     """Each request for a bare message once, unless its text is null or blank."""
     requests = messages.select("request_id", "ticket_text").where(has_content(F.col("ticket_text")))
-    return requests.dropDuplicates(["request_id"])
+    return drop_copies(requests, "request_id")
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

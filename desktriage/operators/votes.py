@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from desktriage.functions.ballots import class_at, class_index, first_max_index, likeliest
 from desktriage.functions.numbers import comparable
 from desktriage.layout import BASELINE_MEMBER, DEPARTMENTS, STRATEGIES
+from desktriage.operators.dedup import drop_copies
 from desktriage.runtime import broadcast_if_small
 
 
@@ -20,7 +21,7 @@ def usable_scores(scores: DataFrame, classes: Sequence[str] = DEPARTMENTS) -> Da
     """Each score with exactly one number in 0..1 per class, once: ``p_<class>``, ``predicted`` and ``confidence``."""
     well_formed = (F.size("probabilities") == len(classes)) & F.forall("probabilities", lambda p: p.between(0, 1))
     entries = [F.get("probabilities", index).alias(f"p_{name}") for index, name in enumerate(classes)]
-    distinct = scores.where(well_formed).select("case_id", "model", *entries).dropDuplicates(["case_id", "model"])
+    distinct = drop_copies(scores.where(well_formed).select("case_id", "model", *entries), "case_id", "model")
     probabilities = F.array(*[f"p_{name}" for name in classes])
     return distinct.withColumns(
         {"predicted": likeliest(classes, probabilities), "confidence": F.array_max(probabilities)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import math
 import re
 import tempfile
@@ -30,7 +31,7 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -38,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="desktriage-"))
+    temporary = tempfile.TemporaryDirectory(prefix="desktriage-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

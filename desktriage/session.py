@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,5 +27,9 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under spark-submit, which supplies its own."""
-    builder = SparkSession.builder.appName("desktriage").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("desktriage").config(map=DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
+    return builder.config(map=dict(settings or {})).getOrCreate()

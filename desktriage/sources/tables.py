@@ -16,7 +16,7 @@ from desktriage.sources import files
 from desktriage.sources.releases import latest_release
 from desktriage.sources.schemas import SCHEMAS
 
-# Keeps a micro-batch, and so the copies of any one key within it, bounded when a stream catches up on a backlog.
+# Keeps a micro-batch bounded when a stream catches up on a backlog.
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
 

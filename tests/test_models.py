@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import Normalizer
 
 from desktriage.models import (
@@ -20,7 +20,8 @@ from desktriage.models import (
     load_model,
 )
 from desktriage.models.base import Examples
-from desktriage.models.linear import LogisticModel, softmax
+from desktriage.models.linear import softmax
+from desktriage.models.logistic import LogisticModel
 from desktriage.models.passes import passes_over
 from desktriage.models.stacking import out_of_fold_opinions
 from desktriage.models.svm import GaussianFeatures
@@ -118,6 +119,19 @@ def test_the_svm_separates_a_ring_from_its_centre(spark):
     assert (result.prediction == result.label).mean() > 0.9
 
 
+def test_a_tree_scores_sparse_rows_as_mllib_does(spark, train):
+    probes = as_examples(spark, POINTS * (np.random.default_rng(0).random(POINTS.shape) < 0.15), CLASSES)
+    own, native = TreeClassifier(), MLlibClassifier(DecisionTreeClassifier(maxDepth=15, seed=42))
+    found, expected = [np.stack(scored(tree.fit(train), probes).probability) for tree in (own, native)]
+    assert found == pytest.approx(expected)
+
+
+def test_equal_vectors_get_identical_scores_wherever_they_stand(spark, train):
+    model = KernelSvmClassifier().fit(train)
+    alone, among_others = [as_examples(spark, POINTS[:count], CLASSES[:count]) for count in (1, 500)]
+    assert list(scored(model, alone).probability[0]) == list(scored(model, among_others).probability[0])
+
+
 def test_a_tree_notices_a_rare_feature_at_any_strength(spark):
     points = np.zeros((200, 2))
     points[:8, 1] = np.linspace(0.5, 0.9, 8)
