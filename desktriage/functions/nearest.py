@@ -134,7 +134,13 @@ class PointBlock:
             # Where points lie closer together than single precision can tell, it would let nearly all of them pass.
             crowded = 8 * _worst_error(queries, radii, np.float32) > radii
             radii[crowded] = np.minimum(radii[crowded], self._home_radii(queries[crowded], np.float64))
-            for chosen, precision in ((~crowded, np.float32), (crowded, np.float64)):
+            # Of a crowd at no distance at all the earliest rows win, so the first few rows may settle the matter.
+            tied = crowded & (radii < _TIE_MARGIN / 2)
+            if tied.any() and len(self.points) > _CUT_SAMPLE:
+                earliest = PointBlock(self.points[: len(self.points) // 8], self.k)
+                rows[distinct[tied]], distances[distinct[tied]] = earliest.nearest(queries[tied], np.zeros(tied.sum()))
+            unsettled = crowded & (distances[distinct, -1] > 0)
+            for chosen, precision in ((~crowded, np.float32), (unsettled, np.float64)):
                 found = self._search(queries[chosen], radii[chosen], reach, precision)
                 rows[distinct[chosen]], distances[distinct[chosen]] = found
         return rows[original], distances[original]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from desktriage.functions.ballots import vote_shares
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.operators.neighbors import NeighborIndex, build_index
-from desktriage.runtime import materialize
+from desktriage.runtime import materialize, outside_scope
 
 # Far more than the rounding of distances and the noise of a sum can amount to.
 _SAFETY_MARGIN = 1e-6
@@ -39,7 +39,9 @@ class KnnModel(ClassifierModel):
 
     def add_neighbors(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
         """Add ``neighbors`` for the column ``features``; see :meth:`NeighborIndex.attach`."""
-        self._index = self._index or build_index(self.examples.rows, self.k, self.examples.width, self.examples.count)
+        if self._index is None:
+            examples = self.examples
+            self._index = outside_scope(lambda: build_index(examples.rows, self.k, examples.width, examples.count))
         return self._index.attach(rows, reach)
 
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -67,6 +67,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def outside_scope(action: Callable[[], Any]) -> Any:
+    """Run an action whose scratch folders must outlast any :func:`scratch_scope` that it is called in."""
+    return Context().run(action)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and return a scan of it.
 

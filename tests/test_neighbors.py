@@ -9,6 +9,7 @@ from desktriage.functions.nearest import PointBlock
 from desktriage.models import KnnClassifier
 from desktriage.operators.neighbors import BroadcastIndex, PartitionedIndex, build_index
 from desktriage.plans.training import approx_knn_neighbors, knn_neighbors
+from desktriage.runtime import scratch_scope
 from tests.support import as_examples, nearest_by_brute_force, physical_plan
 
 SMALL_BLOCKS = {"max_broadcast_entries": 0, "block_entries": 6_000}
@@ -37,9 +38,10 @@ def test_a_block_finds_what_brute_force_finds(seed, count, width, k):
     assert (rows[:, count:] == -1).all()
 
 
-def test_points_crowded_by_an_outlier_are_told_apart_without_measuring_all(monkeypatch):
+@pytest.mark.parametrize("width", [1, 2], ids=["tied at nine decimals", "distinct"])
+def test_points_crowded_by_an_outlier_are_told_apart_without_measuring_all(monkeypatch, width):
     draw = np.random.default_rng(0)
-    points, queries = 3 + 0.01 * draw.random((20_000, 2)), 3 + 0.01 * draw.random((200, 2))
+    points, queries = 3 + 0.01 * draw.random((20_000, width)), 3 + 0.01 * draw.random((200, width))
     keep_best, measured = PointBlock._keep_best, []
 
     def counting(*arguments):
@@ -79,6 +81,15 @@ def test_blocks_smaller_than_k_and_fewer_examples_than_k(spark):
     ]
 
 
+def test_a_large_model_keeps_its_index_from_batch_to_batch(spark, monkeypatch):
+    monkeypatch.setattr("desktriage.operators.neighbors.fits_broadcast", lambda *_: False)
+    examples = as_examples(spark, np.array([[0.0], [5.0]]), "ab")
+    model = KnnClassifier(1).fit(examples)
+    for batch, expected in ((examples.limit(0), []), (examples, ["a", "b"])):
+        with scratch_scope(spark):
+            assert [row.prediction for row in sorted(model.transform(batch).collect())] == expected
+
+
 def test_bare_texts_need_few_examples_for_the_same_answer(spark):
     draw = np.random.default_rng(2)
     text = draw.random((900, 6)) * (draw.random((900, 6)) < 0.4)
