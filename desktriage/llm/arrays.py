@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,9 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 def bounds_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where rows of these sizes start, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return bounds.cumsum(out=bounds)
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -72,15 +76,34 @@ def hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return hashes
 
 
-def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive hashes."""
-    covered = 1
+def hash_windows(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """From a hash of every ``covered`` consecutive items, a hash of every ``width`` consecutive items."""
     while step := min(covered, width - covered):
         hashes = combine(hashes[:-step], hashes[step:])
         covered += step
     return hashes
 
 
+def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row as a sorted set: the values and their new bounds."""
+    values = values.copy()
+    for start, stop in pairwise(bounds.tolist()):
+        values[start:stop].sort()
+    new = np.ones(len(values) + 1, bool)
+    new[1:-1] = values[1:] != values[:-1]
+    new[bounds] = True
+    kept = np.flatnonzero(new)
+    return values[kept[:-1]], np.searchsorted(kept, bounds)
+
+
+def similar_rows(values: np.ndarray, bounds: np.ndarray, row: int, others: np.ndarray, least: Fraction) -> np.ndarray:
+    """Those ``others`` whose Jaccard similarity to ``row`` is at least ``least``. Rows are sorted, non-empty sets."""
+    own, sizes = values[bounds[row] : bounds[row + 1]], bounds[others + 1] - bounds[others]
+    theirs = values[ranges(bounds[others], sizes)]
+    shared = np.add.reduceat(own.take(own.searchsorted(theirs), mode="clip") == theirs, sizes.cumsum() - sizes)
+    return others[shared * least.denominator >= (len(own) + sizes - shared) * least.numerator]
+
+
 def byte_class(pattern: str) -> bytes:
     """A table for ``bytes.translate`` with 1 for each byte that a character class matches, and else 0."""
     return bytes(re.fullmatch(pattern.encode(), bytes([byte])) is not None for byte in range(256))

@@ -38,14 +38,20 @@ def map_batches(
 def map_texts(
     texts: DataFrame, work: Callable[[TextChunks], Iterable[Columns]], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to each partition of ``(doc_id, text)``, given as chunks of ids and whole texts."""
+    """Apply ``work`` to the :func:`text_chunks` of each partition."""
+    return map_batches(texts, lambda batches: work(text_chunks(batches, chunk_bytes)), schema)
+
+
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> TextChunks:
+    """The first column, which is usually the id, and the whole ``text`` of a few rows at a time."""
+    return ((rows.column(0).to_numpy(), rows["text"].to_pylist()) for rows in portions(batches, chunk_bytes))
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> TextChunks:
-        for batch in batches:
-            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
-                yield batch["doc_id"][rows].to_numpy(), batch["text"][rows].to_pylist()
 
-    return map_batches(texts, lambda batches: work(chunks(batches)), schema)
+def portions(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, each with about ``chunk_bytes`` of ``text``."""
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
+            yield batch[rows]
 
 
 def map_groups(
@@ -94,6 +100,11 @@ def unpacked(column: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.n
     return values, bounds_of(pc.binary_length(column).to_numpy() // values.itemsize)
 
 
+def flattened(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The elements and bounds of an array column, in which null counts as empty."""
+    return column.flatten(), bounds_of(column.value_lengths().fill_null(0).to_numpy())
+
+
 def _signed(column: np.ndarray | pa.Array | list) -> np.ndarray | pa.Array | list:
     """Spark has no unsigned type, so hashes travel as signed numbers with the same bits."""
     return column.view(np.int64) if isinstance(column, np.ndarray) and column.dtype == np.uint64 else column
