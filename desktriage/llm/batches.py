@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from desktriage.llm.arrays import bounds_of, run_bounds
 
 # The arrays that are derived from this much text still fit into a processor's cache.
-CHUNK_BYTES = 2**19
+CHUNK_BYTES = 2**18
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 TextChunks = Iterator[tuple[np.ndarray, list[bytes]]]

@@ -30,6 +30,8 @@ BLOCK_FIELDS = [
     ("key", "<u8"), ("extent", "<u8"), ("doc_id", "<i8"), ("first", "<i4"), ("n_windows", "<u2"), ("repeated", "?"),
 ]
 MAX_WIDTH = 2**16 - 1
+# There may be a hash for every byte, so less text fits into the cache than usual.
+WINDOW_CHUNK_BYTES = 2**16
 
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("first", "<i4"), ("repeated", "?")])
 
@@ -84,7 +86,7 @@ def gaps(spans: list[tuple[int, int]]) -> Iterator[slice]:
 def _deal_windows(
     hash_windows: WindowHasher, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for rows in portions(batches):
+    for rows in portions(batches, WINDOW_CHUNK_BYTES):
         windows, text_starts = hash_windows(rows["text"].to_pylist())
         blocks, bounds = flattened(rows["blocks"])
         counts = blocks.field("n_windows").to_numpy()

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from desktriage.llm.arrays import bounds_of, eight_bytes, hash_spans, hash_windows, mix, run_bounds
 from desktriage.llm.batches import Columns, map_batches, portions, text_chunks
 from desktriage.llm.corpus import texts_of
-from desktriage.llm.repeats import BLOCK_FIELDS, MAX_WIDTH, covered_spans, extents, gaps, repeated_windows
+from desktriage.llm.repeats import (
+    BLOCK_FIELDS,
+    MAX_WIDTH,
+    WINDOW_CHUNK_BYTES,
+    covered_spans,
+    extents,
+    gaps,
+    repeated_windows,
+)
 from desktriage.llm.scratch import store, stores_result
 from desktriage.llm.shards import records_of, repeated_records
 
@@ -29,7 +37,6 @@ from desktriage.llm.shards import records_of, repeated_records
 # wherever that may start, and ``needed`` lie within each of those that it stands for here.
 _SUFFIX = np.dtype([*BLOCK_FIELDS, ("phrase", "<i4"), ("sure", "<u2"), ("needed", "<u2")])
 _GRAM_BYTES = 8
-_CHUNK_BYTES = 2**16
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -124,7 +131,7 @@ def _sample_suffixes(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     # A phrase is named together with the bytes after it, so that short ones are seldom equal by chance.
     stretch, overhang = _stretch(length), max(_GRAM_BYTES, length // 8)
     last_stretch = length - stretch + 1 - overhang
-    for ids, texts in text_chunks(batches, _CHUNK_BYTES):
+    for ids, texts in text_chunks(batches, WINDOW_CHUNK_BYTES):
         padded = [*texts, bytes(length)]
         data, (windows, bounds) = b"".join(padded), _hash_strings(length, padded)
         minimizers = _minimizers(data, stretch)
