@@ -5,8 +5,6 @@ They give the same result however rows are stored or partitioned, and when a los
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +27,3 @@ def uniform(seed: int, purpose: str, *keys: Column) -> Column:
 def uniform_below(bound: Column | int, seed: int, purpose: str, *keys: Column) -> Column:
     """A whole number from 0 to ``bound - 1``."""
     return F.pmod(random_bits(seed, purpose, *keys), F.lit(bound))
-
-
-def one_of(options: Sequence, seed: int, purpose: str, *keys: Column) -> Column:
-    """One of a few literal options, each as likely as the others."""
-    return F.get(F.lit(list(options)), uniform_below(len(options), seed, purpose, *keys).cast("int"))

@@ -1,4 +1,4 @@
-"""Jobs that make damaged or invented copies of the store, on which cleaning and models can be put to the test."""
+"""Jobs that make damaged copies of the store, on which cleaning and models can be put to the test."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from desktriage.layout import SEED
 from desktriage.operators import corruption
-from desktriage.operators.dedup import keep_first
-from desktriage.operators.synthesis import synthesize_records
-from desktriage.plans.store import dedup_tickets, write_store
+from desktriage.plans.store import dedup_tickets
 from desktriage.runtime import materialize
 from desktriage.sources.releases import publish
-from desktriage.sources.schemas import METADATA_FIELDS, METRIC_FIELDS, SCHEMAS, TICKET_FIELDS, WIDE_COLUMNS
+from desktriage.sources.schemas import TICKET_FIELDS, WIDE_COLUMNS
 from desktriage.sources.tables import Store, read_store, read_table
 
 
@@ -38,16 +36,3 @@ def inject_duplicate_keys(spark: SparkSession, data_dir: str, target: str | None
     with publish(spark, target) as release:
         written = release.write_all(**enlarged._asdict())["tickets"]
     return written.select("id", F.isnotnull("donor_id").alias("appended"), "donor_id", *TICKET_FIELDS)
-
-
-def synthesize_ticket_store(
-    spark: SparkSession, data_dir: str, target: str | None = None, seed: int = SEED
-) -> DataFrame:
-    """Publish a stand-in for the store that keeps its ticket keys and invents all else, usual dirt included."""
-    keys = keep_first(read_table(spark, data_dir, "tickets").select("id", "ticket_id"))
-    noisy = corruption.add_text_noise(synthesize_records(keys, seed=seed), seed=seed)
-    dirty = corruption.add_defects(noisy.withColumn("ticket_text", F.col("noisy_text")), seed=seed)
-    records = materialize(dirty.select("id", *TICKET_FIELDS, *METRIC_FIELDS, *METADATA_FIELDS), "records")
-    with publish(spark, target) as release:
-        write_store(release, Store(*[records.select(SCHEMAS[name].names) for name in Store._fields]))
-    return records

@@ -1,11 +1,11 @@
-"""The jobs that damage or invent data do so at the stated rates, and reproducibly."""
+"""The jobs that damage data do so at the stated rates, and reproducibly."""
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from desktriage.operators import corruption
-from desktriage.operators.synthesis import synthesize_records
 from desktriage.plans import robustness
 from desktriage.plans.store import dedup_tickets
 from desktriage.sources.releases import latest_release
@@ -35,8 +35,14 @@ def assert_rate(hits, rate: float) -> None:
 
 
 @pytest.fixture(scope="module")
-def clean_records(spark):
-    return synthesize_records(spark.range(20_000).selectExpr("string(id) AS ticket_id")).checkpoint()
+def clean_records(spark, sample_dir):
+    """One stored ticket without any defect, under many keys."""
+    tidy = " AND ".join(f"{name} RLIKE '^[a-z]+$'" for name in corruption.RECASED_COLUMNS)
+    usual = " AND ".join(f"{name} <> {value}" for name, value in corruption.SENTINELS.items())
+    usual += " AND response_time_hours > 0"
+    stored = dedup_tickets(spark, sample_dir).dropna().where(f"{tidy} AND {usual}").orderBy("id").limit(1)
+    copies = stored.withColumn("ticket_id", F.explode(F.sequence(F.lit(1), F.lit(20_000)).cast("array<string>")))
+    return copies.drop("id").checkpoint()
 
 
 def test_noise_is_exactly_the_listed_edits(spark, data_dir):
@@ -114,22 +120,3 @@ def test_duplicates_reuse_a_key_with_another_tickets_content(spark, tmp_path):
 def test_a_single_key_has_no_donor(spark, tmp_path):
     source = write_tables(tmp_path, tickets=[ticket(n, "ONLY") for n in range(300)])
     assert Counter(row.appended for row in robustness.inject_duplicate_keys(spark, source).collect()) == {False: 300}
-
-
-def test_invented_records_carry_signal(clean_records):
-    records = clean_records.toPandas()
-    by_department = dict(list(records.groupby("department")))
-    assert not records.isna().any().any()
-    assert_rate(records.department == "billing", 1 / 6)
-    assert_rate(by_department["general"].priority == "low", 0.5)
-    assert_rate(by_department["technical"].product_category == "software", 0.4)
-    assert by_department["shipping"].days_since_last_order.max() == 7
-    assert by_department["returns"].returns_count.min() == 2
-    assert records.word_count_raw.tolist() == [len(text.split()) for text in records.ticket_text]
-
-
-def test_the_stand_in_store_keeps_the_keys_and_no_message(spark, data_dir, tmp_path):
-    robustness.synthesize_ticket_store(spark, data_dir, str(tmp_path))
-    stand_in, real = dedup_tickets(spark, str(tmp_path)).collect(), read_rows(data_dir, "tickets")
-    assert {row.ticket_id for row in stand_in} == {row["ticket_id"] for row in real}
-    assert {row.ticket_text for row in stand_in} & {row["ticket_text"] for row in real} == {None}
