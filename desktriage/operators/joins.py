@@ -1,83 +1,64 @@
-"""Left joins that stay balanced when one key holds a large share of any of the tables."""
+"""Left joins that stay balanced when one key makes a large share of their rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from desktriage.functions.vectors import literal_array
-from desktriage.layout import SEED
+from desktriage.runtime import MAX_BROADCAST_ROWS, materialize
 
-HOT_KEY_ROWS = 2_000
-MAX_HOT_KEYS = 1_000
-_ESTIMATION_RATE = 0.01
-_SALT = "_salt"
+ROWS_PER_SALT = 50_000
+_SALT, _PARTS = "_salt", "_parts"
 
 
-class HotKey(NamedTuple):
-    """The index of the table that holds most rows of a key, and the number of tasks to deal those rows over."""
+def find_hot_keys(tables: Sequence[DataFrame], key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Every key that joins to more than ``rows_per_salt`` rows, with the number of ``_parts`` to cut each table's into.
 
-    table: int
-    salts: int
-
-
-def find_hot_keys(tables: Sequence[DataFrame], key: str, min_rows: int = HOT_KEY_ROWS) -> dict[Hashable, HotKey]:
-    """The keys with at least ``min_rows`` rows in one table, most frequent first.
-
-    Frequencies are estimated from a sample. They only decide how the work is spread, never what a join returns.
+    A key's joined rows are the product of its rows in the tables. All parts get the same size, the largest at which one
+    part of each table joins to no more than the limit; a table with fewer rows than that stays whole.
     """
-    sampled = [
-        table.select(key, F.lit(index).alias("table")).sample(_ESTIMATION_RATE, SEED)
-        for index, table in enumerate(tables)
-    ]
-    frequent = (
-        reduce(DataFrame.unionByName, sampled)
-        .where(F.col(key).isNotNull())
-        .groupBy(key, "table")
-        .count()
-        .where(F.col("count") >= min_rows * _ESTIMATION_RATE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    hot_keys, most_salts = {}, max(2, tables[0].sparkSession.sparkContext.defaultParallelism)
-    for value, table, count in frequent.collect():
-        hot_keys.setdefault(value, HotKey(table, min(most_salts, math.ceil(count / _ESTIMATION_RATE / min_rows))))
-    return hot_keys
+    tagged = reduce(DataFrame.union, [table.select(key, F.lit(at).alias("_table")) for at, table in enumerate(tables)])
+    counts = [F.greatest(F.count_if(F.col("_table") == at), F.lit(1)).cast("double") for at in range(len(tables))]
+    counted = tagged.dropna(subset=key).groupBy(key).agg(F.array(*counts).alias("_counts"))
+    rising = [F.sort_array("_counts")[at] for at in range(len(tables))]
+    sizes = [F.pow(rows_per_salt / _product(rising[:whole]), 1 / (len(tables) - whole)) for whole in range(len(tables))]
+    parts = F.transform("_counts", lambda count: F.ceil(count / F.array_max(F.array(*sizes))))
+    return counted.where(_product(rising) > rows_per_salt).select(key, parts.alias(_PARTS))
 
 
 def salted_left_join(
-    left: DataFrame, sides: Sequence[DataFrame], key: str, row_id: str = "id", hot_key_rows: int = HOT_KEY_ROWS
+    left: DataFrame, sides: Sequence[DataFrame], key: str, row_id: str = "id", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """``left`` left-joined to each side on ``key``, with every combination of matching rows.
 
-    The rows of a hot key are dealt over many tasks, by ``row_id``, in the table that has most of them; its rows in
-    the other tables are copied to all those tasks. Every table has a ``row_id``, and only that of ``left`` is kept.
+    A hot key gets one salt for each combination of parts of the tables (Afrati and Ullman, 2010). A row falls into a
+    part by its ``row_id``, and is copied to all salts of that part. Only the ``row_id`` of ``left`` is kept.
     """
-    hot_keys = find_hot_keys([left, *sides], key, hot_key_rows)
-    keys = F.lit(list(hot_keys)).cast(ArrayType(left.schema[key].dataType))
-    place = (F.array_position(keys, F.col(key)) - 1).cast("int")
-    salts = F.get(literal_array([hot.salts for hot in hot_keys.values()], "int"), place)
-
-    def is_dealt_in(index: int) -> Column:
-        return F.col(key).isin([value for value, hot in hot_keys.items() if hot.table == index])
+    hot_keys = materialize(find_hot_keys([left, *sides], key, rows_per_salt), "hot-keys")
+    if not (n_hot_keys := hot_keys.count()):
+        return reduce(lambda joined, side: joined.join(side.drop(row_id), key, "left"), sides, left)
+    if n_hot_keys <= MAX_BROADCAST_ROWS:
+        hot_keys = F.broadcast(hot_keys)
+    parts = [F.coalesce(F.get(_PARTS, at), F.lit(1)) for at in range(len(sides) + 1)]
 
     def salted(table: DataFrame, index: int) -> DataFrame:
-        choices = (
-            F.when(is_dealt_in(index), F.array(F.pmod(F.hash(row_id), salts)))
-            .when(F.col(key).isin(list(hot_keys)), F.sequence(F.lit(0), salts - 1))
-            .otherwise(F.array(F.lit(0)))
-        )
-        return table.withColumn(_SALT, F.explode(choices))
+        own, below = F.pmod(F.xxhash64(row_id), parts[index]), _product(parts[:index])
+        others = F.sequence(F.lit(0).cast("long"), below * _product(parts[index + 1 :]) - 1)
+        salts = F.transform(others, lambda other: other % below + own * below + (other - other % below) * parts[index])
+        return table.join(hot_keys, key, "left").withColumn(_SALT, F.explode(salts))
 
     joined = salted(left, 0)
     for index, side in enumerate(sides, start=1):
-        joined = joined.join(salted(side, index).drop(row_id).withColumn("_matched", F.lit(True)), [key, _SALT], "left")
-        # A copy that meets none of the dealt rows is not an unmatched row: its key has matches under other salts.
-        joined = joined.where(F.col("_matched") | F.col(key).isNull() | ~is_dealt_in(index)).drop("_matched")
-    return joined.drop(_SALT)
+        matches = salted(side, index).drop(row_id, _PARTS).withColumn("_matched", F.lit(True))
+        # A copy that meets an empty part is not an unmatched row: its key has matches under other salts.
+        joined = joined.join(matches, [key, _SALT], "left").where(F.col("_matched") | (parts[index] == 1))
+        joined = joined.drop("_matched")
+    return joined.drop(_SALT, _PARTS)
+
+
+def _product(factors: Sequence[Column]) -> Column:
+    return math.prod(factors, start=F.lit(1))

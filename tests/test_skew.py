@@ -45,14 +45,32 @@ def test_the_whole_first_row_wins(spark):
 
 def test_salted_join_equals_the_plain_join_and_spreads_every_hot_key(spark, shuffle_joins_only):
     left, first, second = skewed(spark, "x", "a"), skewed(spark, "yy", "b"), skewed(spark, "zzzz", "c")
-    hot_keys = find_hot_keys([left, first, second], "key")
-    assert {key: hot.table for key, hot in hot_keys.items()} == {"a": 0, "b": 1, "c": 2}
-    joined = salted_left_join(left, [first, second], "key")
+    hot_keys = find_hot_keys([left, first, second], "key", rows_per_salt=4_000)
+    assert dict(hot_keys.collect()) == {"a": [11, 1, 1], "b": [1, 11, 1], "c": [1, 1, 11]}
+    joined = salted_left_join(left, [first, second], "key", rows_per_salt=4_000)
     assert_same_rows(joined, left.join(first.drop("id"), "key", "left").join(second.drop("id"), "key", "left"))
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
     assert all(count > 1 for _, count in tasks.where(F.col("key").isin("a", "b", "c")).collect())
 
 
+def test_a_key_that_is_hot_only_by_multiplying_is_spread(spark, shuffle_joins_only):
+    left, *sides = [spark.range(300).selectExpr("id", "'k' AS key", f"id AS {name}") for name in "xyz"]
+    joined = salted_left_join(left, sides, "key").groupBy(F.spark_partition_id())
+    _, counts, digests = zip(*joined.agg(F.count("*"), F.sum(F.expr("x * y + z"))).collect(), strict=True)
+    assert (sum(counts), sum(digests)) == (300**3, 300 * sum(range(300)) ** 2 + 300**2 * sum(range(300)))
+    assert max(counts) < 300**3 / 5
+
+
+def test_any_number_of_hot_keys_is_split_and_unmatched_rows_stay_single(spark, shuffle_joins_only):
+    def table(name: str, keys: int, rows_per_key: int):
+        return spark.range(keys * rows_per_key).selectExpr("id", f"id % {keys} AS key", f"id AS {name}")
+
+    left, first, second = table("x", 1_500, 5), table("y", 1_200, 3), table("z", 1_400, 4)
+    assert find_hot_keys([left, first, second], "key", rows_per_salt=4).where("array_max(_parts) > 1").count() == 1_500
+    plain = left.join(first.drop("id"), "key", "left").join(second.drop("id"), "key", "left")
+    assert_same_rows(salted_left_join(left, [first, second], "key", rows_per_salt=4), plain)
+
+
 def test_positions_are_exact_within_a_hot_group(spark, shuffle_joins_only):
     rows = skewed(spark, "x", "a", 6_000).withColumn("group", F.when(F.col("id") % 5 > 0, "hot"))
     numbered = number_rows(rows, ["key", "id"], ["group"]).collect()
