@@ -18,8 +18,6 @@ from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.models.linear import fit_linear, log_loss, probabilities_of
 from desktriage.models.passes import passes_over
 
-# The fits end when a step promises to lower the mean loss per example by less than this.
-_TOLERANCE_PER_EXAMPLE = 0.003
 _MAX_ITERATIONS = 100
 
 
@@ -81,17 +79,25 @@ class KernelSvmClassifier(Classifier):
     """One machine per class against the rest, with squared slacks, all fitted in the same passes.
 
     Unless it is given, ``gamma`` is 1 / (number of features * variance of all entries). A multinomial logistic
-    model on the examples' margins turns margins into probabilities (after Platt, 1999).
+    model on the examples' margins turns margins into probabilities (after Platt, 1999). Each fit ends when a step
+    promises to lower the mean loss per example by less than ``tolerance``.
     """
 
-    def __init__(self, cost: float = 1.0, gamma: float | None = None, landmarks: int = 128, seed: int = SEED):
+    def __init__(
+        self,
+        cost: float = 1.0,
+        gamma: float | None = None,
+        landmarks: int = 128,
+        seed: int = SEED,
+        tolerance: float = 0.003,
+    ):
         super().__init__()
-        self.cost, self.gamma, self.landmarks, self.seed = cost, gamma, landmarks, seed
+        self.cost, self.gamma, self.landmarks, self.seed, self.tolerance = cost, gamma, landmarks, seed, tolerance
 
     def _learn(self, examples: Examples) -> KernelSvmModel:
         drawn = examples.rows.orderBy(random_bits(self.seed, "landmarks", F.col("id")), "id").limit(self.landmarks)
         landmarks = to_matrix(drawn.select(F.unwrap_udt("features")).toArrow()[0], examples.width)
-        tolerance = _TOLERANCE_PER_EXAMPLE * examples.count
+        tolerance = self.tolerance * examples.count
         with passes_over(examples) as passes:
             mean, mean_square = passes.totals(_moments)[0] / (examples.count * examples.width)
             variance = mean_square - mean**2

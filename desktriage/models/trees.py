@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desktriage.functions.vectors import map_vectors, slices, to_matrix, to_vectors
+from desktriage.functions.vectors import map_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.models.mllib import LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK
@@ -24,9 +24,8 @@ from desktriage.sources import files
 # Room for the histograms of a pass; with the default, a level of a deep forest takes several passes.
 _HISTOGRAM_MEGABYTES = 512
 
-# A feature is rare if the examples in which it is not 0 would fill fewer than this many of its bins.
-_RARE_BINS = 2
-_TINY = 1e-12
+# A model with more class counts than this in its nodes would take gigabytes on every executor.
+MAX_NODE_ENTRIES = 100_000_000
 
 # MLlib adds the partition number to the seed, so the seeds of groves have to lie far apart.
 _SEED_STRIDE = 1_000_003
@@ -43,13 +42,13 @@ class TreeClassifier(Classifier):
         tree = DecisionTreeClassifier(
             maxDepth=self.max_depth, maxBins=self.bins, maxMemoryInMB=_HISTOGRAM_MEGABYTES, seed=self.seed
         )
-        return _grow([tree], _with_rare_features_flattened(examples, self.bins))
+        return _grow([tree], examples)
 
 
 class ForestClassifier(Classifier):
     """Gini trees on bootstrap samples, each split chosen among the square root of the features.
 
-    ``min_leaf_share`` bounds the leaves of a tree, and so the size of the model, however many examples there are.
+    Only the depth bounds a tree, unless ``min_leaf_share`` asks for leaves with at least that share of the examples.
     The trees grow side by side in a few ``groves``, whose nodes fit a processor's cache where the forest's do not.
     """
 
@@ -57,7 +56,7 @@ class ForestClassifier(Classifier):
         self,
         trees: int = 100,
         max_depth: int = 16,
-        min_leaf_share: float = 1e-4,
+        min_leaf_share: float = 0.0,
         bins: int = 16,
         groves: int = 4,
         seed: int = SEED,
@@ -80,7 +79,7 @@ class ForestClassifier(Classifier):
             )
             for index, size in enumerate(self.grove_sizes)
         ]
-        return _grow(groves, _with_rare_features_flattened(examples, self.bins))
+        return _grow(groves, examples)
 
 
 def _grow(estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier], examples: Examples) -> TreesModel:
@@ -107,25 +106,10 @@ def _grow(estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier],
     tasks = task_count(spark, examples.count, len(estimators) * LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
         groves = concurrently(spark, [partial(fit, *numbered, rows) for numbered in enumerate(estimators)])
-    return TreesModel(examples.classes, examples.width, reduce(DataFrame.unionByName, groves).toArrow())
-
-
-def _with_rare_features_flattened(examples: Examples, bins: int) -> Examples:
-    """Let trees ask of a rare feature, such as most words, only whether it is there.
-
-    MLlib would crowd all thresholds of such a feature just above zero, and still keep a histogram bin for each.
-    Showing it one tiny value instead leaves a single threshold, which applies to the real values unchanged.
-    """
-    (present,) = examples.rows.select(Summarizer.numNonZeros(F.col("features"))).first()
-    limits = np.where(present.toArray() < _RARE_BINS * examples.count / bins, _TINY, np.inf)
-    return replace(examples, rows=examples.rows.mapInArrow(partial(_clip_features, limits), examples.rows.schema))
-
-
-def _clip_features(limits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (piece for whole in batches for piece in slices(whole, len(limits))):
-        clipped = to_matrix(batch["features"], len(limits)).clip(-limits, limits)
-        features = to_vectors(clipped, np.arange(len(limits)), len(limits))
-        yield batch.set_column(batch.schema.get_field_index("features"), "features", features)
+    nodes = reduce(DataFrame.unionByName, groves)
+    if (count := nodes.count()) * len(examples.classes) > MAX_NODE_ENTRIES:
+        raise ValueError(f"The trees have {count:,} nodes, too many to hold in a model; grow fewer or shallower ones.")
+    return TreesModel(examples.classes, examples.width, nodes.toArrow())
 
 
 class TreesModel(ClassifierModel):
@@ -138,10 +122,12 @@ class TreesModel(ClassifierModel):
     def __init__(self, classes: Sequence[str], width: int, nodes: pa.Table):
         super().__init__(classes)
         self.width, self.nodes = width, nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+        self._branches: Broadcast | None = None
 
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        branches = _Branches(self.nodes, self.width)
-        return rows.withColumn(output, map_vectors(branches.probabilities, "features", self.width))
+        if self._branches is None:
+            self._branches = rows.sparkSession.sparkContext.broadcast(vars(_Branches.of(self.nodes, self.width)))
+        return rows.withColumn(output, map_vectors(partial(_descend, self._branches), "features", self.width))
 
     def _save_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         files.write_table(spark, f"{folder}/nodes.parquet", self.nodes)
@@ -152,23 +138,36 @@ class TreesModel(ClassifierModel):
         return cls(state["classes"], state["width"], files.read_table(spark, f"{folder}/nodes.parquet"))
 
 
+def _descend(branches: Broadcast, points: np.ndarray) -> np.ndarray:
+    """Only plain arrays are broadcast, because executors could not unpickle a class of this package."""
+    return _Branches(**branches.value).probabilities(points)
+
+
+@dataclass
 class _Branches:
     """All nodes as arrays. Both children of a leaf are the leaf itself."""
 
-    def __init__(self, nodes: pa.Table, width: int):
+    roots: np.ndarray
+    children: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    shares: np.ndarray
+    # The leaf that the zero vector reaches in each tree, and the features that it is asked for on its way.
+    default_leaves: np.ndarray
+    asked: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, width: int) -> _Branches:
         node, feature, left, right = [nodes[name].to_numpy() for name in ("node", "feature", "left", "right")]
-        row = np.arange(len(nodes))
-        self.roots, self.children = row[node == 0], np.where(left < 0, row, row - node + [left, right]).T.ravel()
-        self.features, self.thresholds = np.maximum(feature, 0, dtype=int), nodes["threshold"].to_numpy()
+        row, thresholds = np.arange(len(nodes)), nodes["threshold"].to_numpy()
+        roots, children = row[node == 0], np.where(left < 0, row, row - node + [left, right]).T.ravel()
         counts = nodes["class_counts"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        self.shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-
-        # The leaf that the zero vector reaches in each tree, and the features that it is asked for on its way.
-        at, self.asked = self.roots, np.zeros((len(self.roots), width), np.float32)
+        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        at, asked = roots, np.zeros((len(roots), width), np.float32)
         while (inner := left[at] >= 0).any():
-            self.asked[inner, feature[at[inner]]] = 1
-            at = self.children[2 * at + (self.thresholds[at] < 0)]
-        self.default_leaves = at
+            asked[inner, feature[at[inner]]] = 1
+            at = children[2 * at + (thresholds[at] < 0)]
+        return cls(roots, children, np.maximum(feature, 0, dtype=int), thresholds, shares, at, asked)
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """A row descends only the trees that ask for one of its features, which for a bare text are few."""

@@ -132,12 +132,19 @@ def test_equal_vectors_get_identical_scores_wherever_they_stand(spark, train):
     assert list(scored(model, alone).probability[0]) == list(scored(model, among_others).probability[0])
 
 
-def test_a_tree_notices_a_rare_feature_at_any_strength(spark):
-    points = np.zeros((200, 2))
-    points[:8, 1] = np.linspace(0.5, 0.9, 8)
-    model = TreeClassifier().fit(as_examples(spark, points, ["rare"] * 8 + ["usual"] * 192))
-    probes = as_examples(spark, np.array([[0, 0.01], [0, 0.0]]), "??")
-    assert scored(model, probes).prediction.tolist() == ["rare", "usual"]
+@pytest.mark.parametrize("classifier", [TreeClassifier(), ForestClassifier(trees=12)], ids=["tree", "forest"])
+def test_trees_tell_classes_apart_by_the_weight_of_a_rare_feature(spark, classifier):
+    points = np.zeros((600, 2))
+    points[:20, 1] = np.append(np.linspace(0.1, 0.2, 10), np.linspace(0.8, 0.9, 10))
+    model = classifier.fit(as_examples(spark, points, ["faint"] * 10 + ["strong"] * 10 + ["absent"] * 580))
+    probes = as_examples(spark, np.array([[0, 0.15], [0, 0.85], [0, 0.0]]), "???")
+    assert scored(model, probes).prediction.tolist() == ["faint", "strong", "absent"]
+
+
+def test_trees_too_large_to_hold_are_refused(train, monkeypatch):
+    monkeypatch.setattr("desktriage.models.trees.MAX_NODE_ENTRIES", 20)
+    with pytest.raises(ValueError, match="too many to hold"):
+        TreeClassifier(max_depth=3).fit(train)
 
 
 def test_a_forest_does_not_depend_on_the_stored_order(train, held_out):
