@@ -3,38 +3,43 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.operators.dedup import keep_first
-from desktriage.sources.releases import Release, publish, sealed_releases
+from desktriage.sources.releases import current_release, latest_release, publish
 
 _VERSION = "_version"
 
+# What is known of a release that holds some of the rows: its ``name``, its ``rows`` and whether it ``replaces`` any.
+Layer = dict[str, Any]
+
 
 class KeyedTable:
-    """One row per key, kept as a snapshot followed by the releases that changed it.
+    """One row per key, kept in layers of which the newer override the older.
 
-    Every change is one sealed release, so it is visible whole or not at all. After ``max_changes`` of them
-    they are folded into a new snapshot, which keeps reads short. A table has one writer at a time.
+    Every change is one sealed release, so it is visible whole or not at all, and it lists the layers that make up the
+    table. Once there are more than ``max_layers``, the newest are folded into one, together with any older layer that
+    is at most twice their size. So reads stay short, while a large layer is written again only when about as many rows
+    have changed. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, max_changes: int = 32):
-        self.spark, self.folder, self.key, self.max_changes = spark, folder, key, max_changes
+    def __init__(self, spark: SparkSession, folder: str, key: str, max_layers: int = 32):
+        self.spark, self.folder, self.key, self.max_layers = spark, folder, key, max_layers
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._live_releases())
+        return bool(self._state()["layers"])
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether the change of a numbered batch, or of a later one, has been stored."""
-        live = self._live_releases()
-        return bool(live) and batch_id <= live[0].facts["batch_id"]
+        return batch_id <= self._state()["batch_id"]
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current_rows(self._live_releases()).drop(_VERSION)
+        return self._current_rows(self._state()["layers"]).drop(_VERSION)
 
     def insert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows whose keys the table does not hold yet."""
@@ -45,27 +50,34 @@ class KeyedTable:
         self._commit(rows, batch_id, replaces=True)
 
     def _commit(self, rows: DataFrame, batch_id: int | None, replaces: bool) -> None:
-        live = self._live_releases()
-        last = live[0].facts if live else {"version": 0, "batch_id": -1}
+        last = self._state()
         facts = {"version": last["version"] + 1, "batch_id": last["batch_id"] if batch_id is None else batch_id}
-        with publish(self.spark, self.folder, snapshot=not live, replaces=replaces and bool(live), **facts) as change:
-            change.write("rows", rows.withColumn(_VERSION, F.lit(facts["version"]).cast("long")))
-        if len(live) >= self.max_changes:
-            with publish(self.spark, self.folder, snapshot=True, replaces=False, **facts) as snapshot:
-                snapshot.write("rows", self._current_rows([change, *live]))
-
-    def _live_releases(self) -> list[Release]:
-        live = []
-        for release in sealed_releases(self.spark, self.folder):
-            live.append(release)
-            if release.facts["snapshot"]:
-                break
-        return live
-
-    def _current_rows(self, live: list[Release]) -> DataFrame:
-        if not live:
+        versioned = rows.withColumn(_VERSION, F.lit(facts["version"]).cast("long"))
+        layers = self._add_layer(versioned, replaces, last["layers"], facts)
+        if len(layers) > self.max_layers:
+            sizes, count = [layer["rows"] for layer in layers], 2
+            while count < len(layers) and sizes[count] <= 2 * sum(sizes[:count]):
+                count += 1
+            folded = layers[:count]
+            self._add_layer(self._current_rows(folded), _replace_any(folded), layers[count:], facts)
+
+    def _add_layer(self, rows: DataFrame, replaces: bool, older: list[Layer], facts: dict[str, int]) -> list[Layer]:
+        with publish(self.spark, self.folder, **facts) as release:
+            name, size = release.folder.rpartition("/")[2], release.write("rows", rows).count()
+            release.facts["layers"] = [{"name": name, "rows": size, "replaces": replaces and bool(older)}, *older]
+        return release.facts["layers"]
+
+    def _state(self) -> dict[str, Any]:
+        release = latest_release(self.spark, self.folder)
+        return release.facts if release else {"version": 0, "batch_id": -1, "layers": []}
+
+    def _current_rows(self, layers: list[Layer]) -> DataFrame:
+        if not layers:
             raise FileNotFoundError(f"No table has been stored in {self.folder}.")
-        rows = reduce(DataFrame.unionByName, [release.read("rows") for release in live])
-        if any(release.facts["replaces"] for release in live):
-            return keep_first(rows, self.key, -F.col(_VERSION))
-        return rows
+        releases = [current_release(self.spark, f"{self.folder}/{layer['name']}") for layer in layers]
+        rows = reduce(DataFrame.unionByName, [release.read("rows") for release in releases])
+        return keep_first(rows, self.key, -F.col(_VERSION)) if _replace_any(layers) else rows
+
+
+def _replace_any(layers: list[Layer]) -> bool:
+    return any(layer["replaces"] for layer in layers)

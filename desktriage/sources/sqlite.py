@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,18 @@ _ROWS_PER_BATCH = 10_000
 _RANGES = "file string, table string, first long, last long, problem string"
 
 
+def mounted_path(location: str, spark: SparkSession | None = None) -> Path:
+    """The path of a file or folder that every executor has mounted. SQLite cannot open any other kind of location.
+
+    Given a session, a location without a scheme is taken to lie in its default file system, as Spark would take it.
+    """
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else "file:///"
+    parts = urlparse(str(location))
+    if (scheme := parts.scheme or urlparse(default).scheme) != "file":
+        raise ValueError(f"SQLite needs a file system that all executors have mounted; {location} is on '{scheme}'.")
+    return Path(parts.path if parts.scheme else location).resolve()
+
+
 def read_sqlite_store(spark: SparkSession, paths: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> Store:
     """The ticket store held by one or more database files, each of which has all three tables."""
     return Store(**read_sqlite(spark, paths, {name: SCHEMAS[name] for name in Store._fields}, rows_per_task))
@@ -36,7 +49,7 @@ def read_sqlite(
     spark: SparkSession, paths: Sequence[str], schemas: Mapping[str, StructType], rows_per_task: int = ROWS_PER_TASK
 ) -> dict[str, DataFrame]:
     """Each named table, as the union of its rows in all files. A missing file, table or column fails at once."""
-    databases = sorted({Path(path).resolve() for path in paths})
+    databases = sorted(set(map(mounted_path, paths)))
     absent = [str(path) for path in databases if not path.is_file()]
     if absent or not databases:
         raise FileNotFoundError(f"SQLite files are missing: {', '.join(absent) or 'none was named'}.")

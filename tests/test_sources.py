@@ -4,6 +4,7 @@ import sqlite3
 from contextlib import closing
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +15,7 @@ from desktriage.sources import files
 from desktriage.sources.keyed_table import KeyedTable
 from desktriage.sources.releases import Release, latest_release
 from desktriage.sources.schemas import SCHEMAS
-from desktriage.sources.sqlite import read_sqlite_store
+from desktriage.sources.sqlite import mounted_path, read_sqlite_store
 from desktriage.sources.tables import Store, read_table
 from tests.odd_rows import BIG, TEXTS
 from tests.support import assert_same_rows, physical_plan, record, run_sql, ticket, write_tables
@@ -103,7 +104,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, data_dir, tmp_path, monkeypa
 
 
 def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key", max_changes=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), "key", max_layers=2), {}
     for batch_id, change in enumerate([{"a": 1, "b": 1}, {"a": None}, {}, {"b": 2, "c": 2}]):
         assert not table.holds_batch(batch_id)
         table.upsert(runtime.literal_table(spark, change.items(), "key string, value int"), batch_id)
@@ -113,6 +114,23 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path)
     assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
 
 
+def test_small_batches_write_rows_in_proportion_to_themselves(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.insert(spark.range(100_000).selectExpr("id", "-1 AS batch"))
+    for batch in range(100):
+        change, key = (table.upsert, batch) if batch % 2 else (table.insert, 100_000 + batch)
+        change(spark.range(key, key + 1, numPartitions=1).selectExpr("id", f"{batch} AS batch"), batch)
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet"))
+    assert written - 100_000 < 4 * 100
+    assert table.read().selectExpr("count(*)", "count_if(batch >= 0)").first() == (100_050, 100)
+
+
+def test_sqlite_files_must_lie_on_a_mounted_file_system(spark, tmp_path):
+    assert mounted_path(f"file://{tmp_path}") == mounted_path(str(tmp_path), spark) == tmp_path
+    with pytest.raises(ValueError, match="all executors have mounted.*'hdfs'"):
+        store.import_sqlite_store(spark, ["hdfs://cluster/desk.db"])
+
+
 def test_empty_search_filters_keep_every_row_and_counts_are_published(spark, data_dir, tmp_path):
     total = store.load_wide_tickets(spark, data_dir).count()
     assert exploration.search_tickets(spark, data_dir, departments=[], priorities=[], pattern="").count() == total
