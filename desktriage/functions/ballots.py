@@ -31,8 +31,9 @@ def likeliest(classes: Sequence[str], scores: Column) -> Column:
 
 
 def vote_shares(classes: Sequence[str], labels: Column) -> Column:
-    """The share of each class in an array of labels."""
-    return F.array(*[(F.size(labels) - F.size(F.array_remove(labels, name))) / F.size(labels) for name in classes])
+    """The share of each class in an array of labels; all 0 if it is empty."""
+    voters = F.greatest(F.size(labels), F.lit(1))
+    return F.array(*[(F.size(labels) - F.size(F.array_remove(labels, name))) / voters for name in classes])
 
 
 def tally(labels: Column) -> Column:

@@ -61,14 +61,9 @@ class Regions:
             halves = slice(self.children[node], self.children[node] + 2)
             self.low[node], self.high[node] = self.low[halves].min(axis=0), self.high[halves].max(axis=0)
 
-    def within(self, queries: np.ndarray, radii: np.ndarray, reach: float = 1.0) -> Iterator[tuple[int, np.ndarray]]:
-        """Each region, with the queries whose squared distance to its box is within their radius.
-
-        A ``reach`` below 1 shrinks the radii, but never so far that a query misses its own region.
-        """
+    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each region, with the queries whose squared distance to its box is within their radius."""
         coordinates = np.ascontiguousarray(queries[:, self.box_axes])
-        if reach < 1:
-            radii = reach * radii + (1 - reach) * self._gaps(coordinates, self.locate(queries))
         pending = [(0, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
@@ -115,13 +110,10 @@ class PointBlock:
             boxes[region] = corners.min(axis=0), corners.max(axis=0)
         self.regions.set_boxes(boxes)
 
-    def nearest(
-        self, queries: np.ndarray, radii: np.ndarray | None = None, reach: float = 1.0
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, queries: np.ndarray, radii: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The rows and squared distances of each query's nearest points, nearest first; row -1 marks a gap.
 
-        Points beyond a query's squared radius may be left out. A ``reach`` below 1 makes the search approximate
-        by skipping regions that begin beyond that share of the radius.
+        Points beyond a query's squared radius may be left out.
         """
         rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
         if not self.leaves or not len(queries):
@@ -141,7 +133,7 @@ class PointBlock:
                 rows[distinct[tied]], distances[distinct[tied]] = earliest.nearest(queries[tied], np.zeros(tied.sum()))
             unsettled = crowded & (distances[distinct, -1] > 0)
             for chosen, precision in ((~crowded, np.float32), (unsettled, np.float64)):
-                found = self._search(queries[chosen], radii[chosen], reach, precision)
+                found = self._search(queries[chosen], radii[chosen], precision)
                 rows[distinct[chosen]], distances[distinct[chosen]] = found
         return rows[original], distances[original]
 
@@ -161,7 +153,7 @@ class PointBlock:
                 radii[rows] = np.maximum(np.sort(np.concatenate(minima), axis=1)[:, self.k - 1], 0)
         return radii + _worst_error(queries, radii, precision)
 
-    def _search(self, queries: np.ndarray, radii: np.ndarray, reach: float, precision: type) -> tuple[np.ndarray, ...]:
+    def _search(self, queries: np.ndarray, radii: np.ndarray, precision: type) -> tuple[np.ndarray, ...]:
         rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
         error = _worst_error(queries, radii, precision)
         bounded, offsets = error < _LARGEST_ERROR, squared_lengths(queries) - error - _TIE_MARGIN
@@ -170,7 +162,7 @@ class PointBlock:
         screen[~bounded] = 0
 
         pending, waiting = [], 0
-        for region, near in self.regions.within(queries, np.where(bounded, radii, np.inf), reach):
+        for region, near in self.regions.within(queries, np.where(bounded, radii, np.inf)):
             members, leaf = self.leaves[region][0], self.leaves[region][1].astype(precision, copy=False)
             for tile in _tiles(near, len(members), leaf.shape[1]):
                 query, point = np.divmod(_rare_positions(screen[tile] @ leaf.T <= 0), len(members))

@@ -93,6 +93,10 @@ class Classifier(Estimator, _Columns):
         """Fit on examples that have been described already, as ensembles do once for all their members."""
         return self._learn(examples) if len(examples.classes) > 1 else ConstantModel(examples.classes)
 
+    def score_across_folds(self, dealt: Examples) -> DataFrame | None:
+        """``id, probability`` of examples with a ``fold``, each judged by the others, if that takes no refitting."""
+        return None
+
     @abstractmethod
     def _learn(self, examples: Examples) -> ClassifierModel:
         """Fit on examples of at least two classes."""

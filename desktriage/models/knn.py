@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from desktriage.functions.ballots import vote_shares
 from desktriage.models.base import Classifier, ClassifierModel, Examples
 from desktriage.operators.neighbors import NeighborIndex, build_index
-from desktriage.runtime import materialize, outside_scope
+from desktriage.runtime import materialize, outside_scope, use_all_cores
 
 # Far more than the rounding of distances and the noise of a sum can amount to.
 _SAFETY_MARGIN = 1e-6
@@ -28,6 +28,12 @@ class KnnClassifier(Classifier):
     def _learn(self, examples: Examples) -> KnnModel:
         return KnnModel(examples, self.k)
 
+    def score_across_folds(self, dealt: Examples) -> DataFrame:
+        """One index and one search serve all folds, since leaving a fold out only means skipping its examples."""
+        index = build_index(dealt.rows, self.k, dealt.width, dealt.count, across_folds=True)
+        found = index.attach(use_all_cores(dealt.rows).sortWithinPartitions("fold"))
+        return found.select("id", vote_shares(dealt.classes, F.col("neighbors.label")).alias("probability"))
+
 
 class KnnModel(ClassifierModel):
     """The model is the table of examples itself; it is indexed when it is first used."""
@@ -37,12 +43,12 @@ class KnnModel(ClassifierModel):
         self.examples, self.k = examples, k
         self._index: NeighborIndex | None = None
 
-    def add_neighbors(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
+    def add_neighbors(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbors`` for the column ``features``; see :meth:`NeighborIndex.attach`."""
         if self._index is None:
             examples = self.examples
             self._index = outside_scope(lambda: build_index(examples.rows, self.k, examples.width, examples.count))
-        return self._index.attach(rows, reach)
+        return self._index.attach(rows)
 
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         shares = vote_shares(self.classes, F.col("neighbors.label"))

@@ -1,9 +1,9 @@
-"""The k-nearest-neighbour join, which never produces the pairs that it rules out.
+"""The exact k-nearest-neighbour join, which never produces the pairs that it rules out.
 
 Examples that fit a checked size are broadcast, and the queries stay where they are. Larger sets are divided by
 region into blocks of bounded size. A query first searches one block of its own region, which bounds its k-th
-distance, and then travels only to the blocks whose bounding box lies within that bound (after Lu et al., 2012).
-Either way a task returns at most k neighbours per query.
+distance, and then only the blocks whose bounding box lies within that bound (after Lu et al., 2012). Blocks are
+bundled, so that it travels once for several of them. Either way a task returns at most k neighbours per query.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
@@ -23,7 +24,7 @@ from desktriage.functions.draws import uniform
 from desktriage.functions.nearest import PointBlock, Regions
 from desktriage.functions.vectors import literal_array, slices, to_lists, to_matrix
 from desktriage.layout import SEED
-from desktriage.runtime import materialize
+from desktriage.runtime import broadcast_if_small, collect_bounded, materialize
 
 # Sizes in entries of a dense matrix of doubles: 256 MB to broadcast, 128 MB per side of a block search.
 MAX_BROADCAST_ENTRIES = 32_000_000
@@ -32,29 +33,23 @@ BLOCK_ENTRIES = 16_000_000
 # What a row's id, label and bookkeeping count for, in entries.
 _ROW_OVERHEAD = 16
 _MIN_SAMPLE_PER_REGION = 8
+_LEAST_VISITORS_PER_TASK = 2_000
 
 
 class NeighborIndex(ABC):
     """Examples ``id, label, features`` prepared for search. Their ids must be unique."""
 
-    def __init__(self, examples: DataFrame, k: int, width: int):
-        self.k, self.width = k, width
-        neighbor = StructType().add("squared_distance", DoubleType())
-        for name in ("id", "label"):
-            neighbor = neighbor.add(name, examples.schema[name].dataType)
-        self.neighbors_type = ArrayType(neighbor)
+    def __init__(self, points: DataFrame, k: int, width: int):
+        self.k, self.width, self.neighbors_type = k, width, neighbors_type(points)
+        self.query_columns = [F.unwrap_udt("features").alias("vector"), *{"fold"} & set(points.columns)]
 
     @abstractmethod
-    def attach(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+    def attach(self, queries: DataFrame) -> DataFrame:
         """Add ``neighbors``: the k examples nearest to ``features``, as ``(squared_distance, id, label)`` in order.
 
-        Distances are rounded to 9 decimals and ties go to the lowest id. The search is exact at a ``reach`` of 1.
-        Below that it skips regions that begin beyond that share of the k-th distance known so far.
+        Distances are rounded to 9 decimals and ties go to the lowest id.
         """
 
-    def release(self) -> None:
-        """Free what the index holds on executors. Results that have not been computed yet become unusable."""
-
 
 def build_index(
     examples: DataFrame,
@@ -63,13 +58,17 @@ def build_index(
     count: int | None = None,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     block_entries: int = BLOCK_ENTRIES,
+    across_folds: bool = False,
 ) -> NeighborIndex:
-    """The index that suits the number of examples, which is counted unless it is given."""
+    """The index that suits the number of examples, which is counted unless it is given. Both give the same rows.
+
+    With ``across_folds``, examples and queries have a ``fold``, and a query finds no neighbours in its own.
+    """
     count = examples.count() if count is None else count
-    points = examples.select("id", "label", F.unwrap_udt("features").alias("vector"))
+    points = as_points(examples, *["fold"] * across_folds)
     if fits_broadcast(count, width, max_broadcast_entries):
         return BroadcastIndex(points, k, width)
-    return PartitionedIndex(points, k, width, count, max(1, block_entries // (width + _ROW_OVERHEAD)))
+    return PartitionedIndex(points, k, width, count, rows_per_block(width, block_entries))
 
 
 def fits_broadcast(count: int, width: int, max_entries: int = MAX_BROADCAST_ENTRIES) -> bool:
@@ -77,6 +76,57 @@ def fits_broadcast(count: int, width: int, max_entries: int = MAX_BROADCAST_ENTR
     return count * (width + _ROW_OVERHEAD) <= max_entries
 
 
+def rows_per_block(width: int, block_entries: int = BLOCK_ENTRIES) -> int:
+    """How many vectors of this width a task may hold as a dense matrix."""
+    return max(1, block_entries // (width + _ROW_OVERHEAD))
+
+
+def as_points(examples: DataFrame, *keep: str) -> DataFrame:
+    """``id, label, vector``, in a form that Arrow can carry."""
+    return examples.select("id", "label", F.unwrap_udt("features").alias("vector"), *keep)
+
+
+def neighbors_type(points: DataFrame) -> ArrayType:
+    """The type of a list of neighbours among these points."""
+    fields = StructType().add("squared_distance", DoubleType())
+    return ArrayType(fields.add("id", points.schema["id"].dataType).add("label", points.schema["label"].dataType))
+
+
+def without_spare_copies(points: DataFrame, k: int) -> DataFrame:
+    """Only the first k of equal vectors can be anyone's neighbours. Spark applies this limit before the shuffle too."""
+    equal = Window.partitionBy(F.xxhash64("vector"), *points.drop("id", "label").columns).orderBy("id")
+    return points.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k).drop("copy")
+
+
+def best_per_row(found: DataFrame, k: int) -> DataFrame:
+    """Merge the lists of ``neighbors`` that each ``_row`` has into one with the nearest k."""
+    rank = F.row_number().over(Window.partitionBy("_row").orderBy("neighbor.squared_distance", "neighbor.id"))
+    ranked = found.select("_row", F.explode("neighbors").alias("neighbor")).withColumn("rank", rank)
+    nearest_first = F.array_sort(F.collect_list("neighbor"))
+    return ranked.where(F.col("rank") <= k).groupBy("_row").agg(nearest_first.alias("neighbors"))
+
+
+def visit(
+    visitors: DataFrame, points: DataFrame, key: str, most_per_task: int, search: Callable, schema: StructType
+) -> DataFrame:
+    """Run ``search`` on the visitors and the points of each key. Points with many visitors go to several tasks."""
+    sizes = broadcast_if_small(visitors.groupBy(key).agg(F.count("*").alias("visitors")))
+    total, cores = sizes.agg(F.sum("visitors")).first()[0] or 0, visitors.sparkSession.sparkContext.defaultParallelism
+    per_task = min(most_per_task, max(_LEAST_VISITORS_PER_TASK, total // cores))
+    shards, tasks = F.ceil(F.col("visitors") / per_task), 2 * total // per_task + 1
+    left = visitors.join(sizes, key).withColumn("shard", F.pmod(F.xxhash64("_row"), shards))
+    right = points.join(sizes, key).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
+    meeting = key, "shard"
+    left, right = [side.drop("visitors").repartition(tasks, *meeting).groupBy(*meeting) for side in (left, right)]
+    return left.cogroup(right).applyInArrow(lambda queries, members: search(queries, members.sort_by("id")), schema)
+
+
+def search_points(k: int, width: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """The ``neighbors`` of each ``_row`` among points that are in the order of their ids."""
+    found = _Searcher(points, k, width).nearest(queries)
+    return pa.table({"_row": queries["_row"], "neighbors": _neighbor_lists(points, *found)})
+
+
 class BroadcastIndex(NeighborIndex):
     """Every task searches all examples, so the join needs no shuffle."""
 
@@ -84,26 +134,22 @@ class BroadcastIndex(NeighborIndex):
         super().__init__(points, k, width)
         self.points = points.sparkSession.sparkContext.broadcast(points.toArrow().sort_by("id"))
 
-    def attach(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+    def attach(self, queries: DataFrame) -> DataFrame:
         points, k, width, built = self.points, self.k, self.width, []
 
         # A plain scalar function, unlike one over an iterator, shares its trip to Python with the other members of
         # an ensemble. Each task gets its own copy of the closure, and so indexes the points once.
         @F.arrow_udf(self.neighbors_type)
-        def nearest(vectors: pa.Array) -> pa.Array:
+        def nearest(rows: pa.Array) -> pa.Array:
             if not built:
-                built.append(PointBlock(to_matrix(points.value["vector"], width), k))
-            found = [built[0].nearest(to_matrix(part, width), reach=reach) for part in slices(vectors, width)]
-            return pa.concat_arrays([_neighbor_lists(points.value, *each) for each in found])
+                built.append(_Searcher(points.value, k, width))
+            return _neighbor_lists(points.value, *built[0].nearest(pa.Table.from_struct_array(rows)))
 
-        return queries.withColumn("neighbors", nearest(F.unwrap_udt("features")))
-
-    def release(self) -> None:
-        self.points.destroy()
+        return queries.withColumn("neighbors", nearest(F.struct(*self.query_columns)))
 
 
 class PartitionedIndex(NeighborIndex):
-    """Examples are stored in blocks by region, and each task meets one block with a bounded share of its queries."""
+    """Examples are stored in blocks by region; each task meets a few blocks with a bounded share of their queries."""
 
     def __init__(self, points: DataFrame, k: int, width: int, count: int, block_rows: int):
         super().__init__(points, k, width)
@@ -111,17 +157,18 @@ class PartitionedIndex(NeighborIndex):
 
         draw = uniform(SEED, "regions", F.col("id"))
         sample = points.where(draw < (2 * block_rows + 50) / count).orderBy(draw).limit(block_rows).select("vector")
-        sample = to_matrix(sample.toArrow()["vector"], width)
-        self.regions = regions = Regions(sample, max(_MIN_SAMPLE_PER_REGION, len(sample) * block_rows // count))
-
-        # Only the first k of equal vectors can be anyone's neighbours. Spark applies this limit before the shuffle too.
-        copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-        distinct = points.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
-        located = materialize(distinct.withColumn("at", self._locate(F.col("vector"))), "neighbor-index")
-
+        sample = sample.toArrow()["vector"]
+        # A task makes one block dense at a time, so it can hold as many sparse ones as take the same room.
+        stored_entries = pc.mean(pc.list_value_length(pc.struct_field(sample, "values"))).as_py()
+        self.bundled = max(1, int((width + _ROW_OVERHEAD) // (stored_entries + _ROW_OVERHEAD)))
+        per_region = max(_MIN_SAMPLE_PER_REGION, len(sample) * block_rows // count)
+        self.regions = regions = Regions(to_matrix(sample, width), per_region)
+
+        located = without_spare_copies(points, k).withColumn("at", self._locate(F.col("vector")))
+        located = materialize(located, "neighbor-index")
         axes = [F.get("at.corner", index) for index in range(len(regions.box_axes))]
         extents = located.groupBy("at.region").agg(F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
-        extents = extents.collect()
+        extents = collect_bounded(extents, len(regions.axes), "regions")
         regions.set_boxes({region: (low, high) for region, _, low, high in extents})
 
         # A region with more examples than its sample promised is dealt over several blocks.
@@ -132,43 +179,28 @@ class PartitionedIndex(NeighborIndex):
         part = F.pmod(F.hash("id"), _entry(self.parts, "at.region"))
         self.points = located.select(*points.columns, (_entry(self.first_blocks, "at.region") + part).alias("block"))
 
-    def attach(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
-        vector = F.unwrap_udt("features")
-        placed = {"_row": F.monotonically_increasing_id(), "_home": self._locate(vector)["region"]}
+    def attach(self, queries: DataFrame) -> DataFrame:
+        placed = {"_row": F.monotonically_increasing_id(), "_home": self._locate(F.unwrap_udt("features"))["region"]}
         rows = materialize(queries.withColumns(placed), "queries")
-        at_home = rows.select("_row", vector.alias("vector"), _entry(self.first_blocks, "_home").alias("block"))
-
-        found = StructType([at_home.schema["_row"]]).add("neighbors", self.neighbors_type)
-        routed = StructType([*found, at_home.schema["vector"]]).add("radius", DoubleType())
-        routed = routed.add("blocks", ArrayType(IntegerType()))
-        search_home = partial(_search_home, self.k, self.width, reach, self.regions, self.first_blocks, self.parts)
-        first = materialize(self._visit(at_home, search_home, routed), "home-neighbors")
-
-        away = first.select("_row", "vector", "radius", F.explode("blocks").alias("block"))
-        second = self._visit(away, partial(_search_away, self.k, self.width, reach), found)
-
-        rank = F.row_number().over(Window.partitionBy("_row").orderBy("neighbor.squared_distance", "neighbor.id"))
-        merged = (
-            first.select("_row", "neighbors")
-            .unionByName(second)
-            .select("_row", F.explode("neighbors").alias("neighbor"))
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= self.k)
-            .groupBy("_row")
-            .agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors"))
+        at_home = rows.select("_row", *self.query_columns, _entry(self.first_blocks, "_home").alias("block"))
+
+        routed = StructType([*at_home.drop("block").schema]).add("neighbors", self.neighbors_type)
+        routed = routed.add("radius", DoubleType()).add("blocks", ArrayType(IntegerType()))
+        search_home = partial(_search_home, self.k, self.width, self.regions, self.first_blocks, self.parts)
+        first = materialize(visit(at_home, self.points, "block", self.block_rows, search_home, routed), "at-home")
+
+        def bundle_of(block: Column) -> Column:
+            return F.floor(block / self.bundled)
+
+        wanted = F.array_distinct(F.transform("blocks", bundle_of))
+        away = first.drop("neighbors").withColumn("bundle", F.explode(wanted))
+        away = away.withColumn("blocks", F.filter("blocks", lambda block: bundle_of(block) == F.col("bundle")))
+        bundles, found = self.points.withColumn("bundle", bundle_of(F.col("block"))), first.select("_row", "neighbors")
+        search_away = partial(_search_away, self.k, self.width)
+        second = visit(away, bundles, "bundle", self.bundled * self.block_rows, search_away, found.schema)
+        return rows.join(best_per_row(found.union(second), self.k), "_row", "left").select(
+            *queries.columns, F.coalesce("neighbors", F.array()).alias("neighbors")
         )
-        return rows.join(merged, "_row").select(*queries.columns, "neighbors")
-
-    def _visit(self, visitors: DataFrame, search: Callable, schema: StructType) -> DataFrame:
-        """Run ``search`` on each block with its visitors. A block with many visitors is copied to several tasks."""
-        shards = np.zeros(self.parts.sum(), int)
-        for block, size in visitors.groupBy("block").count().collect():
-            shards[block] = math.ceil(size / self.block_rows)
-        copies, tasks = _entry(shards, "block"), 2 * int(shards.sum()) + 1
-        left = visitors.withColumn("shard", F.pmod(F.hash("_row"), copies))
-        right = self.points.where(copies > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), copies - 1)))
-        left, right = [side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (left, right)]
-        return left.cogroup(right).applyInArrow(lambda queries, points: search(queries, points.sort_by("id")), schema)
 
     def _locate(self, vector: Column) -> Column:
         """The ``region`` of a vector, and its ``corner``: the coordinates that boxes are made of."""
@@ -181,8 +213,33 @@ class PartitionedIndex(NeighborIndex):
         return locate(vector)
 
 
-def _entry(values: np.ndarray, index: str) -> Column:
-    return F.get(literal_array(values.tolist(), "int"), F.col(index))
+class _Searcher:
+    """Searches one table of points. Queries that have a ``fold`` are searched among the points of the other folds."""
+
+    def __init__(self, points: pa.Table, k: int, width: int):
+        self.points, self.k, self.width = points, k, width
+        self.fold = self.usable = self.block = None
+
+    def nearest(self, queries: pa.Table, radii: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
+        folds = _folds(queries, -1)
+        for fold in np.unique(folds):
+            if fold != self.fold:
+                self.fold, self.usable = fold, np.flatnonzero(_folds(self.points, 0) != fold)
+                self.block = PointBlock(to_matrix(self.points["vector"].take(self.usable), self.width), self.k)
+            for part in map(np.asarray, slices(pa.array(np.flatnonzero(folds == fold)), self.width)):
+                matrix = to_matrix(queries["vector"].take(part), self.width)
+                found, distances[part] = self.block.nearest(matrix, None if radii is None else radii[part])
+                rows[part] = np.append(self.usable, -1)[found]
+        return rows, distances
+
+
+def _folds(rows: pa.Table, default: int) -> np.ndarray:
+    return rows["fold"].to_numpy() if "fold" in rows.column_names else np.full(len(rows), default)
+
+
+def _entry(per_region: np.ndarray, region: str) -> Column:
+    return F.get(literal_array(per_region.tolist(), "int"), F.col(region))
 
 
 def _locations(regions: Regions, points: np.ndarray) -> pa.StructArray:
@@ -193,7 +250,6 @@ def _locations(regions: Regions, points: np.ndarray) -> pa.StructArray:
 def _search_home(
     k: int,
     width: int,
-    reach: float,
     regions: Regions,
     first_blocks: np.ndarray,
     parts: np.ndarray,
@@ -201,30 +257,35 @@ def _search_home(
     points: pa.Table,
 ) -> pa.Table:
     """Search a query's first block, and list the other blocks that may hold something nearer."""
-    matrix, home = to_matrix(queries["vector"], width), queries["block"][0].as_py()
-    rows, distances = PointBlock(to_matrix(points["vector"], width), k).nearest(matrix, reach=reach)
+    rows, distances = _Searcher(points, k, width).nearest(queries)
     visits = [np.empty((0, 2), int)] + [
         np.column_stack([near, np.full(len(near), block)])
-        for region, near in regions.within(matrix, distances[:, -1], reach)
+        for region, near in regions.within(to_matrix(queries["vector"], width), distances[:, -1])
         for block in range(first_blocks[region], first_blocks[region] + parts[region])
-        if block != home
+        if block != queries["block"][0].as_py()
     ]
     query, block = np.concatenate(visits).T
-    return pa.table(
-        {
-            "_row": queries["_row"],
-            "neighbors": _neighbor_lists(points, rows, distances),
-            "vector": queries["vector"],
-            "radius": distances[:, -1].copy(),
-            "blocks": to_lists(block[np.argsort(query)].astype(np.int32), np.bincount(query, minlength=len(matrix))),
-        }
-    )
-
-
-def _search_away(k: int, width: int, reach: float, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """Search another block, and report only the queries for which it holds something within their radius."""
-    block = PointBlock(to_matrix(points["vector"], width), k)
-    rows, distances = block.nearest(to_matrix(queries["vector"], width), queries["radius"].to_numpy(), reach)
+    found = {
+        "neighbors": _neighbor_lists(points, rows, distances),
+        "radius": distances[:, -1].copy(),
+        "blocks": to_lists(block[np.argsort(query)].astype(np.int32), np.bincount(query, minlength=len(queries))),
+    }
+    return pa.table({name: queries[name] for name in queries.column_names if name not in ("block", "shard")} | found)
+
+
+def _search_away(k: int, width: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """Search the blocks of a bundle, each within the radius that the earlier ones have left, and report any finds."""
+    rows, distances = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
+    wanted, blocks, radii = queries["blocks"].combine_chunks(), points["block"].to_numpy(), queries["radius"].to_numpy()
+    for block in np.unique(blocks):
+        members = np.flatnonzero(blocks == block)
+        chosen = wanted.value_parent_indices().to_numpy()[wanted.flatten().to_numpy() == block]
+        searcher, reach = _Searcher(points.take(members), k, width), np.minimum(radii, distances[:, -1])[chosen]
+        new_rows, new_distances = searcher.nearest(queries.take(chosen), reach)
+        new_rows = np.append(members, -1)[new_rows]
+        both = np.hstack([rows[chosen], new_rows]), np.hstack([distances[chosen], new_distances])
+        best = np.lexsort(both)[:, :k]
+        rows[chosen], distances[chosen] = (np.take_along_axis(values, best, axis=1) for values in both)
     found = pa.table({"_row": queries["_row"], "neighbors": _neighbor_lists(points, rows, distances)})
     return found.filter(rows[:, 0] >= 0)
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.functions.ballots import class_at, likeliest
-from desktriage.layout import BASELINE_MEMBER
+from desktriage.layout import BASELINE_MEMBER, SEED
 from desktriage.models import Classifier, StackingClassifier
 from desktriage.models.base import Examples
 from desktriage.models.stacking import out_of_fold_opinions
-from desktriage.operators.neighbors import build_index
+from desktriage.operators.approximate import CELL_ROWS, PROBES, CellIndex
+from desktriage.operators.neighbors import MAX_BROADCAST_ENTRIES, build_index
 from desktriage.plans.stages import TrainingSet, build_corpus, encode_corpus
 from desktriage.plans.suite import (
     STACKED_MEMBERS,
@@ -26,19 +27,31 @@ from desktriage.plans.suite import (
 from desktriage.runtime import concurrently, use_all_cores
 from desktriage.sources.releases import Release, publish
 
-# The share of the k-th distance within which the approximate search looks into other regions.
-APPROXIMATE_REACH = 0.12
-
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     with publish(spark, None) as release:
         return encode_corpus(build_corpus(spark, data_dir), release)
 
 
-def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 5, reach: float = 1.0) -> DataFrame:
+def knn_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 5, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+) -> DataFrame:
     """Find the train tickets that are most like each validation ticket, exactly."""
     training = _training_set(spark, data_dir)
-    found = build_index(training.train(), k, training.encoder.width).attach(use_all_cores(training.validation()), reach)
+    index = build_index(training.train(), k, training.encoder.width, max_broadcast_entries=max_broadcast_entries)
+    return _neighbor_rows(index.attach(use_all_cores(training.validation())))
+
+
+def approx_knn_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 5, probes: int = PROBES, cell_rows: int = CELL_ROWS, seed: int = SEED
+) -> DataFrame:
+    """Find near train tickets for each validation ticket among those of the few cells that are closest to it."""
+    training = _training_set(spark, data_dir)
+    index = CellIndex(training.train(), k, training.encoder.width, cell_rows, seed)
+    return _neighbor_rows(index.attach(training.validation(), probes)).drop("neighbor_department")
+
+
+def _neighbor_rows(found: DataFrame) -> DataFrame:
     return (
         found.select(F.col("id").alias("ticket_id"), F.posexplode_outer("neighbors"))
         .select("ticket_id", F.col("pos") + 1, "col.id", "col.label", "col.squared_distance")
@@ -46,11 +59,6 @@ def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 5, reach: float =
     )
 
 
-def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 5, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """Find near train tickets for each validation ticket by searching only the regions closest to it."""
-    return knn_neighbors(spark, data_dir, k, reach).drop("neighbor_department")
-
-
 def _fit_and_score(release: Release, data_dir: str, classifier: Classifier) -> tuple[DataFrame, list[str]]:
     """Fit a department model and store it with its ``predictions`` for the validation tickets."""
     training = encode_corpus(build_corpus(release.spark, data_dir), release)

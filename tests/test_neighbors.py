@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from desktriage.functions.nearest import PointBlock
 from desktriage.models import KnnClassifier
+from desktriage.operators.approximate import CellIndex
 from desktriage.operators.neighbors import BroadcastIndex, PartitionedIndex, build_index
 from desktriage.plans.training import approx_knn_neighbors, knn_neighbors
 from desktriage.runtime import scratch_scope
@@ -71,6 +74,38 @@ def test_the_join_finds_what_brute_force_finds(spark, sizes, kind):
     assert found == [[(row, str(row)) for row in rows] for rows in nearest_by_brute_force(points, queries, 5)[0]]
 
 
+@pytest.mark.parametrize("sizes", [{}, SMALL_BLOCKS], ids=["broadcast", "bundled blocks"])
+def test_one_search_skips_the_fold_of_each_sparse_query(spark, sizes):
+    points = np.hstack([awkward_points(np.random.default_rng(8), 600, 4), np.zeros((600, 60))])
+    dense = as_examples(spark, points, "x" * 600).withColumnRenamed("features", "dense")
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+    dealt = sparse.withColumn("fold", F.col("id") % 3)
+    index = build_index(dealt, 5, 64, across_folds=True, **sizes)
+    assert isinstance(index, BroadcastIndex) or index.bundled == 4
+    for row in index.attach(dealt).collect():
+        others = np.flatnonzero(np.arange(600) % 3 != row.fold)
+        expected = others[nearest_by_brute_force(points[others], points[[row.id]], 5)[0][0]]
+        assert [each.id for each in row.neighbors] == expected.tolist()
+
+
+@pytest.mark.parametrize("count", [1_000, 16_000])
+def test_approximate_search_meets_few_candidates_at_any_size_and_layout(spark, count):
+    draw = np.random.default_rng(3)
+    points, queries = awkward_points(draw, count, 4), awkward_points(draw, 100, 4)
+    examples, asked = as_examples(spark, points, "x" * count), as_examples(spark, queries, "q" * 100)
+    index = CellIndex(examples, 5, 4, cell_rows=200)
+    visits = index.cells_of(asked.select(F.col("id").alias("_row"), F.unwrap_udt("features").alias("vector")), 5)
+    candidates = visits.join(index.points.select("cell"), "cell").groupBy("_row").count()
+    assert candidates.agg(F.max("count")).first()[0] <= 5 * 200
+
+    found = sorted(index.attach(asked, probes=5).collect())
+    distances = np.array([[each.squared_distance for each in row.neighbors] for row in found])
+    assert (distances <= nearest_by_brute_force(points, queries, 5)[1][:, -1:] + 2e-9).mean() >= 0.9
+    if count == 1_000:
+        reordered = CellIndex(examples.repartition(5), 5, 4, cell_rows=200)
+        assert sorted(reordered.attach(asked, probes=5).collect()) == found
+
+
 def test_blocks_smaller_than_k_and_fewer_examples_than_k(spark):
     examples = as_examples(spark, np.array([[0.0], [5.0], [1.0]]), "abc")
     index = build_index(examples, 5, 1, max_broadcast_entries=0, block_entries=1)
@@ -104,7 +139,7 @@ def test_bare_texts_need_few_examples_for_the_same_answer(spark):
 
 def test_approximate_neighbours_are_mostly_as_near_as_exact_ones(spark, larger_sample_dir):
     exact = knn_neighbors(spark, larger_sample_dir).toPandas()
-    found = approx_knn_neighbors(spark, larger_sample_dir).toPandas()
+    found = approx_knn_neighbors(spark, larger_sample_dir, cell_rows=256).toPandas()
     farthest = exact.groupby("ticket_id").squared_distance.max()
     assert found.groupby("ticket_id").neighbor_id.nunique().to_dict() == dict.fromkeys(farthest.index, 5)
     assert (found.squared_distance <= found.ticket_id.map(farthest) + 2e-9).mean() >= 0.85
