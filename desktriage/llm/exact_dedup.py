@@ -64,8 +64,9 @@ def _resolve(records: DataFrame, bucket_bytes: int, depth: int) -> DataFrame:
     parts = parts.withColumn("part", F.pmod(F.xxhash64(F.lit(depth), "doc_id"), "parts"))
 
     merged = _resolve(map_groups(parts, ["bucket", "part"], _merge_parts, _RECORD), bucket_bytes, depth + 1)
-    finals = merged.select(F.col("doc_id").alias("stand_in"), "keep_id", "group_size")
-    return spilled.drop("group_size").withColumnRenamed("keep_id", "stand_in").join(finals, "stand_in")
+    finals = merged.select(F.col("doc_id").alias("keep_id"), F.struct("keep_id", "group_size").alias("final"))
+    settled = {name: F.coalesce(f"final.{name}", name) for name in ("keep_id", "group_size")}
+    return spilled.join(finals, "keep_id", "left").withColumns(settled).drop("final")
 
 
 def _thin_out_input(chunks: TextChunks) -> Iterator[Columns]:
