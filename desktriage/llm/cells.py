@@ -35,7 +35,8 @@ def with_block_counts(members: DataFrame, ids: Sequence[str], block_size: int) -
 def within_blocks(members: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Cells in which everyone is a probe: each member is in one of them, and the first member in all."""
     blocks = F.when(F.col("is_first"), _all_of("blocks")).otherwise(F.array(_one_of("blocks", ids)))
-    return members.withColumns({"probe_block": F.lit(0), "is_probe": F.lit(True)}).withColumn("block", F.explode(blocks))
+    probes = members.withColumns({"probe_block": F.lit(0), "is_probe": F.lit(True)})
+    return probes.withColumn("block", F.explode(blocks))
 
 
 def across_blocks(members: DataFrame, ids: Sequence[str], block_size: int) -> DataFrame:

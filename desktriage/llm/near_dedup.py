@@ -96,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
 
 
 def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> int:
-    """The most collisions that can be demanded if at most ``miss_rate`` of the pairs at ``similarity`` may have fewer."""
+    """The most collisions that can be demanded if only ``miss_rate`` of the pairs at ``similarity`` may fall short."""
     chances = (
         math.comb(coordinates, count) * similarity**count * (1 - similarity) ** (coordinates - count)
         for count in range(coordinates)
@@ -115,7 +115,8 @@ def _prefixes(firsts: DataFrame, coordinates: int, needed: int) -> DataFrame:
     signatures = firsts.select("doc_id", "signature")
     colliding = repeated_records(signatures, partial(_post, coordinates), _POSTING, firsts.count() * coordinates)
     per_document = colliding.groupBy("doc_id").agg(F.collect_list(F.struct("key", "coordinate")).alias("postings"))
-    postings = store(per_document.where(F.size("postings") >= needed).select("doc_id", F.inline("postings")), "postings")
+    promising = per_document.where(F.size("postings") >= needed)
+    postings = store(promising.select("doc_id", F.inline("postings")), "postings")
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("anchor"))
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "key", "coordinate", "anchor")))
     shared = postings.join(lists.where("length > 1"), "key").groupBy("doc_id").agg(shortest_first.alias("lists"))
@@ -140,7 +141,8 @@ def _components(candidates: DataFrame, link: partial, block_size: int) -> DataFr
         return components
 
     labels = components.toDF("doc_id", "label")
-    labelled = store(divided.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "labels")
+    labelled = divided.join(labels, "doc_id", "left")
+    labelled = store(labelled.withColumn("label", F.coalesce("label", "doc_id")), "labels")
     sizes = labelled.groupBy("anchor", "label").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
     marked = store(labelled.join(largest, "anchor").withColumn("is_open", F.expr("label <> largest")), "open-members")
