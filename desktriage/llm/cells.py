@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from desktriage.llm.scratch import join_summary
+
 CELL = ("anchor", "probe_block", "block")
 
 # A record with a large set takes up the room of several.
@@ -28,7 +30,7 @@ def with_block_counts(members: DataFrame, ids: Sequence[str], block_size: int) -
     summary = members.groupBy("anchor").agg(
         F.count("*").alias("n"), F.ceil(F.sum(_room(block_size))).alias("blocks"), F.min(record).alias("first")
     )
-    joined = members.join(summary.where("n > 1"), "anchor")
+    joined = join_summary(members, summary.where("n > 1"), "anchor")
     return joined.withColumn("is_first", record == F.col("first")).drop("n", "first")
 
 
@@ -42,7 +44,7 @@ def within_blocks(members: DataFrame, ids: Sequence[str]) -> DataFrame:
 def across_blocks(members: DataFrame, ids: Sequence[str], block_size: int) -> DataFrame:
     """Cells in which each member that ``is_open`` meets, as a probe, every member of its neighbourhood."""
     opened = members.where("is_open").groupBy("anchor").agg(F.ceil(F.sum(_room(block_size))).alias("probe_blocks"))
-    members = members.join(opened, "anchor")
+    members = join_summary(members, opened, "anchor")
     probes = (
         members.where("is_open")
         .withColumns({"probe_block": _one_of("probe_blocks", ids), "is_probe": F.lit(True)})

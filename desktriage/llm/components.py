@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desktriage.llm.scratch import store
+from desktriage.llm.scratch import join_summary, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     edges = store(ordered.where("node <> component").distinct(), "edges")
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)), "edges")
+        edges = store(_small_star(store(_large_star(edges), "edges")), "edges")
     return edges
 
 
@@ -34,12 +34,12 @@ def _smallest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own smallest neighbour."""
-    moved = edges.join(_smallest(edges).withColumnRenamed("node", "component"), "component", "left")
+    moved = join_summary(edges, _smallest(edges).withColumnRenamed("node", "component"), "component", "left")
     return moved.select("node", F.coalesce("smallest", "component").alias("component")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     ends = F.explode(F.array("node", "component")).alias("node")
-    linked = edges.join(_smallest(edges), "node").select(ends, F.col("smallest").alias("component"))
+    linked = join_summary(edges, _smallest(edges), "node").select(ends, F.col("smallest").alias("component"))
     return linked.where("node <> component").distinct()

@@ -44,6 +44,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return use_all_cores(narrow.select("doc_id", text_bytes().alias("text")))
 
 
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """The number of :func:`texts_of`, and their bytes."""
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
+    return n_texts, n_bytes or 0
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document whose ``doc_id`` is not in the stored table ``unwanted``."""
-    return one_row_per_id(docs).join(broadcast_if_small(unwanted.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
+    ids = broadcast_if_small(unwanted.select("doc_id")).alias("unwanted")
+    return one_row_per_id(docs).alias("docs").join(ids, F.col("docs.doc_id") == F.col("unwanted.doc_id"), "left_anti")

@@ -34,7 +34,7 @@ from desktriage.llm.batches import Columns, TextChunks, flattened, map_groups, m
 from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_blocks
 from desktriage.llm.components import connected_components
 from desktriage.llm.corpus import texts_of, without_documents
-from desktriage.llm.scratch import store, stores_result
+from desktriage.llm.scratch import join_summary, store, stores_result
 from desktriage.llm.shards import records_of, repeated_records
 from desktriage.runtime import broadcast_if_small
 
@@ -119,7 +119,8 @@ def _prefixes(firsts: DataFrame, coordinates: int, needed: int) -> DataFrame:
     postings = store(promising.select("doc_id", F.inline("postings")), "postings")
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("anchor"))
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "key", "coordinate", "anchor")))
-    shared = postings.join(lists.where("length > 1"), "key").groupBy("doc_id").agg(shortest_first.alias("lists"))
+    listed = join_summary(postings, lists.where("length > 1"), "key")
+    shared = listed.groupBy("doc_id").agg(shortest_first.alias("lists"))
     prefix = F.slice("lists", 1, F.size("lists") - needed + 1)
     return shared.where(F.size("lists") >= needed).select(
         "doc_id", prefix["coordinate"].alias("prefix"), F.array_distinct(prefix["anchor"]).alias("anchors")
@@ -145,7 +146,7 @@ def _components(candidates: DataFrame, link: partial, block_size: int) -> DataFr
     labelled = store(labelled.withColumn("label", F.coalesce("label", "doc_id")), "labels")
     sizes = labelled.groupBy("anchor", "label").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    marked = store(labelled.join(largest, "anchor").withColumn("is_open", F.expr("label <> largest")), "open-members")
+    marked = store(join_summary(labelled, largest, "anchor").withColumn("is_open", F.expr("label <> largest")), "open")
     return connected_components(links(across_blocks(marked, ["doc_id"], block_size)).union(components))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from desktriage.llm.arrays import bounds_of, combine, hash_windows, mix, ranges, run_bounds, split_words
 from desktriage.llm.batches import Columns, map_batches, portions, text_chunks
-from desktriage.llm.corpus import texts_of
+from desktriage.llm.corpus import corpus_size, texts_of
 from desktriage.llm.repeats import BLOCK_FIELDS, MAX_WIDTH, covered_spans, extents, gaps, repeated_windows
 from desktriage.llm.scratch import store, stores_result
 from desktriage.llm.shards import records_of, repeated_records
@@ -57,7 +57,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
 
 @stores_result
 def _repeated_passages(texts: DataFrame, window: int) -> DataFrame:
-    n_blocks = 4 * (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (_BYTES_PER_WORD * window)
+    n_blocks = 4 * corpus_size(texts)[1] // (_BYTES_PER_WORD * window)
     shared = repeated_records(texts, partial(_deal_blocks, window), _BLOCK, n_blocks)
     blocks = store(shared.withColumnRenamed("key", "group"), "blocks")
     return repeated_windows(blocks, texts, partial(_hash_passages, window))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from desktriage.llm.arrays import combine, owners, ranges
 from desktriage.llm.batches import flattened, portions
-from desktriage.llm.scratch import store
+from desktriage.llm.scratch import join_summary, store
 from desktriage.llm.shards import records_of, repeated_records
 
 # Gives a hash of the window at every position of some texts, and the position at which each text starts.
@@ -52,7 +52,7 @@ def repeated_windows(blocks: DataFrame, texts: DataFrame, hash_windows: WindowHa
     whole = blocks.join(variants.where("copies > 1"), ["group", "extent"], "left_semi").select(*place)
 
     unsettled = variants.groupBy("group").agg(((F.count("*") > 1) & (F.min("copies") == 1)).alias("is_open"))
-    contested = variants.join(unsettled.where("is_open"), "group", "left_semi").groupBy("doc_id")
+    contested = join_summary(variants, unsettled.where("is_open"), "group", "left_semi").groupBy("doc_id")
     wanted = contested.agg(F.collect_list(F.struct("group", "first", "n_windows")).alias("blocks"), F.sum("n_windows"))
     wanted = store(wanted.toDF("doc_id", "blocks", "n_windows"), "contested")
     n_windows = wanted.agg(F.sum("n_windows")).first()[0] or 0

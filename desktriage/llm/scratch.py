@@ -21,6 +21,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys. It is stored first, or Spark could not split the rows of a hot key."""
+    return rows.join(store(summary, "summary"), keys, how)
+
+
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result, and then drop the tables that it stored on the way there."""
 

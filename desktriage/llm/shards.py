@@ -118,7 +118,13 @@ def _deliveries(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tupl
     for part in parts:
         held.append(part)
         if (size := size + len(part[0])) >= _RECORDS_PER_DELIVERY:
-            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            yield _joined(held)
             held, size = [], 0
     if size:
-        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+        yield _joined(held)
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Records are copied as plain bytes, since numpy would else go over them once for each field."""
+    hashes, records = zip(*parts, strict=True)
+    return np.concatenate(hashes), np.concatenate([part.view(np.uint8) for part in records]).view(records[0].dtype)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from desktriage.llm.arrays import bounds_of, eight_bytes, hash_spans, hash_windows, mix, run_bounds
 from desktriage.llm.batches import Columns, map_batches, portions, text_chunks
-from desktriage.llm.corpus import texts_of
+from desktriage.llm.corpus import corpus_size, texts_of
 from desktriage.llm.repeats import (
     BLOCK_FIELDS,
     MAX_WIDTH,
@@ -63,7 +63,7 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
 @stores_result
 def _tied_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """The suffixes that prefix doubling cannot tell from all others, in a ``group`` for each final rank."""
-    n_suffixes = 2 * (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _stretch(length)
+    n_suffixes = 2 * corpus_size(texts)[1] // _stretch(length)
     tied = repeated_records(texts, partial(_sample_suffixes, length), _SUFFIX, n_suffixes)
     suffixes, offset, finished = store(_in_long_runs(tied), "suffixes"), 1, []
     while True:
