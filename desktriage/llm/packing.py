@@ -13,17 +13,44 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desktriage.llm.batches import Columns, map_groups
-from desktriage.llm.corpus import text_bytes
-
-
-def group_count(docs: DataFrame, documents_per_group: int = 4096, bytes_per_group: int = 4 * 2**20) -> int:
-    """How many groups the documents need so that the mean group stays within both limits."""
-    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.length(text_bytes()))).first()
-    return max(1, math.ceil(n_docs / documents_per_group), math.ceil((n_bytes or 0) / bytes_per_group))
+from desktriage.llm.corpus import corpus_size, texts_of
+from desktriage.llm.tokens import token_pieces
+
+_DOCUMENTS_PER_GROUP = 4096
+_BYTES_PER_GROUP = 8 * 2**20
+# The more text a task encodes, the more of its words it has met before.
+_BYTES_PER_ENCODING_TASK = 256 * 2**20
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 4096,
+    by_word: bool = False,
+    seed: int = 42,
+    payload: Sequence[Column | str] = ("ids",),
+) -> DataFrame:
+    """Encode each whole text, append ``end_id``, cut the ids after every ``capacity``, and pack the pieces.
+
+    ``tokenizer_file`` is a JSON file of the tokenizers library on the submitting machine. Set ``by_word`` if that
+    tokenizer drops white space and never joins a letter with a punctuation mark. Words that recur are then encoded only
+    once, which gives the same ids several times faster.
+
+    Returns, for every piece, ``doc_id``, ``start``, ``length``, the ``payload``, ``doc_tokens``, ``sequence_id`` and
+    ``offset``. The payload is made from ``ids``, little-endian unsigned 32-bit numbers, before they are shuffled. A
+    null or empty text is one piece that holds ``end_id``. See :mod:`desktriage.llm` for other odd rows.
+    """
+    texts = texts_of(docs)
+    n_docs, n_bytes = corpus_size(texts)
+    groups = max(1, math.ceil(n_docs / _DOCUMENTS_PER_GROUP), math.ceil(n_bytes / _BYTES_PER_GROUP))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_ENCODING_TASK)
+    pieces = token_pieces(texts.coalesce(tasks), tokenizer_file, end_id, capacity, by_word)
+    return pack_pieces(pieces.select("doc_id", "start", "length", *payload, "doc_tokens"), capacity, groups, seed)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 42) -> DataFrame:
@@ -50,7 +77,7 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     joined = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     ids = F.rpad(joined, (4 * padded).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", (padded - F.col("n_tokens")).alias("n_padding"), ids.alias("ids"))
+    return sequences.withColumns({"n_padding": padded - F.col("n_tokens"), "ids": ids}).drop("parts")
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]]:

@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from desktriage.llm.arrays import bounds_of, ranges
-from desktriage.llm.batches import Columns, TextChunks, map_texts, packed, slices, unpacked
-from desktriage.llm.corpus import texts_of
+from desktriage.llm.arrays import bounds_of, byte_class, hash_spans, ranges, split_words
+from desktriage.llm.batches import Columns, TextChunks, map_texts, packed
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 12 * 2**20
-_BYTES_PER_CALL = 2**15
-_MAX_REMEMBERED_BYTES = 16 * 2**20
+_LETTER = np.frombuffer(byte_class("[A-Za-z]"), bool)
+_CLOSING_MARK = np.frombuffer(byte_class("[.,;:!?]"), bool)
+_SEPARATOR = b" \x01 "
+_WORDS_PER_CALL = 48
+_MEMORY_SLOTS = 2**21
+_MEMORY_IDS = 2**23
+_PROBE = "It's  a test, isn't it?\n\tYes: 12.5 über-Words (ok). \x01".encode()
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, by_word: bool = False) -> DataFrame:
-    """Encode each whole text, append ``end_id``, and cut the ids after every ``length``.
+def token_pieces(texts: DataFrame, tokenizer_file: str, end_id: int, length: int, by_word: bool) -> DataFrame:
+    """Encode each whole text of ``(doc_id, text)``, append ``end_id``, and cut the ids after every ``length``.
 
-    ``tokenizer_file`` is a JSON file of the tokenizers library on the submitting machine. Set ``by_word`` if that
-    tokenizer drops white space and looks at nothing across it: each distinct word of a partition is then encoded only
-    once, which gives the same ids several times faster.
-
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers) for
-    every piece. A null or empty text is one piece that holds ``end_id``. See :mod:`desktriage.llm` for other odd rows.
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_cut_pieces, definition, end_id, length, by_word)
-    layout = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(texts_of(docs), cut, layout, _CHUNK_BYTES)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = _load(definition)
+    if by_word and _WordEncoder(tokenizer)([_PROBE])[0].tolist() != _ids(tokenizer, _PROBE):
+        raise ValueError(f"The tokenizer in {tokenizer_file} gives other ids when it is applied word by word.")
+    cut = partial(_cut_pieces, texts.sparkSession.sparkContext.broadcast(definition), end_id, length, by_word)
+    return map_texts(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def _cut_pieces(
@@ -47,11 +46,9 @@ def _cut_pieces(
     encode = None
     for doc_ids, texts in chunks:
         if encode is None:
-            tokenizer = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            tokenizer = _load(definition.value)
             encode = _WordEncoder(tokenizer) if by_word else partial(_encode, tokenizer)
-        ids, bounds = unpacked(encode(texts), TOKEN_TYPE)
+        ids, bounds = encode(texts)
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         n_pieces = -(-totals // length)
         starts, doc_tokens = length * ranges(0, n_pieces), np.repeat(totals, n_pieces)
@@ -59,30 +56,81 @@ def _cut_pieces(
         yield np.repeat(doc_ids, n_pieces), starts, sizes, doc_tokens, packed(ids, bounds_of(sizes))
 
 
-def _encode(tokenizer: Tokenizer, texts: Sequence[bytes]) -> pa.Array:
-    """The packed ids of each text. The library's results are bulky, so it gets few texts at a time."""
-    parts = [pa.array([], pa.binary())]
-    for rows in slices(np.fromiter(map(len, texts), np.int64) + 1, _BYTES_PER_CALL):
-        strings = [text.decode(errors="replace") for text in texts[rows]]
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        parts.append(packed(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(list(map(len, ids)))))
-    return pa.concat_arrays(parts)
+def _load(definition: str) -> Tokenizer:
+    # Spark gives each task one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+
+def _encode(tokenizer: Tokenizer, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and the bounds between those of each."""
+    ids = [_ids(tokenizer, text) for text in texts]
+    return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(list(map(len, ids)))
 
 
 class _WordEncoder:
-    """Encodes texts word by word. It remembers words until its memory is full; the frequent ones come early."""
+    """Encodes texts word by word, and remembers the ids in a table of fixed size, under a 64-bit hash of the word.
+
+    A word has two slots to choose from, and takes one from another word if both are in use.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.words = self.ids = pa.array([], pa.binary())
-
-    def __call__(self, texts: Sequence[bytes]) -> pa.Array:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        distinct = split.values.view(pa.binary()).dictionary_encode()
-        known = pa.concat_arrays([self.words, distinct.dictionary]).dictionary_encode()
-        new_words = known.dictionary[len(self.words) :].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self.ids, _encode(self.tokenizer, new_words)])
-        word_ids = ids.take(known.indices[len(self.words) :]).take(distinct.indices)
-        if known.dictionary.nbytes <= _MAX_REMEMBERED_BYTES:
-            self.words, self.ids = known.dictionary, ids
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
+        self.tokenizer, self.separator = tokenizer, _ids(tokenizer, _SEPARATOR)
+        self.hashes, self.places = np.zeros(_MEMORY_SLOTS, np.uint64), np.zeros((_MEMORY_SLOTS, 2), np.int32)
+        self.ids, self.n_ids = np.empty(_MEMORY_IDS, TOKEN_TYPE), 0
+
+    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if self.n_ids > _MEMORY_IDS:
+            self.hashes[:], self.n_ids = 0, 0
+        data, starts, ends, bounds = self._units(texts)
+        hashes = hash_spans(data, starts, ends - starts)
+        slots = hashes.view(np.int64) & (_MEMORY_SLOTS - 1)
+        held = self.hashes[slots]
+        taken = np.flatnonzero((held != hashes) & (held != 0))
+        slots[taken] = hashes[taken].view(np.int64) >> 32 & (_MEMORY_SLOTS - 1)
+        held[taken] = self.hashes[slots[taken]]
+        places, unknown = self.places.take(slots, axis=0), np.flatnonzero(held != hashes)
+
+        _, once, copies = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[once]
+        words = [data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        places[unknown] = self._learn(words)[copies]
+        new = new[np.unique(slots[new], return_index=True)[1]]
+        self.hashes[slots[new]], self.places[slots[new]] = hashes[new], places[new]
+        return self.ids[ranges(*places.T)], bounds_of(places[:, 1])[bounds]
+
+    @staticmethod
+    def _units(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """The words, with a closing mark after a letter as a word of its own, which makes far fewer distinct ones."""
+        data, starts, ends, bounds = split_words(texts)
+        values = np.frombuffer(data, np.uint8)
+        marked = np.flatnonzero(_CLOSING_MARK[values[ends - 1]] & _LETTER[values[ends - 2]])
+        cuts = ends[marked] - 1
+        starts, ends = np.insert(starts, marked + 1, cuts), np.insert(ends, marked, cuts)
+        return data, starts, ends, bounds + marked.searchsorted(bounds)
+
+    def _learn(self, words: list[bytes]) -> np.ndarray:
+        """Store the ids of the words, and return where those of each start and how many they are.
+
+        A call costs more than a word, so words share one, with a separator between them, unless one holds that too.
+        """
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        calls = [_SEPARATOR.join([*words[first : first + _WORDS_PER_CALL], b""]) for first in firsts]
+        ids = _encode(self.tokenizer, calls)[0]
+        stops = np.flatnonzero(np.isin(ids, self.separator))
+        starts = np.append(0, stops + 1)[:-1]
+        if len(self.separator) != 1 or len(stops) != len(words):
+            ids, bounds = _encode(self.tokenizer, words)
+            starts, stops = bounds[:-1], bounds[1:]
+        first, self.n_ids = self.n_ids, self.n_ids + len(ids)
+        if self.n_ids > len(self.ids):
+            self.ids = np.resize(self.ids, self.n_ids)
+        self.ids[first : self.n_ids] = ids
+        return np.column_stack([first + starts, stops - starts])
