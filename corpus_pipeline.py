@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from desktriage.llm.corpus import read_table
 from desktriage.llm.decontamination import drop_contaminated
-from desktriage.llm.jobs import SEQUENCE_TOKENS, toxicity_model, training_pieces
+from desktriage.llm.jobs import pack_for_training, toxicity_model
 from desktriage.llm.line_dedup import drop_repeated_lines
 from desktriage.llm.near_dedup import drop_near_duplicates
-from desktriage.llm.packing import group_count, pack_pieces
 from desktriage.llm.scratch import store
 from desktriage.llm.toxicity import drop_toxic
 
@@ -42,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, in pieces that know their training sequence and their offset in it."""
-    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS, group_count(docs))
+    return pack_for_training(docs)
 
 
 STAGES = [
