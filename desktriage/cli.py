@@ -16,6 +16,7 @@ from desktriage.plans import (
     explanations,
     exploration,
     features,
+    retraining,
     robustness,
     routing,
     sampling,
@@ -29,7 +30,7 @@ from desktriage.session import build_session
 from desktriage.streaming import jobs as streams
 
 _DATA_MODULES = (store, cleaning, exploration, features, sampling, robustness)
-_MODEL_MODULES = (training, selection, routing, votes, explanations, study, dashboard, streams)
+_MODEL_MODULES = (training, retraining, selection, routing, votes, explanations, study, dashboard, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -1,16 +1,16 @@
-"""Dropping stop words and reducing nouns to their base form, with word lists that the user supplies."""
+"""Dropping stop words and reducing nouns to their base form, by built-in word lists or those of the user."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.functions.text import letters_and_spaces
 from desktriage.operators.joins import salted_left_join
-from desktriage.runtime import materialize
+from desktriage.runtime import literal_table, materialize
 
 MAX_INLINE_WORDS = 200_000
 
@@ -27,6 +27,17 @@ PLURAL_ENDINGS = (
     ("ies", "y"),
 )
 
+# English function words, and the fragments that remain of contractions.
+DEFAULT_STOP_WORDS = """
+    a about above after again against all also am an and any are aren as at be because been before being below between
+    both but by can could couldn d did didn do does doesn doing don down during each either few for from had hadn has
+    hasn have haven having he her here hers herself him himself his how i if in into is isn it its itself just ll m may
+    me might more most must my myself neither no nor not of off on once only onto or other our ours ourselves out over
+    re s shall she should shouldn since so some such t than that the their theirs them themselves then there these they
+    this those though through to too under until up upon us ve very was wasn we were weren what when where whether which
+    while who whom whose why will with within without would wouldn yet you your yours yourself yourselves
+""".split()
+
 # Cleaned text holds no other kind of word, so list entries of any other kind can never apply.
 _PLAIN_WORD = r"\A[a-z]+\z"
 
@@ -72,6 +83,17 @@ class Lemmatizer:
         head = replacements.limit(max_inline_words + 1).collect()
         return cls(dict(sorted(head)) if len(head) <= max_inline_words else materialize(replacements, "lemmas"))
 
+    @classmethod
+    def with_defaults(
+        cls, spark: SparkSession, stop_words: DataFrame | None = None, noun_lexicon: DataFrame | None = None
+    ) -> Lemmatizer:
+        """Like :meth:`from_word_lists`, with English stop words or an empty lexicon for a list that is missing."""
+        if stop_words is None:
+            stop_words = literal_table(spark, zip(DEFAULT_STOP_WORDS), "word string")
+        if noun_lexicon is None:
+            noun_lexicon = literal_table(spark, [], "noun string, irregular_form string")
+        return cls.from_word_lists(stop_words, noun_lexicon)
+
     def transform(self, rows: DataFrame, text: str = "ticket_text", output: str = "lemma_text") -> DataFrame:
         """Add the lemmas of the column ``text``, joined by single spaces."""
         tokenized = rows.withColumn("_tokens", F.split(letters_and_spaces(F.coalesce(text, F.lit(""))), " "))

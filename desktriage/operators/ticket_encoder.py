@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.functions.ballots import class_at, class_index
+from desktriage.functions.vectors import literal_array
 from desktriage.layout import NUMERIC_FEATURES
 from desktriage.operators.cleaning import clean_fields, process_text
 from desktriage.operators.encoders import Levels, Scaling, Vocabulary
@@ -83,9 +84,13 @@ class TicketEncoder:
 
     def entries(self, encoded: DataFrame, *keep: str) -> DataFrame:
         """``features`` as rows of ``feature_index, value``: all numeric features, and the others where not 0."""
-        numeric = F.col("feature_index").between(self.text_width, self.text_width + len(self.scaling.means) - 1)
-        exploded = encoded.select(*keep, F.posexplode(vector_to_array("features")).alias("feature_index", "value"))
-        return exploded.where(numeric | (F.col("value") != 0))
+        numeric, vector = range(self.text_width, self.text_width + len(self.scaling.means)), F.unwrap_udt("features")
+        stored = F.coalesce(vector["indices"], literal_array(range(self.width), "int"))
+        positions = F.array_union(stored, literal_array(numeric, "int"))
+        pairs = F.arrays_zip(positions, vector["values"])
+        exploded = encoded.select(*keep, F.inline(pairs).alias("feature_index", "value"))
+        is_numeric = F.col("feature_index").between(numeric.start, numeric.stop - 1)
+        return exploded.withColumn("value", F.zeroifnull("value")).where(is_numeric | (F.col("value") != 0))
 
     def label_code(self, label: str) -> Column:
         """The code, from 0, of the value in the column ``label``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,22 @@ from desktriage.layout import CATEGORIES, LABELS, MEASURES, NUMERIC_FEATURES, SE
 from desktriage.operators.cleaning import LengthBounds, clean_fields, fit_medians, process_text, unify_categories
 from desktriage.operators.dedup import keep_first
 from desktriage.operators.encoders import Levels, Scaling, Vocabulary
-from desktriage.operators.intake import flatten_records
+from desktriage.operators.intake import accepted_records, flatten_records, rejected_records
 from desktriage.operators.lemmas import Lemmatizer
+from desktriage.operators.ranking import number_rows
 from desktriage.operators.splits import sample_exactly, slice_from, stratified_split
 from desktriage.operators.ticket_encoder import TicketEncoder
 from desktriage.operators.wide import with_first_side_rows
 from desktriage.runtime import concurrently, materialize
 from desktriage.sources.releases import Release
 from desktriage.sources.schemas import METADATA_FIELDS, METRIC_FIELDS
-from desktriage.sources.tables import read_table, read_tables
+from desktriage.sources.tables import has_table, read_table, read_tables
 
 DENSE_INPUTS = (*LABELS, *TEXT_STATISTICS, *MEASURES, *CATEGORIES)
 ENCODER_INPUTS = (*DENSE_INPUTS, "lemma_text")
 
+WORD_LISTS = ("stop_words", "noun_lexicon")
+
 BACKGROUND_SIZE = 20
 TAIL_START = Fraction(4, 5)
 TAIL_SIZE = 10
@@ -39,6 +43,19 @@ def read_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticket_intake").dropDuplicates(["record_id"])
 
 
+def numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted records with an ``id`` from 1. Only their keys are sorted; the records are shuffled once."""
+    accepted = accepted_records(read_table(spark, data_dir, "ticket_intake")).dropDuplicates(["record_id"])
+    positions = number_rows(accepted.select("record_id"), ["record_id"])
+    ids = positions.select("record_id", (F.col("position") + 1).alias("id"))
+    return materialize(flatten_records(accepted).join(ids, "record_id"), "records")
+
+
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected intake record once, with its ``reason``."""
+    return rejected_records(read_table(spark, data_dir, "ticket_intake")).dropDuplicates(["record_id"])
+
+
 def encode_intake(spark: SparkSession, data_dir: str, encoder: TicketEncoder) -> DataFrame:
     """``record_id, ticket_id, features`` for every intake record that holds a ticket."""
     records = flatten_records(read_intake(spark, data_dir).where(F.isnotnull("ticket")))
@@ -46,8 +63,12 @@ def encode_intake(spark: SparkSession, data_dir: str, encoder: TicketEncoder) ->
 
 
 def read_lemmatizer(spark: SparkSession, data_dir: str) -> Lemmatizer:
-    """The lemmatizer for the word lists of a data folder."""
-    return Lemmatizer.from_word_lists(*read_tables(spark, data_dir, ("stop_words", "noun_lexicon")))
+    """The lemmatizer for the word lists of a data folder; the defaults stand in for those that it lacks."""
+
+    def read(name: str) -> DataFrame | None:
+        return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else None
+
+    return Lemmatizer.with_defaults(spark, *concurrently(spark, [partial(read, name) for name in WORD_LISTS]))
 
 
 @dataclass(frozen=True)
@@ -86,7 +107,11 @@ class Corpus:
 
 
 def build_corpus(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ENCODER_INPUTS, release: Release | None = None
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ENCODER_INPUTS,
+    release: Release | None = None,
+    lemmatizer: Lemmatizer | None = None,
 ) -> Corpus:
     """Deduplicate the store and process every message once, into a release or else into the shared folder.
 
@@ -94,7 +119,7 @@ def build_corpus(
     """
     side_fields = {"customer_metrics": METRIC_FIELDS, "ticket_metadata": METADATA_FIELDS}
     tables = ["tickets", *(name for name, fields in side_fields.items() if set(fields) & set(columns))]
-    steps = [lambda: read_tables(spark, data_dir, tables), lambda: read_lemmatizer(spark, data_dir)]
+    steps = [lambda: read_tables(spark, data_dir, tables), lambda: lemmatizer or read_lemmatizer(spark, data_dir)]
     (source, *sides), lemmatizer = concurrently(spark, steps)
     tickets = process_text(with_first_side_rows(keep_first(source), *sides), lemmatizer)
     wanted = tickets.select(*dict.fromkeys(["ticket_id", "id", "text_missing", "word_count", *columns]))

@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the table ``name``."""
+    return _find(spark, data_dir, name) is not None
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[DataFrame]:
     """Several tables of a data folder, which are listed and checked side by side."""
     return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
@@ -62,13 +67,17 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str
     return f"{count}:{digest}"
 
 
-def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+def _find(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """A table is looked for in the folder's newest release, if jobs publish to it, and then in the folder itself."""
     release = latest_release(spark, data_dir)
-    for folder in (release.folder, data_dir) if release else (data_dir,):
-        if files.exists(spark, path := f"{folder}/{name}.parquet"):
-            return path
-    raise FileNotFoundError(f"Table '{name}' is missing from {data_dir}.")
+    paths = [f"{folder}/{name}.parquet" for folder in ((release.folder, data_dir) if release else (data_dir,))]
+    return next(filter(partial(files.exists, spark), paths), None)
+
+
+def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+    if not (path := _find(spark, data_dir, name)):
+        raise FileNotFoundError(f"Table '{name}' is missing from {data_dir}.")
+    return path
 
 
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:

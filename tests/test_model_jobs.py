@@ -6,15 +6,20 @@ import numpy as np
 import pytest
 
 from desktriage.layout import STRATEGIES
-from desktriage.plans import dashboard, routing, selection, study, training
+from desktriage.models.base import ConstantModel
+from desktriage.operators.lemmas import DEFAULT_STOP_WORDS
+from desktriage.plans import cleaning, dashboard, retraining, routing, selection, study, training
 from desktriage.plans.features_sql import TEXT_ONLY_FEATURES
 from desktriage.plans.sampling_sql import ASSIGN_FOLDS
+from desktriage.plans.stages import load_encoder
+from desktriage.plans.store_sql import LOAD_TICKET_STORE
 from desktriage.plans.suite import STACKED_MEMBERS, load_router
 from desktriage.plans.training_sql import KNN_CLASSIFY
 from desktriage.sources.releases import latest_release
 from desktriage.sources.schemas import SCHEMAS
+from desktriage.sources.tables import Store
 from tests.odd_rows import BIG
-from tests.support import assert_same_rows, nearest_by_brute_force, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, nearest_by_brute_force, read_rows, run_sql, write_rows, write_tables
 
 MEMBERS = ["knn", "decision_tree", "random_forest", "logistic_regression", "svm"]
 
@@ -42,6 +47,77 @@ def test_single_classifiers_beat_chance_on_the_validation_tickets(outcome):
     assert checked_accuracy(outcome.rows.to_pandas()) > 0.4
 
 
+@pytest.mark.parametrize("job", [training.logistic_regression_classify])
+def test_logistic_probabilities_are_those_of_the_penalized_optimum(outcome):
+    tickets = sorted(outcome.release.read("vectors").collect())
+    points = np.array([[*row.features.toArray(), 1] for row in tickets])
+    is_train = np.array([row.split == "train" for row in tickets])
+    labels = np.array([row.department for row in tickets])[is_train]
+    inputs, targets = points[is_train], labels[:, None] == np.unique(labels)
+
+    def shares(margins):
+        raised = np.exp(margins - margins.max(axis=1, keepdims=True))
+        return raised / raised.sum(axis=1, keepdims=True)
+
+    penalty = np.diag([1.0] * (points.shape[1] - 1) + [0])
+    inverse, weights = np.linalg.inv(inputs.T @ inputs / 2 + penalty), np.zeros((points.shape[1], targets.shape[1]))
+    ahead = weights
+    for step in range(1_000):
+        gradient = inputs.T @ (shares(inputs @ ahead) - targets) + penalty @ ahead
+        weights, previous = ahead - inverse @ gradient, weights
+        ahead = weights + step / (step + 3) * (weights - previous)
+    found = outcome.rows.to_pandas()
+    assert checked_accuracy(found) > 0.4
+    probabilities = found.pivot(index="ticket_id", columns="candidate", values="probability").to_numpy()
+    assert probabilities == pytest.approx(shares(points[~is_train] @ weights), abs=0.005)
+
+
+@pytest.mark.parametrize("job", [routing.train_routers])
+def test_the_routers_reports_describe_their_saved_models(outcome):
+    reports = outcome.rows.to_pandas().query("model == 'weighted_voting'")
+    vectors = outcome.release.read("vectors").where("split = 'validation'")
+    for label in ("department", "priority"):
+        scored = load_router(outcome.release, label).transform(vectors).select(label, "prediction").toPandas()
+        recall = (scored[label] == scored.prediction).groupby(scored[label]).mean()
+        reported = reports[reports.target == label].set_index("label").loc[recall.index]
+        assert reported.recall.tolist() == pytest.approx(recall.tolist())
+        assert reported.support.to_dict() == scored[label].value_counts().to_dict()
+
+
+def test_a_store_without_word_lists_is_cleaned_with_the_built_in_ones(spark, data_dir, tmp_path):
+    for table in Store._fields:
+        write_rows(tmp_path / "bare" / f"{table}.parquet", table, read_rows(data_dir, table))
+    found = retraining.train_from_bare_store(spark, str(tmp_path / "bare"), str(tmp_path / "models"))
+    store = {table: read_rows(data_dir, table) for table in Store._fields}
+    spelled_out = write_tables(tmp_path / "full", **store, stop_words=[{"word": word} for word in DEFAULT_STOP_WORDS])
+    validation = found.where("split = 'validation'").select("ticket_id", "predicted")
+    assert_same_rows(validation, run_sql(KNN_CLASSIFY, spelled_out).select(["ticket_id", "predicted"]))
+    prepared = cleaning.prepare_tickets(spark, str(tmp_path / "bare")).select("ticket_id", "lemma_text")
+    assert_same_rows(found.where("split <> 'trimmed'").select(prepared.columns), prepared)
+    assert found.count() == len({row["ticket_id"] for row in store["tickets"]})
+    saved = load_encoder(latest_release(spark, str(tmp_path / "models"))).lemmatizer
+    assert saved.replacements == dict.fromkeys(DEFAULT_STOP_WORDS, "")
+
+
+def test_retraining_is_judged_on_tickets_that_neither_version_has_seen(spark, data_dir, routers, tmp_path):
+    comparison = retraining.retrain_with_new_tickets(spark, data_dir, str(tmp_path), routers).toPandas()
+    written = latest_release(spark, f"{tmp_path}/store")
+    tables = {table: read_rows(written.folder if table in Store._fields else data_dir, table) for table in SCHEMAS}
+    accepted = run_sql(LOAD_TICKET_STORE, data_dir).sort_by("id")["ticket_id"].to_pylist()
+    for table in Store._fields:
+        added = sorted(tables[table], key=lambda row: row["id"])[len(read_rows(data_dir, table)) :]
+        assert [row["ticket_id"] for row in added] == accepted
+
+    enlarged = write_tables(tmp_path / "enlarged", **tables)
+    trained_on = [run_sql(ASSIGN_FOLDS, folder)["ticket_id"].to_pylist() for folder in (data_dir, enlarged)]
+    labelled = run_sql(KNN_CLASSIFY, enlarged).to_pandas()
+    unseen, rows = labelled[~labelled.ticket_id.isin(trained_on[0])], comparison.set_index(["version", "model"])
+    assert len(rows) == 8 and set(rows.n_evaluated) == {len(unseen)}
+    assert [rows.n_train[version, "baseline"] for version in ("current", "retrained")] == list(map(len, trained_on))
+    assert rows.accuracy["retrained", "baseline"] == pytest.approx((unseen.actual == unseen.predicted).mean())
+    assert comparison.query("model != 'baseline'").accuracy.min() > 0.4
+
+
 def test_votes_follow_from_the_members_and_beat_the_baseline(spark, larger_sample_dir, tmp_path):
     rows = dict(list(training.train_voting_suite(spark, larger_sample_dir, str(tmp_path)).toPandas().groupby("model")))
     hard = rows.pop("hard_voting")
@@ -62,10 +138,16 @@ def test_votes_follow_from_the_members_and_beat_the_baseline(spark, larger_sampl
     assert dict(written) == pytest.approx({member: accuracy[member] for member in MEMBERS})
 
 
-def test_priority_is_predicted_better_than_by_its_commonest_value(spark, larger_sample_dir):
-    candidates = training.priority_classify(spark, larger_sample_dir).toPandas()
+def test_priority_is_predicted_better_than_by_its_commonest_value(spark, larger_sample_dir, tmp_path):
+    candidates = training.priority_classify(spark, larger_sample_dir, str(tmp_path)).toPandas()
     assert checked_accuracy(candidates) > candidates.actual.value_counts(normalize=True).max()
 
+    ConstantModel(["general"]).save(latest_release(spark, str(tmp_path)).path("models/department"))
+    routed = routing.triage_new_tickets(spark, larger_sample_dir, models=str(tmp_path)).toPandas()
+    records = [record for record in read_rows(larger_sample_dir, "ticket_intake") if record["ticket"]]
+    actual = routed.record_id.map({record["record_id"]: record["ticket"]["priority"] for record in records})
+    assert (routed.predicted_priority == actual).sum() > actual.value_counts().max()
+
 
 @pytest.mark.parametrize("job", [training.out_of_fold_probabilities])
 def test_out_of_fold_probabilities_cover_each_train_ticket_and_member(data_dir, outcome):
