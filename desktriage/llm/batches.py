@@ -47,10 +47,12 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     return ((rows.column(0).to_numpy(), rows["text"].to_pylist()) for rows in portions(batches, chunk_bytes))
 
 
-def portions(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in smaller batches, each with about ``chunk_bytes`` of ``text``."""
+def portions(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, each with about ``chunk_bytes`` in a binary column."""
     for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
+        for rows in slices(pc.binary_length(batch[column]).to_numpy(), chunk_bytes):
             yield batch[rows]
 
 
@@ -65,15 +67,23 @@ def map_groups(
     def bounds(batch: pa.RecordBatch) -> np.ndarray:
         return run_bounds(*(batch[key].to_numpy() for key in keys))
 
+    def whole(parts: list[pa.RecordBatch]) -> Iterator[Columns]:
+        if parts:
+            groups = pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+            yield from work(groups, bounds(groups))
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held = None
+        """The last group of a batch may go on in the next, so it is held back."""
+        held = []
         for batch in batches:
-            held = batch if held is None else pa.concat_batches([held, batch])
-            if len(complete := bounds(held)[:-1]) > 1:
-                yield from work(held[: complete[-1]], complete)
-                held = held[complete[-1] :]
-        if held is not None and len(held):
-            yield from work(held, bounds(held))
+            cuts = bounds(batch)
+            if held and all(batch[key][0] == held[0][key][0] for key in keys):
+                held, cuts = [*held, batch[: cuts[1]]], cuts[1:]
+            if len(cuts) > 1:
+                yield from whole(held)
+                yield from whole([batch[cuts[0] : cuts[-2]]] * (len(cuts) > 2))
+                held = [batch[cuts[-2] :]]
+        yield from whole(held)
 
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), task, schema)
 

@@ -43,7 +43,7 @@ from desktriage.llm.batches import (
 from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_blocks
 from desktriage.llm.corpus import one_row_per_id, texts_of
 from desktriage.llm.scratch import store, stores_result
-from desktriage.llm.shards import count_cells, map_shards, records_of
+from desktriage.llm.shards import PACKETS, Parts, Shards, count_cells, records_of
 
 _LINE = ["doc_id", "line"]
 _POSTING = np.dtype(
@@ -129,9 +129,10 @@ def _suspects(distinct: DataFrame, least: Fraction) -> DataFrame:
     n_postings = (distinct.agg(F.sum(F.length("prefix"))).first()[0] or 0) // 4
     recurring = map_batches(distinct.select("prefix"), _count_recurring, "word long, n long").groupBy("word").sum("n")
     crowded = recurring.where(F.col("sum(n)") > max(_CROWDED_LENGTH, _CROWDED_SHARE * n_postings)).collect()
-    post = partial(_post, np.array([row.word for row in crowded], np.uint32))
+    post, shards = partial(_post, np.array([row.word for row in crowded], np.uint32)), Shards(_POSTING, n_postings)
+    postings = map_batches(distinct, lambda batches: shards.packets(post(batches)), PACKETS)
     layout = "anchor long, doc_id long, line int, size int"
-    return map_shards(distinct, post, _POSTING, n_postings, partial(_filter_pairs, least), layout).distinct()
+    return shards.map(postings, partial(_filter_pairs, least), layout).distinct()
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -178,9 +179,9 @@ def _count_recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield words[notable], counts[notable]
 
 
-def _post(crowded: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _post(crowded: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Parts:
     """Postings, whose ``rest`` counts the line's words from this one on. Crowded lists have 0 and go everywhere."""
-    for batch in batches:
+    for batch in portions(batches, column="prefix"):
         words, bounds = unpacked(batch["prefix"], np.uint32)
         columns = {name: batch[name].to_numpy() for name in (*_LINE, "size")}
         lines = records_of(_POSTING, **columns, bitmap=unpacked(batch["bitmap"], np.uint64)[0].reshape(-1, 2))

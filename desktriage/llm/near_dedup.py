@@ -30,12 +30,22 @@ from desktriage.llm.arrays import (
     similar_rows,
     split_words,
 )
-from desktriage.llm.batches import Columns, TextChunks, flattened, map_groups, map_texts, packed, unpacked
+from desktriage.llm.batches import (
+    Columns,
+    TextChunks,
+    flattened,
+    map_batches,
+    map_groups,
+    map_texts,
+    packed,
+    portions,
+    unpacked,
+)
 from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_blocks
 from desktriage.llm.components import connected_components
 from desktriage.llm.corpus import texts_of, without_documents
 from desktriage.llm.scratch import join_summary, store, stores_result
-from desktriage.llm.shards import records_of, repeated_records
+from desktriage.llm.shards import PACKETS, Parts, Shards, records_of, tied
 from desktriage.runtime import broadcast_if_small
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("coordinate", "<u2"), ("repeated", "?")])
@@ -112,8 +122,9 @@ def _prefixes(firsts: DataFrame, coordinates: int, needed: int) -> DataFrame:
 
     A list is named after its first document, so that the many lists which the same documents share become one.
     """
-    signatures = firsts.select("doc_id", "signature")
-    colliding = repeated_records(signatures, partial(_post, coordinates), _POSTING, firsts.count() * coordinates)
+    signatures, shards = firsts.select("doc_id", "signature"), Shards(_POSTING, firsts.count() * coordinates)
+    posted = map_batches(signatures, lambda batches: shards.by_key(_post(coordinates, batches)), PACKETS)
+    colliding = shards.map(posted, _collisions, "key long, doc_id long, coordinate int")
     per_document = colliding.groupBy("doc_id").agg(F.collect_list(F.struct("key", "coordinate")).alias("postings"))
     promising = per_document.where(F.size("postings") >= needed)
     postings = store(promising.select("doc_id", F.inline("postings")), "postings")
@@ -176,14 +187,19 @@ def _sketch(shingle: int, coordinates: int, chunks: TextChunks) -> Iterator[Colu
         yield ids, sizes, digests, packed(np.stack(minima, axis=1), bounds_of((sizes > 0) * coordinates))
 
 
-def _post(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
+def _post(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Parts:
+    for batch in portions(batches, column="signature"):
         coordinate = np.tile(np.arange(coordinates), len(batch))
         keys = combine(mix(unpacked(batch["signature"], np.uint64)[0]), coordinate)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), coordinates)
         yield keys, records_of(_POSTING, key=keys, doc_id=doc_ids, coordinate=coordinate)
 
 
+def _collisions(shard: np.ndarray) -> Iterator[Columns]:
+    postings = tied(shard)
+    yield [postings[name].copy() for name in ("key", "doc_id", "coordinate")]
+
+
 def _link_cells(needed: int, similarity: Fraction, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
     """Links between labels that connect whatever the similar pairs of each cell would."""
     signatures = unpacked(batch["signature"], np.uint64)[0].reshape(len(batch), -1)

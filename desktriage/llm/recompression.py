@@ -9,7 +9,7 @@ there stands for the window, and only windows whose symbol occurs twice are veri
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,12 +21,21 @@ from pyspark.sql import functions as F
 from desktriage.llm.arrays import bounds_of, combine, hash_windows, mix, ranges, run_bounds, split_words
 from desktriage.llm.batches import Columns, map_batches, portions, text_chunks
 from desktriage.llm.corpus import corpus_size, texts_of
-from desktriage.llm.repeats import BLOCK_FIELDS, MAX_WIDTH, covered_spans, extents, gaps, repeated_windows
-from desktriage.llm.scratch import store, stores_result
-from desktriage.llm.shards import records_of, repeated_records
+from desktriage.llm.repeats import (
+    BLOCK_FIELDS,
+    MAX_WIDTH,
+    compare_blocks,
+    covered_spans,
+    extents,
+    gaps,
+    repeated_windows,
+)
+from desktriage.llm.scratch import store
+from desktriage.llm.shards import Parts, Shards, records_of
 
 _BLOCK = np.dtype(BLOCK_FIELDS)
-_BYTES_PER_WORD = 6
+# Only for sizing shards: how many blocks begin within the length of a window, and the length of a word.
+_BLOCKS_PER_WINDOW, _BYTES_PER_WORD = 4, 6
 
 
 class _Step(NamedTuple):
@@ -50,19 +59,13 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     if not 1 <= window <= MAX_WIDTH:
         raise ValueError(f"window must be from 1 to {MAX_WIDTH}.")
     texts = texts_of(docs)
-    marked = texts.join(_repeated_passages(texts, window), "doc_id", "left")
+    shards = Shards(_BLOCK, _BLOCKS_PER_WINDOW * corpus_size(texts)[1] // (_BYTES_PER_WORD * window))
+    compared = store(compare_blocks(texts, partial(_cut_blocks, window), shards), "blocks")
+    marked = texts.join(repeated_windows(compared, texts, partial(_hash_passages, window)), "doc_id", "left")
     layout = "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, text binary"
     return map_batches(marked, partial(_cut_spans, window), layout).withColumn("text", F.col("text").cast("string"))
 
 
-@stores_result
-def _repeated_passages(texts: DataFrame, window: int) -> DataFrame:
-    n_blocks = 4 * corpus_size(texts)[1] // (_BYTES_PER_WORD * window)
-    shared = repeated_records(texts, partial(_deal_blocks, window), _BLOCK, n_blocks)
-    blocks = store(shared.withColumnRenamed("key", "group"), "blocks")
-    return repeated_windows(blocks, texts, partial(_hash_passages, window))
-
-
 def interior_symbols(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The name and the first word of the symbol that stands for each window. ``first`` are their rising starts.
 
@@ -125,12 +128,12 @@ def _longest_symbols(names: np.ndarray, lengths: np.ndarray, low: np.ndarray, hi
     return np.repeat(best.astype(np.uint32), np.diff(runs))
 
 
-def _hash_passages(window: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _hash_passages(window: int, texts: list[bytes]) -> tuple[Callable, np.ndarray]:
     words = split_words(texts)
-    return hash_windows(words.hashes(), window), words.bounds
+    return hash_windows(words.hashes(), window).take, words.bounds
 
 
-def _deal_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cut_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Parts:
     """A record for each block of consecutive windows that the same symbol stands for."""
     for ids, texts in text_chunks(batches):
         words = split_words(texts)
@@ -140,7 +143,7 @@ def _deal_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tup
         blocks = run_bounds(names, starts)
         keys, first, n_windows = names[blocks[:-1]], first[blocks[:-1]], np.diff(blocks)
         row = np.searchsorted(words.bounds, first, "right") - 1
-        extent = extents(hash_windows(hashes, window), first, n_windows)
+        extent = extents(hash_windows(hashes, window).take, first, n_windows)
         yield keys, records_of(
             _BLOCK, key=keys, extent=extent, doc_id=ids[row], first=first - words.bounds[row], n_windows=n_windows
         )

@@ -11,71 +11,74 @@ Texts are compared by 64-bit hashes within a group or shard, so a window is take
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desktriage.llm.arrays import combine, owners, ranges
-from desktriage.llm.batches import flattened, portions
-from desktriage.llm.scratch import join_summary, store
-from desktriage.llm.shards import records_of, repeated_records
+from desktriage.llm.arrays import combine, owners, ranges, run_bounds
+from desktriage.llm.batches import Columns, map_batches, packed, portions, unpacked
+from desktriage.llm.scratch import stores_result
+from desktriage.llm.shards import PACKETS, Parts, Shards, records_of, twins
 
-# Gives a hash of the window at every position of some texts, and the position at which each text starts.
-WindowHasher = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+# From some texts, makes a function that hashes the windows at given positions, and the position of each text.
+WindowHasher = Callable[[list[bytes]], tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]]
 
+# The ``key`` of a block names its group.
 BLOCK_FIELDS = [
-    ("key", "<u8"), ("extent", "<u8"), ("doc_id", "<i8"), ("first", "<i4"), ("n_windows", "<u2"), ("repeated", "?"),
+    ("key", "<u8"),
+    ("extent", "<u8"),
+    ("doc_id", "<i8"),
+    ("first", "<i4"),
+    ("n_windows", "<u2"),
+    ("repeated", "?"),
+    ("contested", "?"),
 ]
-MAX_WIDTH = 2**16 - 1
+MAX_WIDTH = 2**15
 # There may be a hash for every byte, so less text fits into the cache than usual.
 WINDOW_CHUNK_BYTES = 2**16
 
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("first", "<i4"), ("repeated", "?")])
+_RANGE = np.dtype([("key", "<u8"), ("first", "<i4"), ("n_windows", "<i4")])
 
 
-def extents(windows: np.ndarray, first: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+def extents(hash_windows: Callable[[np.ndarray], np.ndarray], first: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     """A hash of what each block covers. No block has more windows than one is wide, so its outer two cover all."""
-    return combine(combine(windows[first], windows[first + n_windows - 1]), n_windows)
+    return combine(combine(hash_windows(first), hash_windows(first + np.maximum(n_windows, 1) - 1)), n_windows)
 
 
-def repeated_windows(blocks: DataFrame, texts: DataFrame, hash_windows: WindowHasher) -> DataFrame:
-    """For each document that has any, the ``repeats``: ranges ``(first, n_windows)`` of windows that occur twice.
+def compare_blocks(rows: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Parts], shards: Shards) -> DataFrame:
+    """For each document with a block that is not alone in its group: ranges that are ``repeats``, and ``contested``."""
+    dealt = map_batches(rows, lambda batches: _by_group(shards, blocks(batches)), PACKETS)
+    judged = shards.map(dealt, lambda shard: shards.by_document(_judge_blocks(shard)), PACKETS)
+    return shards.map(judged, _list_blocks, "doc_id long, repeats binary, contested binary, n_contested long")
 
-    ``blocks`` is a stored table of ``group``, ``extent``, ``doc_id``, ``first`` and ``n_windows``.
-    """
-    place = ["doc_id", "first", "n_windows"]
-    variants = blocks.groupBy("group", "extent").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("one"))
-    variants = store(variants.select("group", "extent", "copies", "one.*"), "variants")
-    whole = blocks.join(variants.where("copies > 1"), ["group", "extent"], "left_semi").select(*place)
-
-    unsettled = variants.groupBy("group").agg(((F.count("*") > 1) & (F.min("copies") == 1)).alias("is_open"))
-    contested = join_summary(variants, unsettled.where("is_open"), "group", "left_semi").groupBy("doc_id")
-    wanted = contested.agg(F.collect_list(F.struct("group", "first", "n_windows")).alias("blocks"), F.sum("n_windows"))
-    wanted = store(wanted.toDF("doc_id", "blocks", "n_windows"), "contested")
-    n_windows = wanted.agg(F.sum("n_windows")).first()[0] or 0
-    single = repeated_records(texts.join(wanted, "doc_id"), partial(_deal_windows, hash_windows), _WINDOW, n_windows)
 
-    found = whole.union(single.select("doc_id", "first", F.lit(1))).repartition("doc_id")
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n_windows")).alias("repeats"))
+@stores_result
+def repeated_windows(compared: DataFrame, texts: DataFrame, hasher: WindowHasher) -> DataFrame:
+    """Complete the stored ``repeats`` of :func:`compare_blocks` with the contested windows that occur twice."""
+    shards = Shards(_WINDOW, compared.agg(F.sum("n_contested")).first()[0] or 0)
+    wanted = texts.join(compared.where("n_contested > 0").select("doc_id", "contested"), "doc_id")
+    dealt = map_batches(wanted, lambda batches: shards.by_key(_windows(hasher, batches)), PACKETS)
+    single = shards.map(shards.ties_by_document(dealt), _list_windows, "doc_id long, single binary")
+    repeats = F.concat("repeats", F.coalesce("single", F.lit(b"")))
+    return compared.join(single, "doc_id", "left").select("doc_id", repeats.alias("repeats"))
 
 
 def covered_spans(repeats: pa.Array, width: int) -> Iterator[list[tuple[int, int]]]:
     """For each row of ``repeats``, the longest runs ``(start, stop)`` of positions that its windows cover."""
-    entries, bounds = flattened(repeats)
+    entries, bounds = unpacked(repeats.fill_null(b""), _RANGE)
     # With its row in the upper half, a position of one document can never touch one of another.
-    starts = owners(bounds) << 32 | entries.field("first").to_numpy()
+    starts = owners(bounds) << 32 | entries["first"]
     order = np.argsort(starts)
-    stops = np.maximum.accumulate((starts + entries.field("n_windows").to_numpy() + width - 1)[order])
-    starts = starts[order]
+    starts, stops = starts[order], np.maximum.accumulate((starts + entries["n_windows"] + width - 1)[order])
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = starts[1:] > stops[:-1]
     starts, stops = starts[apart[:-1]], stops[apart[1:]]
     spans = list(zip((starts % 2**32).tolist(), (stops % 2**32).tolist(), strict=True))
-    cuts = np.searchsorted(starts, np.arange(len(bounds)) << 32).tolist()
-    return (spans[start:stop] for start, stop in zip(cuts, cuts[1:], strict=False))
+    return (spans[start:stop] for start, stop in pairwise(np.searchsorted(starts, np.arange(len(bounds)) << 32)))
 
 
 def gaps(spans: list[tuple[int, int]]) -> Iterator[slice]:
@@ -83,14 +86,69 @@ def gaps(spans: list[tuple[int, int]]) -> Iterator[slice]:
     return map(slice, [0, *(stop for _, stop in spans)], [*(start for start, _ in spans), None])
 
 
-def _deal_windows(
-    hash_windows: WindowHasher, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _by_group(shards: Shards, parts: Parts) -> Iterator[Columns]:
+    """Only one block of a group in each delivery goes to the group's shard, marked with what the others have shown.
+
+    Further extents are contested in any case and go by their extent. Further copies are settled and go anywhere.
+    """
+    for hashes, blocks in shards.deliveries(parts):
+        blocks["repeated"] = False
+        earlier, copies = twins(variants := combine(hashes, blocks["extent"]))
+        blocks["repeated"][earlier] = blocks["repeated"][copies] = True
+        distinct = np.delete(np.arange(len(blocks)), copies)
+        earlier, rivals = (distinct[positions] for positions in twins(hashes[distinct]))
+        blocks["contested"][earlier] = blocks["contested"][rivals] = True
+        hashes[rivals], hashes[copies] = variants[rivals], combine(variants[copies], copies)
+        yield from shards.packets([(hashes, blocks)])
+
+
+def _judge_blocks(shard: np.ndarray) -> np.ndarray:
+    accompanied = shard["repeated"] | shard["contested"]
+    accompanied[np.concatenate(twins(shard["key"]))] = True
+    blocks = shard.compress(accompanied)
+    blocks = blocks.take(np.lexsort((blocks["extent"], blocks["key"])))
+    variants = run_bounds(blocks["key"], blocks["extent"])
+    firsts, copies = variants[:-1], np.diff(variants)
+    blocks["repeated"] |= np.repeat(copies > 1, copies)
+    groups = run_bounds(blocks["key"])
+    is_open = np.logical_or.reduceat(blocks["contested"] | ~blocks["repeated"], groups[:-1])
+    blocks["contested"] = False
+    blocks["contested"][firsts] = is_open[owners(groups)[firsts]]
+    return blocks
+
+
+def _list_blocks(shard: np.ndarray) -> Iterator[Columns]:
+    blocks = shard.take(np.lexsort((shard["first"], shard["doc_id"])))
+    starts = run_bounds(blocks["doc_id"])[:-1]
+    ids, whole, contested = blocks["doc_id"][starts], *(blocks.compress(blocks[f]) for f in ("repeated", "contested"))
+    listed = records_of(_RANGE, **{name: contested[name] for name in _RANGE.names})
+    yield (
+        ids,
+        _ranges_per_document(ids, whole, whole["n_windows"]),
+        packed(listed, np.append(contested["doc_id"].searchsorted(ids), len(listed))),
+        np.add.reduceat(blocks["n_windows"] * blocks["contested"], starts, dtype=np.int64),
+    )
+
+
+def _list_windows(shard: np.ndarray) -> Iterator[Columns]:
+    windows = shard.take(np.lexsort((shard["first"], shard["doc_id"])))
+    ids = np.unique(windows["doc_id"])
+    yield ids, _ranges_per_document(ids, windows, np.ones(len(windows), np.int64))
+
+
+def _ranges_per_document(ids: np.ndarray, records: np.ndarray, n_windows: np.ndarray) -> pa.Array:
+    """Sorted records as one packed row for each id, in which neighbours have become one range."""
+    ends = np.cumsum(n_windows, dtype=np.int64)
+    runs = run_bounds(records["doc_id"], records["first"] + n_windows - ends)
+    merged = records_of(_RANGE, first=records["first"][runs[:-1]], n_windows=np.diff(ends[runs[1:] - 1], prepend=0))
+    return packed(merged, np.append(records["doc_id"][runs[:-1]].searchsorted(ids), len(merged)))
+
+
+def _windows(hasher: WindowHasher, batches: Iterator[pa.RecordBatch]) -> Parts:
     for rows in portions(batches, WINDOW_CHUNK_BYTES):
-        windows, text_starts = hash_windows(rows["text"].to_pylist())
-        blocks, bounds = flattened(rows["blocks"])
-        counts = blocks.field("n_windows").to_numpy()
-        row, first = np.repeat(owners(bounds), counts), ranges(blocks.field("first").to_numpy(), counts)
-        keys = windows[text_starts[row] + first]
-        shards = combine(keys, np.repeat(blocks.field("group").to_numpy(), counts))
-        yield shards, records_of(_WINDOW, key=keys, doc_id=rows["doc_id"].to_numpy()[row], first=first)
+        hash_windows, text_starts = hasher(rows["text"].to_pylist())
+        blocks, bounds = unpacked(rows["contested"], _RANGE)
+        row, first = np.repeat(owners(bounds), blocks["n_windows"]), ranges(blocks["first"], blocks["n_windows"])
+        keys = hash_windows(text_starts[row] + first)
+        hashes = combine(keys, np.repeat(blocks["key"], blocks["n_windows"]))
+        yield hashes, records_of(_WINDOW, key=keys, doc_id=rows["doc_id"].to_numpy()[row], first=first)

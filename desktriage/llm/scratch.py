@@ -22,7 +22,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by the same keys. It is stored first, or Spark could not split the rows of a hot key."""
+    """Join rows to an aggregate by the same keys. It is stored first, or Spark could not split a hot key."""
     return rows.join(store(summary, "summary"), keys, how)
 
 

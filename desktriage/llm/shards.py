@@ -6,21 +6,25 @@ Spark's cost per row would dwarf the work on such records, so those bound for th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from desktriage.llm.arrays import combine, run_bounds
+from desktriage.llm.arrays import combine, mix, run_bounds
 from desktriage.llm.batches import Columns, TextChunks, map_batches, map_groups, map_texts, packed, unpacked
 
-_RECORDS_PER_SHARD = 2**17
-_RECORDS_PER_DELIVERY = 2**19
+PACKETS = "shard long, records binary"
+
+_RECORDS_PER_SHARD = 2**16
+_RECORDS_PER_PACKET = 128
+_LEAST_PER_DELIVERY, _MOST_PER_DELIVERY = 2**16, 2**20
 _CELLS_PER_SHARD = 2**12
 
-# Turns the batches of a partition into pairs of hashes, which choose the shards, and of the records to send there.
-Dealer = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Pairs of hashes, which choose the shards, and of the records to send there.
+Parts = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -31,57 +35,81 @@ def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def map_shards(
-    rows: DataFrame,
-    deal: Dealer,
-    layout: np.dtype,
-    n_records: int,
-    work: Callable[[np.ndarray], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Deal about ``n_records`` records out to shards of bounded size, and apply ``work`` to each shard."""
-    shards = 1 + n_records // _RECORDS_PER_SHARD
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for hashes, records in _deliveries(deal(batches)):
-            shard = (hashes % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(shard, kind="stable")
-            bounds = run_bounds(shard[order])
-            yield shard[order[bounds[:-1]]], packed(records.take(order), bounds)
+def twins(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each two keys that are equal and neighbours in sorted order."""
+    order = np.argsort(keys := np.ascontiguousarray(keys))
+    equal = np.flatnonzero(np.diff(keys[order]) == 0)
+    return order[equal], order[equal + 1]
 
-    def receive(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-        for start, stop in pairwise(bounds):
-            yield from work(unpacked(batch["records"][start:stop], layout)[0])
 
-    return map_groups(map_batches(rows, send, "shard long, records binary"), ["shard"], receive, schema)
+def tied(shard: np.ndarray) -> np.ndarray:
+    """Those records of a shard, dealt by :meth:`Shards.by_key`, whose ``key`` occurs more than once anywhere."""
+    repeated = shard["repeated"].copy()
+    repeated[np.concatenate(twins(shard["key"]))] = True
+    return shard.compress(repeated)
 
 
-def repeated_records(rows: DataFrame, deal: Dealer, layout: np.dtype, n_records: int) -> DataFrame:
-    """The records whose ``key`` occurs more than once, with a column for each field but the flag ``repeated``.
+@dataclass(frozen=True)
+class Shards:
+    """A way to deal about ``n_records`` out to shards of bounded size, in rows of the form :data:`PACKETS`."""
 
-    A key that repeats within one delivery needs no second opinion. Only one of its records goes to the key's shard,
-    to vouch for those from elsewhere, and the rest are spread evenly. So a frequent key overloads no shard.
-    """
-    names = [name for name in layout.names if name != "repeated"]
+    layout: np.dtype
+    n_records: int
 
-    def twins(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys := records["key"].copy())
-        equal = np.flatnonzero(np.diff(keys[order]) == 0)
-        return order[equal], order[equal + 1]
+    @property
+    def count(self) -> int:
+        """The number of shards."""
+        return 1 + self.n_records // _RECORDS_PER_SHARD
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for hashes, records in _deliveries(deal(batches)):
-            earlier, later = twins(records)
-            records["repeated"][earlier] = records["repeated"][later] = True
-            hashes[later] = combine(hashes[later], later)
-            yield hashes, records
+    def packets(self, parts: Parts) -> Iterator[Columns]:
+        """Send each record to the shard of its hash."""
+        for hashes, records in self.deliveries(parts):
+            shard = (hashes % self.count).astype(np.min_scalar_type(self.count))
+            order = np.argsort(shard, kind="stable")
+            bounds = run_bounds(shard[order])
+            yield shard[order[bounds[:-1]]], packed(records.take(order), bounds)
+
+    def by_document(self, records: np.ndarray) -> Iterator[Columns]:
+        """Send the records of each ``doc_id`` to one shard."""
+        return self.packets([(mix(records["doc_id"].astype(np.uint64)), records)])
 
-    def select(records: np.ndarray) -> Iterator[Columns]:
-        repeated = records["repeated"].copy()
-        repeated[np.concatenate(twins(records))] = True
-        yield [records[name][repeated] for name in names]
+    def by_key(self, parts: Parts) -> Iterator[Columns]:
+        """Send records so that :func:`tied` can tell whose ``key`` repeats. Equal keys must have equal hashes.
 
-    return map_shards(rows, spread, layout, n_records, select, ", ".join(f"{name} long" for name in names))
+        A key that repeats within one delivery needs no second opinion. Only one of its records goes to the key's
+        shard, to vouch for those from elsewhere, and the rest are spread evenly. So a frequent key overloads no shard.
+        """
+        for hashes, records in self.deliveries(parts):
+            earlier, later = twins(records["key"])
+            records["repeated"] = False
+            records["repeated"][earlier] = records["repeated"][later] = True
+            hashes[later] = combine(hashes[later], later)
+            yield from self.packets([(hashes, records)])
+
+    def map(self, packets: DataFrame, work: Callable[[np.ndarray], Iterable[Columns]], schema: str) -> DataFrame:
+        """Shuffle the packets, and apply ``work`` to the records of each shard."""
+
+        def receive(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+            for start, stop in pairwise(bounds):
+                yield from work(unpacked(batch["records"][start:stop], self.layout)[0])
+
+        return map_groups(packets.select("shard", "records"), ["shard"], receive, schema)
+
+    def ties_by_document(self, packets: DataFrame) -> DataFrame:
+        """From packets by key to packets by document, without the records whose key is unique."""
+        return self.map(packets, lambda shard: self.by_document(tied(shard)), PACKETS)
+
+    def deliveries(self, parts: Parts) -> Parts:
+        """Gather small parts until there is enough for a well-filled packet to every shard, memory permitting."""
+        enough = min(max(_RECORDS_PER_PACKET * self.count, _LEAST_PER_DELIVERY), _MOST_PER_DELIVERY)
+        held, size = [], 0
+        for part in parts:
+            held.append(part)
+            if (size := size + len(part[0])) >= enough:
+                yield _joined(held)
+                held, size = [], 0
+        if size:
+            yield _joined(held)
 
 
 def count_cells(texts: DataFrame, cells_of: Callable[[list[bytes]], np.ndarray], n_cells: int) -> np.ndarray:
@@ -113,17 +141,6 @@ def count_cells(texts: DataFrame, cells_of: Callable[[list[bytes]], np.ndarray],
     return add_up(map_batches(partial_counts, lambda batches: rows(add_up(batches)), schema).toArrow().to_batches())
 
 
-def _deliveries(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        if (size := size + len(part[0])) >= _RECORDS_PER_DELIVERY:
-            yield _joined(held)
-            held, size = [], 0
-    if size:
-        yield _joined(held)
-
-
 def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Records are copied as plain bytes, since numpy would else go over them once for each field."""
     hashes, records = zip(*parts, strict=True)

@@ -3,40 +3,46 @@
 A suffix for every byte would take many times the corpus in each step. So only the suffixes at minimizers are ranked:
 the positions whose next bytes hash lowest within some stretch. That choice depends on nothing but the bytes nearby,
 so equal strings have their suffixes in the same places. The minimizers cut a text into phrases, and a suffix's first
-rank names its first phrase. Each step sorts the pairs of a suffix's rank and the rank 1, 2, 4, ... phrases further on,
-and ranks them anew. A suffix leaves once it is unique, or once another doubling could lead past the threshold.
-:mod:`desktriage.llm.repeats` then finds, to the byte, how far the suffixes that are still tied agree.
+rank names its first phrase. Each step shuffles and sorts the pairs of a suffix's rank and the rank 1, 2, 4, ... phrases
+further on. Only ties matter, so the new rank is a hash of the pair, which spares a count across partitions. A suffix
+leaves once it is unique, or once another doubling could lead past the threshold. :mod:`desktriage.llm.repeats` then
+finds, to the byte, how far the suffixes that are still tied agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desktriage.llm.arrays import bounds_of, eight_bytes, hash_spans, hash_windows, mix, run_bounds
-from desktriage.llm.batches import Columns, map_batches, portions, text_chunks
+from desktriage.llm.arrays import bounds_of, combine, eight_bytes, mix, run_bounds
+from desktriage.llm.batches import Columns, map_batches, packed, portions, text_chunks, unpacked
 from desktriage.llm.corpus import corpus_size, texts_of
 from desktriage.llm.repeats import (
     BLOCK_FIELDS,
     MAX_WIDTH,
     WINDOW_CHUNK_BYTES,
+    compare_blocks,
     covered_spans,
     extents,
     gaps,
     repeated_windows,
 )
 from desktriage.llm.scratch import store, stores_result
-from desktriage.llm.shards import records_of, repeated_records
+from desktriage.llm.shards import PACKETS, Parts, Shards, records_of
 
-# A suffix stands for the windows whose first minimizer it is. Of its phrases, ``sure`` lie within any such window,
-# wherever that may start, and ``needed`` lie within each of those that it stands for here.
+# A suffix stands for the windows whose first minimizer it is, and its ``key`` is its rank. Of its phrases, ``sure`` lie
+# within any such window, wherever that may start, and ``needed`` lie within each of those that it stands for here.
 _SUFFIX = np.dtype([*BLOCK_FIELDS, ("phrase", "<i4"), ("sure", "<u2"), ("needed", "<u2")])
 _GRAM_BYTES = 8
+_FINISHED_PER_ROW = 128
+
+# Sums of powers modulo 2^64 can cancel on long periodic strings, so a window is hashed in pieces.
+_BASE, _PIECE_BYTES = 0x9E3779B97F4A7C13, 256
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -50,62 +56,48 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     if not 3 * _GRAM_BYTES <= length <= MAX_WIDTH:
         raise ValueError(f"length must be from {3 * _GRAM_BYTES} to {MAX_WIDTH}.")
     texts = texts_of(docs)
-    marked = texts.join(_repeated_strings(texts, length), "doc_id", "left")
+    repeats = repeated_windows(_compare_tied_suffixes(texts, length), texts, partial(_hash_strings, length))
+    marked = texts.join(repeats, "doc_id", "left")
     layout = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     return map_batches(marked, partial(_cut_spans, length), layout)
 
 
 @stores_result
-def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    return repeated_windows(_tied_suffixes(texts, length), texts, partial(_hash_strings, length))
-
-
-@stores_result
-def _tied_suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The suffixes that prefix doubling cannot tell from all others, in a ``group`` for each final rank."""
-    n_suffixes = 2 * corpus_size(texts)[1] // _stretch(length)
-    tied = repeated_records(texts, partial(_sample_suffixes, length), _SUFFIX, n_suffixes)
-    suffixes, offset, finished = store(_in_long_runs(tied), "suffixes"), 1, []
-    while True:
-        group = F.xxhash64(F.lit(offset), "rank").alias("group")
-        past_threshold = suffixes.where(F.col("sure") < 2 * offset).where("viable")
-        finished.append(past_threshold.select(group, "extent", "doc_id", "first", "n_windows"))
-        if suffixes.where(F.col("sure") >= 2 * offset).isEmpty():
-            return reduce(DataFrame.union, finished)
-        suffixes, offset = store(_doubled(suffixes, offset), "suffixes"), 2 * offset
-
-
-def _in_long_runs(tied: DataFrame) -> DataFrame:
-    """The runs of tied phrases with a ``viable`` suffix: one that stands for a window without any unique phrase."""
-    in_order = Window.partitionBy("doc_id").orderBy("phrase")
-    run = Window.partitionBy("doc_id", "run")
-    last_needed = F.col("phrase") + F.col("needed") - 1
-    return (
-        tied.withColumn("run", F.col("phrase") - F.row_number().over(in_order))
-        .withColumns({"end": F.max("phrase").over(run), "earliest": F.min(last_needed).over(run)})
-        .where("earliest <= end")
-        .withColumns({"viable": last_needed <= F.col("end"), "position": F.monotonically_increasing_id()})
-        .withColumnRenamed("key", "rank")
-        .drop("run", "end", "earliest", "needed")
-    )
-
-
-def _doubled(suffixes: DataFrame, offset: int) -> DataFrame:
-    """From ranks by ``offset`` phrases to ranks by twice as many, without the suffixes that become unique.
-
-    Only ties matter, so a rank is the first position that has the pair, which spares a count across partitions.
-    """
-    ahead = F.lead(F.struct("phrase", "rank"), offset).over(Window.partitionBy("doc_id").orderBy("phrase"))
-    pairs = (
-        suffixes.withColumn("ahead", ahead)
-        .where((F.col("sure") >= 2 * offset) & (F.col("ahead.phrase") == F.col("phrase") + offset))
-        .withColumn("next_rank", F.col("ahead.rank"))
-        .drop("ahead")
-    )
-    pairs = store(pairs, "rank-pairs")
-    ranks = pairs.groupBy("rank", "next_rank").agg(F.min("position").alias("new_rank"), F.count("*").alias("ties"))
-    reranked = pairs.join(ranks.where("ties > 1").hint("merge"), ["rank", "next_rank"])
-    return reranked.withColumn("rank", F.col("new_rank")).select(*suffixes.columns)
+def _compare_tied_suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """Double until no suffix is left. Each step stores its pairs, and with no shard the suffixes that it finished."""
+    shards = Shards(_SUFFIX, 2 * corpus_size(texts)[1] // _stretch(length))
+    ranked = map_batches(texts, lambda batches: shards.by_key(_sample_suffixes(length, batches)), PACKETS)
+    offset, finished = 1, []
+    while not finished or not ranked.isEmpty():
+        step = store(shards.map(shards.ties_by_document(ranked), partial(_double, shards, offset), PACKETS), "suffixes")
+        finished.append(step.where(F.isnull("shard")))
+        ranked, offset = step.where(F.isnotnull("shard")), 2 * offset
+    return compare_blocks(reduce(DataFrame.union, finished), _as_blocks, shards)
+
+
+def _double(shards: Shards, offset: int, shard: np.ndarray) -> Iterator[Columns]:
+    """Pair the suffixes that are tied on ``offset`` phrases with those that far on. Without one, a suffix is unique."""
+    suffixes = shard.take(np.lexsort((shard["phrase"], shard["doc_id"])))
+    runs = run_bounds(suffixes["doc_id"], suffixes["phrase"] - np.arange(len(suffixes)))
+    tied_ahead = np.repeat(runs[1:], np.diff(runs)) - np.arange(len(suffixes))
+    if offset == 1:
+        # A window that holds a unique phrase is unique itself.
+        suffixes["n_windows"][tied_ahead < suffixes["needed"]] = 0
+    past_threshold = suffixes["sure"] < 2 * offset
+    finished = suffixes.compress(past_threshold & (suffixes["n_windows"] > 0))
+    bounds = run_bounds(np.arange(len(finished)) // _FINISHED_PER_ROW)
+    yield [None] * (len(bounds) - 1), packed(finished, bounds)
+
+    going_on = np.flatnonzero(~past_threshold & (tied_ahead > offset))
+    pairs = suffixes.take(going_on)
+    pairs["key"] = combine(pairs["key"], suffixes["key"][going_on + offset])
+    yield from shards.by_key([(pairs["key"], pairs)])
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Parts:
+    for rows in portions(batches, column="records"):
+        suffixes = unpacked(rows["records"], _SUFFIX)[0]
+        yield suffixes["key"], suffixes
 
 
 def _stretch(length: int) -> int:
@@ -113,39 +105,56 @@ def _stretch(length: int) -> int:
     return length // 3
 
 
-def _hash_strings(length: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    grams = mix(eight_bytes(b"".join(texts)).copy())
-    return hash_windows(grams, length, _GRAM_BYTES), bounds_of([len(text) for text in texts])
+class _Strings:
+    """Hashes any substring of eight or more bytes in constant time, as a polynomial over the hashes of its grams."""
+
+    def __init__(self, texts: list[bytes]):
+        self.bounds, self.grams = bounds_of(list(map(len, texts))), mix(~eight_bytes(b"".join(texts)))
+        powers, self.inverse_powers = (
+            np.full(len(self.grams), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64))
+        )
+        self.sums = np.zeros(len(self.grams) + 1, np.uint64)
+        np.cumsum(self.grams * powers, out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self.sums[stops - _GRAM_BYTES + 1] - self.sums[starts]) * self.inverse_powers[starts])
+
+    def windows(self, length: int, starts: np.ndarray) -> np.ndarray:
+        size = min(length, _PIECE_BYTES)
+        offsets = [*range(0, length - size, size), length - size]
+        return reduce(combine, (self.between(starts + offset, starts + offset + size) for offset in offsets))
+
+    def minimizers(self, stretch: int) -> np.ndarray:
+        """For each position, the first of the next ``stretch`` positions with the lowest hash."""
+        ranked, covered = self.grams << 32 | np.arange(len(self.grams), dtype=np.uint64), 1
+        while step := min(covered, stretch - covered):
+            ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
+        return ranked.astype(np.uint32)
 
 
-def _minimizers(data: bytes, stretch: int) -> np.ndarray:
-    """For each position, the first of the next ``stretch`` positions with the lowest hash."""
-    ranked = mix(~eight_bytes(data)) >> 32 << 32 | np.arange(len(data) + 1, dtype=np.uint64)
-    covered = 1
-    while step := min(covered, stretch - covered):
-        ranked, covered = np.minimum(ranked[:-step], ranked[step:]), covered + step
-    return ranked.astype(np.uint32)
+def _hash_strings(length: int, texts: list[bytes]) -> tuple[Callable, np.ndarray]:
+    strings = _Strings(texts)
+    return partial(strings.windows, length), strings.bounds
 
 
-def _sample_suffixes(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sample_suffixes(length: int, batches: Iterator[pa.RecordBatch]) -> Parts:
     # A phrase is named together with the bytes after it, so that short ones are seldom equal by chance.
     stretch, overhang = _stretch(length), max(_GRAM_BYTES, length // 8)
     last_stretch = length - stretch + 1 - overhang
     for ids, texts in text_chunks(batches, WINDOW_CHUNK_BYTES):
-        padded = [*texts, bytes(length)]
-        data, (windows, bounds) = b"".join(padded), _hash_strings(length, padded)
-        minimizers = _minimizers(data, stretch)
+        strings = _Strings([*texts, bytes(length)])
+        bounds, minimizers = strings.bounds, strings.minimizers(stretch)
         changes = run_bounds(minimizers)
-        first = np.union1d(changes, bounds)
-        first = first[first < bounds[-2]]
+        first = np.sort(np.append(changes, bounds))
+        first = first[:-1][(first[:-1] < first[1:]) & (first[:-1] < bounds[-2])]
         row, phrase = np.searchsorted(bounds, first, "right") - 1, np.searchsorted(changes, first, "right")
         start, stop = minimizers[first].astype(np.int64), minimizers[changes[phrase]].astype(np.int64) + overhang
         # The last suffixes of a text stand for no window, and only lend their ranks to earlier ones.
         n_windows = (np.minimum(changes[phrase], bounds[row + 1] - length + 1) - first).clip(0)
         suffixes = records_of(
             _SUFFIX,
-            key=hash_spans(data, start, stop - start),
-            extent=extents(windows, first, n_windows),
+            key=strings.between(start, stop),
+            extent=extents(partial(strings.windows, length), first, n_windows),
             doc_id=ids[row],
             first=first - bounds[row],
             n_windows=n_windows,
