@@ -53,6 +53,8 @@ _POSTING = np.dtype(
 # Words are counted in cells by their hash. Sharing a cell makes a word look more frequent, which costs only time.
 _COUNT_CELLS = 2**22
 _PAIRS_AT_ONCE = 2**18
+# Line numbers are tiny beside their texts. Hashing them in a join spares sorting, and so spilling, the texts.
+_NO_SORT = "shuffle_hash"
 # A list is crowded if it has this share of all postings, so only so many lists can be, and at least this length.
 _CROWDED_SHARE, _CROWDED_LENGTH = 1e-4, 1024
 
@@ -92,7 +94,7 @@ def novel_lines(texts: DataFrame, similarity: float, block_size: int) -> DataFra
     distinct = store(lines.groupBy("digest", "check").agg(first).select("first.*"), "distinct-lines")
 
     members = store(with_block_counts(store(_suspects(distinct, least), "suspects"), _LINE, block_size), "members")
-    wanted = members.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    wanted = members.groupBy("doc_id").agg(F.collect_set("line").alias("lines")).hint(_NO_SORT)
     sets = store(map_batches(texts.join(wanted, "doc_id"), _fetch_sets, "doc_id long, line int, set binary"), "sets")
 
     def matched_in(cells: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def novel_lines(texts: DataFrame, similarity: float, block_size: int) -> DataFra
 def _rewritten(docs: DataFrame, similarity: float, block_size: int) -> DataFrame:
     novel = novel_lines(texts_of(docs), similarity, block_size)
     rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    split = rows.join(novel, "doc_id", "left").withColumn("lines", F.split("row.text", "\n"))
+    split = rows.join(novel.hint(_NO_SORT), "doc_id", "left").withColumn("lines", F.split("row.text", "\n"))
     blank = F.transform("lines", lambda line, number: F.when(F.btrim(line, F.lit(" \t\v\f\r")) == "", number))
     kept = split.withColumn("kept", F.sort_array(F.concat(F.coalesce("novel", F.array()), F.array_compact(blank))))
     return kept.select(
