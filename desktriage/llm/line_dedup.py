@@ -134,7 +134,8 @@ def _suspects(distinct: DataFrame, least: Fraction) -> DataFrame:
     post, shards = partial(_post, np.array([row.word for row in crowded], np.uint32)), Shards(_POSTING, n_postings)
     postings = map_batches(distinct, lambda batches: shards.packets(post(batches)), PACKETS)
     layout = "anchor long, doc_id long, line int, size int"
-    return shards.map(postings, partial(_filter_pairs, least), layout).distinct()
+    filter_pairs = partial(_filter_pairs, least)
+    return shards.map(postings, lambda lists: chain.from_iterable(map(filter_pairs, lists)), layout).distinct()
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:

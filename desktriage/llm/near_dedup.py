@@ -195,9 +195,8 @@ def _post(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Parts:
         yield keys, records_of(_POSTING, key=keys, doc_id=doc_ids, coordinate=coordinate)
 
 
-def _collisions(shard: np.ndarray) -> Iterator[Columns]:
-    postings = tied(shard)
-    yield [postings[name].copy() for name in ("key", "doc_id", "coordinate")]
+def _collisions(shards: Iterator[np.ndarray]) -> Iterator[Columns]:
+    return ([postings[name].copy() for name in ("key", "doc_id", "coordinate")] for postings in map(tied, shards))
 
 
 def _link_cells(needed: int, similarity: Fraction, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:

@@ -52,7 +52,7 @@ def extents(hash_windows: Callable[[np.ndarray], np.ndarray], first: np.ndarray,
 def compare_blocks(rows: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Parts], shards: Shards) -> DataFrame:
     """For each document with a block that is not alone in its group: ranges that are ``repeats``, and ``contested``."""
     dealt = map_batches(rows, lambda batches: _by_group(shards, blocks(batches)), PACKETS)
-    judged = shards.map(dealt, lambda shard: shards.by_document(_judge_blocks(shard)), PACKETS)
+    judged = shards.map(dealt, lambda groups: shards.by_document(map(_judge_blocks, groups)), PACKETS)
     return shards.map(judged, _list_blocks, "doc_id long, repeats binary, contested binary, n_contested long")
 
 
@@ -117,23 +117,28 @@ def _judge_blocks(shard: np.ndarray) -> np.ndarray:
     return blocks
 
 
-def _list_blocks(shard: np.ndarray) -> Iterator[Columns]:
-    blocks = shard.take(np.lexsort((shard["first"], shard["doc_id"])))
-    starts = run_bounds(blocks["doc_id"])[:-1]
-    ids, whole, contested = blocks["doc_id"][starts], *(blocks.compress(blocks[f]) for f in ("repeated", "contested"))
-    listed = records_of(_RANGE, **{name: contested[name] for name in _RANGE.names})
-    yield (
-        ids,
-        _ranges_per_document(ids, whole, whole["n_windows"]),
-        packed(listed, np.append(contested["doc_id"].searchsorted(ids), len(listed))),
-        np.add.reduceat(blocks["n_windows"] * blocks["contested"], starts, dtype=np.int64),
-    )
+def _list_blocks(shards: Iterator[np.ndarray]) -> Iterator[Columns]:
+    for blocks in map(_in_text_order, shards):
+        starts = run_bounds(blocks["doc_id"])[:-1]
+        ids = blocks["doc_id"][starts]
+        whole, contested = blocks.compress(blocks["repeated"]), blocks.compress(blocks["contested"])
+        listed = records_of(_RANGE, **{name: contested[name] for name in _RANGE.names})
+        yield (
+            ids,
+            _ranges_per_document(ids, whole, whole["n_windows"]),
+            packed(listed, np.append(contested["doc_id"].searchsorted(ids), len(listed))),
+            np.add.reduceat(blocks["n_windows"] * blocks["contested"], starts, dtype=np.int64),
+        )
 
 
-def _list_windows(shard: np.ndarray) -> Iterator[Columns]:
-    windows = shard.take(np.lexsort((shard["first"], shard["doc_id"])))
-    ids = np.unique(windows["doc_id"])
-    yield ids, _ranges_per_document(ids, windows, np.ones(len(windows), np.int64))
+def _list_windows(shards: Iterator[np.ndarray]) -> Iterator[Columns]:
+    for windows in map(_in_text_order, shards):
+        ids = np.unique(windows["doc_id"])
+        yield ids, _ranges_per_document(ids, windows, np.ones(len(windows), np.int64))
+
+
+def _in_text_order(records: np.ndarray) -> np.ndarray:
+    return records.take(np.lexsort((records["first"], records["doc_id"])))
 
 
 def _ranges_per_document(ids: np.ndarray, records: np.ndarray, n_windows: np.ndarray) -> pa.Array:

@@ -1,20 +1,22 @@
 """Shuffles of very many very small records, such as one for every few words of a corpus.
 
-Spark's cost per row would dwarf the work on such records, so those bound for the same shard share a binary row.
+Spark's cost per row would dwarf the work on such records, so those bound for the same shard share a binary row. The
+more shards there are, the fewer records that is; in the end it costs what a row for each would have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from desktriage.llm.arrays import combine, mix, run_bounds
-from desktriage.llm.batches import Columns, TextChunks, map_batches, map_groups, map_texts, packed, unpacked
+from desktriage.llm.batches import Columns, TextChunks, map_batches, map_texts, packed, portions
 
 PACKETS = "shard long, records binary"
 
@@ -69,9 +71,9 @@ class Shards:
             bounds = run_bounds(shard[order])
             yield shard[order[bounds[:-1]]], packed(records.take(order), bounds)
 
-    def by_document(self, records: np.ndarray) -> Iterator[Columns]:
+    def by_document(self, parts: Iterable[np.ndarray]) -> Iterator[Columns]:
         """Send the records of each ``doc_id`` to one shard."""
-        return self.packets([(mix(records["doc_id"].astype(np.uint64)), records)])
+        return self.packets((mix(records["doc_id"].astype(np.uint64)), records) for records in parts)
 
     def by_key(self, parts: Parts) -> Iterator[Columns]:
         """Send records so that :func:`tied` can tell whose ``key`` repeats. Equal keys must have equal hashes.
@@ -86,18 +88,22 @@ class Shards:
             hashes[later] = combine(hashes[later], later)
             yield from self.packets([(hashes, records)])
 
-    def map(self, packets: DataFrame, work: Callable[[np.ndarray], Iterable[Columns]], schema: str) -> DataFrame:
-        """Shuffle the packets, and apply ``work`` to the records of each shard."""
+    def map(
+        self, packets: DataFrame, work: Callable[[Iterator[np.ndarray]], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """Shuffle the packets, and apply ``work`` to the shards of each partition, which it gets one at a time."""
 
-        def receive(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-            for start, stop in pairwise(bounds):
-                yield from work(unpacked(batch["records"][start:stop], self.layout)[0])
+        def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            columns = (rows.to_pydict().values() for rows in portions(batches, column="records"))
+            for _, arrived in groupby((row for values in columns for row in zip(*values, strict=True)), itemgetter(0)):
+                yield np.frombuffer(b"".join(records for _, records in arrived), self.layout)
 
-        return map_groups(packets.select("shard", "records"), ["shard"], receive, schema)
+        shuffled = packets.repartition("shard").sortWithinPartitions("shard")
+        return map_batches(shuffled, lambda batches: work(shards(batches)), schema)
 
     def ties_by_document(self, packets: DataFrame) -> DataFrame:
         """From packets by key to packets by document, without the records whose key is unique."""
-        return self.map(packets, lambda shard: self.by_document(tied(shard)), PACKETS)
+        return self.map(packets, lambda shards: self.by_document(map(tied, shards)), PACKETS)
 
     def deliveries(self, parts: Parts) -> Parts:
         """Gather small parts until there is enough for a well-filled packet to every shard, memory permitting."""

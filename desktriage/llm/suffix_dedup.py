@@ -75,23 +75,28 @@ def _compare_tied_suffixes(texts: DataFrame, length: int) -> DataFrame:
     return compare_blocks(reduce(DataFrame.union, finished), _as_blocks, shards)
 
 
-def _double(shards: Shards, offset: int, shard: np.ndarray) -> Iterator[Columns]:
+def _double(shards: Shards, offset: int, documents: Iterator[np.ndarray]) -> Iterator[Columns]:
+    for _, suffixes in shards.deliveries(map(partial(_pair_ranks, offset), documents)):
+        past_threshold = suffixes["sure"] < 2 * offset
+        finished, pairs = suffixes.compress(past_threshold), suffixes.compress(~past_threshold)
+        bounds = run_bounds(np.arange(len(finished)) // _FINISHED_PER_ROW)
+        yield [None] * (len(bounds) - 1), packed(finished, bounds)
+        yield from shards.by_key([(pairs["key"], pairs)])
+
+
+def _pair_ranks(offset: int, tied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pair the suffixes that are tied on ``offset`` phrases with those that far on. Without one, a suffix is unique."""
-    suffixes = shard.take(np.lexsort((shard["phrase"], shard["doc_id"])))
+    suffixes = tied.take(np.lexsort((tied["phrase"], tied["doc_id"])))
     runs = run_bounds(suffixes["doc_id"], suffixes["phrase"] - np.arange(len(suffixes)))
     tied_ahead = np.repeat(runs[1:], np.diff(runs)) - np.arange(len(suffixes))
     if offset == 1:
         # A window that holds a unique phrase is unique itself.
         suffixes["n_windows"][tied_ahead < suffixes["needed"]] = 0
     past_threshold = suffixes["sure"] < 2 * offset
-    finished = suffixes.compress(past_threshold & (suffixes["n_windows"] > 0))
-    bounds = run_bounds(np.arange(len(finished)) // _FINISHED_PER_ROW)
-    yield [None] * (len(bounds) - 1), packed(finished, bounds)
-
-    going_on = np.flatnonzero(~past_threshold & (tied_ahead > offset))
-    pairs = suffixes.take(going_on)
-    pairs["key"] = combine(pairs["key"], suffixes["key"][going_on + offset])
-    yield from shards.by_key([(pairs["key"], pairs)])
+    paired = np.flatnonzero(~past_threshold & (tied_ahead > offset))
+    suffixes["key"][paired] = combine(suffixes["key"][paired], suffixes["key"][paired + offset])
+    suffixes = suffixes.compress(np.where(past_threshold, suffixes["n_windows"] > 0, tied_ahead > offset))
+    return suffixes["key"], suffixes
 
 
 def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Parts:
