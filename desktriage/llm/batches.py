@@ -17,6 +17,8 @@ from desktriage.llm.arrays import bounds_of, run_bounds
 # The arrays that are derived from this much text still fit into a processor's cache.
 CHUNK_BYTES = 2**18
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 TextChunks = Iterator[tuple[np.ndarray, list[bytes]]]
 
@@ -24,7 +26,13 @@ TextChunks = Iterator[tuple[np.ndarray, list[bytes]]]
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to the batches of each partition. It yields one column for each field of ``schema``."""
+    """Apply ``work`` to the batches of each partition. It yields one column for each field of ``schema``.
+
+    Spark's usual 10,000 rows of long texts would take hundreds of megabytes between the JVM and a worker. So a session
+    that sets no limit on the bytes of a batch is given one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 

@@ -58,7 +58,7 @@ def near_duplicates(
     similarity: float = 0.8,
     coordinates: int = 128,
     miss_rate: float = 1e-7,
-    block_size: int = 512,
+    block_size: int = 128,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard ``similarity`` of their sets of ``shingle`` words.
 
