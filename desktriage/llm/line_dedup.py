@@ -59,7 +59,7 @@ _NO_SORT = "shuffle_hash"
 _CROWDED_SHARE, _CROWDED_LENGTH = 1e-4, 1024
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 512) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128) -> DataFrame:
     """Remove each line whose words have a Jaccard ``similarity`` with those of any earlier line, removed or not.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by position. Words are split at ASCII white space, with
@@ -72,7 +72,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 512)
     return _rewritten(docs.select("doc_id", "text"), similarity, block_size).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 512) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128) -> DataFrame:
     """The documents, with all their columns, after :func:`dedup_lines`. Those that lose all their words go."""
     rewritten = _rewritten(docs, similarity, block_size)
     left = rewritten.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
