@@ -69,13 +69,14 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128)
     Returns, for every document, ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``. See
     :mod:`desktriage.llm` for other odd rows.
     """
-    return _rewritten(docs.select("doc_id", "text"), similarity, block_size).drop("row")
+    return _rewritten(docs.select("doc_id", "text"), similarity, block_size).drop("novel", "row")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128) -> DataFrame:
     """The documents, with all their columns, after :func:`dedup_lines`. Those that lose all their words go."""
-    rewritten = _rewritten(docs, similarity, block_size)
-    left = rewritten.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    # A test of the new text would be pushed below the split, and there split the text again for each of its lines.
+    wordless = ~F.coalesce(F.col("row.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    left = _rewritten(docs, similarity, block_size).where((F.array_size("novel") > 0) | wordless)
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -122,6 +123,7 @@ def _rewritten(docs: DataFrame, similarity: float, block_size: int) -> DataFrame
         F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long").alias("n_removed"),
+        "novel",
         "row",
     )
 
