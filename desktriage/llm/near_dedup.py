@@ -74,21 +74,22 @@ def near_duplicates(
     layout = "doc_id long, size long, digest binary, signature binary"
     sketches = store(map_texts(texts, partial(_sketch, shingle, coordinates), layout), "sketches")
     # Documents with the same set are represented by the first of them.
-    equal_sets = sketches.where("size > 0").groupBy("digest")
-    firsts = equal_sets.agg(F.min(F.struct("doc_id", "size", "signature")).alias("first")).select("digest", "first.*")
-    firsts = store(firsts, "distinct-sets")
-
-    prefixes = store(_prefixes(firsts, coordinates, needed), "prefixes")
-    wanted = broadcast_if_small(prefixes.select("doc_id"))
-    sets = map_texts(texts.join(wanted, "doc_id", "left_semi"), partial(_sets, shingle), "doc_id long, set binary")
-    signatures = firsts.drop("digest").join(wanted, "doc_id", "left_semi")
-    candidates = store(sets.join(signatures, "doc_id").join(prefixes, "doc_id"), "candidates")
+    filled = sketches.where("size > 0")
+    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
+    copies = store(join_summary(filled, firsts, "digest").where("doc_id > node").select("doc_id", "node"), "copies")
+
+    distinct = filled.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
+    prefixes = store(_prefixes(distinct, sketches.count(), coordinates, needed), "prefixes")
+    wanted = texts.join(broadcast_if_small(prefixes.select("doc_id")), "doc_id", "left_semi")
+    layout = "doc_id long, size long, set binary, signature binary"
+    sets = map_texts(wanted, partial(_sets, shingle, coordinates), layout)
+    candidates = store(sets.join(prefixes, "doc_id"), "candidates")
     link = partial(_link_cells, needed, Fraction(similarity).limit_denominator(10**6))
     components = _components(candidates, link, block_size)
 
-    component_id = F.coalesce("component", "node", "doc_id")
+    component_id = F.coalesce("component", "node")
     return (
-        sketches.join(firsts.select("digest", F.col("doc_id").alias("node")), "digest", "left")
+        sketches.join(copies, "doc_id", "left")
         .withColumn("node", F.coalesce("node", "doc_id"))
         .join(components, "node", "left")
         .select(
@@ -117,12 +118,12 @@ def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> in
     return needed
 
 
-def _prefixes(firsts: DataFrame, coordinates: int, needed: int) -> DataFrame:
+def _prefixes(sketches: DataFrame, n_docs: int, coordinates: int, needed: int) -> DataFrame:
     """For each document that can match another, the coordinates of its ``prefix`` and the ``anchors`` of those lists.
 
     A list is named after its first document, so that the many lists which the same documents share become one.
     """
-    signatures, shards = firsts.select("doc_id", "signature"), Shards(_POSTING, firsts.count() * coordinates)
+    signatures, shards = sketches.select("doc_id", "signature"), Shards(_POSTING, n_docs * coordinates)
     posted = map_batches(signatures, lambda batches: shards.by_key(_post(coordinates, batches)), PACKETS)
     colliding = shards.map(posted, _collisions, "key long, doc_id long, coordinate int")
     per_document = colliding.groupBy("doc_id").agg(F.collect_list(F.struct("key", "coordinate")).alias("postings"))
@@ -172,19 +173,26 @@ def _shingle_sets(texts: Sequence[bytes], shingle: int) -> tuple[np.ndarray, np.
     return distinct_per_row(hash_windows(filled, shingle)[starts], bounds_of(counts))
 
 
-def _sets(shingle: int, chunks: TextChunks) -> Iterator[Columns]:
-    return ((ids, packed(*_shingle_sets(texts, shingle))) for ids, texts in chunks)
+def _signatures(shingles: np.ndarray, bounds: np.ndarray, coordinates: int) -> pa.Array:
+    """The least hash of each set under each permutation, a multiplication by an odd number. Empty sets have none."""
+    factors, permuted = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | 1, np.empty_like(shingles)
+    filled = np.diff(bounds) > 0
+    starts = bounds[:-1][filled]
+    minima = [np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts) for factor in factors]
+    return packed(np.stack(minima, axis=1), bounds_of(filled * coordinates))
 
 
 def _sketch(shingle: int, coordinates: int, chunks: TextChunks) -> Iterator[Columns]:
-    multipliers = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | 1
     for ids, texts in chunks:
         shingles, bounds = _shingle_sets(texts, shingle)
-        sizes, permuted = np.diff(bounds), np.empty_like(shingles)
-        starts = bounds[:-1][sizes > 0]
-        minima = [np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts) for factor in multipliers]
         digests = [xxh3_128_digest(shingles[start:stop].tobytes()) for start, stop in pairwise(bounds.tolist())]
-        yield ids, sizes, digests, packed(np.stack(minima, axis=1), bounds_of((sizes > 0) * coordinates))
+        yield ids, np.diff(bounds), digests, _signatures(shingles, bounds, coordinates)
+
+
+def _sets(shingle: int, coordinates: int, chunks: TextChunks) -> Iterator[Columns]:
+    for ids, texts in chunks:
+        shingles, bounds = _shingle_sets(texts, shingle)
+        yield ids, np.diff(bounds), packed(shingles, bounds), _signatures(shingles, bounds, coordinates)
 
 
 def _post(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Parts:
