@@ -23,14 +23,12 @@ from desktriage.llm.arrays import Words, bounds_of, byte_class, hash_windows, ra
 from desktriage.llm.batches import Columns, TextChunks, lists, map_batches, map_texts
 from desktriage.llm.corpus import text_bytes, texts_of, without_documents
 from desktriage.llm.scratch import store, stores_result
+from desktriage.llm.sieves import passes, sieve_of
 
 # What words are made of once A-Z is in lower case: digits, a-z and everything beyond ASCII.
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _WORD_BYTES = byte_class(WORD_CHARACTER)
 
-_SIEVE_BITS_PER_SHINGLE = 2048
-_MAX_SIEVE_BITS = 2**27
-
 
 @stores_result
 def benchmark_overlap(
@@ -54,7 +52,7 @@ def benchmark_overlap(
     widths = [row.width for row in windows.select("width").distinct().collect()]
     prefixes = store(_prefixes(windows, texts, widths, containment), "prefixes")
 
-    probe = partial(_probe, _sieve(prefixes), widths, window)
+    probe = partial(_probe, sieve_of(prefixes, "shingle"), widths, window)
     layout = "doc_id long, n_words long, shingle long, position long, context_start long, context binary"
     probes = store(map_texts(texts, probe, layout), "probes")
 
@@ -84,7 +82,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int], conta
     """For each window, so many of its shingles, the rarest in the corpus, that every occurrence has one of them."""
     needed = F.greatest(F.ceil(F.round(F.size("shingles") * containment, 9)), F.lit(1)).alias("needed")
     shingles = windows.select("*", needed, F.posexplode("shingles").alias("offset", "shingle"))
-    counts = map_texts(texts, partial(_count_shingles, _sieve(shingles), widths), "shingle long, n long")
+    counts = map_texts(texts, partial(_count_shingles, sieve_of(shingles, "shingle"), widths), "shingle long, n long")
     rarest_first = Window.partitionBy("item_id", "passage").orderBy(F.asc_nulls_first("n"), "shingle", "offset")
     return (
         shingles.join(counts.groupBy("shingle").agg(F.sum("n").alias("n")), "shingle", "left")
@@ -115,22 +113,12 @@ def _words(column: str) -> Column:
     return F.regexp_extract_all(F.col(column).cast("string"), F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
-def _sieve(shingles: DataFrame) -> Broadcast:
-    """A bit set of at most 16 MB in which the low bits of each ``shingle`` are marked."""
-    bits = min(_MAX_SIEVE_BITS, _SIEVE_BITS_PER_SHINGLE << shingles.count().bit_length())
-    cell = F.shiftright(F.col("shingle").bitwiseAND(bits - 1), 6).alias("cell")
-    marks = shingles.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")).toArrow()
-    sieve = np.zeros(bits // 64, np.int64)
-    sieve[marks["cell"].to_numpy()] = marks["bits"].to_numpy()
-    return shingles.sparkSession.sparkContext.broadcast(sieve)
-
-
 def _sieved(words: Words, sieve: np.ndarray, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each width, the first words and the hashes of the shingles that pass the sieve."""
     hashes, room = words.hashes(), words.room()
     for width in widths:
         shingles = hash_windows(hashes, width).view(np.int64)
-        passed = np.flatnonzero((sieve[(shingles >> 6) & (len(sieve) - 1)] >> (shingles & 63)) & 1)
+        passed = np.flatnonzero(passes(sieve, shingles))
         passed = passed[room[passed] >= width]
         yield passed, shingles[passed]
 

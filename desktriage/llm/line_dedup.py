@@ -1,9 +1,8 @@
 """Removing repeated and nearly repeated lines by an exact set-similarity join.
 
-A line is the set of its words, ordered from rare to frequent. Two similar lines share a word among the first few of
-each, so lines are only posted under that prefix. Within a word's list, the length filter, the positional filter and a
-bound from a bitmap of each set rule out nearly all pairs, and none that is similar. The lines that are left are
-fetched, and their Jaccard similarity is verified.
+A line is the set of its words, ordered from rare to frequent. Of equal sets only the first is joined.
+:mod:`desktriage.llm.prefix_lists` applies the prefix, length and positional filters to a short outline of each set.
+The few lines that are left are fetched, and their Jaccard similarity is verified.
 """
 
 from __future__ import annotations
@@ -19,69 +18,47 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desktriage.llm.arrays import (
-    bounds_of,
-    combine,
-    distinct_per_row,
-    mix,
-    owners,
-    ranges,
-    similar_rows,
-    split_words,
-)
-from desktriage.llm.batches import (
-    Columns,
-    TextChunks,
-    map_batches,
-    map_groups,
-    map_texts,
-    packed,
-    portions,
-    slices,
-    unpacked,
-)
+from desktriage.llm.arrays import distinct_per_row, mix, owners, ranges, similar_rows, split_words
+from desktriage.llm.batches import Columns, TextChunks, map_batches, map_groups, map_texts, packed, portions, unpacked
 from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_blocks
 from desktriage.llm.corpus import one_row_per_id, texts_of
+from desktriage.llm.prefix_lists import OUTLINE, outlines, suspects
 from desktriage.llm.scratch import store, stores_result
-from desktriage.llm.shards import PACKETS, Parts, Shards, count_cells, records_of
+from desktriage.llm.shards import count_cells
 
 _LINE = ["doc_id", "line"]
-_POSTING = np.dtype(
-    [("word", "<u4"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("rest", "<i4"), ("bitmap", "<u8", 2)]
-)
 
 # Words are counted in cells by their hash. Sharing a cell makes a word look more frequent, which costs only time.
 _COUNT_CELLS = 2**22
-_PAIRS_AT_ONCE = 2**18
 # Line numbers are tiny beside their texts. Hashing them in a join spares sorting, and so spilling, the texts.
 _NO_SORT = "shuffle_hash"
-# A list is crowded if it has this share of all postings, so only so many lists can be, and at least this length.
-_CROWDED_SHARE, _CROWDED_LENGTH = 1e-4, 1024
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128, list_size: int = 1024) -> DataFrame:
     """Remove each line whose words have a Jaccard ``similarity`` with those of any earlier line, removed or not.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by position. Words are split at ASCII white space, with
-    A-Z in lower case. Lines without words stay, and so does a null text, which has no lines. A task verifies about
-    ``block_size`` lines at a time.
+    A-Z in lower case. Lines without words stay, and so does a null text, which has no lines. A task filters lists of up to
+    twice ``list_size`` lines and verifies about ``block_size`` lines at a time; neither changes the result.
 
     Returns, for every document, ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``. See
     :mod:`desktriage.llm` for other odd rows.
     """
-    return _rewritten(docs.select("doc_id", "text"), similarity, block_size).drop("novel", "row")
+    return _rewritten(docs.select("doc_id", "text"), similarity, block_size, list_size).drop("novel", "row")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: float = 0.8, block_size: int = 128, list_size: int = 1024
+) -> DataFrame:
     """The documents, with all their columns, after :func:`dedup_lines`. Those that lose all their words go."""
     # A test of the new text would be pushed below the split, and there split the text again for each of its lines.
     wordless = ~F.coalesce(F.col("row.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    left = _rewritten(docs, similarity, block_size).where((F.array_size("novel") > 0) | wordless)
+    left = _rewritten(docs, similarity, block_size, list_size).where((F.array_size("novel") > 0) | wordless)
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 @stores_result
-def novel_lines(texts: DataFrame, similarity: float, block_size: int) -> DataFrame:
+def novel_lines(texts: DataFrame, similarity: float, block_size: int, list_size: int) -> DataFrame:
     """For each document that has any, the numbers of the ``novel`` lines: those with words and no earlier match."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1.")
@@ -89,12 +66,13 @@ def novel_lines(texts: DataFrame, similarity: float, block_size: int) -> DataFra
     counts = count_cells(texts, lambda chunk: _cells(split_words(chunk, lower=True).hashes()), _COUNT_CELLS)
     frequency = texts.sparkSession.sparkContext.broadcast((8 * np.log1p(counts)).clip(0, 255).astype(np.uint8))
 
-    layout = "digest long, check long, doc_id long, line int, size int, bitmap binary, prefix binary"
+    layout = f"digest long, check long, doc_id long, line int, {OUTLINE}"
     lines = map_texts(texts, partial(_describe_lines, frequency, least), layout)
     first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix")).alias("first")
     distinct = store(lines.groupBy("digest", "check").agg(first).select("first.*"), "distinct-lines")
 
-    members = store(with_block_counts(store(_suspects(distinct, least), "suspects"), _LINE, block_size), "members")
+    members = store(suspects(distinct, least, list_size), "suspects")
+    members = store(with_block_counts(members, _LINE, block_size), "members")
     wanted = members.groupBy("doc_id").agg(F.collect_set("line").alias("lines")).hint(_NO_SORT)
     sets = store(map_batches(texts.join(wanted, "doc_id"), _fetch_sets, "doc_id long, line int, set binary"), "sets")
 
@@ -112,8 +90,8 @@ def novel_lines(texts: DataFrame, similarity: float, block_size: int) -> DataFra
     return flagged.groupBy("doc_id").agg(novel.alias("novel"))
 
 
-def _rewritten(docs: DataFrame, similarity: float, block_size: int) -> DataFrame:
-    novel = novel_lines(texts_of(docs), similarity, block_size)
+def _rewritten(docs: DataFrame, similarity: float, block_size: int, list_size: int) -> DataFrame:
+    novel = novel_lines(texts_of(docs), similarity, block_size, list_size)
     rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     split = rows.join(novel.hint(_NO_SORT), "doc_id", "left").withColumn("lines", F.split("row.text", "\n"))
     blank = F.transform("lines", lambda line, number: F.when(F.btrim(line, F.lit(" \t\v\f\r")) == "", number))
@@ -128,18 +106,6 @@ def _rewritten(docs: DataFrame, similarity: float, block_size: int) -> DataFrame
     )
 
 
-def _suspects(distinct: DataFrame, least: Fraction) -> DataFrame:
-    """The lines that the filters cannot clear, in neighbourhoods. A crowded list is one as it stands."""
-    n_postings = (distinct.agg(F.sum(F.length("prefix"))).first()[0] or 0) // 4
-    recurring = map_batches(distinct.select("prefix"), _count_recurring, "word long, n long").groupBy("word").sum("n")
-    crowded = recurring.where(F.col("sum(n)") > max(_CROWDED_LENGTH, _CROWDED_SHARE * n_postings)).collect()
-    post, shards = partial(_post, np.array([row.word for row in crowded], np.uint32)), Shards(_POSTING, n_postings)
-    postings = map_batches(distinct, lambda batches: shards.packets(post(batches)), PACKETS)
-    layout = "anchor long, doc_id long, line int, size int"
-    filter_pairs = partial(_filter_pairs, least)
-    return shards.map(postings, lambda lists: chain.from_iterable(map(filter_pairs, lists)), layout).distinct()
-
-
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_COUNT_CELLS - 1)
 
@@ -161,74 +127,16 @@ def _describe_lines(frequency: Broadcast, least: Fraction, chunks: TextChunks) -
         words, bounds = _word_sets(list(chain.from_iterable(split)), frequency.value)
         filled = np.flatnonzero(np.diff(bounds))
         starts, sizes = bounds[filled], np.diff(bounds)[filled]
-        # Each word flips one of 128 bits, so two bitmaps differ in no more bits than their sets do in words.
-        bits, upper = np.uint64(1) << (words & 63), words >> 6 & 1
-        bitmaps = np.stack([np.bitwise_xor.reduceat(bits * half, starts) for half in (upper, upper ^ 1)], axis=1)
-        prefix_sizes = sizes * (least.denominator - least.numerator) // least.denominator + 1
         mixed = mix(words)
         yield (
             np.add.reduceat(mixed, starts),
             np.add.reduceat(mix(mixed), starts),
             np.repeat(ids, n_lines)[filled],
             ranges(0, n_lines)[filled],
-            sizes,
-            packed(bitmaps, 2 * np.arange(len(sizes) + 1)),
-            packed(mixed[ranges(starts, prefix_sizes)].astype(np.uint32), bounds_of(prefix_sizes)),
+            *outlines(mixed, starts, sizes, least),
         )
 
 
-def _count_recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        words, counts = np.unique(unpacked(batch["prefix"], np.uint32)[0], return_counts=True)
-        notable = counts > _CROWDED_SHARE / 2 * counts.sum()
-        yield words[notable], counts[notable]
-
-
-def _post(crowded: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Parts:
-    """Postings, whose ``rest`` counts the line's words from this one on. Crowded lists have 0 and go everywhere."""
-    for batch in portions(batches, column="prefix"):
-        words, bounds = unpacked(batch["prefix"], np.uint32)
-        columns = {name: batch[name].to_numpy() for name in (*_LINE, "size")}
-        lines = records_of(_POSTING, **columns, bitmap=unpacked(batch["bitmap"], np.uint64)[0].reshape(-1, 2))
-        postings, is_crowded = lines.take(owners(bounds)), np.isin(words, crowded)
-        postings["word"] = words
-        postings["rest"] = np.where(is_crowded, 0, postings["size"] - ranges(0, np.diff(bounds)))
-        yield np.where(is_crowded, _line_hashes(postings), words), postings
-
-
-def _line_hashes(postings: np.ndarray) -> np.ndarray:
-    return combine(mix(postings["doc_id"].astype(np.uint64)), postings["line"])
-
-
-def _filter_pairs(least: Fraction, shard: np.ndarray) -> Iterator[Columns]:
-    """Pair each posting with the longer lines of its list that it could match if this were their first common word."""
-    crowded, postings = shard.compress(shard["rest"] == 0), shard.compress(shard["rest"] > 0)
-    yield crowded["word"].astype(np.int64), crowded["doc_id"].copy(), crowded["line"].copy(), crowded["size"].copy()
-
-    keys = postings["word"].astype(np.uint64) << 32 | postings["size"].astype(np.uint64)
-    order = np.argsort(keys)
-    postings, keys = postings.take(order), keys[order]
-    sizes, (low_bits, high_bits) = postings["size"].astype(np.int64), postings["bitmap"].T.copy()
-    whole, part = least.denominator + least.numerator, least.numerator
-    # The overlap is at most ``rest`` and has to reach part/whole of both sizes. That bounds the partner's length.
-    longest = postings["rest"].astype(np.int64) * whole // part - sizes
-    stops = np.searchsorted(keys, keys >> 32 << 32 | longest.clip(0, 2**32 - 1).astype(np.uint64), "right")
-    n_partners, names = np.maximum(stops - np.arange(1, len(keys) + 1), 0), _line_hashes(postings)
-    for rows in slices(n_partners, _PAIRS_AT_ONCE):
-        own = np.arange(rows.start, rows.stop)
-        left, right = np.repeat(own, n_partners[rows]), ranges(own + 1, n_partners[rows])
-        placed = np.flatnonzero(sizes[left] <= longest[right])
-        left, right = left[placed], right[placed]
-        differing = sum(np.bitwise_count(bits[left] ^ bits[right]).astype(np.int64) for bits in (low_bits, high_bits))
-        close = np.flatnonzero(differing * whole <= (sizes[left] + sizes[right]) * (whole - 2 * part))
-        left, right = left[close], right[close]
-        anchors = names.copy()
-        np.minimum.at(anchors, np.append(left, right), names[np.append(right, left)])
-        anchor, member = np.tile(anchors[left], 2), np.append(left, right)
-        once = np.unique(combine(anchor, names[member]), return_index=True)[1]
-        yield anchor[once], *(postings[name][member[once]] for name in (*_LINE, "size"))
-
-
 def _fetch_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in portions(batches):
         wanted, split = rows["lines"].to_pylist(), (text.split(b"\n") for text in rows["text"].to_pylist())

@@ -55,8 +55,9 @@ def by_id(result, *columns: str, key: str = "doc_id") -> dict:
     return found
 
 
-def is_similar(one: set, other: set) -> bool:
-    return bool(one) and 5 * len(one & other) >= 4 * len(one | other)
+def is_similar(one: set, other: set, similarity: float = 0.8) -> bool:
+    shared = len(one & other)
+    return bool(one) and 100 * shared >= round(100 * similarity) * (len(one) + len(other) - shared)
 
 
 def repeated_spans(sequences: dict, width: int) -> dict[int, list[tuple[int, int]]]:

@@ -1,13 +1,20 @@
 """Near dedup and line dedup against comparing all pairs."""
 
 import random
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from desktriage.llm import line_dedup
+from desktriage.llm.arrays import bounds_of, mix
 from desktriage.llm.cells import across_blocks, with_block_counts, within_blocks
 from desktriage.llm.components import connected_components
 from desktriage.llm.near_dedup import match_threshold, near_duplicates
+from desktriage.llm.prefix_lists import outlines, posting_lists
 from tests.llm.support import (
     as_documented,
     by_id,
@@ -60,13 +67,14 @@ def test_a_large_neighbourhood_is_cut_into_small_cells_at_linear_cost(spark):
         assert max(sizes) < 150 and 5000 <= sum(sizes) < 5300
 
 
-def test_a_line_goes_exactly_if_an_earlier_one_is_similar(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_CROWDED_LENGTH", 40)
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_a_line_goes_exactly_if_an_earlier_one_is_similar(spark, similarity):
     rng = random.Random(5)
     stock = [prose(rng, size) for size in (1, 2, 4, 5, 9, 10, 20, 45, 300)]
     lines = [edited(rng, rng.choice(stock), rng.randrange(4)) for _ in range(500)]
     lines += [edited(rng, stock[6], rng.randrange(1, 4)) for _ in range(150)]
     lines += [prose(rng, rng.randrange(1, 12), vocabulary=14) for _ in range(400)]
+    lines += [" ".join(f"w{n}" for n in rng.sample(range(200), rng.randrange(120, 185))) for _ in range(80)]
     lines += [*["", " \r"] * 20, stock[4].upper(), "p q r s", "s r q p t", "p q r s t u v"]
     rng.shuffle(lines)
     rows = [*enumerate("\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7)), *odd_documents(rng)]
@@ -76,15 +84,36 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_similar(spark, monkeypatch):
         kept = []
         for line in text.split(b"\n"):
             words = frozenset(line.lower().split())
-            kept += [line] * (not any(is_similar(words, other) for other in earlier))
+            kept += [line] * (not any(is_similar(words, other, similarity) for other in earlier))
             earlier.add(words)
         n_lines = text.count(b"\n") + 1
         expected[doc_id] = b"\n".join(kept).decode(), n_lines, n_lines - len(kept)
     expected |= {doc_id: (None, 0, 0) for doc_id, text in rows if text is None}
-    result = line_dedup.dedup_lines(documents(spark, rows), block_size=8)
+    result = line_dedup.dedup_lines(documents(spark, rows), similarity, block_size=8, list_size=40)
     assert by_id(result, "text", "n_lines", "n_removed") == expected
 
 
+def test_lists_stay_short_however_many_lines_share_a_small_vocabulary(spark):
+    rng, least = random.Random(6), Fraction(4, 5)
+    ordinary = [sorted(rng.sample(range(1, 150), 10)) for _ in range(1000)]
+    near_copies = [[1000 + n, *range(200, 209)] for n in range(300)]
+    sets = [*ordinary, *([2000 + n, *words[1:]] for n, words in enumerate(ordinary[:100])), *near_copies]
+    sizes = np.array([len(words) for words in sets])
+    outline = outlines(mix(np.concatenate(sets).astype(np.uint64)), bounds_of(sizes)[:-1], sizes, least)
+    table = pa.table([np.arange(len(sets)), 0 * sizes, *outline], ["doc_id", "line", "size", "bitmap", "prefix"])
+    assert max(Counter(word for words in ordinary for word in words[:3]).values()) > 60
+
+    shards, packets = posting_lists(spark.createDataFrame(table).repartition(3), least, list_size=30)
+    postings = np.frombuffer(b"".join(row.records for row in packets.collect()), shards.layout)
+    assert max(Counter(postings["list"][postings["rest"] > 0].tolist()).values()) <= 60
+    assert set(postings["doc_id"][postings["rest"] == 0].tolist()) >= set(range(1100, 1400))
+    lists = defaultdict(set)
+    for doc_id, key in postings[["doc_id", "list"]].tolist():
+        lists[doc_id].add(key)
+    for (one, own), (other, theirs) in combinations(enumerate(map(set, sets)), 2):
+        assert lists[one] & lists[other] or not is_similar(own, theirs)
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, line_dedup.dedup_lines])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).count() == 0
