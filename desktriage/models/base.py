@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
@@ -23,11 +25,35 @@ from desktriage.runtime import collect_bounded, concurrently
 from desktriage.sources import files
 
 MAX_CLASSES = 1_000
+# The same for all learners, so that on a large set they ask for the same layout.
+MOST_ROWS_PER_TASK = 200_000
 
 # Where pyspark.ml looks for the class of a saved stage, so that these models can be saved inside a PipelineModel.
 _METADATA = "metadata/part-00000"
 
 
+class _SharedCopies:
+    """Cached copies of some rows by their number of partitions. Each is released when its last reader is done."""
+
+    def __init__(self) -> None:
+        self.lock, self.copies, self.readers = Lock(), {}, Counter()
+
+    @contextmanager
+    def read(self, tasks: int, lay_out: Callable[[int], DataFrame]) -> Iterator[DataFrame]:
+        with self.lock:
+            if not self.readers[tasks]:
+                # Equal plans share one cache entry. The tag keeps another fit from releasing what is still read here.
+                self.copies[tasks] = lay_out(tasks).withColumn("_owner", F.lit(uuid.uuid4().hex)).persist()
+            self.readers[tasks] += 1
+        try:
+            yield self.copies[tasks].drop("_owner")
+        finally:
+            with self.lock:
+                self.readers[tasks] -= 1
+                if not self.readers[tasks]:
+                    self.copies.pop(tasks).unpersist()
+
+
 @dataclass(frozen=True)
 class Examples:
     """Training rows ``id, label, features``, with the facts about them that every learner needs."""
@@ -36,6 +62,7 @@ class Examples:
     classes: list[str]
     count: int
     width: int
+    _copies: _SharedCopies = field(default_factory=_SharedCopies, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame) -> Examples:
@@ -51,19 +78,16 @@ class Examples:
         """The session of the rows."""
         return self.rows.sparkSession
 
-    @contextmanager
-    def cached(self, tasks: int) -> Iterator[DataFrame]:
-        """``class, features`` for repeated passes, laid out by id so that a fit does not depend on stored order."""
+    def cached(self, tasks: int) -> AbstractContextManager[DataFrame]:
+        """``class, features`` for repeated passes. Learners that run side by side in as many tasks share one copy."""
+        return self._copies.read(tasks, self._laid_out)
+
+    def _laid_out(self, tasks: int) -> DataFrame:
+        """Rows are placed by id, so that a fit does not depend on their stored order."""
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
         index = class_index(self.classes, F.col("label")).cast("double").alias("class", metadata=nominal)
         features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        # Equal plans share one cache entry. The tag keeps one learner from releasing what another still reads.
-        tag = F.lit(uuid.uuid4().hex).alias("_owner")
-        rows = self.rows.repartition(tasks, "id").sortWithinPartitions("id").select(index, features, tag).persist()
-        try:
-            yield rows.drop("_owner")
-        finally:
-            rows.unpersist()
+        return self.rows.repartition(tasks, "id").sortWithinPartitions("id").select(index, features)
 
 
 class _Columns(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol):

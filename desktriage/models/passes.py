@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desktriage.functions.vectors import slices, to_matrix
-from desktriage.models.base import Examples
+from desktriage.models.base import MOST_ROWS_PER_TASK, Examples
 from desktriage.runtime import task_count
 
 # Maps the features and the class positions of a batch of examples to arrays whose shapes do not depend on the batch.
@@ -23,7 +23,6 @@ Statistics = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 Finish = Callable[[int, np.ndarray], np.ndarray]
 
 _LEAST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 500_000
 _FAN_IN = 16
 _PARTIAL_SUMS = "part long, sum binary"
 
@@ -51,7 +50,7 @@ class Passes:
 @contextmanager
 def passes_over(examples: Examples, tasks: int | None = None) -> Iterator[Passes]:
     """Cache the examples for as long as the block runs."""
-    tasks = tasks or task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    tasks = tasks or task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
         yield Passes(rows, tasks, examples)
 

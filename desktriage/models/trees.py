@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from desktriage.functions.vectors import map_vectors
 from desktriage.layout import SEED
-from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.models.mllib import LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK
+from desktriage.models.base import MOST_ROWS_PER_TASK, Classifier, ClassifierModel, Examples
+from desktriage.models.mllib import LEAST_ROWS_PER_TASK
 from desktriage.runtime import concurrently, scratch_folder, task_count
 from desktriage.sources import files
 

@@ -25,7 +25,7 @@ from desktriage.models.logistic import LogisticModel
 from desktriage.models.passes import passes_over
 from desktriage.models.stacking import out_of_fold_opinions
 from desktriage.models.svm import GaussianFeatures
-from tests.support import as_examples, nearest_by_brute_force
+from tests.support import as_examples, nearest_by_brute_force, physical_plan
 
 DRAW = np.random.default_rng(7)
 CLASSES = DRAW.integers(6, size=500)
@@ -84,6 +84,18 @@ def test_models_are_accurate_on_held_out_rows_and_reload_unchanged(spark, train,
     assert np.stack(reloaded.probability) == pytest.approx(probabilities, abs=1e-12)
 
 
+def test_learners_share_a_cached_copy_until_the_last_is_done(train):
+    def is_cached(rows) -> bool:
+        return "InMemoryRelation" in physical_plan(rows.select("class"))
+
+    examples = Examples.of(train)
+    with examples.cached(2) as first:
+        with examples.cached(2) as second, Examples.of(train).cached(2) as unrelated:
+            assert first.sameSemantics(second) and not first.sameSemantics(unrelated)
+        assert is_cached(first)
+    assert not is_cached(first)
+
+
 def test_logistic_regression_reaches_the_minimum_that_mllib_reaches(train, held_out):
     slow = LogisticRegression(regParam=1 / 400, standardization=False, maxIter=1_000, tol=1e-12, family="multinomial")
     expected = np.stack(scored(MLlibClassifier(slow).fit(train), held_out).probability)
