@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -31,27 +32,28 @@ from desktriage.streaming import jobs as streams
 
 _DATA_MODULES = (store, cleaning, exploration, features, sampling, robustness)
 _MODEL_MODULES = (training, retraining, selection, routing, votes, explanations, study, dashboard, streams)
+TICKET_MODULES = _DATA_MODULES + _MODEL_MODULES
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = TICKET_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: job
-        for module in _DATA_MODULES + _MODEL_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in job.__annotations__ and job.__annotations__["return"] == "DataFrame"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = TICKET_MODULES, prog: str = "desktriage") -> argparse.ArgumentParser:
     """A parser in which required parameters are positional and the others are options."""
-    parser = argparse.ArgumentParser(prog="desktriage", description="Support-ticket analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=prog, description="Run a Spark job on the tables of a data folder.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its head")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description, hints = inspect.getdoc(job), get_type_hints(job)
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -74,12 +76,14 @@ def _parsing(hint: type) -> dict:
     return {"type": (get_args(hint) or [hint])[0]}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = TICKET_MODULES, prog: str = "desktriage"
+) -> None:
+    """Run one job of the modules."""
+    options = vars(build_parser(modules, prog).parse_args(arguments))
     spark = build_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
     output = options.pop("output")
-    result = jobs()[options.pop("job")](spark, **options)
+    result = jobs(modules)[options.pop("job")](spark, **options)
     if output:
         result.write.parquet(output)
     else:
