@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import runpy
 
 import duckdb
 import numpy as np
@@ -28,6 +29,13 @@ def test_jobs_match_their_sql(spark, sample_dir, job):
         assert_same_rows(job(spark, sample_dir), database.sql(RESTATED[job]).to_arrow_table())
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    output = str(tmp_path / "texts")
+    monkeypatch.setattr("sys.argv", ["desktriage.llm", "--output", output, "html_extraction", sample_dir])
+    runpy.run_module("desktriage.llm", run_name="__main__")
+    assert spark.read.parquet(output).count() == len(read_rows(sample_dir, "pages"))
+
+
 def test_repeated_bytes_are_summed_up_per_document(spark, sample_dir):
     texts = as_documented((row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents"))
     found = by_id(jobs.suffix_array_dedup(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256")
