@@ -38,8 +38,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, block_size: int = 128,
     """Remove each line whose words have a Jaccard ``similarity`` with those of any earlier line, removed or not.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by position. Words are split at ASCII white space, with
-    A-Z in lower case. Lines without words stay, and so does a null text, which has no lines. A task filters lists of up to
-    twice ``list_size`` lines and verifies about ``block_size`` lines at a time; neither changes the result.
+    A-Z in lower case. Lines without words stay, and so does a null text, which has no lines. A task filters lists of
+    up to twice ``list_size`` lines and verifies about ``block_size`` lines at a time; neither changes the result.
 
     Returns, for every document, ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``. See
     :mod:`desktriage.llm` for other odd rows.

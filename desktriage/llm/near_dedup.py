@@ -45,7 +45,7 @@ from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_
 from desktriage.llm.components import connected_components
 from desktriage.llm.corpus import texts_of, without_documents
 from desktriage.llm.scratch import join_summary, store, stores_result
-from desktriage.llm.shards import PACKETS, Parts, Shards, records_of, tied
+from desktriage.llm.shards import PACKETS, Parts, Shards, in_fixed_order, records_of, tied
 from desktriage.runtime import broadcast_if_small
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("coordinate", "<u2"), ("repeated", "?")])
@@ -123,7 +123,7 @@ def _prefixes(sketches: DataFrame, n_docs: int, coordinates: int, needed: int) -
 
     A list is named after its first document, so that the many lists which the same documents share become one.
     """
-    signatures, shards = sketches.select("doc_id", "signature"), Shards(_POSTING, n_docs * coordinates)
+    signatures, shards = in_fixed_order(sketches.select("doc_id", "signature")), Shards(_POSTING, n_docs * coordinates)
     posted = map_batches(signatures, lambda batches: shards.by_key(_post(coordinates, batches)), PACKETS)
     colliding = shards.map(posted, _collisions, "key long, doc_id long, coordinate int")
     per_document = colliding.groupBy("doc_id").agg(F.collect_list(F.struct("key", "coordinate")).alias("postings"))

@@ -31,7 +31,7 @@ from desktriage.llm.repeats import (
     repeated_windows,
 )
 from desktriage.llm.scratch import store
-from desktriage.llm.shards import Parts, Shards, records_of
+from desktriage.llm.shards import Parts, Shards, in_fixed_order, records_of
 
 _BLOCK = np.dtype(BLOCK_FIELDS)
 # Only for sizing shards: how many blocks begin within the length of a window, and the length of a word.
@@ -60,7 +60,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError(f"window must be from 1 to {MAX_WIDTH}.")
     texts = texts_of(docs)
     shards = Shards(_BLOCK, _BLOCKS_PER_WINDOW * corpus_size(texts)[1] // (_BYTES_PER_WORD * window))
-    compared = store(compare_blocks(texts, partial(_cut_blocks, window), shards), "blocks")
+    compared = store(compare_blocks(in_fixed_order(texts), partial(_cut_blocks, window), shards), "blocks")
     marked = texts.join(repeated_windows(compared, texts, partial(_hash_passages, window)), "doc_id", "left")
     layout = "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, text binary"
     return map_batches(marked, partial(_cut_spans, window), layout).withColumn("text", F.col("text").cast("string"))

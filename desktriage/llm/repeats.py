@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from desktriage.llm.arrays import combine, owners, ranges, run_bounds
 from desktriage.llm.batches import Columns, map_batches, packed, portions, unpacked
 from desktriage.llm.scratch import stores_result
-from desktriage.llm.shards import PACKETS, Parts, Shards, records_of, twins
+from desktriage.llm.shards import PACKETS, Parts, Shards, in_fixed_order, records_of, twins
 
 # From some texts, makes a function that hashes the windows at given positions, and the position of each text.
 WindowHasher = Callable[[list[bytes]], tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]]
@@ -50,7 +50,7 @@ def extents(hash_windows: Callable[[np.ndarray], np.ndarray], first: np.ndarray,
 
 
 def compare_blocks(rows: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Parts], shards: Shards) -> DataFrame:
-    """For each document with a block that is not alone in its group: ranges that are ``repeats``, and ``contested``."""
+    """For each document with a block that is not alone in its group: its ``repeats``, and ``contested`` ranges."""
     dealt = map_batches(rows, lambda batches: _by_group(shards, blocks(batches)), PACKETS)
     judged = shards.map(dealt, lambda groups: shards.by_document(map(_judge_blocks, groups)), PACKETS)
     return shards.map(judged, _list_blocks, "doc_id long, repeats binary, contested binary, n_contested long")
@@ -60,7 +60,7 @@ def compare_blocks(rows: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]],
 def repeated_windows(compared: DataFrame, texts: DataFrame, hasher: WindowHasher) -> DataFrame:
     """Complete the stored ``repeats`` of :func:`compare_blocks` with the contested windows that occur twice."""
     shards = Shards(_WINDOW, compared.agg(F.sum("n_contested")).first()[0] or 0)
-    wanted = texts.join(compared.where("n_contested > 0").select("doc_id", "contested"), "doc_id")
+    wanted = in_fixed_order(texts.join(compared.where("n_contested > 0").select("doc_id", "contested"), "doc_id"))
     dealt = map_batches(wanted, lambda batches: shards.by_key(_windows(hasher, batches)), PACKETS)
     single = shards.map(shards.ties_by_document(dealt), _list_windows, "doc_id long, single binary")
     repeats = F.concat("repeats", F.coalesce("single", F.lit(b"")))

@@ -2,10 +2,15 @@
 
 Spark's cost per row would dwarf the work on such records, so those bound for the same shard share a binary row. The
 more shards there are, the fewer records that is; in the end it costs what a row for each would have.
+
+Where a record goes can depend on the records that its task met before it. After the loss of an executor, some shards
+hold packets of a task's first attempt and others of its second, so both attempts must meet the records in the same
+order. :func:`in_fixed_order` sees to that for documents, and :meth:`Shards.map` for packets.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -25,10 +30,19 @@ _RECORDS_PER_PACKET = 128
 _LEAST_PER_DELIVERY, _MOST_PER_DELIVERY = 2**16, 2**20
 _CELLS_PER_SHARD = 2**12
 
+# The steps of a physical plan that may hand a retried task its rows in another order.
+_REORDERING_STEP = re.compile(r"^[\W\d]*(Exchange|Scan ExistingRDD)\b", re.MULTILINE)
+
 # Pairs of hashes, which choose the shards, and of the records to send there.
 Parts = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
+def in_fixed_order(documents: DataFrame) -> DataFrame:
+    """Rows in an order that a retried task repeats: that of their files or, after a shuffle, that of ``doc_id``."""
+    plan = documents._jdf.queryExecution().executedPlan().toString()
+    return documents.sortWithinPartitions("doc_id") if _REORDERING_STEP.search(plan) else documents
+
+
 def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Records with the given fields; the others are zero."""
     records = np.zeros(len(next(iter(fields.values()))), layout)
@@ -96,7 +110,7 @@ class Shards:
         def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             columns = (rows.to_pydict().values() for rows in portions(batches, column="records"))
             for _, arrived in groupby((row for values in columns for row in zip(*values, strict=True)), itemgetter(0)):
-                yield np.frombuffer(b"".join(records for _, records in arrived), self.layout)
+                yield np.frombuffer(b"".join(sorted(records for _, records in arrived)), self.layout)
 
         shuffled = packets.repartition("shard").sortWithinPartitions("shard")
         return map_batches(shuffled, lambda batches: work(shards(batches)), schema)

@@ -33,7 +33,7 @@ from desktriage.llm.repeats import (
     repeated_windows,
 )
 from desktriage.llm.scratch import store, stores_result
-from desktriage.llm.shards import PACKETS, Parts, Shards, records_of
+from desktriage.llm.shards import PACKETS, Parts, Shards, in_fixed_order, records_of
 
 # A suffix stands for the windows whose first minimizer it is, and its ``key`` is its rank. Of its phrases, ``sure`` lie
 # within any such window, wherever that may start, and ``needed`` lie within each of those that it stands for here.
@@ -66,7 +66,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
 def _compare_tied_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """Double until no suffix is left. Each step stores its pairs, and with no shard the suffixes that it finished."""
     shards = Shards(_SUFFIX, 2 * corpus_size(texts)[1] // _stretch(length))
-    ranked = map_batches(texts, lambda batches: shards.by_key(_sample_suffixes(length, batches)), PACKETS)
+    ranked = map_batches(in_fixed_order(texts), lambda rows: shards.by_key(_sample_suffixes(length, rows)), PACKETS)
     offset, finished = 1, []
     while not finished or not ranked.isEmpty():
         step = store(shards.map(shards.ties_by_document(ranked), partial(_double, shards, offset), PACKETS), "suffixes")
