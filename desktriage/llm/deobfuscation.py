@@ -38,6 +38,9 @@ _CONTEXT_MASK = 2 ** (_BITS * (_ORDER - 1)) - 1
 _WHICH_OF_CLASS = {_DIGIT: math.log(10), _SIGN: math.log(10)}
 _BACKOFF_COUNT = 4.0
 
+# Long stretches, such as encoded data, seldom recur, and remembering them would take memory without bound.
+_REMEMBERED_STRETCHES, _LONGEST_REMEMBERED = 2**16, 128
+
 _LETTER = byte_class("[a-z]")
 _LOOK_ALIKE = byte_class(f"[{''.join(LOOK_ALIKES)}]")
 _GLYPH = byte_class("[a-z0-9@$]")
@@ -73,7 +76,11 @@ class Decoder:
 
     def __init__(self, costs: np.ndarray):
         self.costs = costs
-        self.decode = lru_cache(2**16)(self._cheapest_reading)
+        self.remembered = lru_cache(_REMEMBERED_STRETCHES)(self._cheapest_reading)
+
+    def decode(self, stretch: bytes) -> bytes:
+        """What the writer most likely meant by a stretch in lower case."""
+        return self.remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED else self._cheapest_reading(stretch)
 
     def restore(self, texts: Sequence[bytes]) -> list[bytes]:
         """The texts with each stretch that has a cheaper reading replaced by it, in lower case."""

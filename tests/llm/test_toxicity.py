@@ -42,6 +42,12 @@ def test_disguised_words_are_restored_and_others_stay(model, written, meant):
     assert Decoder(model.character_costs).restore([b"x", written.encode(), b"y"]) == [b"x", meant.encode(), b"y"]
 
 
+def test_a_long_stretch_is_restored_whole_but_not_remembered(model):
+    decoder = Decoder(model.character_costs)
+    assert decoder.restore([b"st" + b"u" * 5000 + b"p1d"]) == [b"stupid"]
+    assert decoder.remembered.cache_info().currsize == 0
+
+
 def test_unseen_texts_are_judged_by_their_restored_words(spark, model):
     rng = random.Random(3)
     endings = ["", "idiot moron", "1d10t m0r0n", "s t u p i d and looooser", "good 1337"]
