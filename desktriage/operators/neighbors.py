@@ -189,8 +189,11 @@ class PartitionedIndex(NeighborIndex):
         search_home = partial(_search_home, self.k, self.width, self.regions, self.first_blocks, self.parts)
         first = materialize(visit(at_home, self.points, "block", self.block_rows, search_home, routed), "at-home")
 
+        # With fewer bundles than cores, each would be copied to several tasks, which costs more than bundling saves.
+        blocks_per_core = int(self.parts.sum()) // queries.sparkSession.sparkContext.defaultParallelism
+
         def bundle_of(block: Column) -> Column:
-            return F.floor(block / self.bundled)
+            return F.floor(block / max(1, min(self.bundled, blocks_per_core)))
 
         wanted = F.array_distinct(F.transform("blocks", bundle_of))
         away = first.drop("neighbors").withColumn("bundle", F.explode(wanted))
