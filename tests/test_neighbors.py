@@ -75,7 +75,9 @@ def test_the_join_finds_what_brute_force_finds(spark, sizes, kind):
 
 
 @pytest.mark.parametrize("sizes", [{}, SMALL_BLOCKS], ids=["broadcast", "bundled blocks"])
-def test_one_search_skips_the_fold_of_each_sparse_query(spark, sizes):
+def test_one_search_skips_the_fold_of_each_sparse_query(spark, sizes, monkeypatch):
+    # Blocks are bundled only where there are several for each core.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     points = np.hstack([awkward_points(np.random.default_rng(8), 600, 4), np.zeros((600, 60))])
     dense = as_examples(spark, points, "x" * 600).withColumnRenamed("features", "dense")
     sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
