@@ -6,11 +6,14 @@ the entropy of the layouts below it and from how little its texts recur across p
 and parts that the markup declares as menus, adverts or comments count for little, because those vary as much as
 content does. Each page then loses its branches of low importance.
 
-Merging is an aggregation over hashed nodes, so no host, however large, has to meet in one task.
+Merging is an aggregation over hashed nodes, so no host, however large, has to meet in one task. Nor does its tree:
+a page is joined to the statistics of its own nodes only. Pages with the same set of nodes, their outline, share that
+lookup.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -24,13 +27,14 @@ from pyspark.sql import functions as F
 from desktriage.llm.batches import Columns, map_batches, portions
 from desktriage.llm.corpus import text_bytes
 from desktriage.llm.dom import Element, Page, digest, read_page
-from desktriage.llm.scratch import store, stores_result
+from desktriage.llm.scratch import join_summary, store, stores_result
 from desktriage.llm.url_filter import url_host
 from desktriage.runtime import use_all_cores
 
 _MAX_BROADCAST_NODES = 1_000_000
-# A node on a smaller share of its host's pages is no part of a template. This bounds the size of a host's tree.
-_MIN_TEMPLATE_SHARE = 0.001
+
+# What is observed of a node: one of its texts, the layout below it, or the outline of a page that holds it.
+_TEXT, _LAYOUT, _OUTLINE = range(3)
 
 _PRESENTATION_WEIGHT = 0.1
 _SURROUNDING_FACTOR = 0.01
@@ -60,30 +64,35 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= _MAX_BROADCAST_NODES:
         trees = F.broadcast(trees)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), *_site_and_markup())
-    with_trees = use_all_cores(rows).join(trees, "site", "left")
+    parsed = map_batches(use_all_cores(rows), _parse, "page_id long, url string, site long, outline long, page binary")
+    with_trees = parsed.join(trees, ["site", "outline"], "left")
     return map_batches(with_trees, partial(_clean_pages, threshold), "page_id long, url string, text string")
 
 
 @stores_result
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """For each ``site``, the hash of a host, the ``nodes`` of its template with their :class:`NodeStatistics`."""
-    layout = "site long, node long, is_layout long, feature long, n_chars long, n_link_chars long"
+    """For each ``site``, the hash of a host, and ``outline`` of its pages, the ``nodes`` with their statistics.
+
+    Every node that is on more than one page is listed. Of any other, its own page tells all there is to know.
+    """
+    layout = "site long, node long, kind long, feature long, n_chars long, n_link_chars long"
     seen = map_batches(use_all_cores(pages.select(*_site_and_markup())), _observe, layout)
-    features = seen.groupBy("site", "node", "is_layout", "feature").agg(
+    counts = seen.groupBy("site", "node", "kind", "feature").agg(
         F.count("*").alias("pages"), F.sum("n_chars").alias("n_chars"), F.sum("n_link_chars").alias("n_link_chars")
     )
-    layout_pages, chars = F.col("pages") * F.col("is_layout"), F.greatest(F.sum("n_chars"), F.lit(1))
-    n_pages = F.sum(layout_pages)
+    counts = store(counts, "features")
+    features = counts.where(F.col("kind") != _OUTLINE)
+    layout_pages = F.when(F.col("kind") == _LAYOUT, F.col("pages")).otherwise(0)
+    n_pages, chars = F.sum(layout_pages), F.greatest(F.sum("n_chars"), F.lit(1))
     # Entropies are taken to the base of the pages plus one, so that a few pages give no certainty.
     layout_entropy = (F.log(n_pages) - F.sum(layout_pages * F.log("pages")) / n_pages) / F.log1p(n_pages)
     text_entropy = F.sum(F.col("n_chars") * F.log("pages")) / chars / F.log1p(n_pages)
     unlinked = F.greatest(1 - F.sum("n_link_chars") / chars, F.lit(0.0))
     statistics = F.array(layout_entropy, (1 - text_entropy) * unlinked, F.sum("n_chars") / n_pages)
     nodes = features.groupBy("site", "node").agg(n_pages.alias("pages"), statistics.alias("statistics"))
-    nodes = store(nodes.where("pages > 1"), "nodes")
-    sites = nodes.groupBy("site").agg(F.max("pages").alias("site_pages"))
-    template = nodes.join(sites, "site").where(F.col("pages") >= _MIN_TEMPLATE_SHARE * F.col("site_pages"))
-    return template.groupBy("site").agg(F.collect_list(F.struct("node", "statistics")).alias("nodes"))
+    outlines = counts.where(F.col("kind") == _OUTLINE).select("site", "node", F.col("feature").alias("outline"))
+    shared = join_summary(outlines, nodes.where("pages > 1"), ["site", "node"])
+    return shared.groupBy("site", "outline").agg(F.collect_list(F.struct("node", "statistics")).alias("nodes"))
 
 
 def main_text(page: Page, tree: Mapping[int, NodeStatistics], threshold: float) -> str:
@@ -156,27 +165,57 @@ def _pages(rows: pa.RecordBatch) -> Iterator[tuple[int, Page]]:
         yield site, read_page(markup.decode("utf-8-sig", "replace"), site)
 
 
+def _outline(page: Page) -> int:
+    return digest(str(sorted(element.id for element in page.elements)))
+
+
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each node of each page, a row for its layout and one for each of its distinct texts."""
+    """For each node of each page, a row for its layout and one for each of its distinct texts; and its outlines."""
     for rows in portions(batches):
-        seen = []
+        seen, outlines = [], {}
         for site, page in _pages(rows):
-            seen += [(site, node.id, 1, digest(">".join(node.layout)), 0, node.n_link_chars) for node in page.elements]
+            outlines[site, _outline(page)] = page.elements
+            for node in page.elements:
+                seen.append((site, node.id, _LAYOUT, digest(">".join(node.layout)), 0, node.n_link_chars))
             lengths = Counter()
             for node, text in page.blocks:
                 lengths[node.id, digest(text)] += len(text)
-            seen += [(site, node, 0, feature, length, 0) for (node, feature), length in lengths.items()]
+            seen += [(site, node, _TEXT, feature, length, 0) for (node, feature), length in lengths.items()]
+        for (site, outline), elements in outlines.items():
+            seen += [(site, node.id, _OUTLINE, outline, 0, 0) for node in elements]
         yield list(np.array(seen, np.int64).T)
 
 
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in portions(batches):
+        pages = [page for _, page in _pages(rows)]
+        yield rows["page_id"], rows["url"], rows["site"], list(map(_outline, pages)), list(map(_pack, pages))
+
+
+def _pack(page: Page) -> bytes:
+    """A page as built-in values, which a worker can load without importing this package."""
+    elements = [
+        (e.id, e.parent and e.parent.id, e.tag, e.surrounding, e.unseen, e.layout, e.n_chars, e.n_link_chars)
+        for e in page.elements
+    ]
+    return pickle.dumps((elements, [(element.id, text) for element, text in page.blocks]))
+
+
+def _unpack(packed: bytes) -> Page:
+    (listed, blocks), elements = pickle.loads(packed), {}
+    for node, parent, *details in listed:
+        elements[node] = Element(node, elements.get(parent), *details)
+    return Page(list(elements.values()), [(elements[node], text) for node, text in blocks])
+
+
 def _clean_pages(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         trees = {}
-        for rows in portions([batch]):
+        for rows in portions([batch], column="page"):
             texts = []
-            for row, (site, page) in enumerate(_pages(rows)):
-                if site not in trees:
-                    template = rows["nodes"][row].as_py() or ()
-                    trees[site] = {node["node"]: NodeStatistics(*node["statistics"]) for node in template}
-                texts.append(main_text(page, trees[site], threshold))
+            for row, key in enumerate(zip(rows["site"].to_pylist(), rows["outline"].to_pylist(), strict=True)):
+                if key not in trees:
+                    shared = rows["nodes"][row].as_py() or ()
+                    trees[key] = {node["node"]: NodeStatistics(*node["statistics"]) for node in shared}
+                texts.append(main_text(_unpack(rows["page"][row].as_py()), trees[key], threshold))
             yield rows["page_id"], rows["url"], texts

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from desktriage.llm.dom import read_page
-from desktriage.llm.style_tree import extract_main_text, main_text
+from desktriage.llm.style_tree import extract_main_text, main_text, site_style_trees
 from tests.llm.support import prose
 
 NOTICE = "Everything on this site is offered as it is and without any promise. " * 12
@@ -53,6 +53,26 @@ def test_each_site_loses_its_template_and_keeps_its_articles(spark):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(((*row[:2], row[3]) for row in rows), key=str)
 
 
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "not broadcast"])
+def test_a_rare_layout_gives_the_same_text_alone_and_inside_a_large_host(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("desktriage.llm.style_tree.F.broadcast", lambda rows: rows.hint("merge"))
+    rng, schema = random.Random(2), "page_id long, url string, html string"
+    articles = {n: prose(rng, 40) for n in range(20)}
+    layout = f"<div class=rare><div class=b>{NOTICE}</div><div class=c><p>{{}}</div></div>"
+    section = spark.createDataFrame([(n, "http://big.test/", layout.format(articles[n])) for n in articles], schema)
+    others = spark.range(20, 21_020).selectExpr("id", "'http://big.test/'", "concat('<div class=usual>Story ', id)")
+    for pages in (section, section.union(others)):
+        texts = dict(extract_main_text(pages).select("page_id", "text").collect())
+        assert {n: texts.pop(n) for n in articles} == articles
+    assert texts == {n: f"Story {n}" for n in range(20, 21_020)}
+
+
+def test_a_page_meets_only_its_own_nodes_of_a_wide_tree(spark):
+    pages = spark.range(600).selectExpr("'http://wide.test/' AS url", "concat('<x', id % 300, '><p>', id) AS html")
+    assert [len(row.nodes) for row in site_style_trees(pages).collect()] == [3] * 300
+
+
 def test_only_other_pages_reveal_an_undeclared_template():
     page = TEMPLATES["bare.test"].format(n=1, title="Title", one="One.", two="Two.", noise="noise")
     assert NOTICE.strip() in alone(page)
