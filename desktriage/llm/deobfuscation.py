@@ -9,6 +9,7 @@ written is a path too, so numbers and ordinary words mostly stay. All costs are
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
@@ -17,7 +18,7 @@ from string import ascii_lowercase
 import numpy as np
 from pyspark.sql import DataFrame
 
-from desktriage.llm.arrays import Words, bounds_of, byte_class, run_bounds, split_words
+from desktriage.llm.arrays import Words, bounds_of, byte_class, ranges, run_bounds, split_words
 from desktriage.llm.shards import count_cells
 
 # The letters that a digit or sign can stand for.
@@ -26,6 +27,7 @@ LOOK_ALIKES = {
     "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il",
 }
 SPACERS = " \t.-_*/~"
+_CLOSERS = b".,;:!?)'\""
 
 _SWAP_COST = 1.5
 _REPEAT_COST = 2.5
@@ -43,9 +45,9 @@ _REMEMBERED_STRETCHES, _LONGEST_REMEMBERED = 2**16, 128
 
 _LETTER = byte_class("[a-z]")
 _LOOK_ALIKE = byte_class(f"[{''.join(LOOK_ALIKES)}]")
-_GLYPH = byte_class("[a-z0-9@$]")
-_INNER_SPACER = byte_class(r"[-._*/~]")
-_CLOSER = byte_class(r"[\s.,;:!?]")
+_NUMERAL = byte_class("[0-9]")
+_WORD_PART = byte_class(r"[a-z0-9@$\x80-\xFF]")
+_SPACER = byte_class(f"[{re.escape(SPACERS)}]")
 
 
 def _symbol(byte: int) -> int:
@@ -96,24 +98,35 @@ class Decoder:
         return [b"".join([*head, text[start:]]) for head, text, start in zip(parts, texts, done, strict=True)]
 
     def _doubtful_stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of words with a trace of the channel. The rest of a text has no reading worth a search."""
+        """Ranges of words with a trace of the channel: a look-alike, a spacer, a repeat, or single characters in a row.
+
+        A number or a row of punctuation is taken as written, and so is white space beside a longer piece of a word.
+        """
         data = np.frombuffer(words.data, np.uint8)
-        letter, look_alike, glyph, spacer = (
-            np.frombuffer(words.data.translate(table), bool) for table in (_LETTER, _LOOK_ALIKE, _GLYPH, _INNER_SPACER)
+        letter, look_alike, numeral, word_part, spacer = (
+            np.frombuffer(words.data.translate(table), bool)
+            for table in (_LETTER, _LOOK_ALIKE, _NUMERAL, _WORD_PART, _SPACER)
         )
-        trace = look_alike[:-1] & letter[1:] | letter[:-1] & look_alike[1:] & glyph[1:]
-        trace[:-3] |= glyph[:-4] & spacer[1:-3] & letter[2:-2] & spacer[3:-1] & glyph[4:]
+        trace = look_alike[:-1] | spacer[:-1] & (data[:-1] > ord(" ")) & word_part[1:]
         doubled = np.flatnonzero(letter[:-1] & (data[:-1] == data[1:]))
         trace[doubled] |= (data[doubled + 2] == data[doubled]) | (self._gain_if_single(data, doubled) > _REPEAT_COST)
+        traced = np.unique(_words_at(words, np.flatnonzero(trace)))
+        has_letter, has_numeral, has_word_part = (
+            _any_between(kind, words.starts[traced], words.ends[traced]) for kind in (letter, numeral, word_part)
+        )
         doubtful = np.zeros(len(words.starts), bool)
-        doubtful[np.searchsorted(words.starts, np.flatnonzero(trace), "right") - 1] = True
-
-        short = np.flatnonzero(words.ends - words.starts <= 2)
-        single = short[glyph[words.starts[short]] & np.frombuffer(_CLOSER, bool)[data[words.starts[short] + 1]]]
-        before, after = single[:-1], single[1:]
-        follows = after[(words.starts[after] == words.starts[before] + 2) & (data[words.ends[before]] == ord(" "))]
-        runs = run_bounds(follows - np.arange(len(follows)))
-        spaced_out = follows[np.repeat(np.diff(runs) >= 2, np.diff(runs))]
+        doubtful[traced] = has_letter | has_word_part & ~has_numeral
+
+        # The "s" of "it's" is no single character.
+        attached = word_part.copy()
+        attached[1:-1] |= word_part[:-2] & (data[1:-1] == ord("'")) & word_part[2:]
+        single = np.flatnonzero((letter | look_alike & ~spacer)[1:-1] & ~attached[:-2] & ~attached[2:]) + 1
+        linked = np.flatnonzero(~_any_between(~spacer, single[:-1] + 1, single[1:]))
+        before, after = single[linked], single[linked + 1]
+        links = np.diff(run_bounds(linked - np.arange(len(linked))))
+        spelt = np.repeat(links >= 2, links) | letter[before] | letter[after]
+        first, last = _words_at(words, before[spelt]), _words_at(words, after[spelt])
+        spaced_out = ranges(first + 1, last - first)
         doubtful[spaced_out - 1] = doubtful[spaced_out] = True
         chosen = np.flatnonzero(doubtful)
         return np.setdiff1d(chosen, spaced_out), np.setdiff1d(chosen + 1, spaced_out)
@@ -128,10 +141,12 @@ class Decoder:
         """Viterbi: of the paths that end in the same three symbols, only the cheapest can be part of the best."""
         costs = memoryview(self.costs)
         paths = {_SYMBOLS[ord("e")] << 2 * _BITS | _SIGN << _BITS | _BOUNDARY: (0.0, None)}
-        for readings in [*_lattice(stretch), [(b" ", 0.0)]]:
+        # Punctuation that closes the stretch is not spelling: "good!" must not cost more than "goodi" for being unseen.
+        closing_from = len(list(groupby(stretch.rstrip(_CLOSERS))))
+        for number, readings in enumerate([*_lattice(stretch), [(b" ", 0.0)]]):
             extended = {}
             for reading, channel_cost in readings:
-                symbols = reading.translate(_SYMBOLS)
+                symbols = reading.translate(_SYMBOLS, _CLOSERS if number >= closing_from else b"")
                 for context, (cost, path) in paths.items():
                     cost += channel_cost
                     for symbol in symbols:
@@ -146,6 +161,15 @@ class Decoder:
         return b"".join(reversed(chosen))
 
 
+def _words_at(words: Words, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(words.starts, positions, "right") - 1
+
+
+def _any_between(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of some ascending spans holds a mark."""
+    return np.logical_or.reduceat(marks, np.column_stack([starts, ends]).ravel())[::2] & (starts < ends)
+
+
 def _lattice(stretch: bytes) -> Iterator[list[tuple[bytes, float]]]:
     """For each run of one character, what the writer may have meant and what the channel charges for it."""
     runs = [(byte, len(list(run))) for byte, run in groupby(stretch)]
@@ -159,6 +183,10 @@ def _lattice(stretch: bytes) -> Iterator[list[tuple[bytes, float]]]:
                 readings.append((letter.encode() * kept, _SWAP_COST * kept + _REPEAT_COST * (kept < length)))
         if character in SPACERS and 0 < number < len(runs) - 1:
             readings.append((b"", _SPACER_COST))
+            # Unless it parts single characters, a sign may stand between two words; joining those would hide one.
+            sides = runs[max(number - 2, 0) : number], runs[number + 1 : number + 3]
+            if not character.isspace() and any(sum(not _SPACER[near] for near, _ in side) == 2 for side in sides):
+                readings.append((b" ", _SPACER_COST))
         yield readings
 
 

@@ -1,10 +1,11 @@
 """Deobfuscation and toxicity scores. The insults and their corrupted spellings are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
-from desktriage.llm.deobfuscation import Decoder
+from desktriage.llm.deobfuscation import Decoder, fit_character_model
 from desktriage.llm.toxicity import REJECT_FROM, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.support import by_id, documents, odd_documents, prose
 
@@ -34,6 +35,19 @@ def model(spark):
         ("the m o r o n. Then", "the moron. Then"),
         ("l.o.s.e.r", "loser"),
         ("w 0 r t h l 3 s s", "worthless"),
+        ("stu.pid", "stupid"),
+        ("id-iot", "idiot"),
+        ("i..d..i..o..t", "idiot"),
+        ("i. d. i. o. t", "idiot"),
+        ("i - d - i - o - t", "idiot"),
+        ("m  o  r  o  n", "moron"),
+        ("m\to\tr\to\tn", "moron"),
+        ("m.o r.o n", "moron"),
+        ("idio+", "idiot"),
+        ("idio7", "idiot"),
+        ("! d ! o +", "idiot"),
+        ("m\no\nr\no\nn", "m\no\nr\no\nn"),
+        ("3.5 for $100 -- on 2024-01-05", "3.5 for $100 -- on 2024-01-05"),
         ("Good in 2024, good!", "Good in 2024, good!"),
         ("", ""),
     ],
@@ -42,6 +56,17 @@ def test_disguised_words_are_restored_and_others_stay(model, written, meant):
     assert Decoder(model.character_costs).restore([b"x", written.encode(), b"y"]) == [b"x", meant.encode(), b"y"]
 
 
+@pytest.mark.parametrize("written", ["stupid-idiot", "moron/loser", "good...idiot", *(f"{word}!" for word in INSULTS)])
+def test_punctuation_hides_no_plain_insult(model, written):
+    (restored,) = Decoder(model.character_costs).restore([written.encode()])
+    assert re.findall("[a-z]+", restored.decode()) == re.findall("[a-z]+", written)
+
+
+def test_dotted_letters_are_joined_even_where_single_letters_are_common(spark):
+    texts = spark.createDataFrame([(1, b"i d i o t " * 500 + b"idiot " * 5)], "id long, text binary")
+    assert Decoder(fit_character_model(texts)).restore([b"i.d.i.o.t"]) == [b"idiot"]
+
+
 def test_a_long_stretch_is_restored_whole_but_not_remembered(model):
     decoder = Decoder(model.character_costs)
     assert decoder.restore([b"st" + b"u" * 5000 + b"p1d"]) == [b"stupid"]
