@@ -4,7 +4,7 @@ import sqlite3
 from contextlib import closing
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +12,7 @@ from desktriage import runtime
 from desktriage.plans import exploration, store
 from desktriage.plans.store_sql import MERGE_NEW_TICKETS
 from desktriage.sources import files
-from desktriage.sources.keyed_table import KeyedTable
+from desktriage.sources.batch_table import BatchTable
 from desktriage.sources.releases import Release, latest_release
 from desktriage.sources.schemas import SCHEMAS
 from desktriage.sources.sqlite import mounted_path, read_sqlite_store
@@ -95,33 +95,60 @@ def test_a_store_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     assert load(second) == [(1, "C")]
 
 
+def leave_unfinished(folder, rows: pa.Table) -> None:
+    """What a write leaves of a partition if it stops after one of its files."""
+    folder.mkdir()
+    pq.write_table(rows, folder / "part-stopped.parquet")
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, data_dir, tmp_path, monkeypatch):
+    write = BatchTable.write
+
+    def stop_in_the_second_batch(table, rows):
+        if not table.exists():
+            return write(table, rows)
+        leave_unfinished(tmp_path / "tickets" / "batch_id=1", rows.limit(3).toArrow())
+        raise InterruptedError
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_writing(patch, "rows", after=1)
+        patch.setattr(BatchTable, "write", stop_in_the_second_batch)
         store.merge_new_tickets(spark, data_dir, str(tmp_path))
     for _ in range(2):
         assert_same_rows(store.merge_new_tickets(spark, data_dir, str(tmp_path)), run_sql(MERGE_NEW_TICKETS, data_dir))
 
 
-def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key", max_layers=2), {}
-    for batch_id, change in enumerate([{"a": 1, "b": 1}, {"a": None}, {}, {"b": 2, "c": 2}]):
+def test_a_key_has_the_row_of_its_latest_batch(spark, tmp_path):
+    table, expected = BatchTable(spark, str(tmp_path), "key"), {}
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    for batch_id, change in enumerate([{"a": 1, "b": 1}, {"a": None}, {}, {"b": 2, "c": 2}], start=8):
         assert not table.holds_batch(batch_id)
-        table.upsert(runtime.literal_table(spark, change.items(), "key string, value int"), batch_id)
+        table.write(runtime.literal_table(spark, change.items(), "key string, value int"), batch_id)
         expected |= change
         assert table.holds_batch(batch_id)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
+    assert table.changes().where("batch_id = 9").collect() == [("a", None, 9)]
+
+
+def test_a_stopped_batch_is_unseen_and_a_replayed_one_changes_nothing(spark, tmp_path):
+    table, change = BatchTable(spark, str(tmp_path), "id"), spark.range(1, 3).selectExpr("id", "'new' AS state")
+    table.write(spark.range(2).selectExpr("id", "'old' AS state"), 0)
+    leave_unfinished(tmp_path / "batch_id=1", change.toArrow()[1:])
+    assert sorted(table.read().collect()) == [(0, "old"), (1, "old")]
+    table.write(change, 1)
+    stored = set(tmp_path.rglob("*"))
+    table.write(change, 1)
+    assert set(tmp_path.rglob("*")) == stored
+    assert sorted(table.read().collect()) == [(0, "old"), (1, "new"), (2, "new")]
 
 
-def test_small_batches_write_rows_in_proportion_to_themselves(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id")
-    table.insert(spark.range(100_000).selectExpr("id", "-1 AS batch"))
+def test_small_batches_write_only_their_own_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id")
+    table.write(spark.range(100_000).selectExpr("id", "-1 AS batch"))
     for batch in range(100):
-        change, key = (table.upsert, batch) if batch % 2 else (table.insert, 100_000 + batch)
-        change(spark.range(key, key + 1, numPartitions=1).selectExpr("id", f"{batch} AS batch"), batch)
-    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet"))
-    assert written - 100_000 < 4 * 100
+        key = batch if batch % 2 else 100_000 + batch
+        table.write(spark.range(key, key + 1, numPartitions=1).selectExpr("id", f"{batch} AS batch"), batch + 1)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) == 100_100
     assert table.read().selectExpr("count(*)", "count_if(batch >= 0)").first() == (100_050, 100)
 
 
