@@ -1,8 +1,9 @@
-"""The in-task half of neighbour search: the k nearest of one bounded block of points for one batch of queries."""
+"""The k nearest rows of one bounded matrix for each row of another. Spark decides which matrices meet."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
@@ -11,253 +12,91 @@ from desktriage.functions.vectors import squared_lengths
 # Squared distances are compared at this many decimals, so that rounding noise never decides a tie.
 DISTANCE_DECIMALS = 9
 # Distances this far apart may still be equal at that many decimals.
-_TIE_MARGIN = 1.01e-9
+TIE_MARGIN = 1.01e-9
 
-# Regions are cut until they hold this many points. Each cut is judged on a sample and must leave a share on both sides.
-_LEAF_POINTS = 2_048
-_CUT_SAMPLE = 512
-_MIN_CUT_SHARE = 1 / 40
-_MAX_BOX_AXES = 32
+_TILE_ENTRIES = 2**18
+_PAIRS_AT_ONCE = 2**17
+# In so few columns, points often lie closer together than single precision can tell.
+_NARROW = 12
 
-# How many products are screened at a time, and how many points per wanted neighbour wait before they are measured.
-_TILE_ENTRIES = 200_000
-_PENDING_PER_NEIGHBOR = 3
-# The share of the variance that the columns which screening condenses may hold together.
-_MINOR_VARIANCE = 0.05
-# A query so far out that its products might overflow is not screened at all.
-_LARGEST_ERROR = 1e30
 
+def nearest(
+    queries: np.ndarray, points: np.ndarray, k: int, parts: Sequence[np.ndarray] = (), gaps: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and rounded squared distances of each query's ``k`` nearest points, or of all if there are fewer.
 
-class Regions:
-    """A division of space by axis-parallel cuts, with a bounding box for the points of each region."""
-
-    def __init__(self, points: np.ndarray, max_points: int):
-        pending, nodes = [np.arange(len(points))], []
-        for members in pending:
-            sample = points[members[:: max(1, len(members) // _CUT_SAMPLE)]] if len(members) > max_points else None
-            axis, threshold = (-1, 0.0) if sample is None else _best_cut(sample)
-            nodes.append((axis, threshold, len(pending)))
-            if axis >= 0:
-                above = points[members, axis] > threshold
-                pending += [members[~above], members[above]]
-        self.axes, self.thresholds, self.children = map(np.array, zip(*nodes, strict=True))
-        self.box_axes = list(dict.fromkeys(self.axes[self.axes >= 0].tolist()))[:_MAX_BOX_AXES]
-        self.low = np.full((len(nodes), len(self.box_axes)), np.inf)
-        self.high = -self.low
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The region of each point."""
-        node, rows = np.zeros(len(points), int), np.arange(len(points))
-        while (rows := rows[self.axes[node[rows]] >= 0]).size:
-            here = node[rows]
-            node[rows] = self.children[here] + (points[rows, self.axes[here]] > self.thresholds[here])
-        return node
-
-    def set_boxes(self, boxes: Mapping[int, tuple]) -> None:
-        """Record the lowest and highest coordinates, along :attr:`box_axes`, of each region's points."""
-        for region, (low, high) in boxes.items():
-            self.low[region], self.high[region] = low, high
-        for node in np.flatnonzero(self.axes >= 0)[::-1]:
-            halves = slice(self.children[node], self.children[node] + 2)
-            self.low[node], self.high[node] = self.low[halves].min(axis=0), self.high[halves].max(axis=0)
-
-    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each region, with the queries whose squared distance to its box is within their radius."""
-        coordinates = np.ascontiguousarray(queries[:, self.box_axes])
-        pending = [(0, np.arange(len(queries)))]
-        while pending:
-            node, rows = pending.pop()
-            rows = rows[self._gaps(coordinates.take(rows, axis=0), node) <= radii[rows] * (1 + 1e-12) + _TIE_MARGIN]
-            if rows.size and self.axes[node] < 0:
-                yield node, rows
-            elif rows.size:
-                pending += [(self.children[node], rows), (self.children[node] + 1, rows)]
-
-    def _gaps(self, coordinates: np.ndarray, node: np.ndarray | int) -> np.ndarray:
-        return squared_lengths(coordinates - np.minimum(np.maximum(coordinates, self.low[node]), self.high[node]))
-
-
-def _best_cut(sample: np.ndarray) -> tuple[int, float]:
-    """The cut at a column's mean that separates the sample most, or axis -1 if none leaves enough on both sides."""
-    means = sample.mean(axis=0)
-    share = (sample > means).mean(axis=0)
-    usable = np.flatnonzero(np.minimum(share, 1 - share) >= _MIN_CUT_SHARE)
-    if not usable.size:
-        return -1, 0.0
-    separation = np.abs(sample - means).mean(axis=0)[usable] ** 2 / (share * (1 - share))[usable]
-    axis = int(usable[separation.argmax()])
-    return axis, means[axis]
-
-
-class PointBlock:
-    """Finds nearest points exactly; of equally distant ones, those in earlier rows win.
-
-    Matrix products only screen the points: mostly in single precision, with a margin for their worst rounding error,
-    and with the many columns that vary little replaced by their joint length, which can only shorten a distance.
-    The few points that pass are measured in full.
+    The nearest comes first, and of equally distant points the earlier row. Matrix products only screen the points,
+    with a margin for their rounding errors; those that pass are measured in full. A caller may divide the rows that
+    matter into ``parts``, with ``gaps[part, query]`` as a lower bound on the squared distance between the two.
     """
-
-    def __init__(self, points: np.ndarray, k: int):
-        self.points, self.k = points, k
-        usable = np.flatnonzero(_copies(points)[1] < k)
-        distinct = points if len(usable) == len(points) else points[usable]
-        self.regions, self.major = Regions(distinct, _LEAF_POINTS), _major_columns(distinct)
-        self.leaves, boxes = {}, {}
-        for region, members in _group(self.regions.locate(distinct)):
-            inside = distinct[members]
-            self.leaves[region] = usable[members], _extend(-2 * self._condense(inside), squared_lengths(inside), 1)
-            corners = inside[:, self.regions.box_axes]
-            boxes[region] = corners.min(axis=0), corners.max(axis=0)
-        self.regions.set_boxes(boxes)
-
-    def nearest(self, queries: np.ndarray, radii: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and squared distances of each query's nearest points, nearest first; row -1 marks a gap.
-
-        Points beyond a query's squared radius may be left out.
-        """
-        rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
-        if not self.leaves or not len(queries):
-            return rows, distances
-        with np.errstate(over="ignore", invalid="ignore"):
-            original, repeat = _copies(queries)
-            distinct = np.flatnonzero(repeat == 0)
-            queries = queries[distinct]
-            radii = self._home_radii(queries, np.float32) if radii is None else radii[distinct]
-            # Where points lie closer together than single precision can tell, it would let nearly all of them pass.
-            crowded = 8 * _worst_error(queries, radii, np.float32) > radii
-            radii[crowded] = np.minimum(radii[crowded], self._home_radii(queries[crowded], np.float64))
-            # Of a crowd at no distance at all the earliest rows win, so the first few rows may settle the matter.
-            tied = crowded & (radii < _TIE_MARGIN / 2)
-            if tied.any() and len(self.points) > _CUT_SAMPLE:
-                earliest = PointBlock(self.points[: len(self.points) // 8], self.k)
-                rows[distinct[tied]], distances[distinct[tied]] = earliest.nearest(queries[tied], np.zeros(tied.sum()))
-            unsettled = crowded & (distances[distinct, -1] > 0)
-            for chosen, precision in ((~crowded, np.float32), (unsettled, np.float64)):
-                found = self._search(queries[chosen], radii[chosen], precision)
-                rows[distinct[chosen]], distances[distinct[chosen]] = found
-        return rows[original], distances[original]
-
-    def _home_radii(self, queries: np.ndarray, precision: type) -> np.ndarray:
-        """An upper bound on each query's k-th distance: the k-th smallest minimum of the stripes of its own region."""
-        radii, screen = np.full(len(queries), np.inf), _extend(-2 * queries, 1, squared_lengths(queries), precision)
-        for region, rows in _group(self.regions.locate(queries)):
-            members = self.leaves[region][0]
-            stripes = min(8 * self.k, len(members))
-            if stripes >= self.k:
-                inside = self.points[members[: len(members) // stripes * stripes]]
-                leaf = _extend(inside, squared_lengths(inside), 1, precision)
-                minima = [
-                    (leaf @ screen[tile].T).reshape(-1, stripes, len(tile)).min(axis=0).T
-                    for tile in _tiles(rows, len(leaf), leaf.shape[1])
-                ]
-                radii[rows] = np.maximum(np.sort(np.concatenate(minima), axis=1)[:, self.k - 1], 0)
-        return radii + _worst_error(queries, radii, precision)
-
-    def _search(self, queries: np.ndarray, radii: np.ndarray, precision: type) -> tuple[np.ndarray, ...]:
-        rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
-        error = _worst_error(queries, radii, precision)
-        bounded, offsets = error < _LARGEST_ERROR, squared_lengths(queries) - error - _TIE_MARGIN
-        # With the radius folded into the last column, a product of at most 0 marks a point that may be near enough.
-        screen = _extend(self._condense(queries), 1, offsets - radii, precision)
-        screen[~bounded] = 0
-
-        pending, waiting = [], 0
-        for region, near in self.regions.within(queries, np.where(bounded, radii, np.inf)):
-            members, leaf = self.leaves[region][0], self.leaves[region][1].astype(precision, copy=False)
-            for tile in _tiles(near, len(members), leaf.shape[1]):
-                query, point = np.divmod(_rare_positions(screen[tile] @ leaf.T <= 0), len(members))
-                pending.append((tile[query], members[point]))
-                waiting += len(query)
-                if waiting > _PENDING_PER_NEIGHBOR * rows.size:
-                    self._keep_best(queries, rows, distances, pending)
-                    pending, waiting = [], 0
-                    screen[bounded, -1] = (offsets - np.minimum(radii, distances[:, -1]))[bounded]
-        if pending:
-            self._keep_best(queries, rows, distances, pending)
+    k = min(k, len(points))
+    rows, distances = np.full((len(queries), k), len(points)), np.full((len(queries), k), np.inf)
+    if not rows.size:
         return rows, distances
-
-    def _keep_best(self, queries: np.ndarray, rows: np.ndarray, distances: np.ndarray, pending: list[tuple]) -> None:
-        """Measure pairs of a query and a point, and merge those that beat the query's last point into its results."""
-        query, point = map(np.concatenate, zip(*pending, strict=True))
-        distance = np.empty(len(query))
-        for tile in _tiles(np.arange(len(query)), 4 * queries.shape[1]):
-            difference = queries.take(query[tile], axis=0) - self.points.take(point[tile], axis=0)
-            distance[tile] = squared_lengths(difference).round(DISTANCE_DECIMALS)
-        last_row, last_distance = rows[query, -1], distances[query, -1]
-        better = (last_row < 0) | (distance < last_distance) | (distance == last_distance) & (point < last_row)
-
-        held = np.nonzero(rows >= 0)
-        query, point = np.append(held[0], query[better]), np.append(rows[held], point[better])
-        distance = np.append(distances[held], distance[better])
-        order = np.lexsort((point, distance, query))
-        rank = _rank_in_runs(np.diff(query[order], prepend=-1) != 0)
-        order, rank = order[rank < self.k], rank[rank < self.k]
-        rows[query[order], rank], distances[query[order], rank] = point[order], distance[order]
-
-    def _condense(self, points: np.ndarray) -> np.ndarray:
-        if self.major.all():
-            return points
-        rest = np.einsum("ij,ij,j->i", points, points, 1.0 - self.major)
-        return np.column_stack([points[:, self.major], np.sqrt(rest)])
-
-
-def _worst_error(queries: np.ndarray, radii: np.ndarray, precision: type) -> np.ndarray:
-    """How far a screened squared distance can be off for any point within a query's radius."""
-    largest_sum = (2 * np.sqrt(squared_lengths(queries)) + np.sqrt(radii + _TIE_MARGIN)) ** 2
-    return (queries.shape[1] + 4) * float(np.finfo(precision).eps) * largest_sum
-
-
-def _major_columns(points: np.ndarray) -> np.ndarray:
-    """Marks the columns that hold nearly all of the variance, or all columns if those are not far fewer."""
-    variances = points[:: max(1, len(points) // _CUT_SAMPLE)].var(axis=0) if len(points) else np.ones(points.shape[1])
-    order = np.argsort(variances)
-    major = np.empty(len(order), bool)
-    major[order] = np.cumsum(variances[order]) >= _MINOR_VARIANCE * variances.sum()
-    return major | (major.mean() > 1 / 4)
-
-
-def _extend(
-    points: np.ndarray, second_last: np.ndarray | int, last: np.ndarray | int, precision: type = np.float64
-) -> np.ndarray:
-    """The points with two more columns, which turn a dot product into a squared distance."""
-    extended = np.empty((len(points), points.shape[1] + 2), precision)
-    extended[:, :-2], extended[:, -2], extended[:, -1] = points, second_last, last
-    return extended
+    if gaps is None:
+        parts, gaps = [np.arange(len(points))], np.zeros((1, len(queries)))
+    # The closest part with enough points comes first, since its k-th distance rules out most of the others.
+    first = np.where(np.array([[len(part) < 2 * k] for part in parts]), np.inf, gaps).argmin(axis=0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        left, right, own, error = _factors(queries, points)
+        radii, pending, waiting = np.full(len(queries), np.inf), [], 0
+        for is_first, (number, part) in product((True, False), enumerate(parts)):
+            near = np.flatnonzero(first == number if is_first else (first != number) & ~(gaps[number] > radii))
+            screen, height = right.take(part, axis=0), max(_TILE_ENTRIES // len(part), 64, min(left.shape[1], 256))
+            for tile in (near[at : at + height] for at in range(0, len(near), height)):
+                factors = left.take(tile, axis=0)
+                if is_first and (stripes := min(len(part), 8 * k)) >= k:
+                    excess = screen @ factors.T
+                    minima = excess[: len(part) // stripes * stripes].reshape(-1, stripes, len(tile)).min(axis=0)
+                    kth = np.abs(np.sort(minima.T.copy())[:, k - 1], dtype=float)
+                    radii[tile] = kth + 8 * error * (kth + own[tile]) + TIE_MARGIN
+                    excess -= radii[tile].astype(excess.dtype)
+                else:
+                    factors[:, -2] -= radii[tile]
+                    excess = screen @ factors.T
+                point, query = np.divmod(_false_positions(excess > 0), len(tile))
+                pending.append((tile[query], part[point]))
+                if (waiting := waiting + len(point)) > _PAIRS_AT_ONCE:
+                    _keep_best(queries, points, rows, distances, pending)
+                    radii, pending, waiting = np.fmin(radii, distances[:, -1] * (1 + error) + TIE_MARGIN), [], 0
+        if pending:
+            _keep_best(queries, points, rows, distances, pending)
+    return rows, distances
 
 
-def _copies(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row: the first row that it is known to equal, and how many such rows come before it."""
-    projection = np.einsum("ij,j->i", points, np.random.default_rng(0).random(points.shape[1]))
-    order = np.argsort(projection, kind="stable")
-    starts = np.ones(len(points), bool)
-    alike = np.flatnonzero(projection[order[1:]] == projection[order[:-1]])
-    starts[alike + 1] = (points.take(order[alike], axis=0) != points.take(order[alike + 1], axis=0)).any(axis=1)
-    original, repeat = np.empty_like(order), np.empty_like(order)
-    repeat[order] = _rank_in_runs(starts)
-    original[order] = order[np.arange(len(order)) - repeat[order]]
-    return original, repeat
+def _factors(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Matrices whose product never exceeds a squared distance, the queries' squared lengths, and the relative error."""
+    own, theirs = squared_lengths(queries), squared_lengths(points)
+    precision = np.float32 if points.shape[1] > _NARROW and max(own.max(), theirs.max()) < 1e30 else np.float64
+    error = 2 * (points.shape[1] + 4) * float(np.finfo(precision).eps)
+    left, right = (np.ones((len(side), points.shape[1] + 2), precision) for side in (queries, points))
+    left[:, :-2], left[:, -2] = -2 * queries, (1 - error) * own
+    right[:, :-2], right[:, -1] = points, (1 - error) * theirs
+    return left, right, own, error
 
 
-def _rare_positions(mask: np.ndarray) -> np.ndarray:
-    """``flatnonzero`` for a mask that is nearly all false, which is several times faster on packed bits."""
+def _false_positions(mask: np.ndarray) -> np.ndarray:
+    """Where a mask that is nearly all true is not. Looking at eight entries at a time is several times faster."""
     packed = np.packbits(mask)
-    occupied = np.flatnonzero(packed != 0)
-    byte, bit = np.divmod(np.flatnonzero(np.unpackbits(packed[occupied]).view(bool)), 8)
-    return occupied[byte] * 8 + bit
-
-
-def _rank_in_runs(starts: np.ndarray) -> np.ndarray:
-    positions = np.arange(len(starts))
-    return positions - np.maximum.accumulate(np.where(starts, positions, 0))
-
-
-def _group(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys, kind="stable")
-    values, starts = np.unique(keys[order], return_index=True)
-    return zip(values.tolist(), np.split(order, starts)[1:], strict=True)
-
-
-def _tiles(rows: np.ndarray, entries_per_row: int, min_rows: int = 1) -> list[np.ndarray]:
-    """Slices of ``rows`` whose intermediate results fit the processor's cache."""
-    size = max(_TILE_ENTRIES // entries_per_row, min_rows)
-    return [rows[start : start + size] for start in range(0, len(rows), size)]
+    mixed = np.flatnonzero(packed != 255)
+    byte, bit = np.divmod(np.flatnonzero(np.unpackbits(~packed[mixed]).view(bool)), 8)
+    positions = mixed[byte] * 8 + bit
+    return positions[positions < mask.size]
+
+
+def _keep_best(queries: np.ndarray, points: np.ndarray, rows: np.ndarray, distances: np.ndarray, pairs: list) -> None:
+    """Measure pairs of a query and a point, and merge them into the results so far."""
+    query, point = map(np.concatenate, zip(*pairs, strict=True))
+    step, k = 1 + _TILE_ENTRIES // (8 * points.shape[1] + 8), rows.shape[1]
+    measured = [
+        squared_lengths(queries.take(query[at : at + step], axis=0) - points.take(point[at : at + step], axis=0))
+        for at in range(0, len(query) + 1, step)
+    ]
+    met = np.flatnonzero(counts := np.bincount(query))
+    rounded = np.fmin(np.concatenate(measured).round(DISTANCE_DECIMALS), np.inf)
+    values, ranks = np.unique(np.append(rounded, distances[met]), return_inverse=True)
+    # One number for the query, the rank of the distance and the point sorts several times faster than three keys.
+    keys = (np.append(query, met.repeat(k)) * len(values) + ranks) * (len(points) + 1) + np.append(point, rows[met])
+    starts = np.cumsum(counts[met] + k) - counts[met] - k
+    ranked, rows[met] = np.divmod(np.sort(keys)[starts[:, None] + np.arange(k)], len(points) + 1)
+    distances[met] = values[ranked % max(len(values), 1)]

@@ -34,9 +34,10 @@ def entries_at(values: Column, positions: Iterable[int]) -> Column:
 
 
 def sparse_entries(vector: Column) -> Column:
-    """The stored entries of a sparse vector, as an array of ``(index, value)``."""
+    """The stored entries of a vector, which for a dense one are all, as an array of ``(index, value)``."""
     parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"], parts["values"]).cast("array<struct<index:int,value:double>>")
+    indices = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
+    return F.arrays_zip(indices, parts["values"]).cast("array<struct<index:int,value:double>>")
 
 
 def slices(rows: ArrowRows, width: int, max_entries: int = MAX_DENSE_ENTRIES) -> Iterator[ArrowRows]:

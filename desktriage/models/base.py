@@ -16,7 +16,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol
 from pyspark.ml.util import MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desktriage.functions.ballots import class_index, likeliest
@@ -82,12 +82,15 @@ class Examples:
         """``class, features`` for repeated passes. Learners that run side by side in as many tasks share one copy."""
         return self._copies.read(tasks, self._laid_out)
 
-    def _laid_out(self, tasks: int) -> DataFrame:
-        """Rows are placed by id, so that a fit does not depend on their stored order."""
+    def learning_columns(self) -> list[Column]:
+        """``class`` and ``features``, described so that MLlib need not look at the rows to learn their sizes."""
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
         index = class_index(self.classes, F.col("label")).cast("double").alias("class", metadata=nominal)
-        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return self.rows.repartition(tasks, "id").sortWithinPartitions("id").select(index, features)
+        return [index, F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})]
+
+    def _laid_out(self, tasks: int) -> DataFrame:
+        """Rows are placed by id, so that a fit does not depend on their stored order."""
+        return self.rows.repartition(tasks, "id").sortWithinPartitions("id").select(*self.learning_columns())
 
 
 class _Columns(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol):
@@ -105,6 +108,9 @@ class _Columns(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol)
 class Classifier(Estimator, _Columns):
     """Learns a text label from a feature vector. Rows without a label are ignored."""
 
+    # Whether :meth:`score_across_folds` can leave a fold out without refitting.
+    skips_folds = False
+
     def _fit(self, dataset: DataFrame) -> ClassifierModel:
         rows = dataset.select(
             F.col(self.getOrDefault(self.idCol)).alias("id"),
@@ -117,9 +123,9 @@ class Classifier(Estimator, _Columns):
         """Fit on examples that have been described already, as ensembles do once for all their members."""
         return self._learn(examples) if len(examples.classes) > 1 else ConstantModel(examples.classes)
 
-    def score_across_folds(self, dealt: Examples) -> DataFrame | None:
-        """``id, probability`` of examples with a ``fold``, each judged by the others, if that takes no refitting."""
-        return None
+    def score_across_folds(self, dealt: Examples) -> DataFrame:
+        """``id, probability`` of examples with a ``fold``, each judged by the other folds only."""
+        raise NotImplementedError(f"{type(self).__name__} has to be fitted anew without each fold.")
 
     @abstractmethod
     def _learn(self, examples: Examples) -> ClassifierModel:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from desktriage.functions.ballots import vote_shares
 from desktriage.models.base import Classifier, ClassifierModel, Examples
-from desktriage.operators.neighbors import NeighborIndex, build_index
-from desktriage.runtime import materialize, outside_scope, use_all_cores
+from desktriage.operators.neighbors import NeighborIndex
+from desktriage.runtime import materialize, outside_scope
 
 # Far more than the rounding of distances and the noise of a sum can amount to.
 _SAFETY_MARGIN = 1e-6
@@ -19,6 +19,8 @@ _SAFETY_MARGIN = 1e-6
 class KnnClassifier(Classifier):
     """Each of the ``k`` nearest examples casts one vote, and a class's probability is its share of the votes."""
 
+    skips_folds = True
+
     def __init__(self, k: int = 5):
         super().__init__()
         if k < 1:
@@ -30,8 +32,7 @@ class KnnClassifier(Classifier):
 
     def score_across_folds(self, dealt: Examples) -> DataFrame:
         """One index and one search serve all folds, since leaving a fold out only means skipping its examples."""
-        index = build_index(dealt.rows, self.k, dealt.width, dealt.count, across_folds=True)
-        found = index.attach(use_all_cores(dealt.rows).sortWithinPartitions("fold"))
+        found = NeighborIndex(dealt.rows, self.k, dealt.width, across_folds=True).attach(dealt.rows)
         return found.select("id", vote_shares(dealt.classes, F.col("neighbors.label")).alias("probability"))
 
 
@@ -46,8 +47,7 @@ class KnnModel(ClassifierModel):
     def add_neighbors(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbors`` for the column ``features``; see :meth:`NeighborIndex.attach`."""
         if self._index is None:
-            examples = self.examples
-            self._index = outside_scope(lambda: build_index(examples.rows, self.k, examples.width, examples.count))
+            self._index = outside_scope(lambda: NeighborIndex(self.examples.rows, self.k, self.examples.width))
         return self._index.attach(rows)
 
     def add_probabilities(self, rows: DataFrame, output: str = "probability") -> DataFrame:

@@ -1,100 +1,46 @@
-"""Approximate nearest neighbours from a tree of k-means cells, at a bounded cost per query.
+"""Approximate nearest neighbours at a bounded cost per query.
 
-Examples are divided level by level until no cell is too large. On each level a query goes on into the few cells with
-the nearest centres, and in the last ones it measures every example. Centres are a table like the examples, and each
-step is an equi-join on the cell, so nothing is collected and the same rows come out on any cluster.
+The examples lie in the same tree as for exact search, but in small cells. On each level a query goes on into the few
+cells with the nearest centres, rather than into all that might hold a neighbour.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from desktriage.functions.draws import uniform
-from desktriage.functions.vectors import squared_lengths, to_matrix, to_vectors
 from desktriage.layout import SEED
-from desktriage.operators.neighbors import (
-    as_points,
-    best_per_row,
-    neighbors_type,
-    rows_per_block,
-    search_points,
-    visit,
-    without_spare_copies,
-)
+from desktriage.operators.neighbors import NeighborIndex, best_per_row
 from desktriage.runtime import materialize
 
 CELL_ROWS = 2_048
 PROBES = 12
 
-_MAX_CHILDREN = 256
-_SAMPLE_PER_CHILD = 64
-_LLOYD_STEPS = 8
-# Only vectors that are all but equal can resist so many divisions.
-_MAX_LEVELS = 12
-
-
-class CellIndex:
-    """Examples ``id, label, features`` in cells of at most ``cell_rows``. Their ids must be unique."""
-
-    def __init__(self, examples: DataFrame, k: int, width: int, cell_rows: int = CELL_ROWS, seed: int = SEED):
-        self.k, self.width, self.levels = k, width, []
-        root = {"_row": F.monotonically_increasing_id(), "cell": F.lit(0).cast("long")}
-        self.points = materialize(without_spare_copies(as_points(examples), k).withColumns(root), "cells")
-        while len(self.levels) < _MAX_LEVELS:
-            sizes = self.points.groupBy("cell").count()
-            if sizes.where(F.col("count") > cell_rows).isEmpty():
-                break
-            self.levels.append(materialize(self._centres(sizes, cell_rows, seed), "centres"))
-            nearest = self._search(self.points, self.levels[-1], 1)
-            moved = nearest.select("_row", F.get("neighbors.id", 0).alias("cell"))
-            self.points = materialize(self.points.drop("cell").join(moved, "_row"), "cells")
 
-    def cells_of(self, rows: DataFrame, probes: int) -> DataFrame:
-        """Each of the rows ``_row, vector`` once for each of the at most ``probes`` cells that it is to search."""
-        visitors = rows.withColumn("cell", F.lit(0).cast("long"))
-        for centres in self.levels:
-            nearest = best_per_row(self._search(visitors, centres, probes), probes)
-            visitors = rows.join(materialize(nearest, "probes"), "_row")
-            visitors = visitors.select("_row", "vector", F.explode("neighbors.id").alias("cell"))
+class ApproximateIndex(NeighborIndex):
+    """An index in which a query searches ``probes`` cells, or k if that is more."""
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        k: int,
+        width: int,
+        cell_rows: int = CELL_ROWS,
+        seed: int = SEED,
+        probes: int = PROBES,
+    ):
+        super().__init__(examples, k, width, cell_rows, seed)
+        self.probes = max(probes, k)
+
+    def probed_cells(self, rows: DataFrame) -> DataFrame:
+        """Each of the stored rows ``_row, features, cell`` at the root once for each cell that it is to search."""
+        visitors = rows
+        for level in self.tree.levels:
+            centres = level.select("cell", "child", F.lit(""), "centre").toDF("cell", "id", "label", "features")
+            closest = best_per_row(self._search(visitors, self.probes, centres), self.probes)
+            visitors = rows.join(materialize(closest, "probes"), "_row")
+            visitors = visitors.select("_row", "features", F.explode("neighbors.id").alias("cell"))
         return visitors
 
-    def attach(self, queries: DataFrame, probes: int = PROBES) -> DataFrame:
-        """Add ``neighbors`` as an exact index does, but from ``probes`` cells, or from k if that is more."""
-        rows = materialize(queries.withColumn("_row", F.monotonically_increasing_id()), "queries")
-        visitors = self.cells_of(rows.select("_row", F.unwrap_udt("features").alias("vector")), max(probes, self.k))
-        found = best_per_row(self._search(visitors, self.points, self.k), self.k)
-        return rows.join(found, "_row", "left").select(*queries.columns, "neighbors")
-
-    def _search(self, visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-        schema = StructType().add("_row", "long").add("neighbors", neighbors_type(members))
-        visitors, search = visitors.select("_row", "vector", "cell"), partial(search_points, k, self.width)
-        return visit(visitors, members, "cell", rows_per_block(self.width), search, schema)
-
-    def _centres(self, sizes: DataFrame, cell_rows: int, seed: int) -> DataFrame:
-        """The centres of each cell's children. They aim at a third of the limit, so that few overshoot it."""
-        wanted = F.least(F.ceil(3 * F.col("count") / cell_rows), F.lit(_MAX_CHILDREN))
-        planned = sizes.withColumn("children", F.when(F.col("count") > cell_rows, wanted).otherwise(1))
-        drawn = self.points.withColumn("draw", uniform(seed, f"cells {len(self.levels)}", F.col("id")))
-        share = _SAMPLE_PER_CHILD * F.col("children") / F.col("count")
-        sample = drawn.join(planned, "cell").where(F.col("draw") < share)
-        schema, width = sample.select("cell", F.lit(0).cast("long").alias("child"), "vector").schema, self.width
-        centres = sample.groupBy("cell").applyInArrow(lambda rows: _k_means(rows, width), schema)
-        return centres.select("cell", F.xxhash64("cell", "child").alias("id"), F.lit("").alias("label"), "vector")
-
-
-def _k_means(sample: pa.Table, width: int) -> pa.Table:
-    points = to_matrix(sample.sort_by("draw")["vector"], width)
-    centres = points[:: math.ceil(len(points) / sample["children"][0].as_py())]
-    for _ in range(_LLOYD_STEPS):
-        nearest = (squared_lengths(centres) - 2 * points @ centres.T).argmin(axis=1)
-        centres = np.array([points[nearest == child].mean(axis=0) for child in np.unique(nearest)])
-    cells = pa.repeat(sample["cell"][0], len(centres))
-    vectors = to_vectors(centres, np.arange(width), width).cast(sample["vector"].type)
-    return pa.table({"cell": cells, "child": np.arange(len(centres)), "vector": vectors})
+    def _neighbors(self, rows: DataFrame) -> DataFrame:
+        return best_per_row(self._search(self.probed_cells(rows), self.k), self.k)

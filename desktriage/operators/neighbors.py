@@ -1,101 +1,96 @@
-"""The exact k-nearest-neighbour join, which never produces the pairs that it rules out.
+"""The exact k-nearest-neighbour join, which never produces the pairs that it rules out (after Lu et al., 2012).
 
-Examples that fit a checked size are broadcast, and the queries stay where they are. Larger sets are divided by
-region into blocks of bounded size. A query first searches one block of its own region, which bounds its k-th
-distance, and then only the blocks whose bounding box lies within that bound (after Lu et al., 2012). Blocks are
-bundled, so that it travels once for several of them. Either way a task returns at most k neighbours per query.
+Examples lie in the cells of a :class:`CellTree`. A query first searches its own cell, which bounds its k-th distance.
+It is then joined down the levels of the tree under the condition that a cell's ball and box lie within that bound,
+and searches the cells that are left. A task compares a block of a cell with a block of its visitors, and returns at
+most k neighbours for each; a window merges them.
 """
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from desktriage.functions.draws import uniform
-from desktriage.functions.nearest import PointBlock, Regions
-from desktriage.functions.vectors import literal_array, slices, to_lists, to_matrix
+from desktriage.functions.nearest import TIE_MARGIN, nearest
+from desktriage.functions.vectors import sparse_entries, to_lists, to_matrix
 from desktriage.layout import SEED
-from desktriage.runtime import broadcast_if_small, collect_bounded, materialize
+from desktriage.operators.cells import CellTree, root_cell
+from desktriage.runtime import broadcast_if_small, materialize
 
-# Sizes in entries of a dense matrix of doubles: 256 MB to broadcast, 128 MB per side of a block search.
-MAX_BROADCAST_ENTRIES = 32_000_000
-BLOCK_ENTRIES = 16_000_000
+# Comparing a query with so many examples costs less than the further steps that could rule some of them out.
+CELL_ROWS = 65_536
 
-# What a row's id, label and bookkeeping count for, in entries.
-_ROW_OVERHEAD = 16
-_MIN_SAMPLE_PER_REGION = 8
-_LEAST_VISITORS_PER_TASK = 2_000
+# The bounds of a level are broadcast only if they hold no more numbers than this.
+_MAX_BROADCAST_ENTRIES = 4_000_000
+# Bounds are differences of long sums, whose rounding errors stay far below this share of their terms.
+_SUM_ERROR = 1e-10
 
 
-class NeighborIndex(ABC):
-    """Examples ``id, label, features`` prepared for search. Their ids must be unique."""
-
-    def __init__(self, points: DataFrame, k: int, width: int):
-        self.k, self.width, self.neighbors_type = k, width, neighbors_type(points)
-        self.query_columns = [F.unwrap_udt("features").alias("vector"), *{"fold"} & set(points.columns)]
-
-    @abstractmethod
-    def attach(self, queries: DataFrame) -> DataFrame:
-        """Add ``neighbors``: the k examples nearest to ``features``, as ``(squared_distance, id, label)`` in order.
-
-        Distances are rounded to 9 decimals and ties go to the lowest id.
-        """
-
-
-def build_index(
-    examples: DataFrame,
-    k: int,
-    width: int,
-    count: int | None = None,
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
-    block_entries: int = BLOCK_ENTRIES,
-    across_folds: bool = False,
-) -> NeighborIndex:
-    """The index that suits the number of examples, which is counted unless it is given. Both give the same rows.
+class NeighborIndex:
+    """Examples ``id, label, features`` prepared for search, in cells of at most ``cell_rows``. Ids must be unique.
 
     With ``across_folds``, examples and queries have a ``fold``, and a query finds no neighbours in its own.
     """
-    count = examples.count() if count is None else count
-    points = as_points(examples, *["fold"] * across_folds)
-    if fits_broadcast(count, width, max_broadcast_entries):
-        return BroadcastIndex(points, k, width)
-    return PartitionedIndex(points, k, width, count, rows_per_block(width, block_entries))
 
+    def __init__(
+        self,
+        examples: DataFrame,
+        k: int,
+        width: int,
+        cell_rows: int = CELL_ROWS,
+        seed: int = SEED,
+        across_folds: bool = False,
+    ):
+        self.k, self.width, self._compared = k, width, ["features", *["fold"] * across_folds]
+        points = _without_spare_copies(examples.select("id", "label", *self._compared), k)
+        self.tree = CellTree(points, width, cell_rows, seed)
 
-def fits_broadcast(count: int, width: int, max_entries: int = MAX_BROADCAST_ENTRIES) -> bool:
-    """Whether so many examples of this width may be sent to every executor."""
-    return count * (width + _ROW_OVERHEAD) <= max_entries
-
-
-def rows_per_block(width: int, block_entries: int = BLOCK_ENTRIES) -> int:
-    """How many vectors of this width a task may hold as a dense matrix."""
-    return max(1, block_entries // (width + _ROW_OVERHEAD))
-
-
-def as_points(examples: DataFrame, *keep: str) -> DataFrame:
-    """``id, label, vector``, in a form that Arrow can carry."""
-    return examples.select("id", "label", F.unwrap_udt("features").alias("vector"), *keep)
-
-
-def neighbors_type(points: DataFrame) -> ArrayType:
-    """The type of a list of neighbours among these points."""
-    fields = StructType().add("squared_distance", DoubleType())
-    return ArrayType(fields.add("id", points.schema["id"].dataType).add("label", points.schema["label"].dataType))
-
+    def attach(self, queries: DataFrame) -> DataFrame:
+        """Add ``neighbors``: the k examples nearest to ``features``, as ``(squared_distance, id, label)`` in order.
 
-def without_spare_copies(points: DataFrame, k: int) -> DataFrame:
-    """Only the first k of equal vectors can be anyone's neighbours. Spark applies this limit before the shuffle too."""
-    equal = Window.partitionBy(F.xxhash64("vector"), *points.drop("id", "label").columns).orderBy("id")
-    return points.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k).drop("copy")
+        Distances are rounded to 9 decimals and ties go to the lowest id. The queries are computed once, right away.
+        """
+        marks = {"_row": F.monotonically_increasing_id(), "_cell": root_cell()}
+        rows = materialize(queries.withColumns(marks), "queries")
+        found = self._neighbors(rows.select("_row", *self._compared, F.col("_cell").alias("cell")))
+        neighbors = F.coalesce("neighbors", F.array()).alias("neighbors")
+        return rows.join(found, "_row", "left").select(*queries.columns, neighbors)
+
+    def search_at_home(self, rows: DataFrame) -> DataFrame:
+        """Stored rows ``_row, features, cell`` at the root, with their ``home`` cell and their ``neighbors`` in it."""
+        located = self.tree.locate(rows.withColumn("root", F.col("cell")))
+        found = located.join(best_per_row(self._search(located, self.k), self.k), "_row", "left")
+        return materialize(found.withColumnRenamed("cell", "home").withColumnRenamed("root", "cell"), "at-home")
+
+    def cells_in_reach(self, at_home: DataFrame) -> DataFrame:
+        """Each query once for every other ``cell`` that may hold a point within its squared ``reach``."""
+        reach = F.coalesce(F.get("neighbors.squared_distance", self.k - 1), F.lit(np.inf))
+        visitors = at_home.withColumns({"reach": reach, "entries": sparse_entries(F.col("features"))}).drop("neighbors")
+        for level in self.tree.levels:
+            bounds = broadcast_if_small(_bounds(level), _MAX_BROADCAST_ENTRIES // (4 * self.width))
+            near = visitors.join(bounds, "cell").where((F.col("child") != F.col("home")) & _is_within_reach())
+            visitors = near.withColumn("cell", F.col("child")).select(*visitors.columns)
+        return visitors.select("_row", *self._compared, "cell", "reach")
+
+    def _neighbors(self, rows: DataFrame) -> DataFrame:
+        if not self.tree.levels:
+            return best_per_row(self._search(rows, self.k), self.k)
+        at_home = self.search_at_home(rows)
+        away = self._search(self.cells_in_reach(at_home), self.k)
+        return best_per_row(at_home.select("_row", "neighbors").union(away), self.k)
+
+    def _search(self, visitors: DataFrame, k: int, centres: DataFrame | None = None) -> DataFrame:
+        """Each ``_row``'s ``neighbors`` in every block of its cell, or else among the cell's ``centres``."""
+        members = self.tree.points if centres is None else centres
+        entries = F.array(F.struct(F.lit(0.0).alias("squared_distance"), "id", "label"))
+        schema = members.select(F.col("cell").alias("_row"), entries.alias("neighbors")).schema.toNullable()
+        return self.tree.meet(visitors, partial(_search_block, k, self.width), schema, centres)
 
 
 def best_per_row(found: DataFrame, k: int) -> DataFrame:
@@ -106,195 +101,60 @@ def best_per_row(found: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).groupBy("_row").agg(nearest_first.alias("neighbors"))
 
 
-def visit(
-    visitors: DataFrame, points: DataFrame, key: str, most_per_task: int, search: Callable, schema: StructType
-) -> DataFrame:
-    """Run ``search`` on the visitors and the points of each key. Points with many visitors go to several tasks."""
-    sizes = broadcast_if_small(visitors.groupBy(key).agg(F.count("*").alias("visitors")))
-    total, cores = sizes.agg(F.sum("visitors")).first()[0] or 0, visitors.sparkSession.sparkContext.defaultParallelism
-    per_task = min(most_per_task, max(_LEAST_VISITORS_PER_TASK, total // cores))
-    shards, tasks = F.ceil(F.col("visitors") / per_task), 2 * total // per_task + 1
-    left = visitors.join(sizes, key).withColumn("shard", F.pmod(F.xxhash64("_row"), shards))
-    right = points.join(sizes, key).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
-    meeting = key, "shard"
-    left, right = [side.drop("visitors").repartition(tasks, *meeting).groupBy(*meeting) for side in (left, right)]
-    return left.cogroup(right).applyInArrow(lambda queries, members: search(queries, members.sort_by("id")), schema)
+def _without_spare_copies(points: DataFrame, k: int) -> DataFrame:
+    """Only the first k of equal vectors can be anyone's neighbours. Spark applies this limit before the shuffle too."""
+    digest = [F.xxhash64(F.lit(half), F.unwrap_udt("features")) for half in range(2)]
+    equal = Window.partitionBy(*digest, *points.drop("id", "label", "features").columns).orderBy("id")
+    return points.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k).drop("copy")
 
 
-def search_points(k: int, width: int, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """The ``neighbors`` of each ``_row`` among points that are in the order of their ids."""
-    found = _Searcher(points, k, width).nearest(queries)
-    return pa.table({"_row": queries["_row"], "neighbors": _neighbor_lists(points, *found)})
+def _total(values: str, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
-class BroadcastIndex(NeighborIndex):
-    """Every task searches all examples, so the join needs no shuffle."""
+def _bounds(level: DataFrame) -> DataFrame:
+    """A level's balls and boxes as seen from the zero vector, so that a sparse query corrects only its own entries."""
+    arrays = level.withColumns({name: vector_to_array(name) for name in ("centre", "low", "high")})
+    gaps = F.zip_with("low", "high", lambda low, high: F.greatest(low, -high, F.lit(0.0)) ** 2)
+    return arrays.withColumn("gaps", gaps).withColumns(
+        {"to_box": _total("gaps", lambda gap: gap), "to_centre": _total("centre", lambda value: value * value)}
+    )
 
-    def __init__(self, points: DataFrame, k: int, width: int):
-        super().__init__(points, k, width)
-        self.points = points.sparkSession.sparkContext.broadcast(points.toArrow().sort_by("id"))
 
-    def attach(self, queries: DataFrame) -> DataFrame:
-        points, k, width, built = self.points, self.k, self.width, []
-
-        # A plain scalar function, unlike one over an iterator, shares its trip to Python with the other members of
-        # an ensemble. Each task gets its own copy of the closure, and so indexes the points once.
-        @F.arrow_udf(self.neighbors_type)
-        def nearest(rows: pa.Array) -> pa.Array:
-            if not built:
-                built.append(_Searcher(points.value, k, width))
-            return _neighbor_lists(points.value, *built[0].nearest(pa.Table.from_struct_array(rows)))
-
-        return queries.withColumn("neighbors", nearest(F.struct(*self.query_columns)))
-
-
-class PartitionedIndex(NeighborIndex):
-    """Examples are stored in blocks by region; each task meets a few blocks with a bounded share of their queries."""
-
-    def __init__(self, points: DataFrame, k: int, width: int, count: int, block_rows: int):
-        super().__init__(points, k, width)
-        self.block_rows = block_rows
-
-        draw = uniform(SEED, "regions", F.col("id"))
-        sample = points.where(draw < (2 * block_rows + 50) / count).orderBy(draw).limit(block_rows).select("vector")
-        sample = sample.toArrow()["vector"]
-        # A task makes one block dense at a time, so it can hold as many sparse ones as take the same room.
-        stored_entries = pc.mean(pc.list_value_length(pc.struct_field(sample, "values"))).as_py()
-        self.bundled = max(1, int((width + _ROW_OVERHEAD) // (stored_entries + _ROW_OVERHEAD)))
-        per_region = max(_MIN_SAMPLE_PER_REGION, len(sample) * block_rows // count)
-        self.regions = regions = Regions(to_matrix(sample, width), per_region)
-
-        located = without_spare_copies(points, k).withColumn("at", self._locate(F.col("vector")))
-        located = materialize(located, "neighbor-index")
-        axes = [F.get("at.corner", index) for index in range(len(regions.box_axes))]
-        extents = located.groupBy("at.region").agg(F.count("*"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes)))
-        extents = collect_bounded(extents, len(regions.axes), "regions")
-        regions.set_boxes({region: (low, high) for region, _, low, high in extents})
-
-        # A region with more examples than its sample promised is dealt over several blocks.
-        self.parts = np.zeros(len(regions.axes), int)
-        for region, size, *_ in extents:
-            self.parts[region] = math.ceil(size / block_rows)
-        self.first_blocks = np.cumsum(self.parts) - self.parts
-        part = F.pmod(F.hash("id"), _entry(self.parts, "at.region"))
-        self.points = located.select(*points.columns, (_entry(self.first_blocks, "at.region") + part).alias("block"))
+def _is_within_reach() -> Column:
+    """Whether both the box and the ball of a cell come as close to a query's ``entries`` as its ``reach``."""
 
-    def attach(self, queries: DataFrame) -> DataFrame:
-        placed = {"_row": F.monotonically_increasing_id(), "_home": self._locate(F.unwrap_udt("features"))["region"]}
-        rows = materialize(queries.withColumns(placed), "queries")
-        at_home = rows.select("_row", *self.query_columns, _entry(self.first_blocks, "_home").alias("block"))
-
-        routed = StructType([*at_home.drop("block").schema]).add("neighbors", self.neighbors_type)
-        routed = routed.add("radius", DoubleType()).add("blocks", ArrayType(IntegerType()))
-        search_home = partial(_search_home, self.k, self.width, self.regions, self.first_blocks, self.parts)
-        first = materialize(visit(at_home, self.points, "block", self.block_rows, search_home, routed), "at-home")
-
-        # With fewer bundles than cores, each would be copied to several tasks, which costs more than bundling saves.
-        blocks_per_core = int(self.parts.sum()) // queries.sparkSession.sparkContext.defaultParallelism
-
-        def bundle_of(block: Column) -> Column:
-            return F.floor(block / max(1, min(self.bundled, blocks_per_core)))
-
-        wanted = F.array_distinct(F.transform("blocks", bundle_of))
-        away = first.drop("neighbors").withColumn("bundle", F.explode(wanted))
-        away = away.withColumn("blocks", F.filter("blocks", lambda block: bundle_of(block) == F.col("bundle")))
-        bundles, found = self.points.withColumn("bundle", bundle_of(F.col("block"))), first.select("_row", "neighbors")
-        search_away = partial(_search_away, self.k, self.width)
-        second = visit(away, bundles, "bundle", self.bundled * self.block_rows, search_away, found.schema)
-        return rows.join(best_per_row(found.union(second), self.k), "_row", "left").select(
-            *queries.columns, F.coalesce("neighbors", F.array()).alias("neighbors")
-        )
-
-    def _locate(self, vector: Column) -> Column:
-        """The ``region`` of a vector, and its ``corner``: the coordinates that boxes are made of."""
-        regions, width = self.regions, self.width
-
-        @F.arrow_udf("struct<region:int,corner:array<double>>")
-        def locate(vectors: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_locations(regions, to_matrix(part, width)) for part in slices(vectors, width)])
-
-        return locate(vector)
-
-
-class _Searcher:
-    """Searches one table of points. Queries that have a ``fold`` are searched among the points of the other folds."""
-
-    def __init__(self, points: pa.Table, k: int, width: int):
-        self.points, self.k, self.width = points, k, width
-        self.fold = self.usable = self.block = None
-
-    def nearest(self, queries: pa.Table, radii: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        rows, distances = np.full((len(queries), self.k), -1), np.full((len(queries), self.k), np.inf)
-        folds = _folds(queries, -1)
-        for fold in np.unique(folds):
-            if fold != self.fold:
-                self.fold, self.usable = fold, np.flatnonzero(_folds(self.points, 0) != fold)
-                self.block = PointBlock(to_matrix(self.points["vector"].take(self.usable), self.width), self.k)
-            for part in map(np.asarray, slices(pa.array(np.flatnonzero(folds == fold)), self.width)):
-                matrix = to_matrix(queries["vector"].take(part), self.width)
-                found, distances[part] = self.block.nearest(matrix, None if radii is None else radii[part])
-                rows[part] = np.append(self.usable, -1)[found]
-        return rows, distances
-
-
-def _folds(rows: pa.Table, default: int) -> np.ndarray:
-    return rows["fold"].to_numpy() if "fold" in rows.column_names else np.full(len(rows), default)
-
-
-def _entry(per_region: np.ndarray, region: str) -> Column:
-    return F.get(literal_array(per_region.tolist(), "int"), F.col(region))
-
-
-def _locations(regions: Regions, points: np.ndarray) -> pa.StructArray:
-    corner = to_lists(points[:, regions.box_axes].ravel(), np.full(len(points), len(regions.box_axes)))
-    return pa.StructArray.from_arrays([pa.array(regions.locate(points), pa.int32()), corner], ["region", "corner"])
-
-
-def _search_home(
-    k: int,
-    width: int,
-    regions: Regions,
-    first_blocks: np.ndarray,
-    parts: np.ndarray,
-    queries: pa.Table,
-    points: pa.Table,
-) -> pa.Table:
-    """Search a query's first block, and list the other blocks that may hold something nearer."""
-    rows, distances = _Searcher(points, k, width).nearest(queries)
-    visits = [np.empty((0, 2), int)] + [
-        np.column_stack([near, np.full(len(near), block)])
-        for region, near in regions.within(to_matrix(queries["vector"], width), distances[:, -1])
-        for block in range(first_blocks[region], first_blocks[region] + parts[region])
-        if block != queries["block"][0].as_py()
-    ]
-    query, block = np.concatenate(visits).T
-    found = {
-        "neighbors": _neighbor_lists(points, rows, distances),
-        "radius": distances[:, -1].copy(),
-        "blocks": to_lists(block[np.argsort(query)].astype(np.int32), np.bincount(query, minlength=len(queries))),
-    }
-    return pa.table({name: queries[name] for name in queries.column_names if name not in ("block", "shard")} | found)
-
-
-def _search_away(k: int, width: int, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """Search the blocks of a bundle, each within the radius that the earlier ones have left, and report any finds."""
+    def box_term(entry: Column) -> Column:
+        low, high, gap = (F.col(name)[entry["index"]] for name in ("low", "high", "gaps"))
+        return F.greatest(low - entry["value"], entry["value"] - high, F.lit(0.0)) ** 2 - gap
+
+    def ball_term(entry: Column) -> Column:
+        return entry["value"] * (entry["value"] - 2 * F.col("centre")[entry["index"]])
+
+    def at_least(from_zero: str, term: Callable[[Column], Column]) -> Column:
+        squared = F.col(from_zero) * (1 - _SUM_ERROR) + _total("entries", term)
+        return F.nanvl(squared, F.lit(0.0)) * (1 - _SUM_ERROR)
+
+    reach = F.col("reach") + TIE_MARGIN
+    touches_ball = at_least("to_centre", ball_term) <= (F.sqrt(reach) + F.col("radius")) ** 2
+    return (at_least("to_box", box_term) <= reach) & touches_ball
+
+
+def _search_block(k: int, width: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """Queries with a ``fold`` skip the points of that fold, and those with a ``reach`` report nothing beyond it."""
+    points = points.sort_by("id")
     rows, distances = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
-    wanted, blocks, radii = queries["blocks"].combine_chunks(), points["block"].to_numpy(), queries["radius"].to_numpy()
-    for block in np.unique(blocks):
-        members = np.flatnonzero(blocks == block)
-        chosen = wanted.value_parent_indices().to_numpy()[wanted.flatten().to_numpy() == block]
-        searcher, reach = _Searcher(points.take(members), k, width), np.minimum(radii, distances[:, -1])[chosen]
-        new_rows, new_distances = searcher.nearest(queries.take(chosen), reach)
-        new_rows = np.append(members, -1)[new_rows]
-        both = np.hstack([rows[chosen], new_rows]), np.hstack([distances[chosen], new_distances])
-        best = np.lexsort(both)[:, :k]
-        rows[chosen], distances[chosen] = (np.take_along_axis(values, best, axis=1) for values in both)
-    found = pa.table({"_row": queries["_row"], "neighbors": _neighbor_lists(points, rows, distances)})
-    return found.filter(rows[:, 0] >= 0)
-
-
-def _neighbor_lists(points: pa.Table, rows: np.ndarray, distances: np.ndarray) -> pa.ListArray:
-    found = rows >= 0
+    own, theirs = _column(queries, "fold", -1), _column(points, "fold", 0)
+    for fold in np.unique(own):
+        asking, usable = np.flatnonzero(own == fold), np.flatnonzero(theirs != fold)
+        vectors = queries["features"].take(asking), points["features"].take(usable)
+        closest, squared = nearest(*(to_matrix(side, width) for side in vectors), k)
+        rows[asking, : len(usable)], distances[asking, : len(usable)] = usable[closest], squared
+    found = (rows >= 0) & (distances <= _column(queries, "reach", np.inf)[:, None])
     chosen = [points[name].combine_chunks().take(rows[found]) for name in ("id", "label")]
     entries = pa.StructArray.from_arrays([distances[found], *chosen], ["squared_distance", "id", "label"])
-    return to_lists(entries, found.sum(axis=1))
+    return pa.table({"_row": queries["_row"], "neighbors": to_lists(entries, found.sum(axis=1))})
+
+
+def _column(rows: pa.Table, name: str, default: float) -> np.ndarray:
+    return rows[name].to_numpy() if name in rows.column_names else np.full(len(rows), default)

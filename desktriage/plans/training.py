@@ -13,8 +13,8 @@ from desktriage.layout import BASELINE_MEMBER, SEED
 from desktriage.models import Classifier, StackingClassifier
 from desktriage.models.base import Examples
 from desktriage.models.stacking import out_of_fold_opinions
-from desktriage.operators.approximate import CELL_ROWS, PROBES, CellIndex
-from desktriage.operators.neighbors import MAX_BROADCAST_ENTRIES, build_index
+from desktriage.operators.approximate import CELL_ROWS, PROBES, ApproximateIndex
+from desktriage.operators.neighbors import NeighborIndex
 from desktriage.plans.stages import TrainingSet, build_corpus, encode_corpus
 from desktriage.plans.suite import (
     STACKED_MEMBERS,
@@ -33,13 +33,10 @@ def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
         return encode_corpus(build_corpus(spark, data_dir), release)
 
 
-def knn_neighbors(
-    spark: SparkSession, data_dir: str, k: int = 5, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
-) -> DataFrame:
+def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the train tickets that are most like each validation ticket, exactly."""
     training = _training_set(spark, data_dir)
-    index = build_index(training.train(), k, training.encoder.width, max_broadcast_entries=max_broadcast_entries)
-    return _neighbor_rows(index.attach(use_all_cores(training.validation())))
+    return _neighbor_rows(NeighborIndex(training.train(), k, training.encoder.width).attach(training.validation()))
 
 
 def approx_knn_neighbors(
@@ -47,8 +44,8 @@ def approx_knn_neighbors(
 ) -> DataFrame:
     """Find near train tickets for each validation ticket among those of the few cells that are closest to it."""
     training = _training_set(spark, data_dir)
-    index = CellIndex(training.train(), k, training.encoder.width, cell_rows, seed)
-    return _neighbor_rows(index.attach(training.validation(), probes)).drop("neighbor_department")
+    index = ApproximateIndex(training.train(), k, training.encoder.width, cell_rows, seed, probes)
+    return _neighbor_rows(index.attach(training.validation())).drop("neighbor_department")
 
 
 def _neighbor_rows(found: DataFrame) -> DataFrame:

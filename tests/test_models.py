@@ -20,6 +20,7 @@ from desktriage.models import (
     load_model,
 )
 from desktriage.models.base import Examples
+from desktriage.models.folds import laid_out_in_folds
 from desktriage.models.linear import softmax
 from desktriage.models.logistic import LogisticModel
 from desktriage.models.passes import passes_over
@@ -243,3 +244,23 @@ def test_out_of_fold_opinions_come_from_the_other_folds_only(spark):
         others = np.flatnonzero(folds != row.fold)
         votes = labels[others[nearest_by_brute_force(POINTS[others], POINTS[[row.id]], 5)[0][0]]]
         assert row.opinions == [[(votes == name).mean() for name in examples.classes]]
+
+
+def test_no_refitted_member_sees_the_fold_that_it_scores(spark):
+    # A deep tree repeats any label that it has seen, and these cannot be guessed.
+    labels = np.array(["lonely", *np.random.default_rng(1).choice(list("abcd"), 199)])
+    examples = Examples.of(as_examples(spark, POINTS[:200], labels))
+    rows = sorted(out_of_fold_opinions({"tree": TreeClassifier(max_depth=30)}, examples, folds=3).collect())
+    own = [row.opinions[0][examples.classes.index(row.label)] for row in rows]
+    assert len(own) == 200 and own[0] == 0 and np.mean(own) < 0.4
+
+
+def test_the_fits_of_all_folds_filter_one_cached_copy(train):
+    with laid_out_in_folds(Examples.of(train), 5, seed=1) as folds:
+        for fold in range(5):
+            others = folds.without(fold)
+            with others.cached(3) as rows:
+                above, cache, _ = physical_plan(rows).partition("InMemoryTableScan")
+                assert cache and "Exchange" not in above
+                assert rows.count() == others.count == 400 - folds.only(fold).count()
+    assert not folds.rows.is_cached

@@ -1,4 +1,4 @@
-"""Neighbour search against brute force: inside one task, broadcast, and partitioned into blocks."""
+"""Neighbour search against brute force: inside one task, in the blocks of one cell, and down a tree of cells."""
 
 import numpy as np
 import pytest
@@ -7,16 +7,16 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from desktriage.functions.nearest import PointBlock
+from desktriage.functions.masks import nearest_under_masks
+from desktriage.functions.nearest import nearest
 from desktriage.models import KnnClassifier
-from desktriage.operators.approximate import CellIndex
-from desktriage.operators.neighbors import BroadcastIndex, PartitionedIndex, build_index
+from desktriage.operators.approximate import ApproximateIndex
+from desktriage.operators.cells import CellTree, root_cell
+from desktriage.operators.neighbors import NeighborIndex
 from desktriage.plans.training import approx_knn_neighbors, knn_neighbors
-from desktriage.runtime import scratch_scope
+from desktriage.runtime import materialize, scratch_scope
 from tests.support import as_examples, nearest_by_brute_force, physical_plan
 
-SMALL_BLOCKS = {"max_broadcast_entries": 0, "block_entries": 6_000}
-
 
 def awkward_points(draw: np.random.Generator, count: int, width: int) -> np.ndarray:
     """Continuous, discrete and far-off coordinates; a third of the points are copies and some are almost copies."""
@@ -29,97 +29,124 @@ def awkward_points(draw: np.random.Generator, count: int, width: int) -> np.ndar
     return points
 
 
+def at_root(queries):
+    return materialize(queries.select(F.col("id").alias("_row"), "features", root_cell().alias("cell")), "queries")
+
+
+def neighbor_ids(found) -> list[list[int]]:
+    return [[each.id for each in row.neighbors] for row in sorted(found.collect())]
+
+
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.sampled_from([1, 4, 60, 9_000]), st.integers(1, 12), st.sampled_from([1, 3, 5, 70]))
+@given(st.integers(0, 2**32), st.sampled_from([1, 4, 60, 9_000]), st.integers(1, 20), st.sampled_from([1, 3, 5, 70]))
 def test_a_block_finds_what_brute_force_finds(seed, count, width, k):
     draw = np.random.default_rng(seed)
     points, queries = awkward_points(draw, count, width), awkward_points(draw, 40, width)
-    rows, distances = PointBlock(points, k).nearest(queries)
+    rows, distances = nearest(queries, points, k)
     expected_rows, expected_distances = nearest_by_brute_force(points, queries, k)
-    assert rows[:, :count].tolist() == expected_rows.tolist()
-    assert distances[:, :count] == pytest.approx(expected_distances, abs=2e-9, rel=1e-14)
-    assert (rows[:, count:] == -1).all()
+    assert rows.tolist() == expected_rows.tolist()
+    assert distances == pytest.approx(expected_distances, abs=2e-9, rel=1e-14)
 
 
-@pytest.mark.parametrize("width", [1, 2], ids=["tied at nine decimals", "distinct"])
-def test_points_crowded_by_an_outlier_are_told_apart_without_measuring_all(monkeypatch, width):
-    draw = np.random.default_rng(0)
-    points, queries = 3 + 0.01 * draw.random((20_000, width)), 3 + 0.01 * draw.random((200, width))
-    keep_best, measured = PointBlock._keep_best, []
+@settings(max_examples=25, deadline=None, database=None)
+@given(st.integers(0, 2**32), st.sampled_from([2, 40, 3_000]), st.sampled_from([0, 1, 3, 13]), st.sampled_from([1, 3]))
+def test_masks_that_share_features_find_what_each_would_alone(seed, count, n_common, n_added):
+    draw = np.random.default_rng(seed)
+    points, queries, order = awkward_points(draw, count, 18), awkward_points(draw, 300, 18), draw.permutation(18)
+    masks = [tuple(sorted({*order[:n_common], *draw.choice(order, n_added)})) for _ in range(3)]
+    for mask, rows in zip(masks, nearest_under_masks(queries, points, masks, 3)[0], strict=True):
+        assert rows.tolist() == nearest_by_brute_force(points[:, mask], queries[:, mask], 3)[0].tolist()
 
-    def counting(*arguments):
-        measured.extend(len(query) for query, _ in arguments[-1])
-        keep_best(*arguments)
 
-    monkeypatch.setattr(PointBlock, "_keep_best", counting)
-    assert PointBlock(points, 3).nearest(queries)[0].tolist() == nearest_by_brute_force(points, queries, 3)[0].tolist()
-    assert sum(measured) < 20 * len(queries)
+@pytest.mark.parametrize("width", [1, 2, 20], ids=["tied at nine decimals", "distinct", "beyond single precision"])
+def test_points_crowded_by_an_outlier_are_told_apart(width):
+    draw = np.random.default_rng(0)
+    points, queries = 3 + 0.01 * draw.random((20_000, width)), 3 + 0.01 * draw.random((100, width))
+    assert nearest(queries, points, 3)[0].tolist() == nearest_by_brute_force(points, queries, 3)[0].tolist()
 
 
 def test_queries_beyond_single_precision_still_get_neighbours():
     points = np.random.default_rng(0).normal(size=(5_000, 3))
-    rows, _ = PointBlock(points, 2).nearest(np.array([[1e30, 0, 0], [0, -1e300, 0], [np.inf, 0, 0]]))
+    rows, _ = nearest(np.array([[1e30, 0, 0], [0, -1e300, 0], [np.inf, 0, 0]]), points, 2)
     assert rows.tolist() == [[0, 1]] * 3
 
 
-@pytest.mark.parametrize(("sizes", "kind"), [({}, BroadcastIndex), (SMALL_BLOCKS, PartitionedIndex)])
-def test_the_join_finds_what_brute_force_finds(spark, sizes, kind):
+@pytest.mark.parametrize(("cell_rows", "levels"), [(5_000, 0), (100, 2)], ids=["one cell", "deep tree"])
+def test_the_join_finds_what_brute_force_finds(spark, monkeypatch, cell_rows, levels):
+    monkeypatch.setattr("desktriage.operators.cells._MAX_CHILDREN", 12)
     draw = np.random.default_rng(5)
     points, queries = awkward_points(draw, 2_000, 4), awkward_points(draw, 1_200, 4)
-    index = build_index(as_examples(spark, points, range(len(points))), 5, 4, **sizes)
+    queries[:2, 0] = 1e300, -np.inf
+    index = NeighborIndex(as_examples(spark, points, range(len(points))), 5, 4, cell_rows)
     joined = index.attach(as_examples(spark, queries, "q" * len(queries)))
-    assert isinstance(index, kind)
+    assert len(index.tree.levels) >= levels
     assert not any(node in physical_plan(joined) for node in ("Cartesian", "NestedLoop"))
     found = [[(each.id, each.label) for each in row.neighbors] for row in sorted(joined.collect())]
-    assert found == [[(row, str(row)) for row in rows] for rows in nearest_by_brute_force(points, queries, 5)[0]]
+    with np.errstate(over="ignore"):
+        assert found == [[(row, str(row)) for row in rows] for rows in nearest_by_brute_force(points, queries, 5)[0]]
 
 
-@pytest.mark.parametrize("sizes", [{}, SMALL_BLOCKS], ids=["broadcast", "bundled blocks"])
-def test_one_search_skips_the_fold_of_each_sparse_query(spark, sizes, monkeypatch):
-    # Blocks are bundled only where there are several for each core.
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+def test_far_cells_are_left_out_of_the_join(spark):
+    draw = np.random.default_rng(6)
+    index = NeighborIndex(as_examples(spark, draw.random((20_000, 3)), "x" * 20_000), 5, 3, cell_rows=500)
+    at_home = index.search_at_home(at_root(as_examples(spark, draw.random((300, 3)), "q" * 300)))
+    assert index.tree.levels[-1].count() > 100
+    assert index.cells_in_reach(at_home).count() < 4 * 300
+
+
+def test_one_search_skips_the_fold_of_each_sparse_query(spark):
     points = np.hstack([awkward_points(np.random.default_rng(8), 600, 4), np.zeros((600, 60))])
     dense = as_examples(spark, points, "x" * 600).withColumnRenamed("features", "dense")
     sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
     dealt = sparse.withColumn("fold", F.col("id") % 3)
-    index = build_index(dealt, 5, 64, across_folds=True, **sizes)
-    assert isinstance(index, BroadcastIndex) or index.bundled == 4
-    for row in index.attach(dealt).collect():
+    for row in NeighborIndex(dealt, 5, 64, cell_rows=100, across_folds=True).attach(dealt).collect():
         others = np.flatnonzero(np.arange(600) % 3 != row.fold)
         expected = others[nearest_by_brute_force(points[others], points[[row.id]], 5)[0][0]]
         assert [each.id for each in row.neighbors] == expected.tolist()
 
 
+def test_vectors_that_are_all_but_equal_are_still_dealt_into_small_cells(spark):
+    points = 1 + 1e-9 * np.random.default_rng(9).random((3_000, 2))
+    tree = CellTree(as_examples(spark, points, "x" * 3_000), 2, 200, seed=1)
+    assert tree.points.groupBy("cell").count().agg(F.max("count") <= 200, F.sum("count")).first() == (True, 3_000)
+
+
+def test_a_cell_that_everyone_visits_is_compared_in_blocks_by_many_tasks(spark):
+    rows = as_examples(spark, np.zeros((4_000, 1)), "x" * 4_000)
+    schema = spark.range(0).selectExpr("id AS visitors", "id AS points").schema.toNullable()
+    met = CellTree(rows, 1, 5_000, seed=1).meet(
+        at_root(rows), lambda own, theirs: own.from_pydict({"visitors": [len(own)], "points": [len(theirs)]}), schema
+    )
+    visitors, points, tasks = np.array(met.withColumn("task", F.spark_partition_id()).collect()).T
+    assert visitors @ points == 4_000**2
+    assert len(set(tasks)) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("count", [1_000, 16_000])
 def test_approximate_search_meets_few_candidates_at_any_size_and_layout(spark, count):
     draw = np.random.default_rng(3)
     points, queries = awkward_points(draw, count, 4), awkward_points(draw, 100, 4)
     examples, asked = as_examples(spark, points, "x" * count), as_examples(spark, queries, "q" * 100)
-    index = CellIndex(examples, 5, 4, cell_rows=200)
-    visits = index.cells_of(asked.select(F.col("id").alias("_row"), F.unwrap_udt("features").alias("vector")), 5)
-    candidates = visits.join(index.points.select("cell"), "cell").groupBy("_row").count()
-    assert candidates.agg(F.max("count")).first()[0] <= 5 * 200
+    index = ApproximateIndex(examples, 5, 4, cell_rows=200, probes=5)
+    candidates = index.probed_cells(at_root(asked)).join(index.tree.points.select("cell"), "cell")
+    assert candidates.groupBy("_row").count().agg(F.max("count")).first()[0] <= 5 * 200
 
-    found = sorted(index.attach(asked, probes=5).collect())
+    found = sorted(index.attach(asked).collect())
     distances = np.array([[each.squared_distance for each in row.neighbors] for row in found])
     assert (distances <= nearest_by_brute_force(points, queries, 5)[1][:, -1:] + 2e-9).mean() >= 0.9
     if count == 1_000:
-        reordered = CellIndex(examples.repartition(5), 5, 4, cell_rows=200)
-        assert sorted(reordered.attach(asked, probes=5).collect()) == found
+        reordered = ApproximateIndex(examples.repartition(5), 5, 4, cell_rows=200, probes=5)
+        assert sorted(reordered.attach(asked).collect()) == found
 
 
-def test_blocks_smaller_than_k_and_fewer_examples_than_k(spark):
+def test_cells_smaller_than_k_and_fewer_examples_than_k(spark):
     examples = as_examples(spark, np.array([[0.0], [5.0], [1.0]]), "abc")
-    index = build_index(examples, 5, 1, max_broadcast_entries=0, block_entries=1)
-    assert [[each.id for each in row.neighbors] for row in sorted(index.attach(examples).collect())] == [
-        [0, 2, 1],
-        [1, 2, 0],
-        [2, 0, 1],
-    ]
+    index = NeighborIndex(examples, 5, 1, cell_rows=1)
+    assert neighbor_ids(index.attach(examples)) == [[0, 2, 1], [1, 2, 0], [2, 0, 1]]
+    assert neighbor_ids(NeighborIndex(examples.limit(0), 5, 1).attach(examples)) == [[], [], []]
 
 
-def test_a_large_model_keeps_its_index_from_batch_to_batch(spark, monkeypatch):
-    monkeypatch.setattr("desktriage.operators.neighbors.fits_broadcast", lambda *_: False)
+def test_a_model_keeps_its_index_from_batch_to_batch(spark):
     examples = as_examples(spark, np.array([[0.0], [5.0]]), "ab")
     model = KnnClassifier(1).fit(examples)
     for batch, expected in ((examples.limit(0), []), (examples, ["a", "b"])):
@@ -139,11 +166,16 @@ def test_bare_texts_need_few_examples_for_the_same_answer(spark):
     assert sorted(narrowed.add_neighbors(queries).collect()) == sorted(model.add_neighbors(queries).collect())
 
 
-def test_approximate_neighbours_are_mostly_as_near_as_exact_ones(spark, larger_sample_dir):
-    exact = knn_neighbors(spark, larger_sample_dir).toPandas()
-    found = approx_knn_neighbors(spark, larger_sample_dir, cell_rows=256).toPandas()
+@pytest.fixture(scope="module")
+def exact(spark, larger_sample_dir):
+    return knn_neighbors(spark, larger_sample_dir).toPandas()
+
+
+@pytest.mark.parametrize(("options", "share"), [({}, 0.9), ({"cell_rows": 256}, 0.85)], ids=["default", "tiny cells"])
+def test_approximate_neighbours_are_mostly_as_near_as_exact_ones(spark, larger_sample_dir, exact, options, share):
+    found = approx_knn_neighbors(spark, larger_sample_dir, **options).toPandas()
     farthest = exact.groupby("ticket_id").squared_distance.max()
     assert found.groupby("ticket_id").neighbor_id.nunique().to_dict() == dict.fromkeys(farthest.index, 5)
-    assert (found.squared_distance <= found.ticket_id.map(farthest) + 2e-9).mean() >= 0.85
+    assert (found.squared_distance <= found.ticket_id.map(farthest) + 2e-9).mean() >= share
     shared = found.merge(exact, on=["ticket_id", "neighbor_id"])
     assert shared.squared_distance_x.tolist() == pytest.approx(shared.squared_distance_y.tolist())
