@@ -24,6 +24,8 @@ Finish = Callable[[int, np.ndarray], np.ndarray]
 
 _LEAST_ROWS_PER_TASK = 2_000
 _FAN_IN = 16
+# Matrices of this size are reused by the allocator, where larger ones would be mapped and cleared each time.
+_SLICE_ENTRIES = 2**19
 _PARTIAL_SUMS = "part long, sum binary"
 
 
@@ -57,7 +59,7 @@ def passes_over(examples: Examples, tasks: int | None = None) -> Iterator[Passes
 
 def _sum_batches(statistics: Statistics, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
-    for batch in (piece for whole in batches for piece in slices(whole, width)):
+    for batch in (piece for whole in batches for piece in slices(whole, width, _SLICE_ENTRIES)):
         for part, values in enumerate(statistics(to_matrix(batch[0], width), batch[1].to_numpy())):
             sums[part] = sums.get(part, 0) + values
     return map(_pack, sums, sums.values())

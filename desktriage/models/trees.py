@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from desktriage.functions.vectors import map_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import MOST_ROWS_PER_TASK, Classifier, ClassifierModel, Examples
-from desktriage.models.mllib import LEAST_ROWS_PER_TASK
 from desktriage.runtime import concurrently, scratch_folder, task_count
 from desktriage.sources import files
 
 # Room for the histograms of a pass; with the default, a level of a deep forest takes several passes.
 _HISTOGRAM_MEGABYTES = 512
+# Every task sends a whole histogram for every node, which costs more than counting fewer rows than this into it.
+_LEAST_ROWS_PER_TASK = 16_000
 
 # A model with more class counts than this in its nodes would take gigabytes on every executor.
 MAX_NODE_ENTRIES = 100_000_000
@@ -103,7 +104,7 @@ def _grow(estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier],
             F.col("impurityStats").alias("class_counts"),
         )
 
-    tasks = task_count(spark, examples.count, len(estimators) * LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    tasks = task_count(spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
         groves = concurrently(spark, [partial(fit, *numbered, rows) for numbered in enumerate(estimators)])
     nodes = reduce(DataFrame.unionByName, groves)

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Growing trees shuffles a histogram for every node, and Java's own serializer spends a third of the time on those.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # The JVM only interprets longer methods, which is slower than doing without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each expression costs more than planning the wide projections here.
