@@ -12,6 +12,7 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"

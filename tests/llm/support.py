@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 # Names that the operators use for their own columns, to be found among the input's.
 CLASHING_NAMES = "row size count anchor line lines words first label kept group hash novel score start key id".split()
@@ -43,6 +44,13 @@ def documents(spark, rows, partitions: int = 3):
     return spark.createDataFrame(pa.table(columns | clashing)).repartition(partitions)
 
 
+def write_documents(folder, texts) -> str:
+    """A data folder whose documents are these texts, numbered from 0."""
+    columns = {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    pq.write_table(pa.table(columns), folder / "documents.parquet")
+    return str(folder)
+
+
 def as_documented(rows) -> dict[int, bytes]:
     """The text that counts for each id, in order of the ids."""
     return dict(sorted((doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None))
