@@ -25,12 +25,25 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in a class, id or role, by which authors declare a part to surround the content.
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+
+# Tags, and names of a class, id or role, by which authors declare a part to surround the content. A name counts only
+# as a whole: one or more telling words, with at most a place before them and a kind of box behind.
 _SURROUNDING_TAGS = frozenset("aside footer form header menu nav".split())
-_SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+_COMMENT_WORDS = "comments?|repl(?:y|ies)"
+_TELLING_WORDS = (
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|header|masthead|"
+    "menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar|social|sponsor|"
+    f"sponsored|subscribe|widget|{_COMMENT_WORDS}"
+)
+_PLACE_WORDS = "bottom|global|left|main|page|post|primary|reader|right|secondary|site|top|user"
+_BOX_WORDS = (
+    "area|articles|bar|block|body|box|buttons?|container|content|form|item|links?|list|posts|section|signup|slot|text|"
+    "thread|unit|wrap|wrapper"
+)
+_SURROUNDING_NAME = re.compile(
+    f"(?:(?:{_PLACE_WORDS})[-_]*)?({_TELLING_WORDS})"
+    f"(?:[-_]*(?:{_TELLING_WORDS}|{_BOX_WORDS}|{_PLACE_WORDS})){{,3}}[-_0-9]*"
 )
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
@@ -42,6 +55,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
+# How an element is declared. A frame surrounds the content unless the article turns out to lie inside it.
+CONTENT, FRAME, APART = range(3)
+
 
 @dataclass(slots=True)
 class Element:
@@ -50,7 +66,8 @@ class Element:
     id: int
     parent: Element | None
     tag: str
-    surrounding: bool = False
+    is_styled: bool = False
+    surrounding: int = CONTENT
     unseen: bool = False
     layout: list[str] = field(default_factory=list)
     n_chars: int = 0
@@ -73,7 +90,7 @@ def read_page(markup: str, site: int) -> Page:
     """Read any string as HTML. End tags without a start are ignored, and what is still open ends with the page."""
     root = Element(digest(str(site)), None, "")
     elements, blocks, pieces = {root.id: root}, [], []
-    current, n_open, in_link, nested_spans = root, Counter(), False, Counter()
+    current, n_open, in_link, in_code, nested_spans = root, Counter(), False, False, Counter()
 
     def end_block() -> None:
         if (text := " ".join("".join(pieces).split())) and not current.unseen:
@@ -82,9 +99,9 @@ def read_page(markup: str, site: int) -> Page:
         pieces.clear()
 
     def close(tag: str) -> None:
-        nonlocal current, in_link
+        nonlocal current, in_link, in_code
         end_block()
-        closed, in_link = None, False
+        closed, in_link, in_code = None, False, False
         while closed != tag:
             closed, current = current.tag, current.parent
             n_open[closed] -= 1
@@ -99,6 +116,7 @@ def read_page(markup: str, site: int) -> Page:
         elif tag == "a":
             in_link = not closing and "href" in attributes.lower()
         elif closing:
+            in_code = in_code and tag != "code"
             if nested_spans and nested_spans[current.id, tag]:
                 nested_spans[current.id, tag] -= 1
             elif n_open[tag]:
@@ -107,6 +125,9 @@ def read_page(markup: str, site: int) -> Page:
                 pieces.append(" ")
         else:
             style, surrounding, unseen = _describe(tag, attributes)
+            in_code = in_code or tag == "code"
+            if in_code or n_open["pre"] or tag in HEADINGS or tag == "header" and (n_open["article"] or n_open["main"]):
+                surrounding = CONTENT
             if tag in _INLINE and not (surrounding or unseen):
                 nested_spans[current.id, tag] += bool(n_open[tag])
             elif not (unseen and attributes.endswith("/")):
@@ -116,7 +137,7 @@ def read_page(markup: str, site: int) -> Page:
                 end_block()
                 current.layout.append(style)
                 if (key := digest(style, current.id)) not in elements:
-                    elements[key] = Element(key, current, tag, surrounding, unseen or current.unseen)
+                    elements[key] = Element(key, current, tag, style != tag, surrounding, unseen or current.unseen)
                 current = elements[key]
                 n_open[tag] += 1
                 if tag == "main" or tag == "h1" and n_open["article"]:
@@ -128,20 +149,22 @@ def read_page(markup: str, site: int) -> Page:
     return Page(list(elements.values()), blocks)
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, int, bool]:
     """An element's style, whether it is declared to surround the content, and whether it is hidden."""
+    by_tag = FRAME if tag in ("form", "header") else APART if tag in _SURROUNDING_TAGS else CONTENT
     if not attributes:
-        return tag, tag in _SURROUNDING_TAGS, tag in _UNSEEN
+        return tag, by_tag, tag in _UNSEEN
     values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
     # Numbers in an id, and long ones in a class, tell one page's element from another's, not one style from another.
     names = f"{values.get('class', '')} {re.sub('[0-9]+', '', values.get('id', ''))} {values.get('role', '')}"
-    names = re.sub("[0-9]{3,}", "", _STATE_NAME.sub("", names))
-    surrounding = tag in _SURROUNDING_TAGS or not _SURROUNDING_WORDS.isdisjoint(re.findall("[a-z]+", names))
+    names = sorted(re.sub("[0-9]{3,}", "", _STATE_NAME.sub("", names)).split())
+    telling = [found[1] for found in map(_SURROUNDING_NAME.fullmatch, names) if found]
+    surrounding = max([by_tag, *(APART if re.fullmatch(_COMMENT_WORDS, word) else FRAME for word in telling)])
     unseen = tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return " ".join([tag, *sorted(names.split())]), surrounding, unseen
+    return " ".join([tag, *names]), surrounding, unseen
 
 
 def _declare_content(element: Element | None) -> None:
-    """What holds the main part or an article's title is no surrounding, whatever its class says, short of an aside."""
-    while element and element.tag not in ("aside", "footer", "nav"):
-        element.surrounding, element = False, element.parent
+    """A frame around the main part, or around an article's title, is no surrounding after all."""
+    while element and element.surrounding != APART:
+        element.surrounding, element = CONTENT, element.parent

@@ -2,9 +2,9 @@
 
 The pages of a host are merged into one tree, whose nodes are the elements that are reached by the same tags and
 classes. A template looks and reads the same on every page, while content varies. So a node's importance is built from
-the entropy of the layouts below it and from how little its texts recur across pages. Link text counts for nothing,
-and parts that the markup declares as menus, adverts or comments count for little, because those vary as much as
-content does. Each page then loses its branches of low importance.
+the entropy of the layouts below it and from how little its texts recur across pages. Parts that the markup declares as
+menus, adverts or comments have none, because those vary as much as content does. A page keeps the branch around its
+weightiest text, and loses all other branches and those boxes inside it that are of low importance as a whole.
 
 Merging is an aggregation over hashed nodes, so no host, however large, has to meet in one task. Nor does its tree:
 a page is joined to the statistics of its own nodes only. Pages with the same set of nodes, their outline, share that
@@ -17,6 +17,7 @@ import pickle
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from desktriage.llm.batches import Columns, map_batches, portions
 from desktriage.llm.corpus import text_bytes
-from desktriage.llm.dom import Element, Page, digest, read_page
+from desktriage.llm.dom import HEADINGS, Element, Page, digest, read_page
 from desktriage.llm.scratch import join_summary, store, stores_result
 from desktriage.llm.url_filter import url_host
 from desktriage.runtime import use_all_cores
@@ -37,28 +38,34 @@ _MAX_BROADCAST_NODES = 1_000_000
 _TEXT, _LAYOUT, _OUTLINE = range(3)
 
 _PRESENTATION_WEIGHT = 0.1
-_SURROUNDING_FACTOR = 0.01
 _MAIN_BRANCH_SHARE = 0.6
-# A page with nothing but declared surroundings is taken to be declared wrongly if one node holds this much text.
-_MISDECLARED_CHARS = 500
-_CONTAINERS = frozenset("article center div form main section td".split())
+_BOXES = frozenset("article center div form main section".split())
+# With a class of its own, one of these is a box too.
+_NOTES = frozenset("ol p table ul".split())
+_CONTAINERS = _BOXES | {"td"}
 
 
 class NodeStatistics(NamedTuple):
-    """A node's importance by layout and by text, both from 0 to 1, and the mean length of its text on a page."""
+    """How much a node's layout and texts vary and how much text is no link, all from 0 to 1; and its mean length."""
 
     presentation: float
-    content: float
+    variety: float
+    unlinked: float
     n_chars: float
 
+    @property
+    def content(self) -> float:
+        """The importance of the node's own text."""
+        return self.variety * self.unlinked
+
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``, from its whole ``html``.
 
-    A branch goes if its importance is below ``threshold`` times that of the page's weightiest text. Character
-    references are decoded, white space is collapsed, and blocks are joined by one space. A null or empty page, or one
-    without main text, gives an empty text. URLs without a host form one site. Repeated rows and null ids are returned
-    as they come, other columns are ignored, and an empty table gives an empty result.
+    A branch goes if its importance is below ``threshold`` times that of the page's weightiest text, which among
+    equals is the first. Character references are decoded, white space is collapsed, and blocks are joined by one space.
+    A null or empty page, or one without main text, gives an empty text. URLs without a host form one site. Repeated
+    rows and null ids are returned as they come, other columns are ignored, and an empty table gives an empty result.
     """
     trees = site_style_trees(pages)
     if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= _MAX_BROADCAST_NODES:
@@ -88,7 +95,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     layout_entropy = (F.log(n_pages) - F.sum(layout_pages * F.log("pages")) / n_pages) / F.log1p(n_pages)
     text_entropy = F.sum(F.col("n_chars") * F.log("pages")) / chars / F.log1p(n_pages)
     unlinked = F.greatest(1 - F.sum("n_link_chars") / chars, F.lit(0.0))
-    statistics = F.array(layout_entropy, (1 - text_entropy) * unlinked, F.sum("n_chars") / n_pages)
+    statistics = F.array(layout_entropy, 1 - text_entropy, unlinked, F.sum("n_chars") / n_pages)
     nodes = features.groupBy("site", "node").agg(n_pages.alias("pages"), statistics.alias("statistics"))
     outlines = counts.where(F.col("kind") == _OUTLINE).select("site", "node", F.col("feature").alias("outline"))
     shared = join_summary(outlines, nodes.where("pages > 1"), ["site", "node"])
@@ -97,25 +104,45 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 
 def main_text(page: Page, tree: Mapping[int, NodeStatistics], threshold: float) -> str:
     """The text of the page's important branches. Nodes that the tree lacks are judged by this page alone."""
-    nodes, prior = {}, {}
+    nodes, in_article = {}, set()
     for element in page.elements:
+        if element.surrounding or element.parent and element.parent.id not in nodes:
+            continue
         unlinked = max(0.0, 1 - element.n_link_chars / max(element.n_chars, 1))
-        node = tree.get(element.id) or NodeStatistics(1.0, unlinked, element.n_chars)
-        inherited = prior[element.parent.id] if element.parent else 1.0
-        prior[element.id] = inherited * _SURROUNDING_FACTOR if element.surrounding else inherited
-        n_chars = max(node.n_chars, 1.0) if element.n_chars else 0.0
-        nodes[element.id] = NodeStatistics(node.presentation, node.content * prior[element.id], n_chars)
-
-    core = max(page.elements, key=lambda element: nodes[element.id].content * nodes[element.id].n_chars)
-    if not core.n_chars or prior[core.id] < 1 and core.n_chars < _MISDECLARED_CHARS:
+        node = tree.get(element.id) or NodeStatistics(1.0, 1.0, unlinked, element.n_chars)
+        # Links mark a menu, but inside an article, or as a title, they are text like any other.
+        if element.tag == "article" or element.parent and element.parent.id in in_article:
+            in_article.add(element.id)
+        unlinked = 1.0 if element.id in in_article or element.tag == "h1" else node.unlinked
+        nodes[element.id] = node._replace(unlinked=unlinked, n_chars=max(node.n_chars, 1.0) * bool(element.n_chars))
+
+    page = page._replace(elements=[element for element in page.elements if element.id in nodes])
+    core = _weightiest(page.elements, nodes)
+    if core and in_article and nodes[core.id].content < threshold:
+        core = _weightiest([element for element in page.elements if element.id in in_article], nodes)
+    if not core:
         return ""
-    least = threshold * nodes[core.id].content
-    trunk, importance = _trunk(page, nodes, core, least), _branch_importance(page, nodes)
-    kept = set(trunk)
+    kept = _kept_nodes(page, nodes, core, threshold * nodes[core.id].content)
+    return " ".join(text for element, text in page.blocks if element.id in kept)
+
+
+def _weightiest(elements: list[Element], nodes: Mapping[int, NodeStatistics]) -> Element | None:
+    with_text = (element for element in elements if element.n_chars)
+    return max(with_text, key=lambda element: nodes[element.id].content * nodes[element.id].n_chars, default=None)
+
+
+def _kept_nodes(page: Page, nodes: Mapping[int, NodeStatistics], core: Element, least: float) -> set[int]:
+    """The main branch without its unimportant boxes. A heading, or a plain paragraph, list or cell, is no box."""
+    kept, importance, root = set(_trunk(page, nodes, core, least)), _branch_importance(page, nodes), page.elements[0]
+    with_prose = set()
+    for element in reversed(page.elements[1:]):
+        if element.tag not in HEADINGS and (element.n_chars or element.id in with_prose):
+            with_prose |= {element.id, element.parent.id}
     for element in page.elements[1:]:
-        if element.parent.id in kept and importance[element.id] >= least:
+        is_box = element.id in with_prose and (element.tag in _BOXES or element.is_styled and element.tag in _NOTES)
+        if element.parent.id in kept and (importance[element.id] >= least or not (is_box or element.parent is root)):
             kept.add(element.id)
-    return " ".join(text for element, text in page.blocks if element.id in kept and nodes[element.id].content >= least)
+    return kept if nodes[root.id].content >= least else kept - {root.id}
 
 
 def _branch_importance(page: Page, nodes: Mapping[int, NodeStatistics]) -> dict[int, float]:
@@ -194,10 +221,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _pack(page: Page) -> bytes:
     """A page as built-in values, which a worker can load without importing this package."""
-    elements = [
-        (e.id, e.parent and e.parent.id, e.tag, e.surrounding, e.unseen, e.layout, e.n_chars, e.n_link_chars)
-        for e in page.elements
-    ]
+    details = attrgetter(*Element.__slots__[2:])
+    elements = [(element.id, element.parent and element.parent.id, *details(element)) for element in page.elements]
     return pickle.dumps((elements, [(element.id, text) for element, text in page.blocks]))
 
 

@@ -1,6 +1,9 @@
 """Main-text extraction on sites that are made up for the tests, and whose articles are therefore known."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -30,6 +33,20 @@ TEMPLATES = {
     ),
 }
 
+# Articles in which every word belongs to the main text, and what stands beside each.
+WHOLE_ARTICLES = [
+    ("<h1><a href=/self>{title}</a></h1><p>{one}", ""),
+    ("<p>{one}<ul><li>{title}<li><a href=/x>{two}</a></ul><div><a href=/y>{title}</a></div>", ""),
+    ("<h2>Ingredients</h2><p>{one}<div class=head><h2>Method</h2></div><p>{two}", ""),
+    ("<p>{one}<table><tr><th>Time<td>{title}</table>", ""),
+    ("<p>{one}<section id=social-history><header>{title}</header><p>{two}</section>", ""),
+    ("<h2 class=section-header>{title}</h2><p>{one} <span class=hljs-comment>{two}</span>", ""),
+    ("<p>{one} <code><span class=comment>{two}</span></code>", ""),
+    ("", "<div class=comment-list><article><h1>{title}</h1><p>{chatter}</article></div>"),
+    ("", f"<div class=b>{NOTICE}</div>"),
+    ("<p>{title}", "<aside>{chatter}</aside><div class=comments><p>{chatter}</div><div id=left_sidebar>{chatter}"),
+]
+
 
 def alone(markup: str) -> str:
     return main_text(read_page(markup, 0), {}, 0.3)
@@ -68,6 +85,34 @@ def test_a_rare_layout_gives_the_same_text_alone_and_inside_a_large_host(spark,
     assert texts == {n: f"Story {n}" for n in range(20, 21_020)}
 
 
+def test_articles_stay_whole_and_no_length_makes_anything_else_the_main_text(spark):
+    rng, rows = random.Random(3), []
+    for host, (article, beside) in enumerate(WHOLE_ARTICLES):
+        for _ in range(30):
+            parts = {name: prose(rng, size) for name, size in {"title": 4, "one": 50, "two": 9, "chatter": 400}.items()}
+            text = " ".join(re.sub("<[^>]*>", " ", article.format(**parts)).split())
+            markup = f"<article>{article}</article>{beside}".format(**parts)
+            rows.append((len(rows), f"http://{host}.test/", markup, text))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == [row[3] for row in rows]
+
+
+def test_the_statistics_are_those_of_a_plain_tree(spark):
+    rng, n_pages = random.Random(4), 40
+    paragraphs = [rng.sample(["one", "three", "seventy", prose(rng, 5)], rng.randrange(1, 4)) for _ in range(n_pages)]
+    pages = [("http://a.test/", f"<div><a href=/>Home</a> page<p>{'<p>'.join(texts)}</div>") for texts in paragraphs]
+    layouts, texts = Counter(map(len, paragraphs)), Counter(text for own in paragraphs for text in own)
+    chars = sum(len(text) * count for text, count in texts.items())
+    presentation = -sum(count / n_pages * math.log(count / n_pages, n_pages + 1) for count in layouts.values())
+    recurrence = sum(len(text) * count * math.log(count, n_pages + 1) for text, count in texts.items()) / chars
+    root, paragraph = (0, 1, 1, 0), (0, 1 - recurrence, 1, chars / n_pages)
+    box = presentation, 1 - math.log(n_pages, n_pages + 1), 5 / 9, 9
+
+    (tree,) = site_style_trees(spark.createDataFrame(pages, "url string, html string")).collect()
+    found = sorted((node.statistics for node in tree.nodes), key=lambda statistics: statistics[-1])
+    assert found == [pytest.approx(node, abs=1e-12) for node in (root, box, paragraph)]
+
+
 def test_a_page_meets_only_its_own_nodes_of_a_wide_tree(spark):
     pages = spark.range(600).selectExpr("'http://wide.test/' AS url", "concat('<x', id % 300, '><p>', id) AS html")
     assert [len(row.nodes) for row in site_style_trees(pages).collect()] == [3] * 300
@@ -86,11 +131,13 @@ def test_only_other_pages_reveal_an_undeclared_template():
         ("<p>seen<!-- <p>no --><span hidden>no<span>no</span>no</span><button>no</button> too", "seen too"),
         ("<article><h1>Title</h1><ul><li>one<li>two</ul><table><tr><td>x<td>y</table>", "Title one two x y"),
         ("<nav>Menu</nav><article></article><footer>Foot</footer>", ""),
-        (f"<form><p>{NOTICE}</form>", NOTICE.strip()),
+        (f"<form><p>{NOTICE}</form>", ""),
+        ("<form><nav>Menu</nav><main><p>One form around it all</main></form>", "One form around it all"),
+        ("<article class=a>first</article><article class=b>other</article>", "first"),
         ("<div>" * 5000 + "deep", "deep"),
         ("text</div></p><script>never closed", "text"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_single_pages(markup, text):
     assert alone(markup) == text
