@@ -1,9 +1,9 @@
 """Restoring disguised words with a noisy-channel model.
 
 A writer means a word, and the channel may swap letters for look-alikes (``1d10t``), repeat them (``stuuupid``) or
-space them out (``m o r o n``). Every reading of such a stretch is a path through a lattice. The Viterbi algorithm
-finds the path that is cheapest under the channel and a character language model of the corpus. The spelling as
-written is a path too, so numbers and ordinary words mostly stay. All costs are negative log probabilities.
+space them out (``m o r o n``, ``st upid``). Every reading of such a stretch is a path through a lattice. The Viterbi
+algorithm finds the path that is cheapest under the channel and a character language model of the corpus. The spelling
+as written is a path too, so numbers and ordinary words mostly stay. All costs are negative log probabilities.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _CLOSERS = b".,;:!?)'\""
 _SWAP_COST = 1.5
 _REPEAT_COST = 2.5
 _SPACER_COST = 0.5
+# White space beside a longer piece of a word nearly always does part two words.
+_SPLIT_COST = 8.0
 
 # The language model predicts a symbol from the three before it. Letters are symbols, and so are four classes of bytes.
 _BOUNDARY, _DIGIT, _SIGN, _FOREIGN = range(26, 30)
@@ -100,7 +102,7 @@ class Decoder:
     def _doubtful_stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of words with a trace of the channel: a look-alike, a spacer, a repeat, or single characters in a row.
 
-        A number or a row of punctuation is taken as written, and so is white space beside a longer piece of a word.
+        A space between letters is a trace if it is unlikely enough. Numbers and punctuation are taken as written.
         """
         data = np.frombuffer(words.data, np.uint8)
         letter, look_alike, numeral, word_part, spacer = (
@@ -109,7 +111,7 @@ class Decoder:
         )
         trace = look_alike[:-1] | spacer[:-1] & (data[:-1] > ord(" ")) & word_part[1:]
         doubled = np.flatnonzero(letter[:-1] & (data[:-1] == data[1:]))
-        trace[doubled] |= (data[doubled + 2] == data[doubled]) | (self._gain_if_single(data, doubled) > _REPEAT_COST)
+        trace[doubled] |= (data[doubled + 2] == data[doubled]) | (self._gain_without(data, doubled, 2) > _REPEAT_COST)
         traced = np.unique(_words_at(words, np.flatnonzero(trace)))
         has_letter, has_numeral, has_word_part = (
             _any_between(kind, words.starts[traced], words.ends[traced]) for kind in (letter, numeral, word_part)
@@ -126,16 +128,19 @@ class Decoder:
         links = np.diff(run_bounds(linked - np.arange(len(linked))))
         spelt = np.repeat(links >= 2, links) | letter[before] | letter[after]
         first, last = _words_at(words, before[spelt]), _words_at(words, after[spelt])
-        spaced_out = ranges(first + 1, last - first)
+        gaps = np.flatnonzero((data[1:-1] == ord(" ")) & letter[:-2] & letter[2:]) + 1
+        splits = gaps[self._gain_without(data, gaps, _ORDER - 1) > _SPLIT_COST]
+        spaced_out = np.append(ranges(first + 1, last - first), _words_at(words, splits + 1))
         doubtful[spaced_out - 1] = doubtful[spaced_out] = True
         chosen = np.flatnonzero(doubtful)
         return np.setdiff1d(chosen, spaced_out), np.setdiff1d(chosen + 1, spaced_out)
 
-    def _gain_if_single(self, data: np.ndarray, doubled: np.ndarray) -> np.ndarray:
-        """By how much the language model would prefer each doubled letter to stand once."""
-        around = np.frombuffer(_SYMBOLS, np.uint8)[data.take(np.arange(-2, 4)[:, None] + doubled, mode="clip")]
-        once = np.delete(around, 2, axis=0)
-        return self.costs[_gram_codes(around)].sum(axis=0) - self.costs[_gram_codes(once)].sum(axis=0)
+    def _gain_without(self, data: np.ndarray, positions: np.ndarray, context: int) -> np.ndarray:
+        """By how much the language model would prefer each byte to be left out, given so many bytes before it."""
+        nearby = data.take(np.arange(-context, _ORDER)[:, None] + positions, mode="clip")
+        around = np.frombuffer(nearby.tobytes().translate(_SYMBOLS), np.uint8).reshape(nearby.shape)
+        without = np.delete(around, context, axis=0)
+        return self.costs[_gram_codes(around)].sum(axis=0) - self.costs[_gram_codes(without)].sum(axis=0)
 
     def _cheapest_reading(self, stretch: bytes) -> bytes:
         """Viterbi: of the paths that end in the same three symbols, only the cheapest can be part of the best."""
@@ -182,10 +187,12 @@ def _lattice(stretch: bytes) -> Iterator[list[tuple[bytes, float]]]:
             for kept in range(1, min(length, 2) + 1):
                 readings.append((letter.encode() * kept, _SWAP_COST * kept + _REPEAT_COST * (kept < length)))
         if character in SPACERS and 0 < number < len(runs) - 1:
-            readings.append((b"", _SPACER_COST))
-            # Unless it parts single characters, a sign may stand between two words; joining those would hide one.
             sides = runs[max(number - 2, 0) : number], runs[number + 1 : number + 3]
-            if not character.isspace() and any(sum(not _SPACER[near] for near, _ in side) == 2 for side in sides):
+            by_word = any(sum(not _SPACER[near] for near, _ in side) == 2 for side in sides)
+            is_split = character.isspace() and any(sum(_LETTER[near] for near, _ in side) == 2 for side in sides)
+            readings.append((b"", _SPLIT_COST if is_split else _SPACER_COST))
+            # Unless it parts single characters, a sign may stand between two words; joining those would hide one.
+            if by_word and not character.isspace():
                 readings.append((b" ", _SPACER_COST))
         yield readings
 

@@ -23,7 +23,7 @@ from desktriage.llm.batches import Columns, TextChunks, map_texts, portions
 from desktriage.llm.corpus import text_bytes
 from desktriage.llm.deobfuscation import Decoder, fit_character_model
 from desktriage.llm.scratch import store
-from desktriage.runtime import scratch_scope, use_all_cores
+from desktriage.runtime import collect_bounded, scratch_scope, use_all_cores
 
 REJECT_FROM = 0.3
 
@@ -31,6 +31,8 @@ _LETTERS = byte_class(r"[a-z\x80-\xFF]")
 _STEM_BYTES = range(4, 9)
 # The likelihood-ratio statistic from which a stem counts as more frequent in toxic examples than chance explains.
 _MIN_EVIDENCE = 12.0
+# More significant stems than this are an error.
+_MAX_STEMS = 1_000_000
 _SIEVE_CELLS = 2**18
 _LASSO, _RIDGE, _STEPS = 0.5, 0.1, 600
 
@@ -58,14 +60,12 @@ class ToxicityModel:
         return F.arrow_udf(scores, "double")(text_bytes(text))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 16_000, max_stems: int = 4096, seed: int = 42
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 16_000, seed: int = 42) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the classifier to ``labels`` ``(doc_id, toxic)``.
 
     The classifier sees the ``max_examples`` labelled documents with the smallest seeded hashes, and of near copies
-    among them mostly one. Null labels and ids are ignored, and a document labelled both ways is toxic. Without toxic
-    examples, no text is rejected.
+    among them mostly one. It weighs every stem that is significant in those. Null labels and ids are ignored, and a
+    document labelled both ways is toxic. Without toxic examples, as with an empty table, no text is rejected.
     """
     spark = docs.sparkSession
     texts = use_all_cores(docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), text_bytes().alias("text")))
@@ -81,7 +81,7 @@ def fit_toxicity_model(
         examples = store(restored.groupBy("toxic", "family").agg(F.max("text").alias("text")), "examples")
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         examples = use_all_cores(examples)
-        stems = _telling_stems(examples, n_toxic / max(n_examples, 1), max_stems)
+        stems = _telling_stems(examples, n_toxic / max(n_examples, 1))
         # The lowest bit of an example's key is its label.
         keyed = examples.select(F.shiftleft("family", 1).bitwiseOR(F.col("toxic")), "text")
         layout = "key long, stem int, density double"
@@ -100,8 +100,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_
     return use_all_cores(docs).where(model.score(docs.sparkSession) < threshold)
 
 
-def _telling_stems(examples: DataFrame, toxic_share: float, max_stems: int) -> np.ndarray:
-    """The stems whose examples are toxic most significantly more often than the rest."""
+def _telling_stems(examples: DataFrame, toxic_share: float) -> np.ndarray:
+    """The stems whose examples are toxic significantly more often than the rest."""
     if not 0 < toxic_share < 1:
         return np.empty(0, np.uint64)
     counts = map_texts(examples.select("toxic", "text"), _count_stems, "stem long, n long, toxic long", 2**22)
@@ -111,8 +111,8 @@ def _telling_stems(examples: DataFrame, toxic_share: float, max_stems: int) -> n
         for seen, share in ((toxic, toxic_share), (n - toxic, 1 - toxic_share))
     )
     rated = counts.groupBy("stem").agg(F.when(toxic > n * toxic_share, evidence).alias("evidence"))
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "stem").limit(max_stems)
-    return np.sort(np.array([row.stem for row in best.collect()], np.int64).view(np.uint64))
+    telling = collect_bounded(rated.where(F.col("evidence") >= _MIN_EVIDENCE), _MAX_STEMS, "significant stems")
+    return np.sort(np.array([row.stem for row in telling], np.int64).view(np.uint64))
 
 
 def _fit_weights(entries: pa.Table, n_stems: int, n_examples: int, n_toxic: int) -> tuple[np.ndarray, float]:

@@ -2,9 +2,14 @@
 
 import random
 import re
+from itertools import product
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from desktriage.llm import deobfuscation
 from desktriage.llm.deobfuscation import Decoder, fit_character_model
 from desktriage.llm.toxicity import REJECT_FROM, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.support import by_id, documents, odd_documents, prose
@@ -37,6 +42,7 @@ def model(spark):
         ("w 0 r t h l 3 s s", "worthless"),
         ("stu.pid", "stupid"),
         ("id-iot", "idiot"),
+        ("good st upid lo ser", "good stupid loser"),
         ("i..d..i..o..t", "idiot"),
         ("i. d. i. o. t", "idiot"),
         ("i - d - i - o - t", "idiot"),
@@ -62,6 +68,18 @@ def test_punctuation_hides_no_plain_insult(model, written):
     assert re.findall("[a-z]+", restored.decode()) == re.findall("[a-z]+", written)
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.text("iotd10*7.- ", max_size=6))
+def test_viterbi_finds_the_cheapest_of_all_paths(model, middle):
+    stretch, cheapest = f"s{middle}t".encode(), {}
+    for path in product(*deobfuscation._lattice(stretch)):
+        reading = b"".join(piece for piece, _ in path)
+        symbols = np.frombuffer((b"e. %s " % reading).translate(deobfuscation._SYMBOLS), np.uint8)
+        cost = sum(charge for _, charge in path) + model.character_costs[deobfuscation._gram_codes(symbols)].sum()
+        cheapest[reading] = min(cost, cheapest.get(reading, np.inf))
+    assert cheapest[Decoder(model.character_costs).decode(stretch)] == pytest.approx(min(cheapest.values()), abs=1e-3)
+
+
 def test_dotted_letters_are_joined_even_where_single_letters_are_common(spark):
     texts = spark.createDataFrame([(1, b"i d i o t " * 500 + b"idiot " * 5)], "id long, text binary")
     assert Decoder(fit_character_model(texts)).restore([b"i.d.i.o.t"]) == [b"idiot"]
