@@ -43,6 +43,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_the_rest(spark, la
     }
 
 
+def test_line_dedup_adds_no_column_that_it_was_not_given(spark):
+    docs = documents(spark, [(1, "same\nsame")]).select("doc_id", "text")
+    assert corpus_pipeline.remove_repeated_lines(spark, docs, "").collect() == [(1, "same")]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         (tmp_path / f"{table}.parquet").mkdir()
