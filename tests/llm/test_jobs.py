@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from desktriage.llm import jobs, jobs_sql
-from tests.llm.support import as_documented, by_id, outside, repeated_spans
+from tests.llm.support import as_documented, by_id, is_similar, outside, repeated_spans
 from tests.support import assert_same_rows, read_rows
 
 RESTATED = {
@@ -45,6 +45,18 @@ def test_repeated_bytes_are_summed_up_per_document(spark, sample_dir):
     assert not found
 
 
+def test_each_sample_document_loses_the_lines_that_resemble_an_earlier_one(spark, sample_dir):
+    found, earlier = by_id(jobs.line_dedup(spark, sample_dir), "text", "n_lines", "n_removed"), set()
+    texts = as_documented((row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents"))
+    for doc_id, text in texts.items():
+        lines, kept = text.split(b"\n"), []
+        for line, words in ((line, frozenset(line.lower().split())) for line in lines):
+            kept += [line] * (not any(is_similar(words, other) for other in earlier))
+            earlier.add(words)
+        assert found.pop(doc_id) == (b"\n".join(kept).decode(), len(lines), len(lines) - len(kept))
+    assert not found
+
+
 def test_the_main_text_of_each_sample_page_is_its_article(spark, larger_sample_dir):
     expected = {}
     for page in read_rows(larger_sample_dir, "pages"):

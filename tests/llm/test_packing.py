@@ -2,6 +2,8 @@
 
 import os
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,10 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from desktriage.llm import tokens
+from desktriage.llm import jobs, tokens
 from desktriage.llm.packing import assemble_sequences, first_fit, pack_documents, pack_pieces
 from desktriage.runtime import literal_table
-from tests.llm.support import as_documented, by_id, documents, odd_documents, prose
+from tests.llm.support import as_documented, by_id, documents, odd_documents, prose, write_documents
+from tests.support import read_rows
 
 # Made-up text that is hard to encode word by word.
 AWKWARD = "It's <|endoftext|>. a., b?! c\x01 \x01 d\u00a0e. J\u030c f\x1cg 1. 'S \u0301x é. ΟΣ. ..."
@@ -78,3 +81,22 @@ def test_groups_share_no_sequence_and_do_not_depend_on_the_stored_order(spark):
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word(spark):
     with pytest.raises(ValueError, match="word by word"):
         pack_documents(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
+
+
+def test_the_job_places_every_id_once_and_leaves_no_gap(spark, sample_dir, tmp_path):
+    texts = [*(row["text"] for row in read_rows(sample_dir, "documents")), None, "a " * 4095, "a " * 4096, "b " * 9000]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    ids = [np.array([*plain_ids(tokenizer, text or ""), 2], "<u4") for text in texts]
+    pieces, placed, filled = jobs.packing(spark, write_documents(tmp_path, texts)).collect(), Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, piece.doc_tokens) == (placed[piece.doc_id], len(own := ids[piece.doc_id]))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length].tobytes())
+        placed[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert placed == dict(enumerate(map(len, ids))) and max(filled.values()) == 4096
+
+
+def test_an_empty_table_gives_no_pieces(spark, tmp_path):
+    assert jobs.packing(spark, write_documents(tmp_path, [])).count() == 0

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from desktriage.llm.url_filter import Rule, fit_url_model, judge_urls, lexical_features
@@ -62,3 +63,24 @@ def test_the_longest_rule_decides_and_odd_rows_are_kept(spark):
     assert judge_urls(rows.limit(0), RULES, untrained).count() == 0
     with pytest.raises(ValueError, match="'allow' or 'block'"):
         judge_urls(rows, [Rule("maybe", "org", "/")], untrained)
+
+
+def test_the_compiled_trees_give_the_probabilities_of_the_fitted_model(spark, monkeypatch):
+    fit, expected = GBTClassifier.fit, []
+
+    def fit_and_score(booster, vectors):
+        model = fit(booster, vectors)
+        expected.extend(row.probability[1] for row in model.transform(vectors).collect())
+        return model
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit_and_score)
+    urls = labelled(spark, 3, 200).dropna(subset="blocked").distinct()
+    found = [row.block_probability for row in fit_url_model(urls, trees=4).score(urls).collect()]
+    assert sorted(found) == pytest.approx(sorted(expected)) and len(set(found)) > 1
+
+
+def test_of_equally_long_rules_the_first_listed_decides(spark):
+    untrained = fit_url_model(labelled(spark, 0, 0).limit(0))
+    url = literal_table(spark, [["x://a.org/b/"]], "url string")
+    rules = [Rule("block", "a.org", "/"), Rule("allow", "org", "/b/")]
+    assert [judge_urls(url, order, untrained).first().verdict for order in (rules, rules[::-1])] == ["block", "allow"]
