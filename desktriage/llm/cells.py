@@ -41,6 +41,23 @@ def within_blocks(members: DataFrame, ids: Sequence[str]) -> DataFrame:
     return probes.withColumn("block", F.explode(blocks))
 
 
+def with_open_members(members: DataFrame, least_size: int, block_size: int) -> DataFrame:
+    """The members of neighbourhoods with several values of ``label``; each ``is_open`` unless it has the commonest.
+
+    Their ``blocks`` are about as large as the number of open members, within the two sizes. Larger ones would save
+    few copies of those, and spread the work less evenly.
+    """
+    groups = members.groupBy("anchor", "label").agg(F.count("*").alias("n"), F.sum(_room(block_size)).alias("room"))
+    size = F.least(F.greatest(F.sum("n") - F.max("n"), F.lit(least_size)), F.lit(block_size))
+    summary = groups.groupBy("anchor").agg(
+        F.count("*").alias("labels"),
+        F.max(F.struct("n", "label"))["label"].alias("commonest"),
+        F.ceil(F.sum("room") * block_size / size).alias("blocks"),
+    )
+    joined = join_summary(members, summary.where("labels > 1"), "anchor")
+    return joined.withColumn("is_open", F.col("label") != F.col("commonest")).drop("labels", "commonest")
+
+
 def across_blocks(members: DataFrame, ids: Sequence[str], block_size: int) -> DataFrame:
     """Cells in which each member that ``is_open`` meets, as a probe, every member of its neighbourhood."""
     opened = members.where("is_open").groupBy("anchor").agg(F.ceil(F.sum(_room(block_size))).alias("probe_blocks"))

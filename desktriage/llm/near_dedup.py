@@ -4,6 +4,10 @@ Each document is posted under every pair of a coordinate and its value there. Si
 these lists, so they must collide in the few shortest lists of each, its prefix. Only prefix lists are merged. The long
 ones are skipped, and merely looked up to finish the count for the candidates. A pair with enough collisions is linked
 once its full shingle sets confirm it. Pairs that are connected already are skipped too.
+
+Full sets are large, so they travel as little as possible. First each goes to one small block, with the most typical
+document of its kind, which connects nearly all of a group of near copies. The lists that still hold several components
+are then searched in full, but on short outlines, and a set is fetched again only if its outline allows a match.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +30,25 @@ from desktriage.llm.arrays import (
     distinct_per_row,
     hash_windows,
     mix,
+    owners,
     ranges,
     similar_rows,
     split_words,
 )
-from desktriage.llm.batches import (
-    Columns,
-    TextChunks,
-    flattened,
-    map_batches,
-    map_groups,
-    map_texts,
-    packed,
-    portions,
-    unpacked,
-)
-from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_blocks
+from desktriage.llm.batches import Columns, TextChunks, map_batches, map_groups, map_texts, packed, portions, unpacked
+from desktriage.llm.cells import CELL, across_blocks, with_block_counts, with_open_members, within_blocks
 from desktriage.llm.components import connected_components
 from desktriage.llm.corpus import texts_of, without_documents
 from desktriage.llm.scratch import join_summary, store, stores_result
 from desktriage.llm.shards import PACKETS, Parts, Shards, in_fixed_order, records_of, tied
 from desktriage.runtime import broadcast_if_small
 
-_POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("coordinate", "<u2"), ("repeated", "?")])
+_POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("repeated", "?")])
+
+_SMALL_BLOCK = 16
+_BITS_PER_SHINGLE = 3
+_WORDS_AT_ONCE = 2**18
+_PLACED = (*CELL, "is_probe", "doc_id", "label")
 
 
 @stores_result
@@ -58,13 +58,13 @@ def near_duplicates(
     similarity: float = 0.8,
     coordinates: int = 128,
     miss_rate: float = 1e-7,
-    block_size: int = 128,
+    block_size: int = 512,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard ``similarity`` of their sets of ``shingle`` words.
 
     Words are split at ASCII white space, with A-Z in lower case. A shorter text is one shingle, and a null or wordless
     one has none and is linked with nothing. A pair right at the similarity is missed with probability ``miss_rate``,
-    and closer pairs far less often. A task compares about ``block_size`` documents at a time.
+    and closer pairs far less often. A task compares two blocks of up to about ``block_size`` documents at a time.
 
     Returns, for every document, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and
     ``kept``. See :mod:`desktriage.llm` for other odd rows.
@@ -81,11 +81,9 @@ def near_duplicates(
     distinct = filled.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
     prefixes = store(_prefixes(distinct, sketches.count(), coordinates, needed), "prefixes")
     wanted = texts.join(broadcast_if_small(prefixes.select("doc_id")), "doc_id", "left_semi")
-    layout = "doc_id long, size long, set binary, signature binary"
-    sets = map_texts(wanted, partial(_sets, shingle, coordinates), layout)
-    candidates = store(sets.join(prefixes, "doc_id"), "candidates")
-    link = partial(_link_cells, needed, Fraction(similarity).limit_denominator(10**6))
-    components = _components(candidates, link, block_size)
+    layout = "doc_id long, size long, set binary, signature binary, bitmap binary"
+    sets = store(map_texts(wanted, partial(_sets, shingle, coordinates), layout), "sets")
+    components = _components(prefixes, sets, needed, Fraction(similarity).limit_denominator(10**6), block_size)
 
     component_id = F.coalesce("component", "node")
     return (
@@ -119,47 +117,51 @@ def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> in
 
 
 def _prefixes(sketches: DataFrame, n_docs: int, coordinates: int, needed: int) -> DataFrame:
-    """For each document that can match another, the coordinates of its ``prefix`` and the ``anchors`` of those lists.
+    """For each document that can match another, the ``anchors`` of the lists in its prefix.
 
-    A list is named after its first document, so that the many lists which the same documents share become one.
+    A list is named after its first document, so that the many lists which the same documents share become one. Of all
+    its lists, ``home`` is the commonest name, and the longer they are the lower is its ``oddity``.
     """
     signatures, shards = in_fixed_order(sketches.select("doc_id", "signature")), Shards(_POSTING, n_docs * coordinates)
     posted = map_batches(signatures, lambda batches: shards.by_key(_post(coordinates, batches)), PACKETS)
-    colliding = shards.map(posted, _collisions, "key long, doc_id long, coordinate int")
-    per_document = colliding.groupBy("doc_id").agg(F.collect_list(F.struct("key", "coordinate")).alias("postings"))
-    promising = per_document.where(F.size("postings") >= needed)
-    postings = store(promising.select("doc_id", F.inline("postings")), "postings")
+    colliding = shards.map(posted, _collisions, "key long, doc_id long")
+    promising = colliding.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).where(F.size("keys") >= needed)
+    postings = store(promising.select("doc_id", F.explode("keys").alias("key")), "postings")
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("anchor"))
-    shortest_first = F.sort_array(F.collect_list(F.struct("length", "key", "coordinate", "anchor")))
-    listed = join_summary(postings, lists.where("length > 1"), "key")
-    shared = listed.groupBy("doc_id").agg(shortest_first.alias("lists"))
-    prefix = F.slice("lists", 1, F.size("lists") - needed + 1)
-    return shared.where(F.size("lists") >= needed).select(
-        "doc_id", prefix["coordinate"].alias("prefix"), F.array_distinct(prefix["anchor"]).alias("anchors")
+    shared = join_summary(postings, lists.where("length > 1"), "key").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("length", "key", "anchor"))).alias("lists"),
+        F.mode("anchor", deterministic=True).alias("home"),
+        (-F.sum("length")).alias("oddity"),
     )
+    anchors = F.array_distinct(F.slice("lists", 1, F.size("lists") - needed + 1)["anchor"])
+    return shared.where(F.size("lists") >= needed).select("doc_id", "home", "oddity", anchors.alias("anchors"))
 
 
-def _components(candidates: DataFrame, link: partial, block_size: int) -> DataFrame:
-    """Link within blocks. Then compare the documents outside a neighbourhood's largest component with all of it."""
-
-    def links(cells: DataFrame) -> DataFrame:
-        filled = cells.select(*CELL, "is_probe", "doc_id", "label").join(candidates.drop("anchors"), "doc_id")
-        return map_groups(filled, CELL, link, "a long, b long")
+def _components(prefixes: DataFrame, sets: DataFrame, needed: int, least: Fraction, block_size: int) -> DataFrame:
+    """Link at home. Then compare the documents outside a neighbourhood's largest component with all of it."""
+    link, typical_first = partial(_confirmed_links, sets, partial(_link_cells, needed, least)), ["oddity", "doc_id"]
+    sized = prefixes.join(sets.select("doc_id", "size"), "doc_id")
+    at_home = store(sized.select(*typical_first, "size", F.col("home").alias("anchor")), "homes")
+    cells = within_blocks(with_block_counts(at_home, typical_first, min(block_size, _SMALL_BLOCK)), typical_first)
+    components = connected_components(link(cells.withColumn("label", F.col("doc_id"))))
 
-    members = candidates.select("doc_id", "size", F.explode("anchors").alias("anchor"))
-    members = store(with_block_counts(members, ["doc_id"], block_size), "members")
-    components = connected_components(links(within_blocks(members, ["doc_id"]).withColumn("label", F.col("doc_id"))))
-    divided = members.where("blocks > 1")
-    if divided.isEmpty():
+    labelled = sized.join(components.toDF("doc_id", "label"), "doc_id", "left").select(
+        "doc_id", "size", F.coalesce("label", "doc_id").alias("label"), F.explode("anchors").alias("anchor")
+    )
+    members = store(with_open_members(store(labelled, "labels"), min(block_size, _SMALL_BLOCK), block_size), "open")
+    if members.isEmpty():
         return components
+    outlined = across_blocks(members.join(sets.drop("size", "set"), "doc_id"), ["doc_id"], block_size)
+    outlined = outlined.select(*_PLACED, "size", "signature", "bitmap")
+    layout = "anchor long, probe_block long, block long, is_probe boolean, doc_id long, label long"
+    suspects = map_groups(outlined, CELL, partial(_suspects, needed, least), layout)
+    return connected_components(link(suspects).union(components))
+
 
-    labels = components.toDF("doc_id", "label")
-    labelled = divided.join(labels, "doc_id", "left")
-    labelled = store(labelled.withColumn("label", F.coalesce("label", "doc_id")), "labels")
-    sizes = labelled.groupBy("anchor", "label").count()
-    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    marked = store(join_summary(labelled, largest, "anchor").withColumn("is_open", F.expr("label <> largest")), "open")
-    return connected_components(links(across_blocks(marked, ["doc_id"], block_size)).union(components))
+def _confirmed_links(sets: DataFrame, link: partial, cells: DataFrame) -> DataFrame:
+    """Fetch the full set for each row of the cells, and link on those."""
+    placed = broadcast_if_small(store(cells.select(*_PLACED), "cells"))
+    return map_groups(sets.drop("bitmap").join(placed, "doc_id"), CELL, link, "a long, b long")
 
 
 def _shingle_sets(texts: Sequence[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +194,22 @@ def _sketch(shingle: int, coordinates: int, chunks: TextChunks) -> Iterator[Colu
 def _sets(shingle: int, coordinates: int, chunks: TextChunks) -> Iterator[Columns]:
     for ids, texts in chunks:
         shingles, bounds = _shingle_sets(texts, shingle)
-        yield ids, np.diff(bounds), packed(shingles, bounds), _signatures(shingles, bounds, coordinates)
+        # One byte of each coordinate is enough from here on: equal values stay equal, so no collision is lost.
+        minima, signature_bounds = unpacked(_signatures(shingles, bounds, coordinates), np.uint64)
+        signatures = packed(minima.astype(np.uint8), signature_bounds)
+        yield ids, np.diff(bounds), packed(shingles, bounds), signatures, _bitmaps(shingles, bounds)
+
+
+def _bitmaps(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each shingle flips a bit, so two bitmaps differ in no more bits than their sets do (Sandes and others, 2020).
+
+    The number of words is a power of two, so that a longer bitmap can be folded onto a shorter one.
+    """
+    widths = 2 ** np.ceil(np.log2(np.maximum(np.diff(bounds) * _BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    word_bounds, row = bounds_of(widths), owners(bounds)
+    words = np.zeros(word_bounds[-1], np.uint64)
+    np.bitwise_xor.at(words, word_bounds[row] + (shingles.view(np.int64) & widths[row] - 1), 1 << (shingles >> 58))
+    return packed(words, word_bounds)
 
 
 def _post(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Parts:
@@ -200,18 +217,45 @@ def _post(coordinates: int, batches: Iterator[pa.RecordBatch]) -> Parts:
         coordinate = np.tile(np.arange(coordinates), len(batch))
         keys = combine(mix(unpacked(batch["signature"], np.uint64)[0]), coordinate)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), coordinates)
-        yield keys, records_of(_POSTING, key=keys, doc_id=doc_ids, coordinate=coordinate)
+        yield keys, records_of(_POSTING, key=keys, doc_id=doc_ids)
 
 
 def _collisions(shards: Iterator[np.ndarray]) -> Iterator[Columns]:
-    return ([postings[name].copy() for name in ("key", "doc_id", "coordinate")] for postings in map(tied, shards))
+    return ([postings[name].copy() for name in ("key", "doc_id")] for postings in map(tied, shards))
+
+
+def _suspects(needed: int, least: Fraction, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """The rows of each cell that have enough collisions with one of another label, and a bitmap close enough to its."""
+    signatures = unpacked(batch["signature"], np.uint8)[0].reshape(len(batch), -1)
+    sizes, labels, is_probe = (batch[name].to_numpy(zero_copy_only=False) for name in ("size", "label", "is_probe"))
+    words, word_bounds = unpacked(batch["bitmap"], np.uint64)
+    widths, is_suspect = np.diff(word_bounds), np.zeros(len(batch), bool)
+    whole, spare = least.denominator + least.numerator, least.denominator - least.numerator
+
+    def by_width(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[widths[rows] == width] for width in np.unique(widths[rows])]
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(words[ranges(word_bounds[rows], widths[rows])].reshape(len(rows), -1, width), 1)
+
+    for cell in starmap(np.arange, pairwise(bounds)):
+        for probes, others in product(by_width(cell[is_probe[cell]]), by_width(cell[~is_probe[cell]])):
+            width = min(widths[probes[0]], widths[others[0]])
+            theirs, step = folded(others, width), 1 + _WORDS_AT_ONCE // (len(others) * width)
+            for own in (probes[at : at + step] for at in range(0, len(probes), step)):
+                differing = np.bitwise_count(folded(own, width)[:, None] ^ theirs).sum(axis=2, dtype=np.int64)
+                differing = np.maximum(differing, np.abs(sizes[own, None] - sizes[others]))
+                is_close = differing * whole <= (sizes[own, None] + sizes[others]) * spare
+                left, right = np.nonzero(is_close & (labels[own, None] != labels[others]))
+                collide = (signatures[own[left]] == signatures[others[right]]).sum(axis=1) >= needed
+                is_suspect[own[left[collide]]] = is_suspect[others[right[collide]]] = True
+    yield batch.select(_PLACED).filter(is_suspect).columns
 
 
 def _link_cells(needed: int, similarity: Fraction, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
     """Links between labels that connect whatever the similar pairs of each cell would."""
-    signatures = unpacked(batch["signature"], np.uint64)[0].reshape(len(batch), -1)
-    sets, (prefixes, prefix_bounds) = unpacked(batch["set"], np.uint64), flattened(batch["prefix"])
-    prefixes, is_probe = prefixes.to_numpy(), batch["is_probe"].to_numpy(zero_copy_only=False)
+    signatures = unpacked(batch["signature"], np.uint8)[0].reshape(len(batch), -1)
+    sets, is_probe = unpacked(batch["set"], np.uint64), batch["is_probe"].to_numpy(zero_copy_only=False)
     given = batch["label"].to_numpy()
     labels = given.copy()
     for start, stop in pairwise(bounds):
@@ -219,9 +263,7 @@ def _link_cells(needed: int, similarity: Fraction, batch: pa.RecordBatch, bounds
         for probe in start + np.flatnonzero(is_probe[start:stop]):
             if not len(apart := start + np.flatnonzero(cell != labels[probe])):
                 break
-            prefix = prefixes[prefix_bounds[probe] : prefix_bounds[probe + 1]]
-            met = apart[(signatures[np.ix_(apart, prefix)] == signatures[probe, prefix]).any(axis=1)]
-            matching = met[(signatures[met] == signatures[probe]).sum(axis=1) >= needed]
+            matching = apart[(signatures[apart] == signatures[probe]).sum(axis=1) >= needed]
             if len(linked := similar_rows(*sets, probe, matching, similarity)):
                 merged = labels[np.append(linked, probe)]
                 cell[np.isin(cell, merged)] = merged.min()

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from desktriage.llm import line_dedup
+from desktriage.llm import line_dedup, near_dedup
 from desktriage.llm.arrays import bounds_of, mix
 from desktriage.llm.cells import across_blocks, with_block_counts, within_blocks
 from desktriage.llm.components import connected_components
@@ -44,6 +44,23 @@ def test_near_duplicates_form_the_components_of_all_similar_pairs(spark):
     assert by_id(result, "kept") == {doc_id: doc_id == component for doc_id, (_, component) in expected.items()}
 
 
+def test_each_set_of_a_family_below_the_threshold_travels_about_once_as_it_doubles(spark, monkeypatch):
+    rng, confirm, moved = random.Random(12), near_dedup._confirmed_links, []
+    template = " ".join(f"w{n}" for n in range(300))
+
+    def measuring(sets, link, cells):
+        moved[-1] += cells.select("doc_id").join(sets, "doc_id").selectExpr("sum(length(set))").first()[0] or 0
+        return confirm(sets, link, cells)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", measuring)
+    for size in (300, 600):
+        rows = [(doc_id, edited(rng, template, 8)) for doc_id in range(size)]
+        moved.append(0)
+        result = near_duplicates(documents(spark, rows), shingle=4, block_size=64)
+        assert by_id(result, "n_shingles", "component_id") == shingle_components(as_documented(rows), 4)
+        assert moved[-1] < 1.3 * size * 297 * 8
+
+
 def test_the_match_threshold_follows_from_the_miss_rate():
     assert match_threshold(4, 0.5, 1 / 16) == 1
     assert match_threshold(4, 0.5, 5 / 16) == 2
