@@ -23,7 +23,7 @@ _SPACE_MARK = "▁"
 _WORD_START = re.compile(rb" (?<=[^ ] )(?=[^\x00-\x20\xC2\xE1-\xE3])")
 _PROBE = "It's  a test of the words, isn't it?\n \tYes:\n 12.5 über-Words   (ok) . . . ".encode()
 _WORDS_PER_CALL = 512
-_REMEMBERED_BYTES = 2**27
+_REMEMBERED_BYTES = 2**26
 _BYTES_PER_ENTRY = 160
 
 
@@ -45,6 +45,8 @@ def _byte_level(definition: bytes) -> Vocabulary:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The library's own cache of words outlives the tokenizer, so a worker would gain one with every task.
+    tokenizer.model._resize_cache(0)
     escaped = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE)), start=0x100))
     tokens = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
 
