@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from desktriage.functions.vectors import map_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import MOST_ROWS_PER_TASK, Classifier, ClassifierModel, Examples
+from desktriage.models.levels import Levels
 from desktriage.runtime import concurrently, scratch_folder, task_count
 from desktriage.sources import files
 
@@ -33,17 +34,20 @@ _SEED_STRIDE = 1_000_003
 
 
 class TreeClassifier(Classifier):
-    """One Gini tree; a class's probability is its share of the examples in the leaf reached."""
+    """One Gini tree; a class's probability is its share of the examples in the leaf reached.
 
-    def __init__(self, max_depth: int = 15, bins: int = 32, seed: int = SEED):
+    Thresholds are tried between ``bins`` of each feature, or for a rare one between zero and its ``rare_levels``.
+    """
+
+    def __init__(self, max_depth: int = 15, bins: int = 32, seed: int = SEED, rare_levels: int = 3):
         super().__init__()
-        self.max_depth, self.bins, self.seed = max_depth, bins, seed
+        self.max_depth, self.bins, self.seed, self.rare_levels = max_depth, bins, seed, rare_levels
 
     def _learn(self, examples: Examples) -> TreesModel:
         tree = DecisionTreeClassifier(
             maxDepth=self.max_depth, maxBins=self.bins, maxMemoryInMB=_HISTOGRAM_MEGABYTES, seed=self.seed
         )
-        return _grow([tree], examples)
+        return _grow([tree], examples, self.rare_levels)
 
 
 class ForestClassifier(Classifier):
@@ -51,6 +55,7 @@ class ForestClassifier(Classifier):
 
     Only the depth bounds a tree, unless ``min_leaf_share`` asks for leaves with at least that share of the examples.
     The trees grow side by side in a few ``groves``, whose nodes fit a processor's cache where the forest's do not.
+    ``bins`` and ``rare_levels`` are as in :class:`TreeClassifier`.
     """
 
     def __init__(
@@ -61,10 +66,12 @@ class ForestClassifier(Classifier):
         bins: int = 16,
         groves: int = 4,
         seed: int = SEED,
+        rare_levels: int = 3,
     ):
         super().__init__()
         self.grove_sizes = [len(range(grove, trees, groves)) for grove in range(min(groves, trees))]
         self.max_depth, self.min_leaf_share, self.bins, self.seed = max_depth, min_leaf_share, bins, seed
+        self.rare_levels = rare_levels
 
     def _learn(self, examples: Examples) -> TreesModel:
         groves = [
@@ -80,10 +87,12 @@ class ForestClassifier(Classifier):
             )
             for index, size in enumerate(self.grove_sizes)
         ]
-        return _grow(groves, examples)
+        return _grow(groves, examples, self.rare_levels)
 
 
-def _grow(estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier], examples: Examples) -> TreesModel:
+def _grow(
+    estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier], examples: Examples, rare_levels: int
+) -> TreesModel:
     """Fit MLlib estimators side by side on one cached copy of the examples, and gather the nodes of all trees."""
     spark = examples.spark
 
@@ -106,11 +115,19 @@ def _grow(estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier],
 
     tasks = task_count(spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
-        groves = concurrently(spark, [partial(fit, *numbered, rows) for numbered in enumerate(estimators)])
+        levels = Levels.fit(rows, examples.count, examples.width, rare_levels)
+        rounded = levels.round_up(rows).persist()
+        try:
+            groves = concurrently(spark, [partial(fit, *numbered, rounded) for numbered in enumerate(estimators)])
+        finally:
+            rounded.unpersist()
     nodes = reduce(DataFrame.unionByName, groves)
     if (count := nodes.count()) * len(examples.classes) > MAX_NODE_ENTRIES:
         raise ValueError(f"The trees have {count:,} nodes, too many to hold in a model; grow fewer or shallower ones.")
-    return TreesModel(examples.classes, examples.width, nodes.toArrow())
+    grown = nodes.toArrow()
+    thresholds = levels.true_thresholds(grown["feature"].to_numpy(), grown["threshold"].to_numpy())
+    grown = grown.drop_columns("threshold").append_column("threshold", pa.array(thresholds, from_pandas=True))
+    return TreesModel(examples.classes, examples.width, grown)
 
 
 class TreesModel(ClassifierModel):
