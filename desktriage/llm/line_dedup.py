@@ -22,7 +22,7 @@ from desktriage.llm.arrays import distinct_per_row, mix, owners, ranges, similar
 from desktriage.llm.batches import Columns, TextChunks, map_batches, map_groups, map_texts, packed, portions, unpacked
 from desktriage.llm.cells import CELL, across_blocks, with_block_counts, within_blocks
 from desktriage.llm.corpus import one_row_per_id, texts_of
-from desktriage.llm.prefix_lists import OUTLINE, outlines, suspects
+from desktriage.llm.prefix_lists import OUTLINE, longest_partners, outlines, suspects
 from desktriage.llm.scratch import store, stores_result
 from desktriage.llm.shards import count_cells
 
@@ -77,10 +77,11 @@ def novel_lines(texts: DataFrame, similarity: float, block_size: int, list_size:
     sets = store(map_batches(texts.join(wanted, "doc_id"), _fetch_sets, "doc_id long, line int, set binary"), "sets")
 
     def matched_in(cells: DataFrame) -> DataFrame:
-        filled = cells.select(*CELL, "is_probe", *_LINE).join(sets, _LINE)
+        filled = cells.select(*CELL, "is_probe", *_LINE, "size", "rest").join(sets, _LINE)
         return map_groups(filled, CELL, partial(_match_cells, least), "doc_id long, line int").distinct()
 
-    matched = store(matched_in(within_blocks(members, _LINE)), "matched")
+    # In its own block any match settles a line, wherever the two first meet, so only their lengths filter there.
+    matched = store(matched_in(within_blocks(members, _LINE).withColumn("rest", F.col("size"))), "matched")
     if not (divided := members.where("blocks > 1")).isEmpty():
         marked = divided.join(matched.withColumn("is_open", F.lit(False)), _LINE, "left")
         marked = store(marked.withColumn("is_open", F.coalesce("is_open", ~F.col("is_first"))), "open-members")
@@ -151,11 +152,13 @@ def _match_cells(least: Fraction, batch: pa.RecordBatch, bounds: np.ndarray) ->
     batch = batch.take(np.lexsort((batch["line"].to_numpy(), batch["doc_id"].to_numpy(), cell)))
     doc_ids, lines = batch["doc_id"].to_numpy(), batch["line"].to_numpy()
     sets, is_probe = unpacked(batch["set"], np.uint64), batch["is_probe"].to_numpy(zero_copy_only=False)
-    waiting = is_probe.copy()
+    sizes, waiting = batch["size"].to_numpy(), is_probe.copy()
+    longest = longest_partners(sizes, batch["rest"].to_numpy(), least)
     for start, stop in pairwise(bounds.tolist()):
         for earlier in range(start, stop - 1):
             if not len(later := earlier + 1 + np.flatnonzero(waiting[earlier + 1 : stop])):
                 break
             later = later[(doc_ids[later] != doc_ids[earlier]) | (lines[later] != lines[earlier])]
-            waiting[similar_rows(*sets, earlier, later, least)] = False
+            if len(later := later[(sizes[later] <= longest[earlier]) & (sizes[earlier] <= longest[later])]):
+                waiting[similar_rows(*sets, earlier, later, least)] = False
     yield doc_ids[is_probe & ~waiting], lines[is_probe & ~waiting]

@@ -4,15 +4,15 @@ Two similar lines have their first common word in the prefix of each, so they me
 length filter, the positional filter and a bound from a bitmap of each set rule out nearly all pairs, and none that is
 similar. In a large corpus even rare words have long lists, so each list is counted first:
 
-* A long list is split by the second common word, which lies at most one place behind the prefix (after Wang, Li and
-  Feng, 2012). Only lines that are too long to list their pairs of words stay under the single word.
+* A long list is split by the next common word, and again while it stays long. After n splits that word lies at most n
+  places behind the prefix (after Wang, Li and Feng, 2012). Lines too long to list all such words stay where they are.
 * What is still long after that is crowded, mostly by near copies. Its postings never meet in one task. They are handed
-  on as one neighbourhood, which :mod:`desktriage.llm.cells` compares in blocks.
+  on as one neighbourhood, which :mod:`desktriage.llm.cells` cuts into blocks, and are filtered there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import chain
@@ -32,54 +32,82 @@ from desktriage.llm.sieves import passes, sieve_of
 
 OUTLINE = "size int, bitmap binary, prefix binary"
 
-# ``rest`` is the most words that the line can share with another which it first meets in this list; 0 if it is crowded.
+# ``rest`` is the most words that the line can share with one that it first meets in this list; negated if crowded.
 _POSTING = np.dtype(
     [("list", "<u4"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("rest", "<i4"), ("bitmap", "<u8", 2)]
 )
 _LOAD = np.dtype([("key", "<u8"), ("load", "<f8")])
 _MEMBER = ("doc_id", "line", "size")
 
-# Lines of up to this many distinct words are posted under pairs of words. Each is in several such lists for every
-# word, so those count as long sooner, by this factor.
-_PAIRED_SIZE, _PAIR_WEIGHT = 160, 8
+# The most distinct words that a line may have to take part in the first, second, ... split of a list.
+_SPLIT_SIZES = (160, 44, 29, 24, 19)
+# A line is in several split lists for every word, so those count as long sooner, by this factor.
+_SPLIT_WEIGHT = 8
 _PREFIX_BYTES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**18
 
 
 class _Entries(NamedTuple):
-    """The ``keys`` of lists, the prefix word that each is entered ``at``, its ``rest``, and what one counts for."""
+    """The ``keys`` of lists under ``depth`` words each, and the places of the ``first`` and the ``last`` of those."""
 
     keys: np.ndarray
-    at: np.ndarray
-    rest: np.ndarray
-    weight: int = 1
+    first: np.ndarray
+    last: np.ndarray
+    depth: int
+
+    def where(self, chosen: np.ndarray | slice) -> _Entries:
+        return _Entries(self.keys[chosen], self.first[chosen], self.last[chosen], self.depth)
+
+
+class _Routes(NamedTuple):
+    """Entries by what is known of their lists."""
+
+    short: list[_Entries]
+    crowded: list[_Entries]
+    uncounted: list[_Entries]
 
 
 class _Prefixes:
-    """The prefixes of a batch of lines, end to end, each followed by the word behind it."""
+    """The prefixes of a batch of lines, end to end, each followed by a word for every split it can take part in."""
 
     def __init__(self, batch: pa.RecordBatch):
-        words, bounds = unpacked(batch["prefix"], np.uint32)
+        (words, bounds), sizes = unpacked(batch["prefix"], np.uint32), batch["size"].to_numpy().astype(np.int64)
         self.words, self.line = words.astype(np.uint64), owners(bounds)
-        self.size = batch["size"].to_numpy().astype(np.int64)[self.line]
+        self.size = sizes[self.line]
         self.rest = self.size - ranges(0, np.diff(bounds))
-        self.n_later = bounds[1:][self.line] - 1 - np.arange(len(words))
-        self.posted = np.flatnonzero(self.n_later)
+        self.to_prefix_end = (bounds[1:] - _n_splits(sizes))[self.line] - 1 - np.arange(len(words))
+
+    def route(self, overfull: Sequence[Broadcast], least: Fraction) -> _Routes:
+        """Follow every prefix word through the sieves of the ``overfull`` lists after no split, one split, and so on.
+
+        A line that could match one on either side of a split's size limit both stays and goes on.
+        """
+        posted = np.flatnonzero(self.to_prefix_end >= 0)
+        going = _Entries(self.words[posted], posted, posted, 1)
+        short, crowded, staying = [], [], going.where(slice(0))
+        for sieve, limit in zip(overfull, (*_SPLIT_SIZES, 0), strict=False):
+            is_crowded, is_long = passes(sieve.value, staying.keys), passes(sieve.value, going.keys)
+            short += [staying.where(~is_crowded), going.where(~is_long)]
+            crowded.append(staying.where(is_crowded))
+            sizes = self.size[going.first]
+            staying = going.where(is_long & (sizes * least.denominator > limit * least.numerator))
+            going = self._split(going.where(is_long & (sizes <= limit)))
+        return _Routes(short, crowded, [staying, going])
+
+    def _split(self, entries: _Entries) -> _Entries:
+        choices = self.to_prefix_end[entries.last] + entries.depth
+        added = ranges(entries.last + 1, choices)
+        keys = combine(mix(~entries.keys).repeat(choices), self.words[added])
+        return _Entries(keys, entries.first.repeat(choices), added, entries.depth + 1)
+
 
-    def by_word(self, at: np.ndarray) -> _Entries:
-        return _Entries(self.words[at], at, self.rest[at])
+def _n_splits(sizes: np.ndarray) -> np.ndarray:
+    return (sizes[:, None] <= _SPLIT_SIZES).sum(axis=1)
 
-    def in_short_lists(self, long_lists: np.ndarray) -> _Entries:
-        return self.by_word(self.posted[~passes(long_lists, self.words[self.posted])])
 
-    def in_split_lists(self, long_lists: np.ndarray, least: Fraction) -> tuple[_Entries, _Entries]:
-        """A line that could match one on either side of ``_PAIRED_SIZE`` is entered both ways."""
-        at = self.posted[passes(long_lists, self.words[self.posted])]
-        single = at[self.size[at] * least.denominator > _PAIRED_SIZE * least.numerator]
-        paired = at[self.size[at] <= _PAIRED_SIZE]
-        first, second = np.repeat(paired, self.n_later[paired]), ranges(paired + 1, self.n_later[paired])
-        keys = combine(mix(~self.words[first]), self.words[second])
-        return self.by_word(single), _Entries(keys, first, self.rest[second] + 1, _PAIR_WEIGHT)
+def longest_partners(sizes: np.ndarray, rests: np.ndarray, least: Fraction) -> np.ndarray:
+    """The length and positional filters in one: how large a set may be to match one with which it shares ``rests``."""
+    return rests.astype(np.int64) * (least.denominator + least.numerator) // least.numerator - sizes
 
 
 def outlines(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, least: Fraction) -> Columns:
@@ -88,47 +116,49 @@ def outlines(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, least: Fr
     bits, upper = np.uint64(1) << (words >> 58), words >> 57 & 1
     bitmaps = np.stack([np.bitwise_xor.reduceat(bits * half, starts) for half in (upper, upper ^ 1)], axis=1)
     prefix_sizes = sizes * (least.denominator - least.numerator) // least.denominator + 1
-    prefixes, bounds = words.take(ranges(starts, prefix_sizes + 1), mode="clip"), bounds_of(prefix_sizes + 1)
-    # Where the prefix is the whole set, one common word may be enough. A blank then serves as the second.
-    prefixes[bounds[1:][prefix_sizes == sizes] - 1] = 0
+    lengths = prefix_sizes + _n_splits(sizes)
+    at, ends, bounds = ranges(starts, lengths), (starts + sizes).repeat(lengths), bounds_of(lengths)
+    # Short lines may match on fewer words than a split asks for. Numbered blanks behind every set make up for that.
+    prefixes = np.where(at < ends, words.take(at, mode="clip"), (at - ends).astype(np.uint64))
     return sizes, packed(bitmaps, 2 * np.arange(len(sizes) + 1)), packed(prefixes.astype(np.uint32), bounds)
 
 
 def suspects(lines: DataFrame, least: Fraction, list_size: int) -> DataFrame:
     """The lines that the filters cannot clear, in neighbourhoods ``anchor`` such that any two similar ones share one.
 
-    ``lines`` is a stored table of ``doc_id``, ``line`` and the :data:`OUTLINE` of distinct sets.
+    ``lines`` is a stored table of ``doc_id``, ``line`` and the :data:`OUTLINE` of distinct sets. In the
+    neighbourhood that two similar lines share, neither has more words in common with the other than its ``rest``.
     """
     shards, packets = posting_lists(lines, least, list_size)
-    filter_pairs, layout = partial(_filter_pairs, least), "anchor long, doc_id long, line int, size int"
+    filter_pairs, layout = partial(_filter_pairs, least), "anchor long, doc_id long, line int, size int, rest int"
     return shards.map(packets, lambda lists: chain.from_iterable(map(filter_pairs, lists)), layout).distinct()
 
 
 def posting_lists(lines: DataFrame, least: Fraction, list_size: int) -> tuple[Shards, DataFrame]:
     """Packets of postings, and the shards they are bound for. No shard gets over twice ``list_size`` of one key."""
     n_words = (lines.agg(F.sum(F.length("prefix"))).first()[0] or 0) // 4
-    overfull = partial(_overfull_lists, lines, n_words, list_size)
-    long_lists = overfull(lambda prefixes: [prefixes.by_word(prefixes.posted)])
-    crowded = long_lists
-    if long_lists.value.any():
-        crowded = overfull(lambda prefixes: prefixes.in_split_lists(long_lists.value, least))
-    post, shards = partial(_post, long_lists, crowded, least), Shards(_POSTING, n_words)
+    overfull = [_overfull_lists(lines, [], least, n_words, list_size)]
+    for affected in (lines, *(lines.where(F.col("size") <= limit) for limit in _SPLIT_SIZES[:-1])):
+        if not overfull[-1].value.any():
+            break
+        overfull.append(_overfull_lists(affected, overfull, least, n_words, list_size))
+    post, shards = partial(_post, overfull, least), Shards(_POSTING, n_words)
     return shards, map_batches(lines, lambda batches: shards.packets(post(batches)), PACKETS)
 
 
 def _overfull_lists(
-    lines: DataFrame, n_words: int, list_size: int, entries_of: Callable[[_Prefixes], Iterable[_Entries]]
+    lines: DataFrame, earlier: Sequence[Broadcast], least: Fraction, n_words: int, list_size: int
 ) -> Broadcast:
-    """A sieve for lists that weigh more than ``list_size``; it misses none that weighs more than twice that.
+    """The next sieve: for lists that weigh more than ``list_size``. It misses none that weighs more than twice that.
 
     A batch reports only the lists that have more than its share of ``list_size``, which spares most of the shuffle.
     """
 
     def notable(batches: Iterator[pa.RecordBatch]) -> Parts:
         for prefixes in map(_Prefixes, portions(batches, column="prefix")):
-            for entries in entries_of(prefixes):
+            for entries in prefixes.route(earlier, least).uncounted:
                 keys, counts = np.unique(entries.keys, return_counts=True)
-                loads = records_of(_LOAD, key=keys, load=counts * entries.weight)
+                loads = records_of(_LOAD, key=keys, load=counts * (_SPLIT_WEIGHT if entries.depth > 1 else 1))
                 loads = loads.compress(loads["load"] > list_size * len(prefixes.words) / n_words)
                 yield loads["key"], loads
 
@@ -142,22 +172,20 @@ def _overfull_lists(
     return sieve_of(store(shards.map(packets, overfull, "key long"), "overfull-lists"), "key")
 
 
-def _post(long_lists: Broadcast, crowded: Broadcast, least: Fraction, batches: Iterator[pa.RecordBatch]) -> Parts:
+def _post(overfull: Sequence[Broadcast], least: Fraction, batches: Iterator[pa.RecordBatch]) -> Parts:
     """Postings by their list. The crowded lists that begin with the same word become one, which goes everywhere."""
     for batch in portions(batches, _PREFIX_BYTES_AT_ONCE, "prefix"):
         prefixes, bitmaps = _Prefixes(batch), unpacked(batch["bitmap"], np.uint64)[0].reshape(-1, 2)
         lines = records_of(_POSTING, **{name: batch[name].to_numpy() for name in _MEMBER}, bitmap=bitmaps)
-        listed, in_crowd = [prefixes.in_short_lists(long_lists.value)[:3]], np.zeros(len(prefixes.words), bool)
-        for keys, at, rest, _ in prefixes.in_split_lists(long_lists.value, least):
-            is_crowded = passes(crowded.value, keys)
-            in_crowd[at[is_crowded]] = True
-            listed.append((keys[~is_crowded], at[~is_crowded], rest[~is_crowded]))
-        for keys, at, rest in listed:
-            postings = lines.take(prefixes.line[at])
-            postings["list"], postings["rest"] = keys, rest
+        routes, in_crowd = prefixes.route(overfull, least), np.zeros(len(prefixes.words), bool)
+        for keys, first, last, depth in (entries for entries in routes.short if len(entries.keys)):
+            postings = lines.take(prefixes.line[first])
+            postings["list"], postings["rest"] = keys, prefixes.rest[last] + depth - 1
             yield keys, postings
+        for entries in routes.crowded + routes.uncounted:
+            in_crowd[entries.first] = True
         postings = lines.take(prefixes.line[in_crowd])
-        postings["list"] = prefixes.words[in_crowd]
+        postings["list"], postings["rest"] = prefixes.words[in_crowd], -prefixes.rest[in_crowd]
         yield _line_hashes(postings), postings
 
 
@@ -167,16 +195,15 @@ def _line_hashes(postings: np.ndarray) -> np.ndarray:
 
 def _filter_pairs(least: Fraction, shard: np.ndarray) -> Iterator[Columns]:
     """Pair each posting with the longer lines of its list that it could match if this is where they first meet."""
-    crowded, postings = shard.compress(shard["rest"] == 0), shard.compress(shard["rest"] > 0)
-    yield crowded["list"].astype(np.int64), *(crowded[name].copy() for name in _MEMBER)
+    crowded, postings = shard.compress(shard["rest"] < 0), shard.compress(shard["rest"] > 0)
+    yield crowded["list"].astype(np.int64), *(crowded[name].copy() for name in _MEMBER), -crowded["rest"]
 
     keys = postings["list"].astype(np.uint64) << 32 | postings["size"].astype(np.uint64)
     order = np.argsort(keys)
     postings, keys = postings.take(order), keys[order]
     sizes, (low_bits, high_bits) = postings["size"].astype(np.int64), postings["bitmap"].T.copy()
     whole, part = least.denominator + least.numerator, least.numerator
-    # The overlap is at most ``rest`` and has to reach part/whole of both sizes. That bounds the partner's length.
-    longest = postings["rest"].astype(np.int64) * whole // part - sizes
+    longest = longest_partners(sizes, postings["rest"], least)
     stops = np.searchsorted(keys, keys >> 32 << 32 | longest.clip(0, 2**32 - 1).astype(np.uint64), "right")
     n_partners, names = np.maximum(stops - np.arange(1, len(keys) + 1), 0), _line_hashes(postings)
     for rows in slices(n_partners, _PAIRS_AT_ONCE):
@@ -191,4 +218,4 @@ def _filter_pairs(least: Fraction, shard: np.ndarray) -> Iterator[Columns]:
         np.minimum.at(anchors, np.append(left, right), names[np.append(right, left)])
         anchor, member = np.tile(anchors[left], 2), np.append(left, right)
         once = np.unique(combine(anchor, names[member]), return_index=True)[1]
-        yield anchor[once], *(postings[name][member[once]] for name in _MEMBER)
+        yield anchor[once], *(postings[name][member[once]] for name in (*_MEMBER, "size"))

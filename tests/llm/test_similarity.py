@@ -123,7 +123,7 @@ def test_lists_stay_short_however_many_lines_share_a_small_vocabulary(spark):
     shards, packets = posting_lists(spark.createDataFrame(table).repartition(3), least, list_size=30)
     postings = np.frombuffer(b"".join(row.records for row in packets.collect()), shards.layout)
     assert max(Counter(postings["list"][postings["rest"] > 0].tolist()).values()) <= 60
-    assert set(postings["doc_id"][postings["rest"] == 0].tolist()) >= set(range(1100, 1400))
+    assert set(postings["doc_id"][postings["rest"] < 0].tolist()) >= set(range(1100, 1400))
     lists = defaultdict(set)
     for doc_id, key in postings[["doc_id", "list"]].tolist():
         lists[doc_id].add(key)
@@ -131,6 +131,23 @@ def test_lists_stay_short_however_many_lines_share_a_small_vocabulary(spark):
         assert lists[one] & lists[other] or not is_similar(own, theirs)
 
 
+def test_short_lines_over_few_words_are_split_until_only_likely_matches_are_fetched(spark, monkeypatch):
+    rng, compare, cell_rows = np.random.default_rng(8), line_dedup.map_groups, []
+    words = rng.integers(40, size=(8_000, 12))
+    holds = (words[..., None] == np.arange(40)).any(axis=1).astype(np.float32)
+    sizes = holds.sum(axis=1)
+    expected = {n: int((9 * (holds[:n] @ holds[n]) >= 4 * (sizes[:n] + sizes[n])).any()) for n in range(len(words))}
+
+    def counting(cells, *arguments):
+        cell_rows.append(cells.count())
+        return compare(cells, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_groups", counting)
+    rows = list(enumerate(" ".join(f"w{word}" for word in line) for line in words))
+    assert by_id(line_dedup.dedup_lines(documents(spark, rows)), "n_removed") == expected
+    assert 0 < sum(cell_rows) < len(rows)
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, line_dedup.dedup_lines])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).count() == 0
