@@ -18,6 +18,10 @@ _TILE_ENTRIES = 2**18
 _PAIRS_AT_ONCE = 2**17
 # In so few columns, points often lie closer together than single precision can tell.
 _NARROW = 12
+# An outline keeps one column in so many. It pays between matrices with at least so many rows and columns, as long as it
+# lets no more than this share of the points through: measuring a pair costs as much as screening about forty in full.
+_OUTLINE_RATIO, _LEAST_OUTLINED, _MOST_PASSING = 10, 128, 1 / 64
+_TRIAL_QUERIES = 32
 
 
 def nearest(
@@ -38,7 +42,8 @@ def nearest(
     # The closest part with enough points comes first, since its k-th distance rules out most of the others.
     first = np.where(np.array([[len(part) < 2 * k] for part in parts]), np.inf, gaps).argmin(axis=0)
     with np.errstate(over="ignore", invalid="ignore"):
-        left, right, own, error = _factors(queries, points)
+        *screened, slack = outlines(queries, points, k)
+        left, right, own, error = _factors(*screened)
         radii, pending, waiting = np.full(len(queries), np.inf), [], 0
         for is_first, (number, part) in product((True, False), enumerate(parts)):
             near = np.flatnonzero(first == number if is_first else (first != number) & ~(gaps[number] > radii))
@@ -48,7 +53,7 @@ def nearest(
                 if is_first and (stripes := min(len(part), 8 * k)) >= k:
                     excess = screen @ factors.T
                     minima = excess[: len(part) // stripes * stripes].reshape(-1, stripes, len(tile)).min(axis=0)
-                    kth = np.abs(np.sort(minima.T.copy())[:, k - 1], dtype=float)
+                    kth = np.abs(np.sort(minima.T.copy())[:, k - 1], dtype=float) + slack[tile]
                     radii[tile] = kth + 8 * error * (kth + own[tile]) + TIE_MARGIN
                     excess -= radii[tile].astype(excess.dtype)
                 else:
@@ -64,6 +69,30 @@ def nearest(
     return rows, distances
 
 
+def outlines(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Narrow stand-ins for both sides, and by how much they may understate each query's squared distances.
+
+    The weakest columns, such as the terms of a ticket, are replaced by their joint length, which can only bring rows
+    closer. Where a trial shows that those columns decide who is near, the matrices stand for themselves.
+    """
+    whole = queries, points, np.zeros(len(queries))
+    if min(len(queries), *points.shape) < _LEAST_OUTLINED:
+        return whole
+    strong = np.einsum("ij,ij->j", points, points).argsort()[-(points.shape[1] // _OUTLINE_RATIO) :]
+    weak = np.isin(np.arange(points.shape[1]), strong, invert=True)
+    own, theirs = (
+        np.column_stack([side.take(strong, axis=1), np.sqrt(np.einsum("ij,ij,j->i", side, side, weak.astype(float)))])
+        for side in (queries, points)
+    )
+    # Parts without negative entries are at most at right angles; others may point in opposite directions.
+    may_oppose = not all(side.min(axis=0)[weak].min() >= 0 for side in (queries, points))
+    slack = (4 if may_oppose else 2) * own[:, -1] * theirs[:, -1].max()
+    tried = slice(None, None, len(queries) // _TRIAL_QUERIES)
+    squared = squared_lengths(theirs) - 2 * own[tried] @ theirs.T
+    reach = np.partition(squared, k - 1)[:, k - 1] + slack[tried]
+    return (own, theirs, slack) if np.mean(squared > reach[:, None]) >= 1 - _MOST_PASSING else whole
+
+
 def _factors(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Matrices whose product never exceeds a squared distance, the queries' squared lengths, and the relative error."""
     own, theirs = squared_lengths(queries), squared_lengths(points)

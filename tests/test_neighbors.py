@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from desktriage.functions.masks import nearest_under_masks
-from desktriage.functions.nearest import nearest
+from desktriage.functions.nearest import nearest, outlines
 from desktriage.models import KnnClassifier
 from desktriage.operators.approximate import ApproximateIndex
 from desktriage.operators.cells import CellTree, root_cell
@@ -29,6 +29,12 @@ def awkward_points(draw: np.random.Generator, count: int, width: int) -> np.ndar
     return points
 
 
+def with_terms(draw: np.random.Generator, dense: np.ndarray, lowest: float = 0.0) -> np.ndarray:
+    """Each row behind a few of 150 term weights from ``lowest`` to 1, scaled to unit length unless it has none."""
+    weights = draw.uniform(lowest, 1, (len(dense), 150)) * (draw.random((len(dense), 150)) < 0.01)
+    return np.hstack([weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9), dense])
+
+
 def at_root(queries):
     return materialize(queries.select(F.col("id").alias("_row"), "features", root_cell().alias("cell")), "queries")
 
@@ -48,6 +54,43 @@ def test_a_block_finds_what_brute_force_finds(seed, count, width, k):
     assert distances == pytest.approx(expected_distances, abs=2e-9, rel=1e-14)
 
 
+@settings(max_examples=20, deadline=None, database=None)
+@given(st.integers(0, 2**32), st.sampled_from([0, 0.3, 2, 50]), st.sampled_from([0, -1]), st.sampled_from([1, 5]))
+def test_wide_rows_find_what_brute_force_finds_whichever_columns_decide(seed, spread, lowest, k):
+    draw = np.random.default_rng(seed)
+    points, queries = (with_terms(draw, spread * draw.normal(size=(count, 6)), lowest) for count in (2_000, 130))
+    points[:40] = queries[:20].repeat(2, axis=0)
+    rows, distances = nearest(queries, points, k)
+    expected_rows, expected_distances = nearest_by_brute_force(points, queries, k)
+    assert rows.tolist() == expected_rows.tolist()
+    assert distances == pytest.approx(expected_distances, abs=2e-9, rel=1e-14)
+
+
+@pytest.mark.parametrize("lowest", [0, -1], ids=["weights", "signed values"])
+def test_outlines_bound_every_distance_from_both_sides(lowest):
+    draw = np.random.default_rng(1)
+    points, queries = (with_terms(draw, 3 * draw.normal(size=(count, 6)), lowest) for count in (1_000, 130))
+    own, theirs, slack = outlines(queries, points, 5)
+    assert own.shape[1] == 16
+    understated = np.array([((points - a) ** 2).sum(1) - ((theirs - b) ** 2).sum(1) for a, b in zip(queries, own)])
+    assert understated.min() > -1e-9 and (understated < slack[:, None] + 1e-9).all()
+
+
+def test_rows_that_only_their_terms_tell_apart_are_screened_in_full():
+    draw = np.random.default_rng(2)
+    points, queries = (with_terms(draw, 100.0 * draw.integers(2, size=(count, 1))) for count in (1_000, 130))
+    assert outlines(queries, points, 5)[1] is points
+
+
+@pytest.mark.parametrize("value", [1e30, -1e300, np.inf])
+def test_an_overflowing_term_in_one_query_leaves_the_others_as_they_are(value):
+    draw = np.random.default_rng(3)
+    points, queries = (with_terms(draw, 3 * draw.normal(size=(count, 6))) for count in (1_000, 130))
+    expected = nearest_by_brute_force(points, queries, 2)[0]
+    queries[1, np.square(points).sum(axis=0).argmin()], expected[1] = value, [0, 1]
+    assert nearest(queries, points, 2)[0].tolist() == expected.tolist()
+
+
 @settings(max_examples=25, deadline=None, database=None)
 @given(st.integers(0, 2**32), st.sampled_from([2, 40, 3_000]), st.sampled_from([0, 1, 3, 13]), st.sampled_from([1, 3]))
 def test_masks_that_share_features_find_what_each_would_alone(seed, count, n_common, n_added):
