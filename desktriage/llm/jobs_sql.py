@@ -75,3 +75,51 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reachable.
        min(other) AS component_id, doc_id = min(other) AS kept
 FROM reachable GROUP BY doc_id
 """
+
+# The reduction is CRC-32, bit by bit. A prefix is named by the list of its turns' numbers among all distinct turns.
+SHARED_CONVERSATION_PREFIXES = r"""
+WITH filled AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), turns AS (
+    SELECT conv_id,
+        row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS place,
+        dense_rank() OVER (ORDER BY role, text) AS kind,
+        len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) AS words
+    FROM filled
+), id_bits AS (
+    SELECT conv_id,
+        flatten([[(ascii(digit) >> n) & 1 FOR n IN range(8)] FOR digit IN string_split(conv_id::VARCHAR, '')]) AS bits
+    FROM turns WHERE place = 1
+), heads AS (
+    SELECT conv_id,
+        3 - list_reduce([4294967295] || bits, lambda c, b: xor(c >> 1, (xor(c, b) & 1) * 3988292384)) % 4 AS head
+    FROM id_bits
+), rebuilt AS (
+    SELECT heads.conv_id, place, kind, words
+    FROM heads JOIN turns ON turns.conv_id = heads.conv_id - heads.conv_id % 20 AND place <= head
+    UNION ALL
+    SELECT conv_id, place, kind, words FROM heads JOIN turns USING (conv_id) WHERE place > head
+    UNION ALL
+    SELECT conv_id, 0, 0, 0 FROM heads
+), prefixes AS (
+    SELECT conv_id, words, list(kind) OVER in_order AS path, lead(kind) OVER in_order IS NULL AS is_whole
+    FROM rebuilt WINDOW in_order AS (PARTITION BY conv_id ORDER BY place)
+), nodes AS (
+    SELECT path, path[:-2] AS parent, min(conv_id) AS conv_id, count(*) AS n_convs, min(words) AS words,
+        coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (is_whole), '') AS endings
+    FROM prefixes GROUP BY path
+), children AS (
+    SELECT parent AS path, count(*) AS n_children FROM nodes GROUP BY parent
+), subtrees AS (
+    SELECT path[:n] AS top, count_if(n_children IS NULL) AS n_leaves, sum((n_convs - 1) * words) AS saved_tokens
+    FROM (SELECT *, unnest(generate_series(1, len(path))) AS n FROM nodes LEFT JOIN children USING (path))
+    GROUP BY top
+)
+SELECT node.conv_id, len(node.path) - 1 AS depth, above.conv_id AS parent_conv_id, node.n_convs,
+    coalesce(n_children, 0) AS n_children, n_leaves::BIGINT AS n_leaves, saved_tokens::BIGINT AS saved_tokens,
+    sha256(node.endings) AS ends_sha256
+FROM nodes AS node
+JOIN subtrees ON top = node.path
+LEFT JOIN children ON children.path = node.path
+LEFT JOIN nodes AS above ON above.path = node.parent
+"""

@@ -18,13 +18,14 @@ RESTATED = {
     jobs.decontamination: jobs_sql.BENCHMARK_HITS,
     jobs.substring_dedup: jobs_sql.WORDS_IN_REPEATED_PASSAGES,
     jobs.near_dedup: jobs_sql.NEAR_COPY_GROUPS,
+    jobs.conversation_trie: jobs_sql.SHARED_CONVERSATION_PREFIXES,
 }
 
 
 @pytest.mark.parametrize("job", RESTATED)
 def test_jobs_match_their_sql(spark, sample_dir, job):
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "conversations"):
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{sample_dir}/{table}.parquet'")
         assert_same_rows(job(spark, sample_dir), database.sql(RESTATED[job]).to_arrow_table())
 
