@@ -82,11 +82,15 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. A pattern that is ``allowed`` clears the candidates it matches whole, but no known form."""
+    """What to look for. A pattern that is ``allowed`` clears the candidates it matches whole, but no known form.
+
+    The span of a known form is its secret alone, or with ``whole_matches`` also the name that it is assigned to.
+    """
 
     forms: Sequence[Form] = KNOWN_FORMS
     alphabets: Sequence[Alphabet] = ALPHABETS
     allowed: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def scan(self, texts: Sequence[bytes]) -> list[list[Finding]]:
         """The findings of each text in bytes, by their start and then by the order in which their kinds are listed."""
@@ -99,7 +103,7 @@ class Scanner:
         for kind, pattern, min_length in self.forms:
             for match in re.finditer(pattern.encode(), text):
                 if len(match[match.re.groups]) >= min_length:
-                    yield Finding(kind, *match.span(match.re.groups))
+                    yield Finding(kind, *match.span(0 if self.whole_matches else match.re.groups))
 
     def _random(self, texts: Sequence[bytes]) -> Iterator[tuple[int, Finding]]:
         """The runs with a random window, each under the first class that finds it."""
