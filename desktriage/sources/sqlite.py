@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from desktriage.runtime import literal_table, materialize
+from desktriage.runtime import concurrently, literal_table, materialize
 from desktriage.sources.schemas import SCHEMAS
 from desktriage.sources.tables import Store
 
@@ -48,7 +48,11 @@ def read_sqlite_store(spark: SparkSession, paths: Sequence[str], rows_per_task:
 def read_sqlite(
     spark: SparkSession, paths: Sequence[str], schemas: Mapping[str, StructType], rows_per_task: int = ROWS_PER_TASK
 ) -> dict[str, DataFrame]:
-    """Each named table, as the union of its rows in all files. A missing file, table or column fails at once."""
+    """Each named table, as the union of its rows in all files. A missing file, table or column fails at once.
+
+    The rows are read right away into the shared folder. Spark would else take a table to be as small as the list of
+    its ranges, and broadcast it whole in any join.
+    """
     databases = sorted(set(map(mounted_path, paths)))
     absent = [str(path) for path in databases if not path.is_file()]
     if absent or not databases:
@@ -63,12 +67,12 @@ def read_sqlite(
     if problems := [row.problem for row in found if row.problem]:
         raise ValueError(" ".join(sorted(problems)))
     tasks = {row.table: row.tasks for row in found}
-    return {
-        table: ranges.where(F.col("table") == table)
-        .repartition(tasks.get(table, 1))
-        .mapInArrow(partial(_read_ranges, to_arrow_schema(schema)), schema)
-        for table, schema in schemas.items()
-    }
+
+    def read(table: str, schema: StructType) -> DataFrame:
+        own = ranges.where(F.col("table") == table).repartitionByRange(tasks.get(table, 1), "file", "first")
+        return materialize(own.mapInArrow(partial(_read_ranges, to_arrow_schema(schema)), schema), "sqlite-rows")
+
+    return dict(zip(schemas, concurrently(spark, [partial(read, *entry) for entry in schemas.items()]), strict=True))
 
 
 def _connect(path: str) -> closing[sqlite3.Connection]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -99,6 +101,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def setting(spark, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for as long as the block runs."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

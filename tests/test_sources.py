@@ -18,7 +18,7 @@ from desktriage.sources.schemas import SCHEMAS
 from desktriage.sources.sqlite import mounted_path, read_sqlite_store
 from desktriage.sources.tables import Store, read_table
 from tests.odd_rows import BIG, TEXTS
-from tests.support import assert_same_rows, physical_plan, record, run_sql, ticket, write_tables
+from tests.support import assert_same_rows, physical_plan, record, run_sql, setting, ticket, write_tables
 
 
 def stop_before_writing(monkeypatch, name: str, after: int = 0) -> None:
@@ -68,6 +68,13 @@ def test_sqlite_rows_survive_unchanged_whatever_their_file_and_id(spark, tmp_pat
     assert [(tmp_path / name).read_bytes() for name in parts] == before
 
 
+def test_a_sqlite_table_beyond_the_broadcast_limit_is_not_broadcast(spark, tmp_path):
+    path = write_database(tmp_path / "large.db", [ticket(number, f"T{number}") for number in range(20_000)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "32k"):
+        tickets = read_sqlite_store(spark, [path]).tickets
+        assert "Broadcast" not in physical_plan(spark.range(10**6).join(tickets, "id", "left"))
+
+
 def test_a_missing_sqlite_file_or_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.db"):
         read_sqlite_store(spark, [str(tmp_path / "absent.db")])
