@@ -7,8 +7,11 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from desktriage.functions.boxes import Box
 from desktriage.functions.masks import nearest_under_masks
 from desktriage.functions.nearest import nearest, outlines
+from desktriage.functions.sparse_nearest import nearest_vectors
+from desktriage.functions.vectors import to_vectors
 from desktriage.models import KnnClassifier
 from desktriage.operators.approximate import ApproximateIndex
 from desktriage.operators.cells import CellTree, root_cell
@@ -76,6 +79,29 @@ def test_outlines_bound_every_distance_from_both_sides(lowest):
     assert understated.min() > -1e-9 and (understated < slack[:, None] + 1e-9).all()
 
 
+@settings(max_examples=20, deadline=None, database=None)
+@given(st.integers(0, 2**32), st.sampled_from([0, 2, 50]), st.sampled_from([0, -1]), st.sampled_from([1, 5]))
+def test_sparse_blocks_find_all_that_brute_force_finds_within_reach(seed, spread, lowest, k):
+    draw = np.random.default_rng(seed)
+    points, queries = (with_terms(draw, spread * draw.normal(size=(count, 6)), lowest) for count in (2_000, 200))
+    points[:40] = queries[:20].repeat(2, axis=0)
+    expected_rows, expected = nearest_by_brute_force(points, queries, k)
+    reach = np.where(draw.random(200) < 0.5, np.inf, expected[:, k // 2])
+    vectors = (to_vectors(side, np.arange(156), 156) for side in (queries, points))
+    rows, distances = nearest_vectors(*vectors, 156, k, reach)
+    wanted = expected <= reach[:, None]
+    assert rows[wanted].tolist() == expected_rows[wanted].tolist()
+    assert distances[wanted] == pytest.approx(expected[wanted], abs=2e-9, rel=1e-14)
+
+
+def test_a_query_passes_over_the_far_parts_of_a_block():
+    points, queries = np.split(np.random.default_rng(0).random((3, 20_050)), [20_000], axis=1)
+    met = np.zeros((50, 20_000), bool)
+    for part, asking, _ in Box.around(points, 100).within(queries, np.full(50, 0.01)):
+        met[np.ix_(asking, part)] = True
+    assert met[np.square(queries[:, :, None] - points[:, None]).sum(axis=0) <= 0.01].all() and met.mean() < 0.1
+
+
 def test_rows_that_only_their_terms_tell_apart_are_screened_in_full():
     draw = np.random.default_rng(2)
     points, queries = (with_terms(draw, 100.0 * draw.integers(2, size=(count, 1))) for count in (1_000, 130))
