@@ -235,6 +235,16 @@ def test_bare_texts_need_few_examples_for_the_same_answer(spark):
     assert sorted(narrowed.add_neighbors(queries).collect()) == sorted(model.add_neighbors(queries).collect())
 
 
+def test_bare_texts_are_scored_where_they_lie_with_the_same_votes(spark):
+    draw = np.random.default_rng(4)
+    points = with_terms(draw, draw.integers(-2, 3, (800, 3)))
+    queries = as_examples(spark, with_terms(draw, np.zeros((300, 3))), "q" * 300)
+    model = KnnClassifier().fit(as_examples(spark, points, draw.integers(3, size=800)))
+    scored = model.for_bare_texts(150).add_probabilities(queries)
+    assert "Exchange" not in physical_plan(scored)
+    assert sorted(scored.collect()) == sorted(model.add_probabilities(queries).collect())
+
+
 @pytest.fixture(scope="module")
 def exact(spark, larger_sample_dir):
     return knn_neighbors(spark, larger_sample_dir).toPandas()
