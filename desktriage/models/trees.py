@@ -1,4 +1,4 @@
-"""Decision trees and forests, grown by MLlib and kept as one table of nodes."""
+"""Decision trees and forests, kept as one table of nodes. MLlib grows them as long as its dense copies are small."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from desktriage.functions.vectors import map_vectors
 from desktriage.layout import SEED
 from desktriage.models.base import MOST_ROWS_PER_TASK, Classifier, ClassifierModel, Examples
+from desktriage.models.growth import MAX_BINS, Growth, grow_by_levels
 from desktriage.models.levels import Levels
 from desktriage.runtime import concurrently, scratch_folder, task_count
 from desktriage.sources import files
@@ -25,6 +26,8 @@ from desktriage.sources import files
 _HISTOGRAM_MEGABYTES = 512
 # Every task sends a whole histogram for every node, which costs more than counting fewer rows than this into it.
 _LEAST_ROWS_PER_TASK = 16_000
+# Each MLlib fit caches four bytes for every feature of every example. Beyond so many, trees grow on sparse counts.
+_MAX_DENSE_ENTRIES = 2**25
 
 # A model with more class counts than this in its nodes would take gigabytes on every executor.
 MAX_NODE_ENTRIES = 100_000_000
@@ -47,7 +50,7 @@ class TreeClassifier(Classifier):
         tree = DecisionTreeClassifier(
             maxDepth=self.max_depth, maxBins=self.bins, maxMemoryInMB=_HISTOGRAM_MEGABYTES, seed=self.seed
         )
-        return _grow([tree], examples, self.rare_levels)
+        return _grow([tree], Growth(1, False, self.max_depth, self.bins, self.rare_levels, self.seed), examples)
 
 
 class ForestClassifier(Classifier):
@@ -87,12 +90,35 @@ class ForestClassifier(Classifier):
             )
             for index, size in enumerate(self.grove_sizes)
         ]
-        return _grow(groves, examples, self.rare_levels)
+        shape = self.max_depth, self.bins, self.rare_levels, self.seed, self.min_leaf_share
+        return _grow(groves, Growth(sum(self.grove_sizes), True, *shape), examples)
 
 
 def _grow(
-    estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier], examples: Examples, rare_levels: int
+    estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier], growth: Growth, examples: Examples
 ) -> TreesModel:
+    """The trees that both the estimators and ``growth`` describe, by the means that suits the examples' size."""
+    tasks = task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    fits_a_byte = max(growth.bins, 2 * growth.rare_levels + 1) <= MAX_BINS
+    if examples.count * examples.width > _MAX_DENSE_ENTRIES and fits_a_byte:
+        nodes = grow_by_levels(growth, examples, tasks, MAX_NODE_ENTRIES // len(examples.classes))
+        _check_size(len(nodes), examples)
+    else:
+        nodes = _grow_in_mllib(estimators, examples, growth.rare_levels, tasks)
+    return TreesModel(examples.classes, examples.width, nodes)
+
+
+def _check_size(nodes: int, examples: Examples) -> None:
+    if nodes * len(examples.classes) > MAX_NODE_ENTRIES:
+        raise ValueError(f"The trees have {nodes:,} nodes, too many to hold in a model; grow fewer or shallower ones.")
+
+
+def _grow_in_mllib(
+    estimators: Sequence[DecisionTreeClassifier | RandomForestClassifier],
+    examples: Examples,
+    rare_levels: int,
+    tasks: int,
+) -> pa.Table:
     """Fit MLlib estimators side by side on one cached copy of the examples, and gather the nodes of all trees."""
     spark = examples.spark
 
@@ -113,7 +139,6 @@ def _grow(
             F.col("impurityStats").alias("class_counts"),
         )
 
-    tasks = task_count(spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
         levels = Levels.fit(rows, examples.count, examples.width, rare_levels)
         rounded = levels.round_up(rows).persist()
@@ -122,12 +147,10 @@ def _grow(
         finally:
             rounded.unpersist()
     nodes = reduce(DataFrame.unionByName, groves)
-    if (count := nodes.count()) * len(examples.classes) > MAX_NODE_ENTRIES:
-        raise ValueError(f"The trees have {count:,} nodes, too many to hold in a model; grow fewer or shallower ones.")
+    _check_size(nodes.count(), examples)
     grown = nodes.toArrow()
     thresholds = levels.true_thresholds(grown["feature"].to_numpy(), grown["threshold"].to_numpy())
-    grown = grown.drop_columns("threshold").append_column("threshold", pa.array(thresholds, from_pandas=True))
-    return TreesModel(examples.classes, examples.width, grown)
+    return grown.drop_columns("threshold").append_column("threshold", pa.array(thresholds, from_pandas=True))
 
 
 class TreesModel(ClassifierModel):

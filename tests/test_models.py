@@ -154,6 +154,45 @@ def test_trees_tell_classes_apart_by_the_weight_of_a_rare_feature(spark, classif
     assert scored(model, probes).prediction.tolist() == ["faint", "strong", "absent"]
 
 
+@pytest.fixture
+def many_examples(monkeypatch):
+    """Any examples count as too many for MLlib's dense copies."""
+    monkeypatch.setattr("desktriage.models.trees._MAX_DENSE_ENTRIES", 0)
+    monkeypatch.delattr("desktriage.models.trees._grow_in_mllib")
+
+
+def test_a_tree_on_many_examples_takes_the_purest_split_at_every_node(spark, many_examples):
+    draw = np.random.default_rng(3)
+    points = draw.integers(-3, 4, (900, 5)) * (draw.random((900, 5)) < 0.7) + [0, 0, 0, 0.5, 9]
+    labels = (points[:, :4].sum(axis=1) + draw.normal(size=900)).clip(-1, 1).round().astype(int) + 1
+    nodes = TreeClassifier(max_depth=4).fit(as_examples(spark, points, labels)).nodes.to_pylist()
+
+    def purity(rows: np.ndarray, feature: int, threshold: float) -> float:
+        sides = [labels[rows & ((points[:, feature] > threshold) == right)] for right in (False, True)]
+        return sum((np.bincount(side) ** 2).sum() / max(len(side), 1) for side in sides)
+
+    def check(node: dict, rows: np.ndarray, depth: int) -> None:
+        assert node["class_counts"] == np.bincount(labels[rows], minlength=3).tolist()
+        best = max(purity(rows, feature, value) for feature in range(5) for value in set(points[:, feature]))
+        if node["left"] < 0:
+            assert depth == 4 or best == pytest.approx(purity(rows, 0, np.inf))
+            return
+        assert depth < 4 and purity(rows, node["feature"], node["threshold"]) == pytest.approx(best)
+        check(nodes[node["left"]], rows & (points[:, node["feature"]] <= node["threshold"]), depth + 1)
+        check(nodes[node["right"]], rows & (points[:, node["feature"]] > node["threshold"]), depth + 1)
+
+    check(nodes[0], np.ones(900, bool), 0)
+
+
+def test_a_forest_on_many_examples_has_bootstrap_samples_and_ignores_the_stored_order(train, many_examples):
+    first, second = (ForestClassifier(trees=30, max_depth=3).fit(rows).nodes for rows in (train, train.repartition(3)))
+    assert first.equals(second)
+    roots = first.to_pandas().query("node == 0")
+    sizes = roots.class_counts.map(sum)
+    assert len(roots) == 30 and roots.feature.nunique() > 3
+    assert sizes.mean() == pytest.approx(400, abs=15) and sizes.nunique() > 10
+
+
 def test_trees_too_large_to_hold_are_refused(train, monkeypatch):
     monkeypatch.setattr("desktriage.models.trees.MAX_NODE_ENTRIES", 20)
     with pytest.raises(ValueError, match="too many to hold"):
