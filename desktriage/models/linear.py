@@ -8,14 +8,14 @@ also sums each class's curvature, and the quasi-Newton steps (Nocedal, 1980) sta
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
 
-from desktriage.functions.vectors import map_vectors, squared_lengths
+from desktriage.functions.vectors import map_vectors
 from desktriage.models.passes import Passes
 
 # Maps margins and a mask of the true classes to the summed loss, and its first and second derivative per margin.
@@ -30,6 +30,8 @@ _MAX_FULL_CURVATURE = 1_500
 _DAMPING = 1e-5
 _NEGLIGIBLE_BEND = 1e-4
 _NEGLIGIBLE_INPUT = 1e-12
+# The products of inputs that are non-zero in no more than this share of a batch are taken pair by pair.
+_RARE_SHARE = 1 / 16
 
 # A step must gain this share of what it promised, or it is halved.
 _SUFFICIENT_GAIN = 1e-4
@@ -122,20 +124,45 @@ def _loss_statistics(
     parts = [np.array(value), np.vstack([inputs.T @ slopes, slopes.sum(axis=0)])]
     if curved:
         single = np.ones((len(inputs), len(weights)), np.float32)
-        single[:, :-1] = np.where(np.abs(inputs) > _NEGLIGIBLE_INPUT, inputs, 0)
+        single[:, :-1] = inputs
+        single *= (is_stored := np.abs(single) > _NEGLIGIBLE_INPUT)
         # Before the first step all classes bend alike, and one matrix serves them all.
-        for bend in bends.T if weights.any() else bends.T[:1]:
-            scaled = single[bend > _NEGLIGIBLE_BEND] * np.sqrt(bend[bend > _NEGLIGIBLE_BEND, None], dtype=np.float32)
-            parts.append(scaled.T @ scaled if len(weights) <= _MAX_FULL_CURVATURE else squared_lengths(scaled.T))
+        bends = np.where(bends > _NEGLIGIBLE_BEND, bends, 0).T[: None if weights.any() else 1].astype(np.float32, "C")
+        is_full = len(weights) <= _MAX_FULL_CURVATURE
+        parts.extend(half_curvatures(single, is_stored, bends) if is_full else bends @ np.square(single))
     return parts
 
 
+def half_curvatures(inputs: np.ndarray, is_stored: np.ndarray, bends: np.ndarray) -> Iterator[np.ndarray]:
+    """For each row of ``bends`` a matrix that, added to its transpose, sums the so weighted outer products of inputs.
+
+    Most inputs are terms that few rows hold. Between those, only the pairs that occur are multiplied.
+    """
+    size, is_rare = inputs.shape[1], is_stored.sum(axis=0, dtype=np.int32) <= _RARE_SHARE * len(inputs)
+    entries, common = np.flatnonzero(is_stored & is_rare), np.flatnonzero(~is_rare)
+    (rows, columns), values = np.divmod(entries, size), inputs.take(entries)
+    ends = np.bincount(rows).cumsum().take(rows)
+    partners = ends - np.arange(len(rows))
+    first = np.arange(len(rows)).repeat(partners)
+    second = np.arange(len(first)) + (ends - partners.cumsum()).take(first)
+    cells, owners = (columns * size).take(first) + columns.take(second), rows.take(first)
+    products, shares = values.take(first) * values.take(second), np.where(is_rare, 1, 0.5).astype(inputs.dtype)
+    products[partners.cumsum() - partners] /= 2
+    frequent = inputs.take(common, axis=1)
+    for bend in bends:
+        half, bent = np.zeros((size, size), inputs.dtype), slice(None) if np.mean(bend > 0) > 0.8 else bend > 0
+        half[common] = (frequent[bent] * bend[bent, None]).T @ inputs[bent] * shares
+        np.add.at(half.ravel(), cells, products * bend.take(owners))
+        yield half
+
+
 def _invert_curvature(part: int, total: np.ndarray) -> np.ndarray:
     """Pass the loss and the gradient on, and invert the curvatures behind them, to which the penalty adds 1."""
     if part < 2:
         return total
     if total.ndim == 1:
         return 1 / (total + 1.0)
+    total = total + total.T
     return np.linalg.inv(total + np.diag(1 + _DAMPING * total.diagonal().astype(float)))
 
 

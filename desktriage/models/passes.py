@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desktriage.functions.vectors import slices, to_matrix
+from desktriage.functions.vectors import slices, stored_entries
 from desktriage.models.base import MOST_ROWS_PER_TASK, Examples
 from desktriage.runtime import task_count
 
@@ -26,19 +27,20 @@ _LEAST_ROWS_PER_TASK = 2_000
 _FAN_IN = 16
 # Matrices of this size are reused by the allocator, where larger ones would be mapped and cleared each time.
 _SLICE_ENTRIES = 2**19
+_PIECES = "classes binary, positions binary, values binary"
 _PARTIAL_SUMS = "part long, sum binary"
 
 
 class Passes:
-    """Cached examples, and the shape of the problem."""
+    """Cached pieces of the examples, and the shape of the problem."""
 
-    def __init__(self, rows: DataFrame, tasks: int, examples: Examples):
-        self.rows = rows.select(F.unwrap_udt("features"), F.col("class").cast("int"))
+    def __init__(self, pieces: DataFrame, tasks: int, examples: Examples):
+        self.pieces = pieces
         self.tasks, self.width, self.classes = tasks, examples.width, len(examples.classes)
 
     def totals(self, statistics: Statistics, finish: Finish | None = None) -> list[np.ndarray]:
         """The sum of each array over all examples. Sums are merged in a tree, and ``finish`` runs in tasks too."""
-        sums, tasks = self.rows.mapInArrow(partial(_sum_batches, statistics, self.width), _PARTIAL_SUMS), self.tasks
+        sums, tasks = self.pieces.mapInArrow(partial(_sum_batches, statistics, self.width), _PARTIAL_SUMS), self.tasks
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
             sums = sums.withColumn("branch", F.spark_partition_id()).repartitionById(tasks, "branch")
@@ -51,17 +53,36 @@ class Passes:
 
 @contextmanager
 def passes_over(examples: Examples, tasks: int | None = None) -> Iterator[Passes]:
-    """Cache the examples for as long as the block runs."""
+    """Cache the examples for as long as the block runs, in binary pieces that no pass has to convert row by row."""
     tasks = tasks or task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
-        yield Passes(rows, tasks, examples)
+        examples_of_task = rows.select(F.unwrap_udt("features"), F.col("class").cast("int"))
+        pieces = examples_of_task.mapInArrow(partial(_to_pieces, examples.width), _PIECES)
+        # The tag keeps a fit on the same examples from releasing these pieces.
+        pieces = pieces.withColumn("_owner", F.lit(uuid.uuid4().hex)).persist()
+        pieces.count()
+    try:
+        yield Passes(pieces.drop("_owner"), tasks, examples)
+    finally:
+        pieces.unpersist()
+
+
+def _to_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (piece for whole in batches for piece in slices(whole, width, _SLICE_ENTRIES)):
+        rows, columns, values = stored_entries(batch[0])
+        arrays = batch[1].to_numpy(), (rows * width + columns).astype(np.int32), values
+        yield pa.record_batch([[array.tobytes()] for array in arrays], ["classes", "positions", "values"])
 
 
 def _sum_batches(statistics: Statistics, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
-    for batch in (piece for whole in batches for piece in slices(whole, width, _SLICE_ENTRIES)):
-        for part, values in enumerate(statistics(to_matrix(batch[0], width), batch[1].to_numpy())):
-            sums[part] = sums.get(part, 0) + values
+    dense = np.zeros(max(_SLICE_ENTRIES, width))
+    for piece in (piece for batch in batches for piece in zip(*batch.columns, strict=True)):
+        classes, positions, stored = map(np.frombuffer, (field.as_py() for field in piece), (np.int32, np.int32, float))
+        dense[positions := positions.astype(int)] = stored
+        for part, values in enumerate(statistics(dense[: len(classes) * width].reshape(-1, width), classes)):
+            sums[part] = np.add(sums[part], values, out=sums[part]) if part in sums else np.array(values)
+        dense[positions] = 0
     return map(_pack, sums, sums.values())
 
 

@@ -21,7 +21,7 @@ from desktriage.models import (
 )
 from desktriage.models.base import Examples
 from desktriage.models.folds import laid_out_in_folds
-from desktriage.models.linear import softmax
+from desktriage.models.linear import half_curvatures, softmax
 from desktriage.models.logistic import LogisticModel
 from desktriage.models.passes import passes_over
 from desktriage.models.stacking import out_of_fold_opinions
@@ -116,6 +116,20 @@ def test_sums_are_merged_in_a_tree_when_there_are_many_tasks(train):
     assert (-sums[0], -sums[1]) == (pytest.approx(POINTS[:400].sum(axis=0)), CLASSES[:400].sum())
 
 
+def test_passes_read_a_few_binary_pieces_rather_than_every_example(train):
+    with passes_over(Examples.of(train), tasks=2) as passes:
+        assert passes.pieces.count() == 2
+        assert passes.totals(lambda points, classes: [points.sum(axis=0)])[0] == pytest.approx(POINTS[:400].sum(axis=0))
+
+
+def test_curvature_from_the_pairs_of_rare_inputs_is_the_full_product():
+    draw = np.random.default_rng(5)
+    inputs = draw.normal(size=(500, 40)) * (draw.random((500, 40)) < draw.choice([0, 0.03, 1], 40))
+    bends = draw.random((3, 500)) * (draw.random((3, 500)) < [[1], [0.3], [0]])
+    for bend, half in zip(bends, half_curvatures(inputs, inputs != 0, bends), strict=True):
+        assert half + half.T == pytest.approx(inputs.T * bend @ inputs)
+
+
 def test_kernel_features_reproduce_the_gaussian_kernel():
     points, gamma = POINTS[:150], 1 / (20 * POINTS.var())
     features = GaussianFeatures.fit(gamma, points[:100])(points)
