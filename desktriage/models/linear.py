@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column
 
-from desktriage.functions.vectors import map_vectors
+from desktriage.functions.vectors import map_vectors, squared_lengths
 from desktriage.models.passes import Passes
 
 # Maps margins and a mask of the true classes to the summed loss, and its first and second derivative per margin.
@@ -30,8 +30,8 @@ _MAX_FULL_CURVATURE = 1_500
 _DAMPING = 1e-5
 _NEGLIGIBLE_BEND = 1e-4
 _NEGLIGIBLE_INPUT = 1e-12
-# The products of inputs that are non-zero in no more than this share of a batch are taken pair by pair.
-_RARE_SHARE = 1 / 16
+# From so many examples on, inputs that are non-zero in no more than this share of a batch are multiplied pair by pair.
+_MANY_EXAMPLES, _RARE_SHARE = 100_000, 1 / 16
 
 # A step must gain this share of what it promised, or it is halved.
 _SUFFICIENT_GAIN = 1e-4
@@ -81,10 +81,11 @@ def fit_linear(
     """
     size = expand(np.zeros((1, passes.width))).shape[1] + 1
     penalized = (np.arange(size) < size - 1)[:, None]
+    curvatures = half_curvatures if passes.count >= _MANY_EXAMPLES and size <= _MAX_FULL_CURVATURE else _dense_halves
 
     def evaluate(weights: np.ndarray, known_inverse: np.ndarray | None) -> _Point:
         curved = known_inverse is None
-        statistics = partial(_loss_statistics, loss, expand, weights, curved)
+        statistics = partial(_loss_statistics, loss, expand, weights, curvatures if curved else None)
         total, gradient, *inverses = passes.totals(statistics, _invert_curvature if curved else None)
         objective, inverse = total + (penalized * weights**2).sum() / 2, np.array(inverses) if curved else known_inverse
         return _Point(weights, objective, gradient + penalized * weights, inverse)
@@ -113,7 +114,12 @@ def fit_linear(
 
 
 def _loss_statistics(
-    loss: Loss, expand: FeatureMap, weights: np.ndarray, curved: bool, features: np.ndarray, classes: np.ndarray
+    loss: Loss,
+    expand: FeatureMap,
+    weights: np.ndarray,
+    curvatures: Callable | None,
+    features: np.ndarray,
+    classes: np.ndarray,
 ) -> list[np.ndarray]:
     """The loss of a batch, its gradient and, if asked for, each class's curvature.
 
@@ -122,17 +128,23 @@ def _loss_statistics(
     inputs = expand(features)
     value, slopes, bends = loss(margins_of(weights, inputs), classes[:, None] == np.arange(weights.shape[1]))
     parts = [np.array(value), np.vstack([inputs.T @ slopes, slopes.sum(axis=0)])]
-    if curved:
+    if curvatures:
         single = np.ones((len(inputs), len(weights)), np.float32)
         single[:, :-1] = inputs
         single *= (is_stored := np.abs(single) > _NEGLIGIBLE_INPUT)
         # Before the first step all classes bend alike, and one matrix serves them all.
         bends = np.where(bends > _NEGLIGIBLE_BEND, bends, 0).T[: None if weights.any() else 1].astype(np.float32, "C")
-        is_full = len(weights) <= _MAX_FULL_CURVATURE
-        parts.extend(half_curvatures(single, is_stored, bends) if is_full else bends @ np.square(single))
+        parts.extend(curvatures(single, is_stored, bends))
     return parts
 
 
+def _dense_halves(inputs: np.ndarray, _is_stored: np.ndarray, bends: np.ndarray) -> Iterator[np.ndarray]:
+    """Like :func:`half_curvatures` by plain products, or the whole diagonals if there are too many inputs."""
+    for bend in bends:
+        scaled = inputs[bend > 0] * np.sqrt(bend[bend > 0, None])
+        yield scaled.T @ scaled / 2 if inputs.shape[1] <= _MAX_FULL_CURVATURE else squared_lengths(scaled.T)
+
+
 def half_curvatures(inputs: np.ndarray, is_stored: np.ndarray, bends: np.ndarray) -> Iterator[np.ndarray]:
     """For each row of ``bends`` a matrix that, added to its transpose, sums the so weighted outer products of inputs.
 

@@ -35,7 +35,7 @@ class Passes:
     """Cached pieces of the examples, and the shape of the problem."""
 
     def __init__(self, pieces: DataFrame, tasks: int, examples: Examples):
-        self.pieces = pieces
+        self.pieces, self.count = pieces, examples.count
         self.tasks, self.width, self.classes = tasks, examples.width, len(examples.classes)
 
     def totals(self, statistics: Statistics, finish: Finish | None = None) -> list[np.ndarray]:
