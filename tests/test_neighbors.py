@@ -258,3 +258,12 @@ def test_approximate_neighbours_are_mostly_as_near_as_exact_ones(spark, larger_s
     assert (found.squared_distance <= found.ticket_id.map(farthest) + 2e-9).mean() >= share
     shared = found.merge(exact, on=["ticket_id", "neighbor_id"])
     assert shared.squared_distance_x.tolist() == pytest.approx(shared.squared_distance_y.tolist())
+
+
+def test_queries_that_visit_most_cells_are_shuffled_in_waves(spark, monkeypatch):
+    monkeypatch.setattr("desktriage.operators.cells._MAX_BLOCK_ROWS", 1_000 // spark.sparkContext.defaultParallelism)
+    points, queries = np.split(np.random.default_rng(11).normal(size=(1_000, 20)), [800])
+    index = NeighborIndex(as_examples(spark, points, "x" * 800), 5, 20, cell_rows=200)
+    found = index.attach(as_examples(spark, queries, "q" * 200))
+    assert len({path.rsplit("/", 1)[0] for path in found.inputFiles() if "/wave-" in path}) > 1
+    assert neighbor_ids(found) == nearest_by_brute_force(points, queries, 5)[0].tolist()
