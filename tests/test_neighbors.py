@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from desktriage.functions import sparse_nearest
 from desktriage.functions.boxes import Box
 from desktriage.functions.masks import nearest_under_masks
 from desktriage.functions.nearest import nearest, outlines
@@ -267,3 +268,13 @@ def test_queries_that_visit_most_cells_are_shuffled_in_waves(spark, monkeypatch)
     found = index.attach(as_examples(spark, queries, "q" * 200))
     assert len({path.rsplit("/", 1)[0] for path in found.inputFiles() if "/wave-" in path}) > 1
     assert neighbor_ids(found) == nearest_by_brute_force(points, queries, 5)[0].tolist()
+
+
+def test_few_of_the_points_that_pass_the_screen_are_measured_in_full(monkeypatch):
+    draw, measure, measured = np.random.default_rng(10), sparse_nearest._measure, []
+    points, queries = (with_terms(draw, 2 * draw.normal(size=(count, 6))) for count in (20_000, 300))
+    monkeypatch.setattr(sparse_nearest, "_measure", lambda *args: measured.append(len(args[-1])) or measure(*args))
+    vectors = (to_vectors(side, np.arange(156), 156) for side in (queries, points))
+    rows, _ = nearest_vectors(*vectors, 156, 5, np.full(300, np.inf))
+    assert rows.tolist() == nearest_by_brute_force(points, queries, 5)[0].tolist()
+    assert 5 * 300 <= sum(measured) < 8 * 300
