@@ -278,3 +278,13 @@ def test_few_of_the_points_that_pass_the_screen_are_measured_in_full(monkeypatch
     rows, _ = nearest_vectors(*vectors, 156, 5, np.full(300, np.inf))
     assert rows.tolist() == nearest_by_brute_force(points, queries, 5)[0].tolist()
     assert 5 * 300 <= sum(measured) < 8 * 300
+
+
+def test_rows_meet_the_centres_below_the_root_without_a_shuffle(spark):
+    rows = as_examples(spark, np.random.default_rng(12).random((600, 2)), "x" * 600)
+    tree, schema = CellTree(rows, 2, 400, seed=1), spark.range(0).selectExpr("id AS pairs").schema.toNullable()
+    met = tree.meet(
+        at_root(rows), lambda own, theirs: own.from_pydict({"pairs": [len(own) * len(theirs)]}), schema, tree.levels[0]
+    )
+    assert "Exchange" not in physical_plan(met)
+    assert sum(row.pairs for row in met.collect()) == 600 * tree.levels[0].count()
