@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column
 
 from desktriage.functions.vectors import map_vectors, squared_lengths
-from desktriage.models.passes import Passes
+from desktriage.models.passes import Passes, Piece
 
 # Maps margins and a mask of the true classes to the summed loss, and its first and second derivative per margin.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
@@ -72,21 +72,20 @@ class _Point(NamedTuple):
     inverse: np.ndarray
 
 
-def fit_linear(
-    passes: Passes, loss: Loss, tolerance: float, max_iterations: int, expand: FeatureMap = np.asarray
-) -> np.ndarray:
-    """The weights that minimize the summed loss on ``expand(features)`` plus half the squared coefficients.
+def fit_linear(passes: Passes, loss: Loss, tolerance: float, max_iterations: int) -> np.ndarray:
+    """The weights that minimize the summed loss on the features plus half the squared coefficients.
 
     Intercepts are not penalized. The fit ends when a step promises to lower that sum by less than ``tolerance``.
     """
-    size = expand(np.zeros((1, passes.width))).shape[1] + 1
+    size = passes.width + 1
     penalized = (np.arange(size) < size - 1)[:, None]
     curvatures = half_curvatures if passes.count >= _MANY_EXAMPLES and size <= _MAX_FULL_CURVATURE else _dense_halves
+    totals = passes.piece_totals if passes.count >= _MANY_EXAMPLES else passes.totals
 
     def evaluate(weights: np.ndarray, known_inverse: np.ndarray | None) -> _Point:
         curved = known_inverse is None
-        statistics = partial(_loss_statistics, loss, expand, weights, curvatures if curved else None)
-        total, gradient, *inverses = passes.totals(statistics, _invert_curvature if curved else None)
+        statistics = partial(_loss_statistics, loss, weights, curvatures if curved else None)
+        total, gradient, *inverses = totals(statistics, _invert_curvature if curved else None)
         objective, inverse = total + (penalized * weights**2).sum() / 2, np.array(inverses) if curved else known_inverse
         return _Point(weights, objective, gradient + penalized * weights, inverse)
 
@@ -114,23 +113,19 @@ def fit_linear(
 
 
 def _loss_statistics(
-    loss: Loss,
-    expand: FeatureMap,
-    weights: np.ndarray,
-    curvatures: Callable | None,
-    features: np.ndarray,
-    classes: np.ndarray,
+    loss: Loss, weights: np.ndarray, curvatures: Callable | None, inputs: np.ndarray | Piece, classes: np.ndarray
 ) -> list[np.ndarray]:
     """The loss of a batch, its gradient and, if asked for, each class's curvature.
 
     The curvature steers the steps but has no bearing on where they end, so it may be rough.
     """
-    inputs = expand(features)
     value, slopes, bends = loss(margins_of(weights, inputs), classes[:, None] == np.arange(weights.shape[1]))
-    parts = [np.array(value), np.vstack([inputs.T @ slopes, slopes.sum(axis=0)])]
+    is_dense = isinstance(inputs, np.ndarray)
+    gradient = inputs.T @ slopes if is_dense else inputs.weighted_sums(slopes)
+    parts = [np.array(value), np.vstack([gradient, slopes.sum(axis=0)])]
     if curvatures:
-        single = np.ones((len(inputs), len(weights)), np.float32)
-        single[:, :-1] = inputs
+        single = np.ones((len(classes), len(weights)), np.float32)
+        single[:, :-1] = inputs if is_dense else inputs.dense(np.float32)
         single *= (is_stored := np.abs(single) > _NEGLIGIBLE_INPUT)
         # Before the first step all classes bend alike, and one matrix serves them all.
         bends = np.where(bends > _NEGLIGIBLE_BEND, bends, 0).T[: None if weights.any() else 1].astype(np.float32, "C")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +29,64 @@ _FAN_IN = 16
 # Matrices of this size are reused by the allocator, where larger ones would be mapped and cleared each time.
 _SLICE_ENTRIES = 2**19
 _PIECES = "classes binary, positions binary, values binary"
+_MAPPED_PIECES = f"{_PIECES}, full_columns binary, full_values binary"
 _PARTIAL_SUMS = "part long, sum binary"
 
 
+class Piece(NamedTuple):
+    """The features of a batch as they are stored: some ``full`` columns, and the other entries one by one."""
+
+    width: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    full_columns: np.ndarray
+    full: np.ndarray
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self.rows, self.values * own.take(self.columns), len(self.full)) for own in weights.T]
+        return self.full @ weights[self.full_columns] + np.transpose(sums)
+
+    def weighted_sums(self, factors: np.ndarray) -> np.ndarray:
+        """The transposed features times ``factors``."""
+        sums = [np.bincount(self.columns, self.values * own.take(self.rows), self.width) for own in factors.T]
+        sums = np.array(sums, float)
+        sums[:, self.full_columns] = factors.T @ self.full
+        return sums.T
+
+    def dense(self, precision: type = np.float64) -> np.ndarray:
+        """The features as a matrix."""
+        matrix = np.zeros((len(self.full), self.width), precision)
+        matrix[:, self.full_columns] = self.full
+        matrix.put(self.rows * self.width + self.columns, self.values)
+        return matrix
+
+
 class Passes:
     """Cached pieces of the examples, and the shape of the problem."""
 
     def __init__(self, pieces: DataFrame, tasks: int, examples: Examples):
-        self.pieces, self.count = pieces, examples.count
+        self.pieces, self.count, self._precision = _cached(pieces), examples.count, np.float64
         self.tasks, self.width, self.classes = tasks, examples.width, len(examples.classes)
 
+    def map_features(self, feature_map: Callable[[Piece], np.ndarray], width: int, precision: type = float) -> None:
+        """Replace the cached features by the ``width`` that the map makes of them, so no later pass has to."""
+        mapped = partial(_map_pieces, feature_map, precision, self._reader)
+        replaced, self.pieces = self.pieces, _cached(self.pieces.mapInArrow(mapped, _MAPPED_PIECES))
+        replaced.unpersist()
+        self.width, self._precision = width, precision
+
+    @property
+    def _reader(self) -> Callable:
+        return partial(_read_pieces, self.width, self._precision)
+
     def totals(self, statistics: Statistics, finish: Finish | None = None) -> list[np.ndarray]:
         """The sum of each array over all examples. Sums are merged in a tree, and ``finish`` runs in tasks too."""
-        sums, tasks = self.pieces.mapInArrow(partial(_sum_batches, statistics, self.width), _PARTIAL_SUMS), self.tasks
+        return self.piece_totals(lambda piece, classes: statistics(piece.dense(), classes), finish)
+
+    def piece_totals(self, statistics: Callable, finish: Finish | None = None) -> list[np.ndarray]:
+        """:meth:`totals` for statistics that take a :class:`Piece`, and so never touch the zeros."""
+        sums, tasks = self.pieces.mapInArrow(partial(_sum_batches, statistics, self._reader), _PARTIAL_SUMS), self.tasks
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
             sums = sums.withColumn("branch", F.spark_partition_id()).repartitionById(tasks, "branch")
@@ -57,14 +103,18 @@ def passes_over(examples: Examples, tasks: int | None = None) -> Iterator[Passes
     tasks = tasks or task_count(examples.spark, examples.count, _LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     with examples.cached(tasks) as rows:
         examples_of_task = rows.select(F.unwrap_udt("features"), F.col("class").cast("int"))
-        pieces = examples_of_task.mapInArrow(partial(_to_pieces, examples.width), _PIECES)
-        # The tag keeps a fit on the same examples from releasing these pieces.
-        pieces = pieces.withColumn("_owner", F.lit(uuid.uuid4().hex)).persist()
-        pieces.count()
+        passes = Passes(examples_of_task.mapInArrow(partial(_to_pieces, examples.width), _PIECES), tasks, examples)
     try:
-        yield Passes(pieces.drop("_owner"), tasks, examples)
+        yield passes
     finally:
-        pieces.unpersist()
+        passes.pieces.unpersist()
+
+
+def _cached(pieces: DataFrame) -> DataFrame:
+    """The tag keeps a fit on the same examples from releasing these pieces."""
+    pieces = pieces.withColumn("_owner", F.lit(uuid.uuid4().hex)).persist()
+    pieces.count()
+    return pieces
 
 
 def _to_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,15 +124,36 @@ def _to_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch([[array.tobytes()] for array in arrays], ["classes", "positions", "values"])
 
 
-def _sum_batches(statistics: Statistics, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_pieces(
+    feature_map: Callable, precision: type, read: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Columns that are mostly filled are stored whole, which saves their positions."""
+    for features, classes in read(batches):
+        mapped = feature_map(features).astype(precision, copy=False)
+        is_stored = mapped != 0
+        is_full = 2 * is_stored.sum(axis=0, dtype=np.int32) > len(mapped)
+        positions, full = (np.flatnonzero(marks).astype(np.int32) for marks in (is_stored & ~is_full, is_full))
+        arrays = classes, positions, mapped.take(positions), full, mapped.take(full, axis=1)
+        names = ["classes", "positions", "values", "full_columns", "full_values"]
+        yield pa.record_batch([[array.tobytes()] for array in arrays], names)
+
+
+def _read_pieces(width: int, precision: type, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Piece, np.ndarray]]:
+    for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+        kinds = dict.fromkeys(["classes", "positions", "full_columns"], np.int32)
+        classes, positions, full_columns, values, full = (
+            np.frombuffer(batch[name][row].as_py() if name in batch.column_names else b"", kinds.get(name, precision))
+            for name in (*kinds, "values", "full_values")
+        )
+        rows, full = positions.astype(int) // width, np.asarray(full, float).reshape(len(classes), -1)
+        yield Piece(width, rows, positions - rows * width, np.asarray(values, float), full_columns, full), classes
+
+
+def _sum_batches(statistics: Statistics, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
-    dense = np.zeros(max(_SLICE_ENTRIES, width))
-    for piece in (piece for batch in batches for piece in zip(*batch.columns, strict=True)):
-        classes, positions, stored = map(np.frombuffer, (field.as_py() for field in piece), (np.int32, np.int32, float))
-        dense[positions := positions.astype(int)] = stored
-        for part, values in enumerate(statistics(dense[: len(classes) * width].reshape(-1, width), classes)):
+    for features, classes in read(batches):
+        for part, values in enumerate(statistics(features, classes)):
             sums[part] = np.add(sums[part], values, out=sums[part]) if part in sums else np.array(values)
-        dense[positions] = 0
     return map(_pack, sums, sums.values())
 
 

@@ -317,3 +317,29 @@ def test_the_fits_of_all_folds_filter_one_cached_copy(train):
                 assert cache and "Exchange" not in above
                 assert rows.count() == others.count == 400 - folds.only(fold).count()
     assert not folds.rows.is_cached
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_mapped_features_are_computed_once_for_all_passes(spark, train, precision):
+    mapped, expected = spark.sparkContext.accumulator(0), np.hstack([POINTS[:400], np.maximum(POINTS[:400] - 2, 0)])
+
+    def widen(piece):
+        mapped.add(len(points := piece.dense()))
+        return np.hstack([points, np.maximum(points - 2, 0)])
+
+    weights = np.random.default_rng(0).normal(size=(40, 3))
+    with passes_over(Examples.of(train), tasks=2) as passes:
+        passes.map_features(widen, 40, precision)
+        dense = passes.totals(lambda points, classes: [points.T @ (points @ weights)])
+        sparse = passes.piece_totals(lambda piece, classes: [piece.weighted_sums(piece @ weights)])
+    assert mapped.value == 400
+    assert dense[0] == pytest.approx(expected.T @ expected @ weights, abs=1e-2)
+    assert sparse[0] == pytest.approx(dense[0], abs=1e-8)
+
+
+@pytest.mark.parametrize("learner", [LogisticClassifier, KernelSvmClassifier])
+def test_fits_that_skip_the_zeros_equal_those_on_dense_matrices(train, monkeypatch, learner):
+    expected = learner().fit(train).weights
+    monkeypatch.setattr("desktriage.models.linear._MANY_EXAMPLES", 0)
+    monkeypatch.setattr("desktriage.models.svm._MANY_EXAMPLES", 0)
+    assert learner().fit(train).weights == pytest.approx(expected, abs=1e-3)
