@@ -21,6 +21,7 @@ from desktriage.models import (
 )
 from desktriage.models.base import Examples
 from desktriage.models.folds import laid_out_in_folds
+from desktriage.models.knn import CarriedKnnModel
 from desktriage.models.linear import half_curvatures, softmax
 from desktriage.models.logistic import LogisticModel
 from desktriage.models.passes import passes_over
@@ -343,3 +344,13 @@ def test_fits_that_skip_the_zeros_equal_those_on_dense_matrices(train, monkeypat
     monkeypatch.setattr("desktriage.models.linear._MANY_EXAMPLES", 0)
     monkeypatch.setattr("desktriage.models.svm._MANY_EXAMPLES", 0)
     assert learner().fit(train).weights == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_vote_scores_vectors_of_few_columns_inside_a_task_as_it_does_in_a_table(spark, train):
+    learners = {"forest": ForestClassifier(4, 6, groves=1), "svm": KernelSvmClassifier(tolerance=0.1)}
+    members = {"knn": CarriedKnnModel(Examples.of(train), 5), **VotingClassifier(learners).fit(train).members}
+    vote, columns = VotingModel(members, "soft", [1, 2, 3]), np.array([0, 3, 4, 9, 17])
+    points = POINTS[400:] * np.isin(np.arange(20), columns) * (np.abs(POINTS[400:]) > 0.5)
+    expected = np.stack(scored(vote, as_examples(spark, points, CLASSES[400:])).probability)
+    assert vote.scorer(spark)(columns, points[:, columns]) == pytest.approx(expected, abs=1e-12)
+    assert VotingModel(members | {"knn": KnnClassifier().fit(train)}, "soft").scorer(spark) is None
