@@ -27,6 +27,7 @@ from desktriage.models.logistic import LogisticModel
 from desktriage.models.passes import passes_over
 from desktriage.models.stacking import out_of_fold_opinions
 from desktriage.models.svm import GaussianFeatures
+from desktriage.models.voting import add_joint_opinions, add_opinions
 from tests.support import as_examples, nearest_by_brute_force, physical_plan
 
 DRAW = np.random.default_rng(7)
@@ -354,3 +355,17 @@ def test_a_vote_scores_vectors_of_few_columns_inside_a_task_as_it_does_in_a_tabl
     expected = np.stack(scored(vote, as_examples(spark, points, CLASSES[400:])).probability)
     assert vote.scorer(spark)(columns, points[:, columns]) == pytest.approx(expected, abs=1e-12)
     assert VotingModel(members | {"knn": KnnClassifier().fit(train)}, "soft").scorer(spark) is None
+
+
+def test_ensembles_for_different_labels_share_one_neighbour_search(spark, train, held_out):
+    relabelled = as_examples(spark, POINTS[:400], (POINTS[:400, 0] > 0).astype(int))
+    ensembles = {
+        "cluster": {"knn": KnnClassifier(5).fit(train), "fixed": always(0.2, 0.8)},
+        "side": {"fixed": always(0.6, 0.4), "knn": KnnClassifier(3).fit(relabelled)},
+    }
+    joint = add_joint_opinions(held_out, ensembles)
+    assert joint.columns == [*held_out.columns, *ensembles]
+    assert physical_plan(joint).count("FlatMapCoGroupsInArrow") == 1
+    for output, members in ensembles.items():
+        alone = add_opinions(held_out, members, output)
+        assert sorted(joint.select("id", output).collect()) == sorted(alone.select("id", output).collect())
