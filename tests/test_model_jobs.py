@@ -8,6 +8,7 @@ import pytest
 from desktriage.layout import STRATEGIES
 from desktriage.models.base import ConstantModel
 from desktriage.operators.lemmas import DEFAULT_STOP_WORDS
+from desktriage.operators.neighbors import NeighborIndex
 from desktriage.plans import cleaning, dashboard, retraining, routing, selection, study, training
 from desktriage.plans.features_sql import TEXT_ONLY_FEATURES
 from desktriage.plans.sampling_sql import ASSIGN_FOLDS
@@ -249,3 +250,10 @@ def test_the_dashboard_refits_only_when_its_input_changes(spark, data_dir, tmp_p
     os.utime(f"{copy}/stop_words.parquet", (0, 0))
     with pytest.raises(InterruptedError):
         dashboard.refresh_dashboard_tables(spark, copy, target)
+
+
+def test_triage_searches_the_neighbours_of_a_record_once_for_both_labels(spark, data_dir, routers, monkeypatch):
+    attach, searches = NeighborIndex.attach, []
+    monkeypatch.setattr(NeighborIndex, "attach", lambda index, rows: searches.append(index) or attach(index, rows))
+    assert routing.triage_new_tickets(spark, data_dir, models=routers).count() > 0
+    assert len(searches) == 1
