@@ -32,7 +32,7 @@ MOST_ROWS_PER_TASK = 200_000
 # Where pyspark.ml looks for the class of a saved stage, so that these models can be saved inside a PipelineModel.
 _METADATA = "metadata/part-00000"
 
-# Maps some columns, and the entries there of vectors that are zero elsewhere, to a row of probabilities for each vector.
+# Maps some columns, and the entries there of vectors that are zero elsewhere, to the probabilities of each vector.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
