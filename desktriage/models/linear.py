@@ -33,6 +33,10 @@ _NEGLIGIBLE_INPUT = 1e-12
 # From so many examples on, inputs that are non-zero in no more than this share of a batch are multiplied pair by pair.
 _MANY_EXAMPLES, _RARE_SHARE = 100_000, 1 / 16
 
+# From so many examples on, a fit starts where a rough fit to one in so many has ended. It still ends at the minimum for
+# all of them, but skips the long first steps, and the curvature hardly changes on the way.
+_REHEARSED_EXAMPLES, _THINNING, _REHEARSAL_TOLERANCE = 800_000, 16, 10.0
+
 # A step must gain this share of what it promised, or it is halved.
 _SUFFICIENT_GAIN = 1e-4
 # A step that gains this share of the objective ends where the curvature differs, and says nothing about later steps.
@@ -89,7 +93,12 @@ def fit_linear(passes: Passes, loss: Loss, tolerance: float, max_iterations: int
         objective, inverse = total + (penalized * weights**2).sum() / 2, np.array(inverses) if curved else known_inverse
         return _Point(weights, objective, gradient + penalized * weights, inverse)
 
-    here, history = evaluate(np.zeros((size, passes.classes)), None), deque(maxlen=_REMEMBERED_STEPS)
+    start, curvature_every = np.zeros((size, passes.classes)), _CURVATURE_EVERY
+    if passes.count >= _REHEARSED_EXAMPLES:
+        with passes.thinned(_THINNING) as few:
+            start = fit_linear(few, loss, max(tolerance / _THINNING, _REHEARSAL_TOLERANCE), max_iterations)
+        curvature_every *= 2
+    here, history = evaluate(start, None), deque(maxlen=_REMEMBERED_STEPS)
     for iteration in range(1, max_iterations + 1):
         step = _quasi_newton_step(here, history)
         if loss is log_loss:
@@ -101,7 +110,7 @@ def fit_linear(passes: Passes, loss: Loss, tolerance: float, max_iterations: int
                 raise ValueError("The features must be finite numbers of moderate size.")
             if promised < tolerance:
                 return here.weights + step
-            there = evaluate(here.weights + step, here.inverse if iteration % _CURVATURE_EVERY else None)
+            there = evaluate(here.weights + step, here.inverse if iteration % curvature_every else None)
             if here.objective - there.objective >= _SUFFICIENT_GAIN * promised:
                 break
             step /= 2

@@ -7,6 +7,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -76,6 +77,17 @@ class Passes:
         replaced.unpersist()
         self.width, self._precision = width, precision
 
+    @contextmanager
+    def thinned(self, step: int) -> Iterator[Passes]:
+        """Passes over one piece in ``step``, which are cached on their own for as long as the block runs."""
+        few = copy(self)
+        few.pieces = _cached(self.pieces.where(F.monotonically_increasing_id() % step == 0))
+        few.count = self.count // step
+        try:
+            yield few
+        finally:
+            few.pieces.unpersist()
+
     @property
     def _reader(self) -> Callable:
         return partial(_read_pieces, self.width, self._precision)
