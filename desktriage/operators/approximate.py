@@ -1,24 +1,38 @@
 """Approximate nearest neighbours at a bounded cost per query.
 
 The examples lie in the same tree as for exact search, but in small cells. On each level a query goes on into the few
-cells with the nearest centres, rather than into all that might hold a neighbour.
+cells with the nearest centres, rather than into all that might hold a neighbour. Those cells lie close together,
+so a query is shuffled once for each district that has some of them, not once for each cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from desktriage.functions.sparse_nearest import nearest_vectors
+from desktriage.functions.vectors import slices, to_lists, to_matrix
 from desktriage.layout import SEED
-from desktriage.operators.neighbors import NeighborIndex, best_per_row
-from desktriage.runtime import materialize
+from desktriage.operators.cells import CellTree, crowds_of, stored_count
+from desktriage.operators.neighbors import NeighborIndex, best_per_row, neighbors_schema, vector_digest
+from desktriage.runtime import broadcast_if_small, materialize
 
 CELL_ROWS = 2_048
 PROBES = 12
 
+_DISTRICT_ROWS = 400_000
+
 
 class ApproximateIndex(NeighborIndex):
-    """An index in which a query searches ``probes`` cells, or k if that is more."""
+    """An index in which a query searches ``probes`` cells, or k if that is more.
+
+    The examples are read several times rather than copied, so they should come from a stored table.
+    """
 
     def __init__(
         self,
@@ -34,13 +48,76 @@ class ApproximateIndex(NeighborIndex):
 
     def probed_cells(self, rows: DataFrame) -> DataFrame:
         """Each of the stored rows ``_row, features, cell`` at the root once for each cell that it is to search."""
-        visitors = rows
-        for level in self.tree.levels:
-            centres = level.select("cell", "child", F.lit(""), "centre").toDF("cell", "id", "label", "features")
-            closest = best_per_row(self._search(visitors, self.probes, centres), self.probes)
-            visitors = rows.join(materialize(closest, "probes"), "_row")
-            visitors = visitors.select("_row", "features", F.explode("neighbors.id").alias("cell"))
-        return visitors
+        visitors = rows.withColumn("cell", F.array("cell"))
+        for level, carried in zip(self.tree.levels, self.tree.carried, strict=True):
+            if carried:
+                step = partial(_nearest_children, self.width, self.probes, carried)
+                moved = visitors.mapInArrow(step, visitors.schema.toNullable())
+            else:
+                centres = level.select("cell", "child", F.lit(""), "centre").toDF("cell", "id", "label", "features")
+                found = self._search(visitors.withColumn("cell", F.explode("cell")), self.probes, centres)
+                closest = rows.join(best_per_row(found, self.probes), "_row")
+                moved = closest.select("_row", "features", F.col("neighbors.id").alias("cell"))
+            visitors = materialize(moved, "probes")
+        return visitors.withColumn("cell", F.explode("cell"))
+
+    def _plant(self, points: DataFrame, cell_rows: int, seed: int) -> CellTree:
+        """Only the first k of equal vectors can be anyone's neighbours. The others are found by their digests alone."""
+        digested = points.withColumn("_digest", F.struct(*vector_digest()))
+        copies = digested.withColumn("copy", F.rank().over(Window.partitionBy("_digest").orderBy("id")))
+        spare = materialize(copies.where(F.col("copy") > self.k).select("id", "_digest"), "spare-copies")
+        usable = digested.join(broadcast_if_small(spare), spare.columns, "left_anti").select(points.columns)
+        return CellTree(usable, self.width, cell_rows, seed, has_bounds=False, is_stored=True)
 
     def _neighbors(self, rows: DataFrame) -> DataFrame:
-        return best_per_row(self._search(self.probed_cells(rows), self.k), self.k)
+        if not self.tree.levels:
+            return super()._neighbors(rows)
+        districts, leaves = self.tree.in_districts(_DISTRICT_ROWS)
+        probed = self.probed_cells(rows).select("_row", F.col("cell").alias("leaf")).join(leaves, "leaf")
+        visits = probed.repartition("_row").groupBy("_row", "cell").agg(F.collect_list("leaf").alias("leaves"))
+        visitors, work = rows.drop("cell").join(visits, "_row"), partial(_search_leaves, self.k, self.width)
+        sizes = rows.select("_row", stored_count().alias("stored"))
+        crowds, schema = crowds_of(sizes.join(visits, "_row"), F.col("stored")), neighbors_schema(districts.points)
+        return best_per_row(districts.meet(visitors, work, schema, None, 2 * self.k, crowds=crowds), self.k)
+
+
+def _listed(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each entry."""
+    return np.arange(len(lists)).repeat(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+
+def _nearest_children(
+    width: int, probes: int, carried: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each query's list ``cell`` by the children of those cells whose centres are nearest."""
+    centres = carried()
+    for rows in (piece for whole in batches for piece in slices(whole, width)):
+        query, children, _ = centres.nearest(to_matrix(rows["features"], width), *_listed(rows["cell"]), probes)
+        cells = to_lists(children, np.bincount(query, minlength=len(rows)))
+        yield pa.record_batch({name: rows[name] for name in rows.column_names} | {"cell": cells})
+
+
+def _rows_by_key(keys: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    order = keys.argsort(kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order], starts)[1:], strict=True))
+
+
+def _search_leaves(k: int, width: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """Each query's nearest among the points whose ``leaf`` is one of its ``leaves``."""
+    points = points.sort_by("id")
+    own, theirs = queries["features"].combine_chunks(), points["features"].combine_chunks()
+    members = _rows_by_key(points["leaf"].to_numpy(), np.arange(len(points)))
+    visitors, leaves = _listed(queries["leaves"].combine_chunks())
+    rows, distances = np.full((len(queries), k), len(points)), np.full((len(queries), k), np.inf)
+    for leaf, asking in _rows_by_key(leaves, visitors).items():
+        if (inside := members.get(leaf)) is not None:
+            closest, squared = nearest_vectors(own.take(asking), theirs.take(inside), width, k, distances[asking, -1])
+            closest = np.hstack([rows[asking], np.append(inside, len(points))[closest]])
+            order = np.lexsort((closest, squared := np.hstack([distances[asking], squared])))[:, :k]
+            rows[asking], distances[asking] = (np.take_along_axis(found, order, 1) for found in (closest, squared))
+    found = rows < len(points)
+    chosen = [points[name].combine_chunks().take(rows[found]) for name in ("id", "label")]
+    entries = pa.StructArray.from_arrays([distances[found], *chosen], ["squared_distance", "id", "label"])
+    listed = pa.table({"_row": queries["_row"], "neighbors": to_lists(entries, found.sum(axis=1))})
+    return listed.filter(found.any(axis=1))
