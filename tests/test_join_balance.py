@@ -4,13 +4,15 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from desktriage.operators.cells import CellTree
+from desktriage.runtime import materialize
 from tests.support import as_examples
 
 
 def test_tasks_get_equally_many_cells_and_the_costliest_come_first(spark):
     tree = CellTree(as_examples(spark, np.random.default_rng(0).random((8_000, 2)), "x" * 8_000), 2, 1_000, seed=1)
     schema = spark.range(0).selectExpr("id AS pairs").schema.toNullable()
-    met = tree.meet(tree.points, lambda own, theirs: own.from_pydict({"pairs": [len(own) * len(theirs)]}), schema)
+    visitors = materialize(tree.points, "visitors")
+    met = tree.meet(visitors, lambda own, theirs: own.from_pydict({"pairs": [len(own) * len(theirs)]}), schema)
     pairs, tasks = np.array(met.withColumn("task", F.spark_partition_id()).collect()).T
     assert len(pairs) > 16 and np.ptp(np.bincount(tasks)) <= 1
     loads = np.bincount(tasks, pairs)
